@@ -1,0 +1,197 @@
+"""Finding, scoring and ranking the candidates of parsed addresses.
+
+The input of these functions holds one row per ``key``, normally the address text, with the
+parsed parts beside it. It is read more than once, so callers materialize it.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from curbline.geocoder.centroids import block_kind
+from curbline.geocoder.index import StreetIndex
+from curbline.geocoder.parse import house_number, house_side
+from curbline.geocoder.sides import (
+    PLACE,
+    address_block,
+    in_each_block,
+    interpolate,
+    number_bounds,
+    town_block,
+)
+from curbline.operators.intervals import CELL, interval_cells, interval_join, number_cells
+from curbline.operators.one_edit import one_edit_pairs
+from curbline.schemas import MATCH_COLUMNS
+from curbline.workspace import materialize
+
+# What a candidate earns for each part that agrees with the address.
+POINTS = {"number": 3000, "street": 4000, "zip": 2000, "city": 500, "state": 500}
+FULL_POINTS = sum(POINTS.values())
+
+_LOCATION = ("street", "zip", "city", "state", "lat", "lon", "fips_county")
+
+
+def match_range(parsed: DataFrame, sides: DataFrame, key: str = "address") -> DataFrame:
+    """The sides in each address's block that have its exact street and hold its number.
+
+    Gives the key, the side's columns and the interpolated ``lat`` and ``lon``.
+    """
+    houses = parsed.select(
+        key, "number", "street", address_block().alias("block"), house_side().alias("side")
+    )
+    number = house_number()
+    held = interval_join(
+        houses, in_each_block(sides), ["block", "street", "side"], number, number_bounds()
+    )
+    point = [interpolate(axis, number).alias(axis) for axis in ("lat", "lon")]
+    return held.select(key, *sides.columns, *point)
+
+
+def street_names(parsed: DataFrame) -> DataFrame:
+    """The distinct pairs of ``block`` and ``street`` that parsed addresses name."""
+    return parsed.select(address_block().alias("block"), "street").dropna().distinct()
+
+
+def match_fuzzy(names: DataFrame, known: DataFrame) -> DataFrame:
+    """For each street that its block lacks, the known streets one edit away, as ``neighbour``.
+
+    A known street is never corrected, even if it lacks the house number: the number would
+    otherwise be found on a street next door that merely has a similar name.
+    """
+    unknown = names.join(known, ["block", "street"], "left_anti")
+    return one_edit_pairs(unknown, known, "block", "street")
+
+
+def _location(precision: Column, **replaced: Column) -> Column:
+    fields = [replaced[name].alias(name) if name in replaced else name for name in _LOCATION]
+    return F.struct(*fields, precision.alias("precision"))
+
+
+def _resolve_streets(parsed: DataFrame, index: StreetIndex) -> DataFrame:
+    """The centres of the known streets that each written street stands for."""
+    names = street_names(parsed)
+    readings = names.withColumn("neighbour", F.col("street")).unionByName(
+        match_fuzzy(names, index.streets)
+    )
+    centres = index.streets.select(
+        "block",
+        F.col("street").alias("neighbour"),
+        _location(F.lit("street")).alias("centre"),
+        "top_level",
+    )
+    return readings.join(centres, ["block", "neighbour"]).drop("neighbour")
+
+
+def _street_candidates(on_street: DataFrame, sides: DataFrame, key: str) -> DataFrame:
+    """The sides of a known street that hold the house, or else the street's centre."""
+    number = house_number()
+    probes = number_cells(on_street, number, F.col("top_level")).select(
+        key, "written", "prenum", "number", "centre", F.struct("block", *CELL).alias("probe")
+    )
+    ranges = interval_cells(in_each_block(sides), *number_bounds())
+    holds_house = [
+        *[F.col(f"probe.{name}") == F.col(name) for name in ("block", *CELL)],
+        F.col("centre.street") == F.col("street"),
+        house_side() == F.col("side"),
+        number.between(*number_bounds()),
+    ]
+    found = F.isnotnull("segment_id")
+    house = _location(
+        F.lit("range"), lat=interpolate("lat", number), lon=interpolate("lon", number)
+    )
+    return (
+        probes.join(ranges.hint("merge"), holds_house, "left")
+        .where(found | (F.col("probe.level") == 0))
+        .select(
+            key,
+            "written",
+            F.when(found, house).otherwise(F.col("centre")).alias("location"),
+            "segment_id",
+            *[F.when(found, F.col(name)).alias(name) for name in ("prenum", "number")],
+        )
+    )
+
+
+def _area_candidates(off_street: DataFrame, areas: DataFrame, key: str) -> DataFrame:
+    """The centre of the address's zip, or else that of its town."""
+    centres = areas.select("block", _location(block_kind()))
+    return (
+        off_street.join(centres.toDF("block", "block_centre"), "block", "left")
+        .join(centres.toDF("town", "town_centre"), "town", "left")
+        .select(key, "written", F.coalesce("block_centre", "town_centre").alias("location"))
+        .dropna(subset="location")
+    )
+
+
+def _candidates(parsed: DataFrame, index: StreetIndex, key: str) -> DataFrame:
+    """All candidates; an address with several possible streets may have them at two levels."""
+    streets = materialize(_resolve_streets(parsed, index))
+    addresses = parsed.select(
+        key,
+        F.struct(*PLACE).alias("written"),
+        "prenum",
+        "number",
+        "street",
+        address_block().alias("block"),
+        town_block().alias("town"),
+    ).dropna(subset="block")
+    on_street = addresses.join(streets, ["block", "street"])
+    off_street = addresses.join(streets, ["block", "street"], "left_anti")
+    return (
+        _street_candidates(on_street, index.sides, key)
+        .unionByName(_area_candidates(off_street, index.areas, key), allowMissingColumns=True)
+        .select(key, "written", "segment_id", "prenum", "number", "location.*")
+    )
+
+
+def _keep_highest(candidates: DataFrame, key: str, rating: Column) -> DataFrame:
+    highest = F.max(rating).over(Window.partitionBy(key))
+    return candidates.withColumn("_kept", rating == highest).where("_kept").drop("_kept")
+
+
+def _is_house() -> Column:
+    return F.col("precision") == "range"
+
+
+def match_cascade(parsed: DataFrame, index: StreetIndex, key: str = "address") -> DataFrame:
+    """Each address's candidates at the finest ``precision`` that has any.
+
+    The levels are ``range``, ``street``, ``zip`` and ``city``. The columns describe the
+    candidate, apart from the struct ``written``, which holds what the address said.
+    """
+    return _keep_highest(_candidates(parsed, index, key), key, _is_house())
+
+
+def score_matches(candidates: DataFrame) -> DataFrame:
+    """Add ``number_points``, ``street_points``, ``place_points`` and a ``score`` up to 1."""
+    length = F.greatest(F.length("street"), F.length("written.street")).cast("long")
+    # A candidate's street is either the written one or exactly one edit away from it.
+    edits = (F.col("street") != F.col("written.street")).cast("long")
+    street_points = F.floor(POINTS["street"] * (length - edits) / length).cast("int")
+    points = {
+        "number_points": F.when(_is_house(), POINTS["number"]).otherwise(0),
+        "street_points": F.coalesce(street_points, F.lit(0)),
+        "place_points": sum(
+            F.when(F.col(part) == F.col(f"written.{part}"), POINTS[part]).otherwise(0)
+            for part in ("zip", "city", "state")
+        ),
+    }
+    return candidates.withColumns(points).withColumn("score", sum(map(F.col, points)) / FULL_POINTS)
+
+
+def best_matches(parsed: DataFrame, index: StreetIndex, key: str = "address") -> DataFrame:
+    """Each address's top-scoring candidates, with their ``segment_id`` and ``n_ties``."""
+    scored = score_matches(_candidates(parsed, index, key))
+    best = _keep_highest(scored, key, F.struct(_is_house(), "score"))
+    n_ties = F.count("*").over(Window.partitionBy(key))
+    return best.select(key, "segment_id", *MATCH_COLUMNS, n_ties.alias("n_ties"))
+
+
+def tie_place(key: str = "address") -> Column:
+    """A best match's place among its ties, from 1: by segment id, then by street."""
+    return F.row_number().over(Window.partitionBy(key).orderBy("segment_id", "street"))
+
+
+def single_matches(parsed: DataFrame, index: StreetIndex, key: str = "address") -> DataFrame:
+    """One best match per address: the first of its ties, and the same one in every run."""
+    ranked = best_matches(parsed, index, key).withColumn("_place", tie_place(key))
+    return ranked.where(F.col("_place") == 1).drop("_place")

@@ -1,0 +1,74 @@
+"""The input tables of a data folder: one Parquet file or folder each, named after the table."""
+
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from curbline import schemas
+from curbline.geocoder.index import StreetIndex
+from curbline.geocoder.parse import parse_distinct
+from curbline.geocoder.replies import parse_replies
+from curbline.geocoder.sides import street_sides
+from curbline.geocoder.suffixes import Suffixes, load_suffixes
+from curbline.sources.hadoop import FileStore
+from curbline.workspace import materialize
+
+TABLES = {
+    "addresses": schemas.ADDRESSES,
+    "address_files": schemas.ADDRESS_FILES,
+    "address_changes": schemas.ADDRESS_CHANGES,
+    "street_segments": schemas.STREET_SEGMENTS,
+    "segment_changes": schemas.SEGMENT_CHANGES,
+    "street_suffixes": schemas.STREET_SUFFIXES,
+    "geocoder_replies": schemas.GEOCODER_REPLIES,
+    "match_reviews": schemas.MATCH_REVIEWS,
+    "tagged_addresses": schemas.TAGGED_ADDRESSES,
+}
+
+
+@dataclass
+class Dataset:
+    """A data folder, with the derived tables that most jobs start from, each built on demand."""
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, table: str) -> str:
+        """Where the named table lies."""
+        return f"{self.folder}/{table}.parquet"
+
+    def read(self, table: str) -> DataFrame:
+        """The named table under its declared schema."""
+        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+
+    def register(self, table: str, name: str) -> str:
+        """Enter the named table into the catalog where it lies, without a copy; return ``name``."""
+        path = FileStore(self.spark, self.path(table)).uri
+        self.spark.catalog.createTable(name, path, "parquet", TABLES[table])
+        return name
+
+    @property
+    def calls(self) -> DataFrame:
+        """The outside geocoder's calls, each once and with its reply parsed."""
+        return parse_replies(self.read("geocoder_replies"))
+
+    @cached_property
+    def suffixes(self) -> Suffixes:
+        """The street suffix lookups."""
+        return load_suffixes(self.read("street_suffixes"))
+
+    @cached_property
+    def sides(self) -> DataFrame:
+        """The street sides, materialized."""
+        return materialize(street_sides(self.read("street_segments"), self.suffixes))
+
+    @cached_property
+    def index(self) -> StreetIndex:
+        """The street sides together with their centroids."""
+        return StreetIndex.build(self.read("street_segments"), self.suffixes)
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """The distinct address texts with ``n_rows`` and their parts, materialized."""
+        return materialize(parse_distinct(self.read("addresses"), self.suffixes))
