@@ -1,15 +1,17 @@
 """What the address records look like before geocoding: spellings, copies, flaws and volume."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.text import clean_text, is_blank, matches
-from curbline.geocoder.match import match_range
+from curbline.geocoder.match import match_fuzzy, match_range, street_names
 from curbline.geocoder.parse import PARTS, count_texts, house_number, house_side, parse_addresses
-from curbline.geocoder.sides import number_bounds
+from curbline.geocoder.sides import address_block, in_each_block, number_bounds
 from curbline.geocoder.suffixes import Suffixes
 from curbline.operators.frequent import frequent_values
 from curbline.operators.intervals import interval_join
+from curbline.operators.skew import salted_join
+from curbline.workspace import materialize
 
 # 2^14 registers per sketch give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -23,14 +25,17 @@ def clean_spellings(records: DataFrame) -> DataFrame:
 
 def distinct_addresses(records: DataFrame, suffixes: Suffixes) -> DataFrame:
     """Each distinct parsed address with the records, ids and spellings that it stands for."""
-    uses = records.where(~is_blank("address")).groupBy("address", "id").count()
+    is_id = F.col("kind") == 0
     return (
-        parse_addresses(uses, suffixes)
+        parse_addresses(records.where(~is_blank("address")), suffixes)
+        .select(*PARTS, F.posexplode(F.array("id", "address")).alias("kind", "value"))
+        .groupBy(*PARTS, "kind", "value")
+        .count()
         .groupBy(*PARTS)
         .agg(
-            F.sum("count").alias("n_rows"),
-            F.count_distinct("id").alias("n_ids"),
-            F.count_distinct("address").alias("n_spellings"),
+            F.sum(F.when(is_id, F.col("count"))).alias("n_rows"),
+            F.count_if(is_id).alias("n_ids"),
+            F.count_if(~is_id).alias("n_spellings"),
         )
     )
 
@@ -38,7 +43,7 @@ def distinct_addresses(records: DataFrame, suffixes: Suffixes) -> DataFrame:
 def _flag_known(rows: DataFrame, sides: DataFrame, columns: list[str], flag: str) -> DataFrame:
     """Add whether some side has the row's values in the given columns."""
     known = sides.select(columns).distinct().withColumn(flag, F.lit(True))
-    return rows.join(known, columns, "left").fillna({flag: False})
+    return salted_join(rows, known, columns, "left").fillna({flag: False})
 
 
 def quality_flags(parsed: DataFrame, sides: DataFrame) -> DataFrame:
@@ -57,6 +62,18 @@ def quality_flags(parsed: DataFrame, sides: DataFrame) -> DataFrame:
     )
 
 
+def suggest_streets(parsed: DataFrame, sides: DataFrame) -> DataFrame:
+    """For each address on a street that its block lacks, the known streets one edit away."""
+    name, names = ["street", "block"], street_names(parsed)
+    choices = match_fuzzy(names, in_each_block(sides).select(name).distinct())
+    counted = choices.withColumn("n_choices", F.count("*").over(Window.partitionBy(name)))
+    return (
+        salted_join(parsed.withColumn("block", address_block()), counted, name, key_counts=names)
+        .select("address", "street", "neighbour", "n_choices")
+        .toDF("address", "parsed_street", "street", "n_choices")
+    )
+
+
 def suggest_zips(parsed: DataFrame, sides: DataFrame) -> DataFrame:
     """For addresses whose house isn't in their zip, the one zip of their town that has it."""
     found = match_range(parsed.dropna(subset="zip"), sides)
@@ -69,8 +86,8 @@ def suggest_zips(parsed: DataFrame, sides: DataFrame) -> DataFrame:
         house_side().alias("side"),
         F.col("zip").alias("given_zip"),
     )
-    keys = ["state", "city", "street", "side"]
-    unambiguous = (
+    keys = ["street", "city", "state", "side"]
+    unambiguous = materialize(
         interval_join(houses, sides.dropna(subset="zip"), keys, house_number(), number_bounds())
         .groupBy("address", "given_zip")
         .agg(F.min("zip").alias("suggested_zip"), F.max("zip").alias("last_zip"))

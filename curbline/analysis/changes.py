@@ -12,7 +12,7 @@ from curbline.geocoder.match import single_matches
 from curbline.geocoder.sides import address_block, in_each_block, street_sides, town_block
 from curbline.jobs.changes import deciding_changes, is_upsert, is_valid_change
 from curbline.operators.ordered import OrderedGroups
-from curbline.operators.skew import latest_per_key
+from curbline.operators.skew import latest_per_key, salted_join
 from curbline.schemas import LOCATION_COLUMNS
 from curbline.workspace import materialize
 
@@ -40,10 +40,11 @@ def located_history(feed: DataFrame, index: StreetIndex) -> DataFrame:
 
 def _exposed(parsed: DataFrame, index: StreetIndex, touched: DataFrame) -> DataFrame:
     """The addresses that are matched in a touched block, or fall back to a touched town."""
-    settled = index.areas.join(touched, "block", "left_anti").select("block")
-    open_addresses = parsed.withColumn("block", address_block()).join(settled, "block", "left_anti")
-    consulted = open_addresses.withColumn("block", F.explode(F.array("block", town_block())))
-    return consulted.join(touched, "block", "left_semi").drop("block").distinct()
+    blocks = index.areas.select("block").union(touched).distinct().withColumn("known", F.lit(True))
+    flagged = salted_join(parsed.withColumn("block", address_block()), blocks, ["block"], "left")
+    deciding = F.when(F.col("known"), F.col("block")).otherwise(town_block())
+    exposed = flagged.withColumn("block", deciding).join(touched, "block", "left_semi")
+    return exposed.select(parsed.columns)
 
 
 def moved_addresses(
@@ -58,7 +59,7 @@ def moved_addresses(
     removed = index.sides.join(changes, "segment_id", "left_semi")
     sides = materialize(index.sides.join(changes, "segment_id", "left_anti").unionByName(added))
     updated = StreetIndex(index.suffixes, sides, materialize(block_centroids(sides)))
-    touched = in_each_block(added.unionByName(removed)).select("block").distinct()
+    touched = materialize(in_each_block(added.unionByName(removed)).select("block").distinct())
     exposed = materialize(_exposed(parsed, index, touched))
 
     match = F.struct("precision", "lat", "lon", "fips_county")

@@ -25,7 +25,7 @@ from curbline.operators.similar import similar_names
 from curbline.operators.skew import salted_join
 from curbline.workspace import materialize
 
-_STREET_SIDE = ["zip", "street", "side"]
+_STREET_SIDE = ["street", "zip", "side"]
 
 
 def segment_problems(segments: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def range_gaps(sides: DataFrame, parsed: DataFrame) -> DataFrame:
     return (
         gaps.withColumn("n_rows", F.lit(0))
         .unionByName(inside.drop("number"))
-        .groupBy(gaps.columns)
+        .groupBy("zip", "street", "side", "gap_from", "gap_to")
         .agg(F.sum("n_rows").alias("n_rows"))
     )
 
@@ -111,7 +111,7 @@ def connected_pieces(segments: DataFrame, suffixes: Suffixes) -> DataFrame:
     )
     linked = edges.dropna(subset="a")
     labels = connected_components(linked).withColumnRenamed("node", "a")
-    labelled = materialize(linked.join(labels, ["scope", "a"]))
+    labelled = materialize(salted_join(linked, labels, ["scope", "a"]))
     piece = ["scope", "component"]
     pieces = labelled.groupBy(piece).agg(
         F.min("segment_id").alias("piece_id"),
@@ -136,7 +136,7 @@ def connected_pieces(segments: DataFrame, suffixes: Suffixes) -> DataFrame:
 def median_centres(sides: DataFrame) -> DataFrame:
     """Each zip's geometric median of side midpoints, which a misplaced segment hardly moves."""
     points = sides.select("zip", midpoint("lat").alias("lat"), midpoint("lon").alias("lon"))
-    return geometric_medians(points, "zip").withColumnRenamed("n_points", "n_sides")
+    return geometric_medians(points, "zip").withColumnRenamed("n_rows", "n_sides")
 
 
 def _unknown_spellings(parsed: DataFrame, sides: DataFrame, area: str) -> DataFrame:
@@ -155,12 +155,12 @@ def top_unknown_streets(
     unknown = _unknown_spellings(parsed, sides, "zip")
     by_use = Window.partitionBy("zip").orderBy(F.desc("n_rows"), "street")
     top = (
-        unknown.join(one_edit_pairs(unknown, known, "zip", "street"), name, "left_anti")
-        .join(known.select("zip").distinct(), "zip", "left_semi")
+        salted_join(unknown, known.select("zip").distinct(), ["zip"], "left_semi")
+        .join(one_edit_pairs(unknown, known, "zip", "street"), name, "left_anti")
         .withColumn("place", F.row_number().over(by_use))
         .where(F.col("place") <= n_places)
     )
-    texts = parsed.select("address", *name).join(top, name)
+    texts = salted_join(parsed.select("address", *name), top, name)
     return (
         salted_join(records.select("id", "address"), texts, ["address"], key_counts=parsed)
         .groupBy("zip", "place", "street", "n_rows")

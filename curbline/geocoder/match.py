@@ -9,25 +9,28 @@ from pyspark.sql import functions as F
 
 from curbline.geocoder.centroids import block_kind
 from curbline.geocoder.index import StreetIndex
-from curbline.geocoder.parse import house_number, house_side
+from curbline.geocoder.parse import PARTS, house_number, house_side
 from curbline.geocoder.sides import (
-    PLACE,
+    ENDS,
     address_block,
     in_each_block,
     interpolate,
     number_bounds,
     town_block,
 )
-from curbline.operators.intervals import CELL, interval_cells, interval_join, number_cells
+from curbline.operators.intervals import CELL, cell_of, interval_cells, interval_join
 from curbline.operators.one_edit import one_edit_pairs
+from curbline.operators.skew import salted_join
 from curbline.schemas import MATCH_COLUMNS
-from curbline.workspace import materialize
 
 # What a candidate earns for each part that agrees with the address.
 POINTS = {"number": 3000, "street": 4000, "zip": 2000, "city": 500, "state": 500}
 FULL_POINTS = sum(POINTS.values())
 
-_LOCATION = ("street", "zip", "city", "state", "lat", "lon", "fips_county")
+# From the finest level to the coarsest.
+PRECISIONS = ("range", "street", "zip", "city")
+
+_LABELS = ("street", "zip", "city", "state", "fips_county")
 
 
 def match_range(parsed: DataFrame, sides: DataFrame, key: str = "address") -> DataFrame:
@@ -40,15 +43,16 @@ def match_range(parsed: DataFrame, sides: DataFrame, key: str = "address") -> Da
     )
     number = house_number()
     held = interval_join(
-        houses, in_each_block(sides), ["block", "street", "side"], number, number_bounds()
+        houses, in_each_block(sides), ["street", "block", "side"], number, number_bounds()
     )
     point = [interpolate(axis, number).alias(axis) for axis in ("lat", "lon")]
     return held.select(key, *sides.columns, *point)
 
 
 def street_names(parsed: DataFrame) -> DataFrame:
-    """The distinct pairs of ``block`` and ``street`` that parsed addresses name."""
-    return parsed.select(address_block().alias("block"), "street").dropna().distinct()
+    """Each ``block`` and ``street`` with the ``n_rows`` that name it, nulls too; materialized."""
+    names = parsed.groupBy(address_block().alias("block"), "street")
+    return materialize(names.agg(F.count("*").alias("n_rows")))
 
 
 def match_fuzzy(names: DataFrame, known: DataFrame) -> DataFrame:
@@ -57,89 +61,80 @@ def match_fuzzy(names: DataFrame, known: DataFrame) -> DataFrame:
     A known street is never corrected, even if it lacks the house number: the number would
     otherwise be found on a street next door that merely has a similar name.
     """
-    unknown = names.join(known, ["block", "street"], "left_anti")
+    unknown = names.dropna().join(known, ["street", "block"], "left_anti")
     return one_edit_pairs(unknown, known, "block", "street")
 
 
-def _location(precision: Column, **replaced: Column) -> Column:
-    fields = [replaced[name].alias(name) if name in replaced else name for name in _LOCATION]
-    return F.struct(*fields, precision.alias("precision"))
-
-
-def _resolve_streets(parsed: DataFrame, index: StreetIndex) -> DataFrame:
-    """The centres of the known streets that each written street stands for."""
-    names = street_names(parsed)
-    readings = names.withColumn("neighbour", F.col("street")).unionByName(
-        match_fuzzy(names, index.streets)
-    )
-    centres = index.streets.select(
-        "block",
-        F.col("street").alias("neighbour"),
-        _location(F.lit("street")).alias("centre"),
-        "top_level",
+def _resolve_streets(names: DataFrame, index: StreetIndex) -> DataFrame:
+    """For each written street, the ``centre`` of every known street that it stands for."""
+    as_written = names.select("block", "street", F.col("street").alias("neighbour"))
+    readings = as_written.unionByName(match_fuzzy(names, index.streets))
+    centre = F.struct(*_LABELS, "lat", "lon", F.lit("street").alias("precision"))
+    centres = index.streets.select("street", "block", centre, "top_level").toDF(
+        "neighbour", "block", "centre", "top_level"
     )
-    return readings.join(centres, ["block", "neighbour"]).drop("neighbour")
+    return readings.join(centres, ["neighbour", "block"]).drop("neighbour")
 
 
-def _street_candidates(on_street: DataFrame, sides: DataFrame, key: str) -> DataFrame:
-    """The sides of a known street that hold the house, or else the street's centre."""
-    number = house_number()
-    probes = number_cells(on_street, number, F.col("top_level")).select(
-        key, "written", "prenum", "number", "centre", F.struct("block", *CELL).alias("probe")
-    )
-    ranges = interval_cells(in_each_block(sides), *number_bounds())
-    holds_house = [
-        *[F.col(f"probe.{name}") == F.col(name) for name in ("block", *CELL)],
-        F.col("centre.street") == F.col("street"),
-        house_side() == F.col("side"),
-        number.between(*number_bounds()),
-    ]
-    found = F.isnotnull("segment_id")
-    house = _location(
-        F.lit("range"), lat=interpolate("lat", number), lon=interpolate("lon", number)
-    )
-    return (
-        probes.join(ranges.hint("merge"), holds_house, "left")
-        .where(found | (F.col("probe.level") == 0))
-        .select(
-            key,
-            "written",
-            F.when(found, house).otherwise(F.col("centre")).alias("location"),
-            "segment_id",
-            *[F.when(found, F.col(name)).alias(name) for name in ("prenum", "number")],
-        )
+def _targets(index: StreetIndex) -> DataFrame:
+    """The number ranges and the centres of zips and towns, each filed under a hashed ``slot``.
+
+    A centre is given as a side without numbers that starts and ends in the same point.
+    """
+    ranges = interval_cells(in_each_block(index.sides), *number_bounds()).withColumns(
+        {"slot": F.xxhash64("block", "street", "side", *CELL), "precision": F.lit("range")}
     )
+    ends = {end: F.col(end.partition("_")[0]) for end in ENDS}
+    areas = index.areas.withColumns({"slot": F.xxhash64("block"), "precision": block_kind(), **ends})
+    return ranges.unionByName(areas, allowMissingColumns=True)
 
 
-def _area_candidates(off_street: DataFrame, areas: DataFrame, key: str) -> DataFrame:
-    """The centre of the address's zip, or else that of its town."""
-    centres = areas.select("block", _location(block_kind()))
+def _probes(parsed: DataFrame, index: StreetIndex, key: str) -> DataFrame:
+    """The slots that each address looks into.
+
+    On a known street these are the cells of its house number, one per level. Elsewhere they
+    are its zip and its town.
+    """
+    attempt, on_street = F.col("attempt"), F.isnotnull("centre")
+    area = F.when(on_street, F.col("block")).otherwise(F.get(F.array("zip", town_block()), attempt))
+    house = ("centre.street", house_side(), attempt, cell_of(house_number(), attempt))
+    slot = F.when(on_street, F.xxhash64("area", *house)).otherwise(F.xxhash64("area"))
+    names = street_names(parsed)
+    placed = parsed.withColumn("block", address_block()).dropna(subset="block")
+    streets = _resolve_streets(names, index)
     return (
-        off_street.join(centres.toDF("block", "block_centre"), "block", "left")
-        .join(centres.toDF("town", "town_centre"), "town", "left")
-        .select(key, "written", F.coalesce("block_centre", "town_centre").alias("location"))
-        .dropna(subset="location")
+        salted_join(placed, streets, ["street", "block"], "left", key_counts=names)
+        .withColumn("attempt", F.explode(F.sequence(F.lit(0), F.coalesce("top_level", F.lit(1)))))
+        .withColumn("area", area)
+        .dropna(subset="area")
+        .select(key, F.struct(*PARTS), "centre", "attempt", "area", slot, house_number())
+        .toDF(key, "written", "centre", "attempt", "area", "wanted", "house")
     )
 
 
 def _candidates(parsed: DataFrame, index: StreetIndex, key: str) -> DataFrame:
-    """All candidates; an address with several possible streets may have them at two levels."""
-    streets = materialize(_resolve_streets(parsed, index))
-    addresses = parsed.select(
-        key,
-        F.struct(*PLACE).alias("written"),
-        "prenum",
-        "number",
-        "street",
-        address_block().alias("block"),
-        town_block().alias("town"),
-    ).dropna(subset="block")
-    on_street = addresses.join(streets, ["block", "street"])
-    off_street = addresses.join(streets, ["block", "street"], "left_anti")
+    """Candidates at all levels by one join; an address may still have them at two levels.
+
+    A street that has no side for the house stands in with its centre.
+    """
+    house, is_house = F.col("house"), F.isnotnull("segment_id")
+    holds_house = (
+        (F.col("centre.street") == F.col("street"))
+        & (F.pmod(house, F.lit(2)) == F.col("side"))
+        & house.between(*number_bounds())
+    )
+    # The hash is the only join key, which sorts fastest; the columns themselves then decide.
+    # Both sides come straight from a shuffle, so adaptive execution can split a crowded slot.
+    fits = F.when(F.col("area") == F.col("block"), ~is_house | holds_house)
+    point = [interpolate(axis, house).alias(axis) for axis in ("lat", "lon")]
+    found = F.when(F.isnotnull("slot"), F.struct(*_LABELS, *point, "precision"))
+    location = found.when(F.col("attempt") == 0, F.col("centre"))
+    numbering = [F.when(is_house, F.col(f"written.{n}")).alias(n) for n in ("prenum", "number")]
     return (
-        _street_candidates(on_street, index.sides, key)
-        .unionByName(_area_candidates(off_street, index.areas, key), allowMissingColumns=True)
-        .select(key, "written", "segment_id", "prenum", "number", "location.*")
+        _probes(parsed, index, key)
+        .join(_targets(index).hint("merge"), (F.col("wanted") == F.col("slot")) & fits, "left")
+        .select(key, "written", "segment_id", *numbering, F.inline(F.array(location)))
+        .dropna(subset="precision")
     )
 
 
@@ -148,17 +143,16 @@ def _keep_highest(candidates: DataFrame, key: str, rating: Column) -> DataFrame:
     return candidates.withColumn("_kept", rating == highest).where("_kept").drop("_kept")
 
 
-def _is_house() -> Column:
-    return F.col("precision") == "range"
+def _fineness() -> Column:
+    return -F.find_in_set("precision", F.lit(",".join(PRECISIONS)))
 
 
 def match_cascade(parsed: DataFrame, index: StreetIndex, key: str = "address") -> DataFrame:
     """Each address's candidates at the finest ``precision`` that has any.
 
-    The levels are ``range``, ``street``, ``zip`` and ``city``. The columns describe the
-    candidate, apart from the struct ``written``, which holds what the address said.
+    The columns describe the candidate, apart from ``written``, which holds the parsed parts.
     """
-    return _keep_highest(_candidates(parsed, index, key), key, _is_house())
+    return _keep_highest(_candidates(parsed, index, key), key, _fineness())
 
 
 def score_matches(candidates: DataFrame) -> DataFrame:
@@ -168,7 +162,7 @@ def score_matches(candidates: DataFrame) -> DataFrame:
     edits = (F.col("street") != F.col("written.street")).cast("long")
     street_points = F.floor(POINTS["street"] * (length - edits) / length).cast("int")
     points = {
-        "number_points": F.when(_is_house(), POINTS["number"]).otherwise(0),
+        "number_points": F.when(F.col("precision") == "range", POINTS["number"]).otherwise(0),
         "street_points": F.coalesce(street_points, F.lit(0)),
         "place_points": sum(
             F.when(F.col(part) == F.col(f"written.{part}"), POINTS[part]).otherwise(0)
@@ -181,7 +175,7 @@ def score_matches(candidates: DataFrame) -> DataFrame:
 def best_matches(parsed: DataFrame, index: StreetIndex, key: str = "address") -> DataFrame:
     """Each address's top-scoring candidates, with their ``segment_id`` and ``n_ties``."""
     scored = score_matches(_candidates(parsed, index, key))
-    best = _keep_highest(scored, key, F.struct(_is_house(), "score"))
+    best = _keep_highest(scored, key, F.struct(_fineness(), "score"))
     n_ties = F.count("*").over(Window.partitionBy(key))
     return best.select(key, "segment_id", *MATCH_COLUMNS, n_ties.alias("n_ties"))
 

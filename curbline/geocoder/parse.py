@@ -11,7 +11,11 @@ PARTS = ("prenum", "number", "street", "city", "state", "zip")
 
 _ZIP = r"(?<![^ ])[0-9]{5}(?: [0-9]{4})?$"
 _HOUSE = r"^[A-Z]*+[0-9]{1,9}(?: [0-9]++/[0-9]++)?(?= |$)"
-_STATE = r"(?<![^ ])[A-Z]{2}$"
+_STATE = r"^[A-Z]{2}$"
+
+
+def _ending(pattern: str, n_words: int) -> Column:
+    return F.regexp_extract(F.substring_index("_rest", " ", -n_words), pattern, 0)
 
 
 def _without_start(taken: str) -> Column:
@@ -32,7 +36,7 @@ def parse_addresses(rows: DataFrame, suffixes: Suffixes, address: str = "address
     forbid_columns(rows, *PARTS)
     numbered = (
         rows.withColumn("_rest", clean_text(address))
-        .withColumn("_zip", F.regexp_extract("_rest", _ZIP, 0))
+        .withColumn("_zip", _ending(_ZIP, 2))
         .withColumn("_rest", _without_end("_zip"))
         .withColumn("_house", F.regexp_extract("_rest", _HOUSE, 0))
         .withColumn("_rest", _without_start("_house"))
@@ -40,7 +44,7 @@ def parse_addresses(rows: DataFrame, suffixes: Suffixes, address: str = "address
     split = suffixes.standardize(
         suffixes.with_street(numbered, "_rest")
         .withColumn("_rest", _without_start("street"))
-        .withColumn("_state", F.regexp_extract("_rest", _STATE, 0))
+        .withColumn("_state", _ending(_STATE, 1))
     ).withColumnRenamed("street", "_street")
     parts = {
         "prenum": F.regexp_extract("_house", "^[A-Z]*", 0),

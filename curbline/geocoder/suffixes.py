@@ -7,7 +7,6 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.text import WORD_CHARACTERS
 from curbline.operators.skew import salted_join
 
 # Postal suffix lists have a few hundred entries. A longer table is joined instead of inlined.
@@ -47,7 +46,7 @@ def _ending_in(suffix: Column) -> Column:
 class _InlinedSuffixes:
     def __init__(self, table: DataFrame, forms: dict[str, str]):
         self.table = table
-        words = sorted(word for word in forms if re.fullmatch(f"[{WORD_CHARACTERS}]+", word))
+        words = sorted(word for word in forms if re.fullmatch("[A-Z0-9/]+", word))
         self._street_pattern = f"^.+? (?:{'|'.join(words)})(?= |$)"
         self._forms = F.from_json(F.lit(json.dumps(forms)), "map<string,string>")
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from curbline.geocoder.match import match_range
 from curbline.geocoder.parse import house_number
+from curbline.operators.skew import salted_join
+from curbline.workspace import materialize
 
 _AXES = ("lat", "lon")
 
@@ -41,12 +43,12 @@ def place_missing_numbers(parsed: DataFrame, sides: DataFrame) -> DataFrame:
     The line isn't followed beyond the street's first and last house.
     """
     houses = parsed.dropna(subset=["zip", "street", "number"])
-    missing = houses.join(match_range(houses, sides), "address", "left_anti")
+    missing = materialize(houses.join(match_range(houses, sides), "address", "left_anti"))
     used = F.least(F.greatest(house_number(), "first_house"), "last_house")
     point = [
         (F.col(f"mean_{axis}") + F.col(f"{axis}_slope") * (used - F.col("mean_house"))).alias(axis)
         for axis in _AXES
     ]
-    return missing.join(fit_streets(sides), ["zip", "street"]).select(
+    return salted_join(missing, fit_streets(sides), ["street", "zip"]).select(
         "address", used.alias("used_number"), *point, "n_points"
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.geo import distance_m
+from curbline.operators.skew import salted_join
 from curbline.workspace import materialize
 
 POINTS_PER_TILE = 64
@@ -31,22 +32,24 @@ def _outermost(points: DataFrame, key: str) -> DataFrame:
     at = F.col("at")
     middle = F.struct([((F.min(at[axis]) + F.max(at[axis])) / 2).alias(axis) for axis in _AXES])
     middles = placed.groupBy(key).agg(middle.alias("middle"))
-    placed = materialize(placed.join(middles, key).withColumn("reach", _chord(at, F.col("middle"))))
+    reach = _chord(at, F.col("middle"))
+    placed = materialize(salted_join(placed, middles, [key]).withColumn("reach", reach))
     rims = placed.groupBy(key).agg(
         F.max("reach").alias("radius"), F.max(F.struct("reach", at))["at"].alias("rim")
     )
     spans = (
-        placed.join(rims, key)
+        salted_join(placed, rims, [key])
         .groupBy(key)
         .agg(F.max(_chord(at, F.col("rim")) - F.col("radius")).alias("least_reach"))
     )
-    return placed.join(spans, key).where(F.col("reach") + _SLACK >= F.col("least_reach"))
+    return salted_join(placed, spans, [key]).where(F.col("reach") + _SLACK >= F.col("least_reach"))
 
 
 def _tiles(points: DataFrame, key: str, points_per_tile: int) -> DataFrame:
+    points = materialize(points.select(key, "lat", "lon").distinct())
     sizes = points.groupBy(key).agg(F.ceil(F.count("*") / points_per_tile).alias("n_tiles"))
     return materialize(
-        points.join(sizes, key)
+        salted_join(points, sizes, [key])
         .groupBy(key, "n_tiles", F.pmod(F.xxhash64("lat", "lon"), "n_tiles").alias("tile"))
         .agg(F.collect_list(F.struct("lat", "lon")).alias("points"))
     )
@@ -62,7 +65,7 @@ def _longest(points: str, others: str) -> Column:
 def diameters(points: DataFrame, key: str, points_per_tile: int = POINTS_PER_TILE) -> DataFrame:
     """Per non-null ``key``, the greatest haversine distance between two of its ``lat``/``lon``
     points as ``diameter_m``."""
-    tiles = _tiles(points.select(key, "lat", "lon").distinct(), key, points_per_tile)
+    tiles = _tiles(points, key, points_per_tile)
     whole = tiles.where(F.col("n_tiles") == 1)
     small = whole.select(key, _longest("points", "points").alias("diameter_m"))
     crowded = tiles.where(F.col("n_tiles") > 1)

@@ -23,13 +23,13 @@ def frequent_values(rows: DataFrame, column: str, min_share: float, error: float
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tally = pa.RecordBatch.from_struct_array(pc.value_counts(batch.column(0)))
-            yield tally.filter(pc.greater(tally["counts"], error * len(batch)))
-            yield pa.record_batch([[None], [len(batch)]], schema=tally.schema)
+            values = batch.column(0).drop_null()
+            tally = pa.RecordBatch.from_struct_array(values.value_counts())
+            yield tally.filter(pc.greater(tally["counts"], error * len(values)))
+            yield pa.record_batch([[None], [len(values)]], schema=tally.schema)
 
     totals = materialize(
         rows.select(column)
-        .dropna()
         .mapInArrow(summarize, "values string, counts long")
         .groupBy(F.col("values").alias(column))
         .agg(F.sum("counts").alias("approx_rows"))

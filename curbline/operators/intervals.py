@@ -12,12 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline.operators.skew import salted_join
+from curbline.workspace import materialize
+
 CELL = ("level", "cell")
 _FINEST_CELL_BITS = 8
 _BITS_PER_HEX_DIGIT = 4
 
 
-def _cell(number: Column, level: Column) -> Column:
+def cell_of(number: Column, level: Column) -> Column:
+    """The cell that a number lies in at the given level."""
     return F.call_function("shiftright", number, level * _BITS_PER_HEX_DIGIT + _FINEST_CELL_BITS)
 
 
@@ -30,17 +34,11 @@ def interval_level(low: Column, high: Column) -> Column:
 def interval_cells(intervals: DataFrame, low: Column, high: Column) -> DataFrame:
     """One row per interval and cell that it touches, named by the ``CELL`` columns."""
     level = F.col("level")
-    cells = F.sequence(_cell(low, level), _cell(high, level))
+    cells = F.sequence(cell_of(low, level), cell_of(high, level))
     leveled = intervals.withColumn("level", interval_level(low, high))
     return leveled.withColumn("cell", F.explode(cells))
 
 
-def number_cells(rows: DataFrame, number: Column, top_level: Column) -> DataFrame:
-    """One row per input row and level up to ``top_level``, with the cell of its number."""
-    leveled = rows.withColumn("level", F.explode(F.sequence(F.lit(0), top_level)))
-    return leveled.withColumn("cell", _cell(number, F.col("level")))
-
-
 def interval_join(
     rows: DataFrame,
     intervals: DataFrame,
@@ -49,10 +47,14 @@ def interval_join(
     bounds: tuple[Column, Column],
 ) -> DataFrame:
     """Each row paired with every interval of equal keys that holds its number, ends included."""
-    top_levels = intervals.groupBy(*keys).agg(F.max(interval_level(*bounds)).alias("_top_level"))
-    probes = number_cells(rows.join(top_levels, list(keys)), number, F.col("_top_level"))
+    levels = intervals.select(*keys, interval_level(*bounds).alias("level"))
+    upper_levels = materialize(levels.where(F.col("level") > 0).distinct())
+    probes = rows.withColumn("level", F.lit(0))
+    if not upper_levels.isEmpty():
+        probes = probes.unionByName(salted_join(rows, upper_levels, keys))
     return (
-        probes.join(interval_cells(intervals, *bounds), [*keys, *CELL])
+        probes.withColumn("cell", cell_of(number, F.col("level")))
+        .join(interval_cells(intervals, *bounds), [*keys, *CELL])
         .where(number.between(*bounds))
         .drop("_top_level", *CELL)
     )

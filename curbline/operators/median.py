@@ -8,10 +8,11 @@ bound, and moved to the summary's optimum otherwise. Two passes nearly always do
 """
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline.operators.skew import salted_join
 from curbline.session import ship_with_tasks
 from curbline.workspace import materialize
 
@@ -24,62 +25,72 @@ _SOLVER_TOLERANCE = 1e-5
 _NEGLIGIBLE = 1e-12
 
 
-def _minimize(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
-    """The weighted median of planar points, and a lower bound for its mean distance.
+def _minimize(points: np.ndarray, weights: np.ndarray, sizes: np.ndarray):
+    """For consecutive groups of weighted planar points: their medians, and lower bounds for the
+    weighted sums of distances.
 
-    This is the ellipsoid method. Unlike the usual fixed-point iteration it keeps its pace
-    when the points lie on a line or the median is one of them.
+    This is the ellipsoid method, run on all groups at once. Unlike the usual fixed-point
+    iteration it keeps its pace when the points lie on a line or the median is one of them.
     """
-    centre = best = np.zeros(2)
-    axes = np.eye(2) * np.hypot(*points.T).max()
-    upper, lower = np.inf, 0.0
+    starts = np.cumsum(sizes) - sizes
+    centres, best = np.zeros((2, 2, len(sizes)))
+    axes = np.eye(2)[:, :, None] * np.maximum.reduceat(np.hypot(*points), starts)
+    upper, lower = np.full(len(sizes), np.inf), np.zeros(len(sizes))
     while True:
-        offsets = centre - points
-        distances = np.hypot(*offsets.T)
-        value = weights @ distances
-        slope = (weights / np.where(distances > 0, distances, 1)) @ offsets @ axes
-        drop = np.hypot(*slope)
-        if value < upper:
-            best, upper = centre, value
-        lower = max(lower, value - drop)
-        if upper - lower <= _SOLVER_TOLERANCE * upper + _NEGLIGIBLE:
+        offsets = np.repeat(centres, sizes, axis=1) - points
+        distances = np.sqrt((offsets * offsets).sum(axis=0))
+        values = np.add.reduceat(weights * distances, starts)
+        pulls = offsets * (weights / np.where(distances > 0, distances, 1))
+        slopes = np.einsum("ig,ijg->jg", np.add.reduceat(pulls, starts, axis=1), axes)
+        drops = np.hypot(*slopes)
+        best = np.where(values < upper, centres, best)
+        upper, lower = np.minimum(upper, values), np.maximum(lower, values - drops)
+        unsolved = upper - lower > _SOLVER_TOLERANCE * upper + _NEGLIGIBLE
+        if not unsolved.any():
             return best, lower
-        step = axes @ slope / drop
-        centre = centre - step / 3
-        axes = np.sqrt(4 / 3) * axes + (2 / 3 - np.sqrt(4 / 3)) * np.outer(step, slope / drop)
+        directions = slopes / np.where(unsolved, drops, np.inf)
+        steps = np.einsum("ijg,jg->ig", axes, directions)
+        centres = centres - steps / 3
+        growth = np.where(unsolved, np.sqrt(4 / 3), 1)
+        axes = growth * axes + (2 / 3 - growth) * steps[:, None] * directions
 
 
-def _assess(cells: pd.DataFrame) -> pd.DataFrame:
-    n_points = cells["n"].sum()
-    shift, lower = _minimize(cells[["north", "east"]].to_numpy(), cells["n"].to_numpy() / n_points)
-    mean_distance = cells["distance"].sum() / n_points
-    settled = mean_distance <= lower * (1 + RELATIVE_TOLERANCE) + ABSOLUTE_TOLERANCE
-    return pd.DataFrame([[cells["group"].iat[0], *shift, mean_distance, settled]])
+def _solve(grids: pa.Array) -> pa.Array:
+    north, east, n = (field.to_numpy() for field in grids.flatten().flatten())
+    shifts, lower = _minimize(np.stack([north, east]), n, grids.value_lengths().to_numpy())
+    return pa.StructArray.from_arrays([*shifts, lower], ["north", "east", "lower"])
 
 
 def _assess_centres(points: DataFrame, centres: DataFrame, cell_angle: float) -> DataFrame:
+    """Add each centre's ``mean_distance``, whether it is ``settled``, and a ``better`` offset."""
     north = F.col("point_lat") - F.col("lat")
     east = (F.col("point_lon") - F.col("lon")) * F.col("narrowing")
     distance = F.hypot(north, east)
-    cells = (
-        points.join(centres.select("group", "lat", "lon", "narrowing"), "group")
+    solve = F.arrow_udf(_solve, "north double, east double, lower double").asNondeterministic()
+    grids = (
+        salted_join(points, centres, ["group"], key_counts=centres)
         .groupBy(
             "group",
             F.floor(F.ln(distance + _NEGLIGIBLE) / cell_angle).alias("ring"),
             F.floor(F.atan2(north, east) / cell_angle).alias("sector"),
         )
         .agg(
-            F.count("*").alias("n"),
-            F.avg(north).alias("north"),
-            F.avg(east).alias("east"),
+            F.struct(F.avg(north), F.avg(east), F.count("*")).alias("cell"),
             F.sum(distance).alias("distance"),
         )
+        .groupBy("group")
+        .agg(F.collect_list("cell").alias("cells"), F.sum("distance").alias("distance"))
+        .select("group", "distance", solve("cells").alias("better"))
+    )
+    allowed = F.col("better.lower") / F.col("n_rows") * (1 + RELATIVE_TOLERANCE)
+    return (
+        centres.join(grids, "group")
+        .withColumn("mean_distance", F.col("distance") / F.col("n_rows"))
+        .withColumn("settled", F.col("mean_distance") <= allowed + ABSOLUTE_TOLERANCE)
     )
-    verdict = "group string, north double, east double, mean_distance double, settled boolean"
-    return centres.join(cells.groupBy("group").applyInPandas(_assess, verdict), "group")
 
 
-def _moved(centres: DataFrame, lat, lon) -> DataFrame:
+def _moved(centres: DataFrame, lat: Column | str, lon: Column | str) -> DataFrame:
     """Centres at a new place, pulled into their points' bounding box, which never harms."""
     return centres.withColumns(
         {
@@ -90,14 +101,14 @@ def _moved(centres: DataFrame, lat, lon) -> DataFrame:
 
 
 def geometric_medians(points: DataFrame, key: str) -> DataFrame:
-    """Per non-null text ``key`` of ``lat``/``lon`` points: ``n_points``, the median as ``lat``
+    """Per non-null text ``key`` of ``lat``/``lon`` points: ``n_rows``, the median as ``lat``
     and ``lon``, and the ``mean_distance`` from it.
 
     Distances are planar degrees, longitudes being scaled by the cosine of the mean latitude.
     """
     points = points.select(key, "lat", "lon").toDF("group", "point_lat", "point_lon").dropna()
     extents = points.groupBy("group").agg(
-        F.count("*").alias("n_points"),
+        F.count("*").alias("n_rows"),
         F.cos(F.radians(F.avg("point_lat"))).alias("narrowing"),
         *[
             function(f"point_{axis}").alias(f"{prefix}{axis}")
@@ -117,4 +128,4 @@ def geometric_medians(points: DataFrame, key: str) -> DataFrame:
             F.col("lon") + F.col("east") / F.col("narrowing"),
         ).select(centres.columns)
         cell_angle /= 2
-    return medians.select(F.col("group").alias(key), "n_points", "lat", "lon", "mean_distance")
+    return medians.select(F.col("group").alias(key), "n_rows", "lat", "lon", "mean_distance")

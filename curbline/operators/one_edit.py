@@ -9,7 +9,7 @@ nearly the same already.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_NARROWEST_WINDOW = 2
+_NARROWEST_WINDOW = 3
 # Windows widen for long names, which keeps the work per name proportional to its length.
 _MOST_WINDOWS = 32
 

@@ -23,7 +23,7 @@ def _rarest(tokens: DataFrame, counts: DataFrame, scope: str, name: str, bar: fl
     """Each name's leading trigrams, with the number of trigrams from there on as ``left``."""
     by_rarity = Window.partitionBy(scope, name).orderBy("count", "trigram")
     return (
-        tokens.join(counts, "trigram", "left")
+        salted_join(tokens, counts, ["trigram"], "left")
         .withColumn("left", F.col("size") + 1 - F.row_number().over(by_rarity))
         .where(F.col("left") >= bar * F.col("size"))
         .select(scope, "trigram", name, "size", "left")
@@ -44,12 +44,11 @@ def similar_names(
     bar = min_similarity - _SLACK
     size = F.size(trigrams(name)).alias("size")
     others = materialize(others.select(scope, name, size))
-    largest = others.groupBy(scope).agg(F.max("size").alias("largest"))
-    names = names.select(scope, name, size).join(largest, scope)
-    within_reach = names.where(bar * F.col("size") <= F.col("largest"))
+    largest = others.agg(F.max("size")).scalar()
+    within_reach = names.select(scope, name, size).where(bar * F.col("size") <= largest)
 
     other_tokens = _tokens(others, scope, name)
-    counts = other_tokens.groupBy("trigram").count()
+    counts = materialize(other_tokens.groupBy("trigram").count())
     probes = _rarest(_tokens(within_reach, scope, name), counts, scope, name, bar)
     targets = _rarest(other_tokens, counts, scope, name, bar).withColumnsRenamed(
         {name: "neighbour", "size": "other_size", "left": "other_left"}

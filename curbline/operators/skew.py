@@ -1,16 +1,22 @@
 """Joins and reductions that don't send a frequent key's rows to one task."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 50_000
-# Bounds the broadcast list at 16 bytes for each of this many keys. A key that misses the list
-# holds less than one part in MAX_HOT_KEYS of the rows, and is joined without a salt.
+# Bounds the list of hashes that is written into the plan. A key that misses the list holds
+# less than one part in MAX_HOT_KEYS of the rows, and is joined without a salt.
 MAX_HOT_KEYS = 10_000
 
 
+def _salts_by_hash(key_counts: DataFrame) -> dict[int, int]:
+    hot = key_counts.where(F.col("n_rows") > ROWS_PER_SALT).orderBy(F.desc("n_rows"))
+    return {hashed: ceil(n_rows / ROWS_PER_SALT) for hashed, n_rows in hot.take(MAX_HOT_KEYS)}
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -18,37 +24,29 @@ def salted_join(
     how: str = "inner",
     *,
     key_counts: DataFrame | None = None,
-    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """An inner or left equi-join that divides each frequent key of ``rows`` among many tasks.
+    """An equi-join that divides each frequent key of ``rows`` among many tasks.
 
-    A frequent key, the null key included, gets one salt per ``rows_per_salt`` rows, and its
+    A frequent key, the null key included, gets one salt per ``ROWS_PER_SALT`` rows, and its
     lookup rows are repeated for each salt. A row's salt follows from its input partition, so
     that identical rows spread too and a retried task sends every row where it went before.
 
     ``key_counts`` (the keys and ``n_rows``) saves a pass if the caller has counted already.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}")
-    if key_counts is None:
-        key_counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A salted join must keep to the left side's rows, unlike {how!r}")
     key_hash = F.xxhash64(*keys)
-    hot_keys = F.broadcast(
-        key_counts.where(F.col("n_rows") > rows_per_salt)
-        .select(key_hash.alias("_hot"), F.ceil(F.col("n_rows") / rows_per_salt).alias("_salts"))
-        .orderBy(F.desc("_salts"), "_hot")
-        .limit(MAX_HOT_KEYS)
-        .groupBy("_hot")
-        .agg(F.max("_salts").alias("_salts"))
-    )
-    n_salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side, salt):
-        flagged = side.join(hot_keys, key_hash == F.col("_hot"), "left")
-        return flagged.withColumn("_salt", salt).drop("_hot", "_salts")
-
-    divided = salted(rows, F.pmod(F.spark_partition_id(), n_salts))
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    if key_counts is None:
+        counted = rows.groupBy(key_hash).agg(F.count("*").alias("n_rows"))
+    else:
+        counted = key_counts.select(key_hash, "n_rows")
+    salts = _salts_by_hash(counted)
+    if not salts:
+        return rows.join(lookup, list(keys), how)
+    table = F.map_from_arrays(F.lit(list(salts)).cast("array<long>"), F.lit(list(salts.values())))
+    n_salts = F.when(key_hash.isin(*salts), table[key_hash]).otherwise(1)
+    divided = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return divided.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

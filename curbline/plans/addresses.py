@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.analysis import addresses as analysis
-from curbline.geocoder.parse import parse_addresses, parse_distinct
+from curbline.geocoder.parse import parse_addresses
 from curbline.sources.dataset import Dataset
 
 
@@ -28,7 +28,7 @@ def address_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is missing or contradictory in each address, so that senders can mend it."""
     data = Dataset(spark, data_dir)
-    return analysis.quality_flags(parse_distinct(data.read("addresses"), data.suffixes), data.sides)
+    return analysis.quality_flags(data.parsed, data.sides)
 
 
 def zip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

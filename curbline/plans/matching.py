@@ -1,10 +1,9 @@
 """The steps of the geocoder, each shown for the distinct address texts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from curbline.analysis.addresses import suggest_streets
 from curbline.geocoder import match
-from curbline.geocoder.sides import address_block, in_each_block
 from curbline.schemas import MATCH_COLUMNS
 from curbline.sources.dataset import Dataset
 
@@ -19,17 +18,7 @@ def range_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_street_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known streets one edit away from each mistyped street, in its zip or town."""
     data = Dataset(spark, data_dir)
-    name = ["block", "street"]
-    known = in_each_block(data.sides).select(name).distinct()
-    choices = match.match_fuzzy(match.street_names(data.parsed), known).withColumn(
-        "n_choices", F.count("*").over(Window.partitionBy(name))
-    )
-    return (
-        data.parsed.withColumn("block", address_block())
-        .join(choices, name)
-        .select("address", "street", "neighbour", "n_choices")
-        .toDF("address", "parsed_street", "street", "n_choices")
-    )
+    return suggest_streets(data.parsed, data.sides)
 
 
 def match_cascade(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,17 +12,23 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One geocoding run generates more classes than the default cache holds, so every stream
+    # batch and unit of work would compile and warm them up anew.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(name: str = "curbline", settings: Mapping[str, str] | None = None):
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``.
 
     The master, the shuffle width and ``spark.checkpoint.dir`` are left to the cluster.
     """
     chosen = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    return SparkSession.builder.appName("curbline").config(map=chosen).getOrCreate()
 
 
 def ship_with_tasks(module_name: str) -> None:
