@@ -124,8 +124,8 @@ def geometric_medians(points: DataFrame, key: str) -> DataFrame:
         medians = settled if medians is None else medians.unionByName(settled)
         centres = _moved(
             assessed.where(~F.col("settled")),
-            F.col("lat") + F.col("north"),
-            F.col("lon") + F.col("east") / F.col("narrowing"),
+            F.col("lat") + F.col("better.north"),
+            F.col("lon") + F.col("better.east") / F.col("narrowing"),
         ).select(centres.columns)
         cell_angle /= 2
     return medians.select(F.col("group").alias(key), "n_rows", "lat", "lon", "mean_distance")
