@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.text import clean_text, is_blank, matches
-from curbline.geocoder.match import match_fuzzy, match_range, street_names
+from curbline.geocoder.candidates import STREET_NAME, match_fuzzy, match_range, written_streets
 from curbline.geocoder.parse import PARTS, count_texts, house_number, house_side, parse_addresses
 from curbline.geocoder.sides import address_block, in_each_block, number_bounds
 from curbline.geocoder.suffixes import Suffixes
@@ -64,11 +64,13 @@ def quality_flags(parsed: DataFrame, sides: DataFrame) -> DataFrame:
 
 def suggest_streets(parsed: DataFrame, sides: DataFrame) -> DataFrame:
     """For each address on a street that its block lacks, the known streets one edit away."""
-    name, names = ["street", "block"], street_names(parsed)
-    choices = match_fuzzy(names, in_each_block(sides).select(name).distinct())
-    counted = choices.withColumn("n_choices", F.count("*").over(Window.partitionBy(name)))
+    known = in_each_block(sides).select(STREET_NAME).distinct()
+    written = written_streets(parsed, known)
+    n_choices = F.count("*").over(Window.partitionBy(STREET_NAME))
+    choices = match_fuzzy(written, known).withColumn("n_choices", n_choices)
+    placed = parsed.withColumn("block", address_block())
     return (
-        salted_join(parsed.withColumn("block", address_block()), counted, name, key_counts=names)
+        salted_join(placed, choices, STREET_NAME, key_counts=written)
         .select("address", "street", "neighbour", "n_choices")
         .toDF("address", "parsed_street", "street", "n_choices")
     )

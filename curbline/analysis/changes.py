@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from curbline.functions.geo import distance_m, without_noise
 from curbline.functions.text import clean_text
+from curbline.geocoder.candidates import find_candidates
 from curbline.geocoder.centroids import block_centroids
 from curbline.geocoder.geocode import geocode_single
 from curbline.geocoder.index import StreetIndex
-from curbline.geocoder.match import single_matches
+from curbline.geocoder.ranking import keep_single
 from curbline.geocoder.sides import address_block, in_each_block, street_sides, town_block
 from curbline.jobs.changes import deciding_changes, is_upsert, is_valid_change
 from curbline.operators.ordered import OrderedGroups
@@ -64,7 +65,7 @@ def moved_addresses(
 
     match = F.struct("precision", "lat", "lon", "fips_county")
     before, after = (
-        single_matches(exposed, edition).select("address", match.alias(name))
+        keep_single(find_candidates(exposed, edition)).select("address", match.alias(name))
         for name, edition in (("old", index), ("new", updated))
     )
     old, new = F.col("old"), F.col("new")

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 # Words are made of ASCII letters and digits, and the slash, which keeps 1/2 in one piece.
 # The JVM tests the named class four times as fast as the ranges that it stands for.
-_WORD_CHARACTERS = r"\p{Alnum}/"
+_WORD_CHARACTER = r"[\p{Alnum}/]"
+_SEPARATOR = r"[^\p{Alnum}/]"
+# Any run of separators but a single space, which most gaps are and which needs no replacing.
+_UNTIDY_GAP = f"{_SEPARATOR}(?:{_SEPARATOR}++|(?<! ))"
 
 
 def null_if_empty(text: Column | str) -> Column:
@@ -15,7 +18,7 @@ def null_if_empty(text: Column | str) -> Column:
 
 def clean_text(text: Column | str) -> Column:
     """The text's words in upper case with one space between them; null without words."""
-    spaced = F.regexp_replace(text, f"[^{_WORD_CHARACTERS}]++", " ")
+    spaced = F.regexp_replace(text, _UNTIDY_GAP, " ")
     return null_if_empty(F.upper(F.trim(spaced)))
 
 
@@ -26,7 +29,7 @@ def matches(text: Column | str, pattern: str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Whether the text is null or has no word."""
-    return ~matches(text, f"[{_WORD_CHARACTERS}]")
+    return ~matches(text, _WORD_CHARACTER)
 
 
 def is_five_digits(text: Column | str) -> Column:

@@ -1,15 +1,16 @@
 """Geocoding whole tables: match each distinct address once and hand the result to its rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.text import is_blank
+from curbline.geocoder.candidates import find_candidates
 from curbline.geocoder.index import StreetIndex
-from curbline.geocoder.match import best_matches, single_matches
 from curbline.geocoder.parse import parse_distinct
-from curbline.operators.skew import salted_join
+from curbline.geocoder.ranking import keep_best, keep_single
+from curbline.operators.skew import HotKeys
 from curbline.schemas import MATCH_COLUMNS, forbid_columns, own_columns, require_columns
 from curbline.workspace import materialize
 
@@ -45,11 +46,13 @@ def match_status(min_score: float = 0.0) -> Column:
 
 
 def _with_matches(
-    rows: DataFrame, index: StreetIndex, matcher: Callable[[DataFrame, StreetIndex], DataFrame]
+    rows: DataFrame, index: StreetIndex, choose: Callable[[DataFrame, Sequence[str]], DataFrame]
 ) -> DataFrame:
     texts = materialize(parse_distinct(rows, index.suffixes))
-    matches = matcher(texts, index).withColumnsRenamed(_HIDDEN)
-    return salted_join(rows, matches, ["address"], "left", key_counts=texts)
+    hot = HotKeys.from_counts(texts, ["address"])
+    # Salting before the choice lets one shuffle of the candidates serve both it and the join.
+    matches = choose(hot.repeat(find_candidates(texts, index)), hot.salted_keys)
+    return hot.spread(rows).join(matches.withColumnsRenamed(_HIDDEN), hot.salted_keys, "left")
 
 
 def _detail(name: str) -> Column:
@@ -77,7 +80,7 @@ def geocode(
     check_min_score(min_score)
     results = {name: F.col(name) for name in MATCH_COLUMNS} | {n: _detail(n) for n in extras}
     passes = F.col("score") >= min_score
-    matched = _with_matches(rows, index, best_matches)
+    matched = _with_matches(rows, index, keep_best)
     return (matched if keep_unmatched else matched.where(passes)).select(
         *own_columns(rows),
         *[F.when(passes, value).alias(name) for name, value in results.items()],
@@ -92,7 +95,7 @@ def geocode_single(rows: DataFrame, index: StreetIndex) -> DataFrame:
     Adds ``segment_id``, the eleven match columns and ``n_ties``, which is 0 without a match.
     """
     check_input(rows, *DETAIL_COLUMNS)
-    return _with_matches(rows, index, single_matches).select(
+    return _with_matches(rows, index, keep_single).select(
         *own_columns(rows),
         _detail("segment_id").alias("segment_id"),
         *MATCH_COLUMNS,

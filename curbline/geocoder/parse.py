@@ -70,11 +70,11 @@ def parse_distinct(rows: DataFrame, suffixes: Suffixes) -> DataFrame:
     return parse_addresses(count_texts(rows), suffixes)
 
 
-def house_number() -> Column:
+def house_number(number: str = "number") -> Column:
     """The parsed house number as an integer."""
-    return F.col("number").cast("long")
+    return F.col(number).cast("long")
 
 
-def house_side() -> Column:
+def house_side(number: str = "number") -> Column:
     """The side of the street that the parsed house number lies on: 0 even, 1 odd."""
-    return F.pmod(house_number(), F.lit(2)).cast("int")
+    return F.pmod(house_number(number), F.lit(2)).cast("int")

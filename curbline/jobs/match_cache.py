@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from curbline.functions.dates import utc_month
 from curbline.functions.text import is_blank
+from curbline.geocoder.candidates import find_candidates
 from curbline.geocoder.geocode import check_input, match_status
 from curbline.geocoder.index import StreetIndex
-from curbline.geocoder.match import best_matches, tie_place
 from curbline.geocoder.parse import PARTS, parse_addresses
+from curbline.geocoder.ranking import keep_best, tie_place
 from curbline.operators.skew import salted_join
 from curbline.schemas import DATE, INT, MATCH, MATCH_WITH_STATUS, TEXT, schema_of
 from curbline.sources.hadoop import FileStore
@@ -82,9 +83,9 @@ class MonthlyGeocoder:
     def _learn(self, new_keys: DataFrame) -> None:
         if new_keys.isEmpty():
             return
-        matches = best_matches(new_keys, self._index, "cache_key")
+        matches = keep_best(find_candidates(new_keys, self._index, "cache_key"), ["cache_key"])
         entries = new_keys.select("cache_key", "first_month").join(
-            matches.withColumn("tie_no", tie_place("cache_key")), "cache_key", "left"
+            matches.withColumn("tie_no", tie_place(["cache_key"])), "cache_key", "left"
         )
         self.cache.write(self.cache.next_number(), entries.fillna({"tie_no": 1}))
 

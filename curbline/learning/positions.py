@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.geocoder.match import match_range
+from curbline.geocoder.candidates import match_range
 from curbline.geocoder.parse import house_number
 from curbline.operators.skew import salted_join
 from curbline.workspace import materialize

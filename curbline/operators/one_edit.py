@@ -14,38 +14,39 @@ _NARROWEST_WINDOW = 3
 _MOST_WINDOWS = 32
 
 
-def _signatures(names: DataFrame, scope: str, name: str, lengths: Column) -> DataFrame:
-    """The name's signature for each window of a name with one of the given lengths."""
-    length, start = F.col("length"), F.col("start")
+def _with_signatures(names: DataFrame, scope: str, name: str, lengths: Column) -> DataFrame:
+    """Each name with its ``signature`` for every window of a name with one of the lengths."""
+    length, start = F.col("_length"), F.col("_start")
     width = F.greatest(F.ceil(length / _MOST_WINDOWS).cast("int"), F.lit(_NARROWEST_WINDOW))
-    before, after = F.left(name, start), F.right(name, length - start - width)
+    end = start + width
+    signature = F.xxhash64(scope, length, start, F.left(name, start), F.right(name, length - end))
     return (
-        names.select(scope, name, F.explode(lengths).alias("length"))
+        names.withColumn("_length", F.explode(lengths))
         .where(length >= 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), length, width)))
-        .select(
-            F.xxhash64(scope, length, start, before, after).alias("signature"),
-            scope,
-            name,
-            F.substr(name, start + 1, width).alias(f"{name}_window"),
-        )
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), length, width)))
+        .select(*names.columns, signature.alias("signature"), end.alias("window_end"))
     )
 
 
 def one_edit_pairs(names: DataFrame, others: DataFrame, scope: str, name: str) -> DataFrame:
     """Pairs of a name and an other at Levenshtein distance one, within the same scope.
 
-    Both inputs hold distinct ``(scope, name)`` rows; the result adds the column ``neighbour``.
+    Both inputs hold each ``(scope, name)`` once. The result has these two columns, the other's
+    name as ``neighbour``, and any further columns of ``others``.
     """
+    carried = others.drop(scope, name).columns
     length = F.length(name)
-    probes = _signatures(names, scope, name, F.array(length - 1, length, length + 1))
-    neighbours = others.select(scope, F.col(name).alias("neighbour"))
-    targets = _signatures(neighbours, scope, "neighbour", F.array(F.length("neighbour")))
+    near_lengths = F.array(length - 1, length, length + 1)
+    probes = _with_signatures(names.select(scope, name), scope, name, near_lengths)
+    neighbours = others.withColumnsRenamed({scope: "_scope", name: "neighbour"})
+    targets = _with_signatures(neighbours, "_scope", "neighbour", F.array(F.length("neighbour")))
     # A pair may share several signatures; it counts at the window of its first difference.
-    first_difference = F.col(f"{name}_window") != F.col("neighbour_window")
+    first_difference = F.left(name, "window_end") != F.left("neighbour", "window_end")
+    same_scope = F.col(scope).between(F.col("_scope"), F.col("_scope"))
     # Size estimates don't see the rows multiply, so the hint rules out a broadcast.
     return (
-        probes.join(targets.hint("merge"), ["signature", scope])
-        .where(first_difference & (F.levenshtein(name, "neighbour", 1) == 1))
-        .select(scope, name, "neighbour")
+        probes.drop("window_end")
+        .join(targets.hint("merge"), "signature")
+        .where(same_scope & first_difference & (F.levenshtein(name, "neighbour", 1) == 1))
+        .select(scope, name, "neighbour", *carried)
     )

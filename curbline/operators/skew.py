@@ -1,20 +1,80 @@
 """Joins and reductions that don't send a frequent key's rows to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline.operators.joins import hashed_join
+from curbline.session import shuffle_width
+
+SALT = "_salt"
 ROWS_PER_SALT = 50_000
 # Bounds the list of hashes that is written into the plan. A key that misses the list holds
 # less than one part in MAX_HOT_KEYS of the rows, and is joined without a salt.
 MAX_HOT_KEYS = 10_000
+# Salts land in tasks by hash, so it takes a few for each task to even out.
+_SALTS_PER_TASK = 4
+_SAMPLED_ROWS_PER_SALT = 100
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The frequent values of some key columns, null included, and how many salts each gets.
+
+    They are known by their hashes and only steer where rows go: no result depends on them.
+    """
+
+    keys: Sequence[str]
+    salts_by_hash: Mapping[int, int]
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Pick them from a table that has each key once, with its ``n_rows``."""
+        return cls._most_frequent(counts.select(F.xxhash64(*keys), "n_rows"), keys)
 
+    @classmethod
+    def estimate(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Pick them by counting a small sample, which spares a shuffle of all the rare keys."""
+        share = min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
+        sample = rows.select(*keys).sample(share, seed=0).groupBy(F.xxhash64(*keys))
+        return cls._most_frequent(sample.agg((F.count("*") / share).alias("n_rows")), keys)
 
-def _salts_by_hash(key_counts: DataFrame) -> dict[int, int]:
-    hot = key_counts.where(F.col("n_rows") > ROWS_PER_SALT).orderBy(F.desc("n_rows"))
-    return {hashed: ceil(n_rows / ROWS_PER_SALT) for hashed, n_rows in hot.take(MAX_HOT_KEYS)}
+    @classmethod
+    def _most_frequent(cls, counts: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        hot = counts.where(F.col("n_rows") > ROWS_PER_SALT).orderBy(F.desc("n_rows"))
+        most = _SALTS_PER_TASK * shuffle_width(counts.sparkSession)
+        salts = {key: min(ceil(n / ROWS_PER_SALT), most) for key, n in hot.take(MAX_HOT_KEYS)}
+        return cls(keys, salts)
+
+    @property
+    def salted_keys(self) -> list[str]:
+        """The columns on which ``spread`` rows meet their ``repeat`` rows."""
+        return [*self.keys, SALT] if self.salts_by_hash else list(self.keys)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts.
+
+        The salt follows from the row's input partition, so that identical rows spread too, and
+        a retried task sends every row where it went before.
+        """
+        if not self.salts_by_hash:
+            return rows
+        return rows.withColumn(SALT, F.pmod(F.spark_partition_id(), self._n_salts()))
+
+    def repeat(self, lookup: DataFrame) -> DataFrame:
+        """Give each row once for every salt of its key."""
+        if not self.salts_by_hash:
+            return lookup
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._n_salts() - 1)))
+
+    def _n_salts(self) -> Column:
+        key = f"xxhash64({', '.join(self.keys)})"
+        hashes = ", ".join(f"{hashed}L" for hashed in self.salts_by_hash)
+        entries = ", ".join(f"{hashed}L, {n}" for hashed, n in self.salts_by_hash.items())
+        return F.expr(f"if({key} IN ({hashes}), map({entries})[{key}], 1)")
 
 
 def salted_join(
@@ -25,29 +85,15 @@ def salted_join(
     *,
     key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """An equi-join that divides each frequent key of ``rows`` among many tasks.
-
-    A frequent key, the null key included, gets one salt per ``ROWS_PER_SALT`` rows, and its
-    lookup rows are repeated for each salt. A row's salt follows from its input partition, so
-    that identical rows spread too and a retried task sends every row where it went before.
+    """An inner or left equi-join that divides each frequent key of ``rows`` among many tasks.
 
     ``key_counts`` (the keys and ``n_rows``) saves a pass if the caller has counted already.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A salted join must keep to the left side's rows, unlike {how!r}")
-    key_hash = F.xxhash64(*keys)
     if key_counts is None:
-        counted = rows.groupBy(key_hash).agg(F.count("*").alias("n_rows"))
+        hot = HotKeys.estimate(rows, keys)
     else:
-        counted = key_counts.select(key_hash, "n_rows")
-    salts = _salts_by_hash(counted)
-    if not salts:
-        return rows.join(lookup, list(keys), how)
-    table = F.map_from_arrays(F.lit(list(salts)).cast("array<long>"), F.lit(list(salts.values())))
-    n_salts = F.when(key_hash.isin(*salts), table[key_hash]).otherwise(1)
-    divided = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return divided.join(repeated, [*keys, "_salt"], how).drop("_salt")
+        hot = HotKeys.from_counts(key_counts, keys)
+    return hashed_join(hot.spread(rows), hot.repeat(lookup), hot.salted_keys, how).drop(SALT)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

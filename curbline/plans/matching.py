@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.analysis.addresses import suggest_streets
-from curbline.geocoder import match
+from curbline.geocoder.candidates import match_range
+from curbline.geocoder.ranking import keep_best, keep_finest, score_candidates
 from curbline.schemas import MATCH_COLUMNS
 from curbline.sources.dataset import Dataset
 
@@ -11,7 +12,7 @@ from curbline.sources.dataset import Dataset
 def range_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The street sides whose number range holds each address, and its place along them."""
     data = Dataset(spark, data_dir)
-    matches = match.match_range(data.parsed, data.sides)
+    matches = match_range(data.parsed, data.sides)
     return matches.select("address", "segment_id", "lat", "lon", "fips_county")
 
 
@@ -25,18 +26,17 @@ def match_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's candidates at the finest level that has any."""
     data = Dataset(spark, data_dir)
     unscored = [name for name in MATCH_COLUMNS if name != "score"]
-    return match.match_cascade(data.parsed, data.index).select("address", "segment_id", *unscored)
+    return keep_finest(data.candidates).select("address", "segment_id", *unscored)
 
 
 def match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate's score, and where its points come from."""
     data = Dataset(spark, data_dir)
     points = [f"{part}_points" for part in ("number", "street", "place")]
-    scored = match.score_matches(match.match_cascade(data.parsed, data.index))
+    scored = score_candidates(keep_finest(data.candidates))
     return scored.select("address", "segment_id", "street", "precision", *points, "score")
 
 
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geocoder's answer for each address: its top-scoring matches, ties included."""
-    data = Dataset(spark, data_dir)
-    return match.best_matches(data.parsed, data.index)
+    return keep_best(Dataset(spark, data_dir).candidates)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbline.analysis import matches as analysis
 from curbline.geocoder.geocode import geocode_single
-from curbline.geocoder.match import best_matches, single_matches
+from curbline.geocoder.ranking import keep_best, keep_single
 from curbline.sources.dataset import Dataset
 
 
@@ -17,29 +17,29 @@ def match_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-geocoded records and their distinct ids by county, by state and overall."""
     data = Dataset(spark, data_dir)
-    single = single_matches(data.parsed, data.index)
+    single = keep_single(data.candidates)
     return analysis.count_by_area(data.read("addresses"), data.parsed, single)
 
 
 def score_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each possible minimum score would keep, to help choose one."""
     data = Dataset(spark, data_dir)
-    return analysis.threshold_sweep(data.parsed, single_matches(data.parsed, data.index))
+    return analysis.threshold_sweep(data.parsed, keep_single(data.candidates))
 
 
 def tie_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far apart tied matches lie, which tells harmless ties from real ambiguity."""
     data = Dataset(spark, data_dir)
-    return analysis.tie_spreads(data.parsed, best_matches(data.parsed, data.index))
+    return analysis.tie_spreads(data.parsed, keep_best(data.candidates))
 
 
 def fallback_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zip, how far off street-level and zip-level geocodes are likely to be."""
     data = Dataset(spark, data_dir)
-    return analysis.fallback_errors(single_matches(data.parsed, data.index), data.index)
+    return analysis.fallback_errors(keep_single(data.candidates), data.index)
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample for manual review: twenty addresses per state and precision."""
     data = Dataset(spark, data_dir)
-    return analysis.stratified_sample(single_matches(data.parsed, data.index))
+    return analysis.stratified_sample(keep_single(data.candidates))

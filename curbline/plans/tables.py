@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.geocoder.geocode import geocode, geocode_single
-from curbline.geocoder.match import single_matches
+from curbline.geocoder.ranking import keep_single
 from curbline.geocoder.replies import fall_back_to_replies, geocode_from_replies
 from curbline.jobs.lake import geocode_typed
 from curbline.jobs.match_cache import MonthlyGeocoder, cache_savings
@@ -43,7 +43,7 @@ def geocode_single_best(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_reply_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address located by the street data where that is good, else by a stored reply."""
     data = Dataset(spark, data_dir)
-    matches = single_matches(data.parsed, data.index)
+    matches = keep_single(data.candidates)
     return fall_back_to_replies(data.parsed, matches, data.read("geocoder_replies"))
 
 

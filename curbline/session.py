@@ -31,6 +31,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("curbline").config(map=chosen).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many tasks share the work after a shuffle: never fewer than there are cores."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    return max(int(configured), spark.sparkContext.defaultParallelism)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline import schemas
+from curbline.geocoder.candidates import find_candidates
 from curbline.geocoder.index import StreetIndex
 from curbline.geocoder.parse import parse_distinct
 from curbline.geocoder.replies import parse_replies
@@ -72,3 +73,8 @@ class Dataset:
     def parsed(self) -> DataFrame:
         """The distinct address texts with ``n_rows`` and their parts, materialized."""
         return materialize(parse_distinct(self.read("addresses"), self.suffixes))
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """The candidates of the distinct address texts."""
+        return find_candidates(self.parsed, self.index)
