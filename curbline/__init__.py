@@ -1,5 +1,6 @@
 """Batch and streaming address geocoding on Spark."""
 
+from curbline.dataset import Dataset
 from curbline.geocoder.external import GeocoderProgram, geocode_with_program
 from curbline.geocoder.geocode import geocode, geocode_single
 from curbline.geocoder.index import StreetIndex
@@ -18,7 +19,6 @@ from curbline.schemas import GEOCODE_SCHEMA
 from curbline.session import build_session
 from curbline.sources.catalog import query_addresses, read_table, write_table
 from curbline.sources.csv_files import read_addresses_csv, read_csv, write_csv, write_single_csv
-from curbline.sources.dataset import Dataset
 
 __all__ = [
     "GEOCODE_SCHEMA",

@@ -10,7 +10,7 @@ from curbline.geocoder.sides import address_block, in_each_block, number_bounds
 from curbline.geocoder.suffixes import Suffixes
 from curbline.operators.frequent import frequent_values
 from curbline.operators.intervals import interval_join
-from curbline.operators.skew import salted_join
+from curbline.operators.lookup import Lookup
 from curbline.workspace import materialize
 
 # 2^14 registers per sketch give a standard error of 0.8%.
@@ -42,8 +42,8 @@ def distinct_addresses(records: DataFrame, suffixes: Suffixes) -> DataFrame:
 
 def _flag_known(rows: DataFrame, sides: DataFrame, columns: list[str], flag: str) -> DataFrame:
     """Add whether some side has the row's values in the given columns."""
-    known = sides.select(columns).distinct().withColumn(flag, F.lit(True))
-    return salted_join(rows, known, columns, "left").fillna({flag: False})
+    known = Lookup.of(sides.select(columns).distinct().withColumn(flag, F.lit(True)))
+    return known.joined_to(rows, columns, "left").fillna({flag: False})
 
 
 def quality_flags(parsed: DataFrame, sides: DataFrame) -> DataFrame:
@@ -67,10 +67,10 @@ def suggest_streets(parsed: DataFrame, sides: DataFrame) -> DataFrame:
     known = in_each_block(sides).select(STREET_NAME).distinct()
     written = written_streets(parsed, known)
     n_choices = F.count("*").over(Window.partitionBy(STREET_NAME))
-    choices = match_fuzzy(written, known).withColumn("n_choices", n_choices)
+    choices = Lookup.of(match_fuzzy(written, known).withColumn("n_choices", n_choices))
     placed = parsed.withColumn("block", address_block())
     return (
-        salted_join(placed, choices, STREET_NAME, key_counts=written)
+        choices.joined_to(placed, STREET_NAME, key_counts=written)
         .select("address", "street", "neighbour", "n_choices")
         .toDF("address", "parsed_street", "street", "n_choices")
     )

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from curbline.functions.geo import distance_m, without_noise
 from curbline.functions.text import clean_text
 from curbline.geocoder.candidates import find_candidates
-from curbline.geocoder.centroids import block_centroids
 from curbline.geocoder.geocode import geocode_single
 from curbline.geocoder.index import StreetIndex
 from curbline.geocoder.ranking import keep_single
-from curbline.geocoder.sides import address_block, in_each_block, street_sides, town_block
+from curbline.geocoder.sides import in_each_block, street_sides, town_block
 from curbline.jobs.changes import deciding_changes, is_upsert, is_valid_change
+from curbline.operators.lookup import Lookup
 from curbline.operators.ordered import OrderedGroups
-from curbline.operators.skew import latest_per_key, salted_join
+from curbline.operators.skew import latest_per_key
 from curbline.schemas import LOCATION_COLUMNS
 from curbline.workspace import materialize
 
@@ -41,11 +41,14 @@ def located_history(feed: DataFrame, index: StreetIndex) -> DataFrame:
 
 def _exposed(parsed: DataFrame, index: StreetIndex, touched: DataFrame) -> DataFrame:
     """The addresses that are matched in a touched block, or fall back to a touched town."""
-    blocks = index.areas.select("block").union(touched).distinct().withColumn("known", F.lit(True))
-    flagged = salted_join(parsed.withColumn("block", address_block()), blocks, ["block"], "left")
-    deciding = F.when(F.col("known"), F.col("block")).otherwise(town_block())
-    exposed = flagged.withColumn("block", deciding).join(touched, "block", "left_semi")
-    return exposed.select(parsed.columns)
+    known = index.areas.select("block", F.lit(False).alias("is_touched"))
+    flags = known.union(touched.select("block", F.lit(True))).groupBy("block")
+    blocks = Lookup.of(flags.agg(F.bool_or("is_touched").alias("is_touched")))
+    flagged = parsed
+    for flag, block in (("in_zip", F.col("zip")), ("in_town", town_block())):
+        placed = blocks.joined_to(flagged.withColumn("block", block), ["block"], "left")
+        flagged = placed.withColumnRenamed("is_touched", flag)
+    return flagged.where(F.coalesce("in_zip", "in_town")).select(parsed.columns)
 
 
 def moved_addresses(
@@ -59,9 +62,8 @@ def moved_addresses(
     added = materialize(street_sides(changes.where(is_upsert()), index.suffixes))
     removed = index.sides.join(changes, "segment_id", "left_semi")
     sides = materialize(index.sides.join(changes, "segment_id", "left_anti").unionByName(added))
-    updated = StreetIndex(index.suffixes, sides, materialize(block_centroids(sides)))
-    touched = materialize(in_each_block(added.unionByName(removed)).select("block").distinct())
-    exposed = materialize(_exposed(parsed, index, touched))
+    updated = StreetIndex.from_sides(sides, index.suffixes)
+    exposed = materialize(_exposed(parsed, index, in_each_block(added.unionByName(removed))))
 
     match = F.struct("precision", "lat", "lon", "fips_county")
     before, after = (

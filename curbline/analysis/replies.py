@@ -98,7 +98,8 @@ def accuracy_by_precision(
 def compare_geocoders(calls: DataFrame, index: StreetIndex) -> DataFrame:
     """For each answered call, how its top location relates to the street match of its address."""
     outside = F.col("outside")
-    answers = calls.where(is_answered()).select("call_id", "address", top_location().alias("outside"))
+    answered = calls.where(is_answered())
+    answers = answered.select("call_id", "address", top_location().alias("outside"))
     has_own = F.isnotnull("precision")
     found_by = (
         F.when(has_own & outside.isNotNull(), "both")

@@ -18,6 +18,7 @@ from curbline.geocoder.sides import (
 from curbline.geocoder.suffixes import Suffixes
 from curbline.operators.components import connected_components
 from curbline.operators.intervals import interval_join
+from curbline.operators.lookup import Lookup
 from curbline.operators.median import geometric_medians
 from curbline.operators.one_edit import one_edit_pairs
 from curbline.operators.ordered import OrderedGroups
@@ -154,15 +155,17 @@ def top_unknown_streets(
     known = sides.select(name).dropna().distinct()
     unknown = _unknown_spellings(parsed, sides, "zip")
     by_use = Window.partitionBy("zip").orderBy(F.desc("n_rows"), "street")
-    top = (
-        salted_join(unknown, known.select("zip").distinct(), ["zip"], "left_semi")
+    zips = Lookup.of(sides.select("zip").distinct())
+    top = Lookup.of(
+        zips.joined_to(unknown, ["zip"], "left_semi")
         .join(one_edit_pairs(unknown, known, "zip", "street"), name, "left_anti")
         .withColumn("place", F.row_number().over(by_use))
         .where(F.col("place") <= n_places)
     )
-    texts = salted_join(parsed.select("address", *name), top, name)
+    texts = Lookup.of(top.joined_to(parsed.select("address", *name), name))
+    wanted = texts.prefilter(records.select("id", "address"), ["address"])
     return (
-        salted_join(records.select("id", "address"), texts, ["address"], key_counts=parsed)
+        salted_join(wanted, texts.table, ["address"], key_counts=parsed)
         .groupBy("zip", "place", "street", "n_rows")
         .agg(F.count_distinct("id").alias("n_ids"))
     )
@@ -171,7 +174,8 @@ def top_unknown_streets(
 def spelling_groups(parsed: DataFrame, sides: DataFrame) -> DataFrame:
     """Each unknown spelling with the group that chains of single edits link it to in its zip."""
     spellings = _unknown_spellings(parsed, sides, "zip")
-    links = one_edit_pairs(spellings, spellings, "zip", "street").toDF("scope", "a", "b")
+    names = spellings.select("zip", "street")
+    links = one_edit_pairs(names, names, "zip", "street").toDF("scope", "a", "b")
     labels = connected_components(links.where(F.col("a") < F.col("b")))
     labelled = materialize(
         spellings.join(labels.toDF("zip", "street", "group"), ["zip", "street"], "left").withColumn(

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.dataset import Dataset
 from curbline.geocoder.geocode import DEFAULT_MIN_SCORE, check_input, check_min_score, geocode
 from curbline.geocoder.index import StreetIndex
 from curbline.schemas import ADDRESS_FILES, MATCH_COLUMNS
 from curbline.session import build_session
 from curbline.sources.csv_files import read_addresses_csv, write_csv, write_single_csv
-from curbline.sources.dataset import Dataset
 from curbline.sources.deliveries import (
     DELIVERY_COLUMNS,
     accepted_records,
@@ -57,8 +57,8 @@ def _check_paths(spark: SparkSession, output: str, *inputs: str) -> None:
 def _geocode_files(spark: SparkSession, options: argparse.Namespace) -> None:
     output = options.output.rstrip("/")
     rejected = f"{output}.rejected"
-    for folder in (output, rejected):
-        _check_paths(spark, folder, options.input, options.index or options.streets)
+    for target in (f"{output}.csv" if options.single_file else output, rejected):
+        _check_paths(spark, target, options.input, options.index or options.streets)
     entries = _read_entries(spark, options)
     check_input(entries)
     entries = materialize(entries)

@@ -67,7 +67,7 @@ class Dataset:
     @cached_property
     def index(self) -> StreetIndex:
         """The street sides together with their centroids."""
-        return StreetIndex.build(self.read("street_segments"), self.suffixes)
+        return StreetIndex.from_sides(self.sides, self.suffixes)
 
     @cached_property
     def parsed(self) -> DataFrame:

@@ -10,12 +10,12 @@ it. It is read more than once, so callers materialize it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.geocoder.centroids import block_kind
 from curbline.geocoder.index import StreetIndex
 from curbline.geocoder.parse import PARTS, house_number, house_side
 from curbline.geocoder.sides import (
     ENDS,
     address_block,
+    block_kind,
     in_each_block,
     interpolate,
     number_bounds,
@@ -23,8 +23,8 @@ from curbline.geocoder.sides import (
 )
 from curbline.operators.intervals import CELL, cell_of, interval_cells, interval_join
 from curbline.operators.joins import equal_by_hash
+from curbline.operators.lookup import Lookup
 from curbline.operators.one_edit import one_edit_pairs
-from curbline.operators.skew import salted_join
 from curbline.workspace import materialize
 
 STREET_NAME = ["street", "block"]
@@ -69,37 +69,44 @@ def match_fuzzy(written: DataFrame, known: DataFrame) -> DataFrame:
     return one_edit_pairs(written.where(~F.col("is_known")), known, "block", "street")
 
 
-def _with_streets(parsed: DataFrame, index: StreetIndex) -> DataFrame:
-    """Each address with the ``centre`` of every street that it may be on, or once with none."""
-    centre = F.struct(*_LABELS, "lat", "lon").alias("centre")
-    known = index.streets.select(*STREET_NAME, centre, "top_level")
-    written = written_streets(parsed, known)
-    exact, mended = written.where("is_known"), match_fuzzy(written, known)
-    streets = exact.select(known.columns).union(mended.select(known.columns))
-    placed = parsed.withColumn("block", address_block()).dropna(subset="block")
-    return salted_join(placed, streets, STREET_NAME, "left", key_counts=written)
+def _readings(written: DataFrame, known: DataFrame) -> Lookup:
+    """For each ``written_street``, the rows of the known streets that it may stand for."""
+    exact = written.where("is_known").withColumn("neighbour", F.col("street"))
+    mended = match_fuzzy(written, known)
+    readings = mended.union(exact.select(mended.columns))
+    names = {"street": "written_street", "neighbour": "street"}
+    return Lookup.of(readings.withColumnsRenamed(names))
 
 
-def _searches(on_streets: DataFrame, key: str) -> DataFrame:
-    """Where each address looks: on a street at each interval level, else in its zip and town."""
-    own_block, both_blocks = F.array("block"), F.array("zip", town_block())
-    blocks = F.when(F.isnotnull("centre"), own_block).otherwise(both_blocks)
+def _searches(parsed: DataFrame, key: str, written: DataFrame, readings: Lookup) -> DataFrame:
+    """Where each address looks: on its streets at each interval level, else in its zip and town."""
+    names = {"written_street": F.col("street"), "block": address_block()}
+    counts = written.withColumnRenamed("street", "written_street")
+    on_streets = readings.joined_to(
+        parsed.withColumns(names).select(key, F.struct(*PARTS).alias("written"), *names),
+        list(names),
+        "left",
+        key_counts=counts,
+    )
+    both_blocks = F.array("written.zip", town_block("written.state", "written.city"))
+    blocks = F.when(F.isnotnull("centre"), F.array("block")).otherwise(both_blocks)
     return (
         on_streets.withColumn("in_block", F.explode(blocks))
         .dropna(subset="in_block")
         .withColumn("at_level", F.explode_outer(F.sequence(F.lit(0), "top_level")))
-        .select(key, F.struct(*PARTS).alias("written"), "centre", "in_block", "at_level")
+        .select(key, "written", "centre", "in_block", "at_level")
     )
 
 
-def _places(index: StreetIndex) -> DataFrame:
+def _places(index: StreetIndex, readings: Lookup) -> DataFrame:
     """What a search can find: the sides by their cells, and the centres of zips and towns.
 
     A centre is given as a side without street or numbers that starts and ends in one point.
     """
-    sides = interval_cells(in_each_block(index.sides), *number_bounds())
+    sides = readings.prefilter(in_each_block(index.sides), STREET_NAME)
     ends = [F.col(end.partition("_")[0]).alias(end) for end in ENDS]
-    return sides.unionByName(index.areas.select("block", *_LABELS, *ends), allowMissingColumns=True)
+    centres = index.areas.select("block", *_LABELS, *ends)
+    return interval_cells(sides, *number_bounds()).unionByName(centres, allowMissingColumns=True)
 
 
 def find_candidates(parsed: DataFrame, index: StreetIndex, key: str = "address") -> DataFrame:
@@ -108,6 +115,11 @@ def find_candidates(parsed: DataFrame, index: StreetIndex, key: str = "address")
     The columns describe the candidate, apart from ``written``, which holds the parsed parts.
     A street that has no side for the house stands in with its centre.
     """
+    centre = F.struct(*_LABELS, "lat", "lon").alias("centre")
+    known = index.streets.select(*STREET_NAME, centre, "top_level")
+    written = written_streets(parsed, known)
+    readings = _readings(written, known)
+
     number, level = house_number("written.number"), F.col("at_level")
     side = F.when(level.isNotNull(), house_side("written.number"))
     same_cell = equal_by_hash(
@@ -116,8 +128,8 @@ def find_candidates(parsed: DataFrame, index: StreetIndex, key: str = "address")
     )
     is_side, is_found = F.isnotnull("segment_id"), F.isnotnull("block")
     # Both sides come straight from a shuffle, so adaptive execution splits a crowded cell.
-    found = _searches(_with_streets(parsed, index), key).join(
-        _places(index).hint("merge"),
+    found = _searches(parsed, key, written, readings).join(
+        _places(index, readings).hint("merge"),
         same_cell & (~is_side | number.between(*number_bounds())),
         "left",
     )

@@ -3,18 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.text import is_five_digits
-from curbline.geocoder.sides import in_each_block, midpoint, number_bounds
+from curbline.geocoder.sides import block_kind, in_each_block, midpoint, number_bounds
 from curbline.operators.intervals import interval_level
 
 _LABELS = ("zip", "state", "city", "fips_county")
 
 
-def block_kind() -> Column:
-    """Whether a row's ``block`` is a ``zip`` or a ``city``."""
-    return F.when(is_five_digits("block"), "zip").otherwise("city")
-
-
 def _majority(label: str) -> Column:
     """The label's non-null value with the most sides; the smallest of those that tie."""
     is_vote = (F.col("label") == _LABELS.index(label)) & F.isnotnull("value")

@@ -1,7 +1,5 @@
 """Geocoding whole tables: match each distinct address once and hand the result to its rows."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from curbline.functions.text import is_blank
 from curbline.geocoder.candidates import find_candidates
 from curbline.geocoder.index import StreetIndex
 from curbline.geocoder.parse import parse_distinct
-from curbline.geocoder.ranking import keep_best, keep_single
+from curbline.geocoder.ranking import keep_best
 from curbline.operators.skew import HotKeys
 from curbline.schemas import MATCH_COLUMNS, forbid_columns, own_columns, require_columns
 from curbline.workspace import materialize
@@ -45,14 +43,14 @@ def match_status(min_score: float = 0.0) -> Column:
     )
 
 
-def _with_matches(
-    rows: DataFrame, index: StreetIndex, choose: Callable[[DataFrame, Sequence[str]], DataFrame]
-) -> DataFrame:
+def _with_matches(rows: DataFrame, index: StreetIndex, is_wanted: Column) -> DataFrame:
+    """Each row with those best matches of its address that meet a condition, or once with none."""
     texts = materialize(parse_distinct(rows, index.suffixes))
     hot = HotKeys.from_counts(texts, ["address"])
-    # Salting before the choice lets one shuffle of the candidates serve both it and the join.
-    matches = choose(hot.repeat(find_candidates(texts, index)), hot.salted_keys)
-    return hot.spread(rows).join(matches.withColumnsRenamed(_HIDDEN), hot.salted_keys, "left")
+    # Salting before the ranking lets one shuffle of the candidates serve both it and the join.
+    best = keep_best(hot.repeat(find_candidates(texts, index)), hot.salted_keys)
+    matches = best.where(is_wanted).drop("is_first").withColumnsRenamed(_HIDDEN)
+    return hot.spread(rows).join(matches, hot.salted_keys, "left")
 
 
 def _detail(name: str) -> Column:
@@ -80,7 +78,8 @@ def geocode(
     check_min_score(min_score)
     results = {name: F.col(name) for name in MATCH_COLUMNS} | {n: _detail(n) for n in extras}
     passes = F.col("score") >= min_score
-    matched = _with_matches(rows, index, keep_best)
+    # Of ties that fall short, one is needed to give the row its status.
+    matched = _with_matches(rows, index, passes | F.col("is_first"))
     return (matched if keep_unmatched else matched.where(passes)).select(
         *own_columns(rows),
         *[F.when(passes, value).alias(name) for name, value in results.items()],
@@ -95,7 +94,7 @@ def geocode_single(rows: DataFrame, index: StreetIndex) -> DataFrame:
     Adds ``segment_id``, the eleven match columns and ``n_ties``, which is 0 without a match.
     """
     check_input(rows, *DETAIL_COLUMNS)
-    return _with_matches(rows, index, keep_single).select(
+    return _with_matches(rows, index, F.col("is_first")).select(
         *own_columns(rows),
         _detail("segment_id").alias("segment_id"),
         *MATCH_COLUMNS,

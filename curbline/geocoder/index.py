@@ -24,7 +24,11 @@ class StreetIndex:
     @classmethod
     def build(cls, segments: DataFrame, suffixes: Suffixes) -> "StreetIndex":
         """Index a raw street database."""
-        sides = materialize(street_sides(segments, suffixes))
+        return cls.from_sides(materialize(street_sides(segments, suffixes)), suffixes)
+
+    @classmethod
+    def from_sides(cls, sides: DataFrame, suffixes: Suffixes) -> "StreetIndex":
+        """Index a stored table of street sides."""
         return cls(suffixes, sides, materialize(block_centroids(sides)))
 
     @classmethod

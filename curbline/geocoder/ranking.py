@@ -37,34 +37,36 @@ def score_candidates(candidates: DataFrame) -> DataFrame:
     return candidates.withColumns(points).withColumn("score", sum(map(F.col, points)) / FULL_POINTS)
 
 
-def _fineness() -> Column:
-    return -F.array_position(F.lit(list(PRECISIONS)), F.col("precision"))
-
-
-def _keep_highest(candidates: DataFrame, keys: Sequence[str], rating: Column) -> DataFrame:
-    highest = F.max(rating).over(Window.partitionBy(*keys))
-    return candidates.withColumn("_kept", rating == highest).where("_kept").drop("_kept")
+def _coarseness() -> Column:
+    return F.array_position(F.lit(list(PRECISIONS)), F.col("precision"))
 
 
 def keep_finest(candidates: DataFrame, keys: Sequence[str] = _BY_TEXT) -> DataFrame:
     """Each address's candidates at the finest ``precision`` that has any."""
-    return _keep_highest(candidates, keys, _fineness())
+    is_finest = _coarseness() == F.min(_coarseness()).over(Window.partitionBy(*keys))
+    return candidates.withColumn("_is_finest", is_finest).where("_is_finest").drop("_is_finest")
 
 
 def keep_best(candidates: DataFrame, keys: Sequence[str] = _BY_TEXT) -> DataFrame:
-    """The top-scoring of each address's finest candidates, with ``segment_id`` and ``n_ties``."""
-    # Scores lie above 0 and at most at 1, so none makes up for a coarser level.
-    best = _keep_highest(score_candidates(candidates), keys, _fineness() + F.col("score"))
-    n_ties = F.count("*").over(Window.partitionBy(*keys))
-    return best.select(*keys, "segment_id", *MATCH_COLUMNS, n_ties.alias("n_ties"))
-
-
-def tie_place(keys: Sequence[str] = _BY_TEXT) -> Column:
-    """A best match's place among its ties, from 1: by segment id, then by street."""
-    return F.row_number().over(Window.partitionBy(*keys).orderBy("segment_id", "street"))
+    """The top-scoring of each address's finest candidates, with ``segment_id`` and ``n_ties``.
+
+    ``is_first`` marks one of the ties, the same in every run: by segment id, then by street.
+    """
+    # The frame of a top row holds exactly its ties, so one window gives all three columns.
+    by_merit = Window.partitionBy(*keys).orderBy("_coarseness", F.desc("score"))
+    identity = F.struct("segment_id", "street")
+    scored = score_candidates(candidates).withColumn("_coarseness", _coarseness())
+    ranked = scored.select(
+        *keys,
+        "segment_id",
+        *MATCH_COLUMNS,
+        F.count("*").over(by_merit).alias("n_ties"),
+        (identity == F.min(identity).over(by_merit)).alias("is_first"),
+        F.rank().over(by_merit).alias("_rank"),
+    )
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def keep_single(candidates: DataFrame, keys: Sequence[str] = _BY_TEXT) -> DataFrame:
-    """One best match per address: the first of its ties, and the same one in every run."""
-    ranked = keep_best(candidates, keys).withColumn("_place", tie_place(keys))
-    return ranked.where(F.col("_place") == 1).drop("_place")
+    """One best match per address: the first of its ties."""
+    return keep_best(candidates, keys).where("is_first").drop("is_first")

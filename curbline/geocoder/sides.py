@@ -17,6 +17,9 @@ SIDE_COLUMNS = ("segment_id", "side", *PLACE, "from_num", "to_num", *ENDS, "fips
 # The raw columns with the first and last house number of side 0 and of side 1.
 SIDE_NUMBERS = (("even_from", "even_to"), ("odd_from", "odd_to"))
 
+# Neither a zip nor a clean text holds this character.
+_TOWN_MARK = ","
+
 
 def fatal_flaws() -> dict[str, Column]:
     """The conditions, by name, that keep a raw segment out of the street table."""
@@ -51,9 +54,9 @@ def street_sides(segments: DataFrame, suffixes: Suffixes) -> DataFrame:
     )
 
 
-def town_block() -> Column:
-    """The block of a row's state and city; null if it lacks either. No zip looks like it."""
-    return F.concat("state", F.lit(","), "city")
+def town_block(state: str = "state", city: str = "city") -> Column:
+    """The block of a row's state and city; null if it lacks either."""
+    return F.concat(state, F.lit(_TOWN_MARK), city)
 
 
 def address_block() -> Column:
@@ -61,6 +64,11 @@ def address_block() -> Column:
     return F.coalesce("zip", town_block())
 
 
+def block_kind() -> Column:
+    """Whether a row's ``block`` is a ``zip`` or a ``city``."""
+    return F.when(F.col("block").contains(_TOWN_MARK), "city").otherwise("zip")
+
+
 def in_each_block(rows: DataFrame) -> DataFrame:
     """Each row once for its zip and once for its town, where it has them, named by ``block``."""
     return rows.withColumn("block", F.explode(F.array("zip", town_block()))).dropna(subset="block")

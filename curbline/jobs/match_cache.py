@@ -4,25 +4,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.functions.dates import utc_month
-from curbline.functions.text import is_blank
+from curbline.functions.text import is_blank, null_if_empty
 from curbline.geocoder.candidates import find_candidates
 from curbline.geocoder.geocode import check_input, match_status
 from curbline.geocoder.index import StreetIndex
-from curbline.geocoder.parse import PARTS, parse_addresses
-from curbline.geocoder.ranking import keep_best, tie_place
+from curbline.geocoder.parse import parse_addresses
+from curbline.geocoder.ranking import keep_best
 from curbline.operators.skew import salted_join
-from curbline.schemas import DATE, INT, MATCH, MATCH_WITH_STATUS, TEXT, schema_of
+from curbline.schemas import DATE, FLAG, MATCH, MATCH_WITH_STATUS, TEXT, own_columns, schema_of
 from curbline.sources.hadoop import FileStore
 from curbline.sources.parts import PartedTable, write_marked
 from curbline.workspace import Workspace, materialize
 
-CACHE = schema_of(schema_of(cache_key=TEXT, first_month=DATE, tie_no=INT), MATCH)
+_ENTRY = schema_of(cache_key=TEXT, first_month=DATE, is_first=FLAG)
+CACHE = schema_of(_ENTRY, MATCH)
+
+# The street comes last, as its suffix is the only text that could hold the separator.
+_KEY_PARTS = ("number", "zip", "prenum", "state", "city", "street")
+_SEPARATOR = ","
 # Months are numbered by their first day; rows without a time come before all of them.
+_MONTH = "_month"
 _NO_MONTH = -(2**31)
 
 
 def _cache_key() -> Column:
-    return F.concat_ws("|", *[F.coalesce(part, F.lit("")) for part in PARTS])
+    return F.concat_ws(_SEPARATOR, *[F.coalesce(part, F.lit("")) for part in _KEY_PARTS])
+
+
+def _key_parts() -> dict[str, Column]:
+    pieces = F.split("cache_key", _SEPARATOR, len(_KEY_PARTS))
+    return {part: null_if_empty(pieces[place]) for place, part in enumerate(_KEY_PARTS)}
+
+
+def _first_day(month: Column) -> Column:
+    return F.date_from_unix_date(F.when(month != _NO_MONTH, month))
 
 
 class MonthlyGeocoder:
@@ -44,56 +59,52 @@ class MonthlyGeocoder:
         A backlog can take several months in each pass. That changes no result, as a key is
         always credited to the first month that has it.
         """
-        check_input(records, *CACHE.names, "batch_month")
-        keyed = parse_addresses(records.where(~is_blank("address")), self._index.suffixes)
-        month = utc_month("recorded_at")
-        keyed = keyed.withColumns(
-            {
-                "cache_key": _cache_key(),
-                "batch_month": month,
-                "_month_no": F.coalesce(F.unix_date(month), F.lit(_NO_MONTH)),
-            }
-        )
-        backlog = Workspace(self._spark, "monthly_batches").path("backlog")
-        write_marked(keyed.hint("rebalance", "_month_no"), backlog, "_month_no")
-        months = FileStore(self._spark, backlog).partition_numbers(backlog, "_month_no")
-        stored = self._spark.read.schema(keyed.schema).parquet(backlog)
+        check_input(records, *_ENTRY.names, "batch_month")
+        if months_per_pass < 1:
+            raise ValueError(f"A pass needs at least one month, not {months_per_pass}")
+        backlog, months = self._divide_by_month(records)
         for first in range(0, max(len(months), 1), months_per_pass):
-            in_pass = F.col("_month_no").isin(months[first : first + months_per_pass])
-            self._geocode(stored.where(in_pass).drop("_month_no"))
-        result = schema_of(records.schema, CACHE[:3], MATCH_WITH_STATUS, batch_month=DATE)
+            in_pass = F.col(_MONTH).isin(months[first : first + months_per_pass])
+            self._geocode(backlog.where(in_pass))
+        result = schema_of(records.schema, _ENTRY, MATCH_WITH_STATUS, batch_month=DATE)
         return self._spark.read.schema(result).parquet(self._rows_path)
 
+    def _divide_by_month(self, records: DataFrame) -> tuple[DataFrame, list[int]]:
+        """Store the records with their keys, so that each pass reads only its own months."""
+        month = F.coalesce(F.unix_date(utc_month("recorded_at")), F.lit(_NO_MONTH))
+        keyed = parse_addresses(records.where(~is_blank("address")), self._index.suffixes).select(
+            *own_columns(records), _cache_key().alias("cache_key"), month.alias(_MONTH)
+        )
+        folder = Workspace(self._spark, "monthly_batches").path("backlog")
+        write_marked(keyed, folder, _MONTH)
+        months = FileStore(self._spark, folder).partition_numbers(folder, _MONTH)
+        return self._spark.read.schema(keyed.schema).parquet(folder), months
+
     def _geocode(self, batch: DataFrame) -> None:
         keys = materialize(
-            batch.groupBy("cache_key", *PARTS).agg(
-                F.min(F.struct("batch_month"))["batch_month"].alias("first_month"),
-                F.count("*").alias("n_rows"),
+            batch.groupBy("cache_key").agg(
+                _first_day(F.min(_MONTH)).alias("first_month"), F.count("*").alias("n_rows")
             )
         )
-        self._learn(materialize(keys.join(self.cache.read(), "cache_key", "left_anti")))
-        rows = salted_join(batch.drop(*PARTS), self.cache.read(), ["cache_key"], key_counts=keys)
-        (
-            rows.withColumn("match_status", match_status())
-            .hint("rebalance", "batch_month")
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self._rows_path, mode="overwrite", partitionBy="batch_month")
-        )
+        new_keys = keys.join(self.cache.read(), "cache_key", "left_anti")
+        self._learn(materialize(new_keys.withColumns(_key_parts())))
+        added = {"match_status": match_status(), "batch_month": _first_day(F.col(_MONTH))}
+        rows = salted_join(batch, self.cache.read(), ["cache_key"], key_counts=keys)
+        by_month = rows.withColumns(added).drop(_MONTH).write.partitionBy("batch_month")
+        by_month.options(partitionOverwriteMode="dynamic").parquet(self._rows_path, "overwrite")
 
     def _learn(self, new_keys: DataFrame) -> None:
         if new_keys.isEmpty():
             return
         matches = keep_best(find_candidates(new_keys, self._index, "cache_key"), ["cache_key"])
-        entries = new_keys.select("cache_key", "first_month").join(
-            matches.withColumn("tie_no", tie_place(["cache_key"])), "cache_key", "left"
-        )
-        self.cache.write(self.cache.next_number(), entries.fillna({"tie_no": 1}))
+        entries = new_keys.select("cache_key", "first_month").join(matches, "cache_key", "left")
+        self.cache.write(self.cache.next_number(), entries.fillna({"is_first": True}))
 
 
 def cache_savings(stored_rows: DataFrame) -> DataFrame:
     """Per month of ``MonthlyGeocoder`` rows: its records, keys, new keys and matched records."""
     per_key = (
-        stored_rows.where(F.col("tie_no") == 1)
+        stored_rows.where("is_first")
         .groupBy("batch_month", "cache_key", "first_month")
         .agg(F.count("*").alias("n_rows"), F.count("score").alias("n_matched_rows"))
     )

@@ -95,9 +95,8 @@ class AcceptanceModel:
     def rate(self, features: DataFrame) -> DataFrame:
         """Add the ``probability`` that a match would be accepted, and whether to ``accept`` it."""
         probability = vector_to_array("probability")[1]
-        return self.regression.transform(_vectors(features)).select(
-            *features.columns, probability.alias("probability"), (probability >= 0.5).alias("accept")
-        )
+        rating = [probability.alias("probability"), (probability >= 0.5).alias("accept")]
+        return self.regression.transform(_vectors(features)).select(*features.columns, *rating)
 
     def assess(self, features: DataFrame, reviews: DataFrame) -> dict[str, float]:
         """On the held-out verdicts: the area under the ROC curve of the model and of the score."""

@@ -1,24 +1,28 @@
 """Learning to label every word of an address, also where the fixed parsing rules fail.
 
-Each word is classified by a logistic regression on hashed features: the word, its shape and
-ending, its place in the text, and the same for its neighbours.
+Each word is classified by a logistic regression on its ``word_features``. The number of
+weights is fixed, however much text there is, so they can travel with the tasks.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline.learning.word_features import N_BUCKETS, word_buckets
+from curbline.schemas import INT, schema_of
+from curbline.session import ship_with_tasks
 from curbline.workspace import materialize
 
-TAGS = ("number", "street", "unit", "city", "state", "zip", "other")
+ship_with_tasks(__name__)
 
-_N_FEATURES = 2**15
-# Words further than this from either end of the text all count as being in its middle.
-_FARTHEST_PLACE = 7
+TAGS = ("number", "street", "unit", "city", "state", "zip", "other")
 
 
 def _words() -> Column:
@@ -31,91 +35,80 @@ def usable_samples(samples: DataFrame) -> DataFrame:
     return samples.where(known & (F.array_size("word_tags") == F.size(_words())))
 
 
-def _terms() -> Column:
-    place = F.col("place")
-
-    def near(column: str, offset: int) -> Column:
-        return F.get(column, place + offset)
+def _lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), values)
 
-    from_start = F.least(place, F.lit(_FARTHEST_PLACE))
-    from_end = F.least(F.size("forms") - place, F.lit(_FARTHEST_PLACE))
-    shape = near("shapes", 0)
-    templates = [
-        *[(near("forms", offset),) for offset in (-2, -1, 0, 1, 2)],
-        *[(near("shapes", offset),) for offset in (-2, -1, 0, 1, 2)],
-        (F.right(near("forms", 0), F.lit(3)),),
-        (near("shapes", -1), shape),
-        (shape, near("shapes", 1)),
-        (from_start, shape),
-        (from_end, shape),
-        (from_start, from_end),
-    ]
-    return F.array([F.hash(F.lit(number), *values) for number, values in enumerate(templates)])
 
+def _sparse_vectors(buckets: np.ndarray) -> pa.StructArray:
+    """One MLlib vector per row, with a one in each of the row's buckets."""
+    lengths = np.full(len(buckets), buckets.shape[1])
+    is_dense, size = np.zeros_like(lengths, np.int8), np.full_like(lengths, N_BUCKETS, np.int32)
+    places, values = _lists(buckets.ravel(), lengths), _lists(np.ones(buckets.size), lengths)
+    return pa.StructArray.from_arrays([is_dense, size, places, values], VectorUDT.sqlType().names)
 
-def _word_rows(texts: DataFrame) -> DataFrame:
-    """One row per word with its ``place`` and ``terms``; a text without words gives one too."""
-    spaced = F.array_join(_words(), " ")
-    bare = F.regexp_replace(F.lower("spaced"), "(?<=[^ .,])[.,]++(?= |\\z)", "")
-    classed = F.regexp_replace(F.regexp_replace("spaced", r"\p{L}", "a"), r"\p{N}", "9")
-    return (
-        texts.withColumn("spaced", spaced)
-        .withColumn("forms", F.split(bare, " "))
-        .withColumn("shapes", F.split(F.regexp_replace(classed, "a{5,}", "aaaaa"), " "))
-        .select("*", F.posexplode("forms").alias("place", "form"))
-        .withColumn("terms", _terms())
-    )
 
-
-def _labelled_words(samples: DataFrame) -> DataFrame:
-    label = F.array_position(F.lit(list(TAGS)), F.get("word_tags", "place")) - 1
-    return _word_rows(usable_samples(samples)).select(label.alias("label"), "terms").dropna()
+def _word_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        labels = pc.index_in(batch["word_tags"].flatten(), pa.array(TAGS))
+        features = _sparse_vectors(word_buckets(batch["words"]))
+        yield pa.record_batch({"label": labels, "features": features})
 
 
 @dataclass(frozen=True)
 class AddressTagger:
     """Gives each word of an address one of the ``TAGS``."""
 
-    classifier: PipelineModel
+    regression: LogisticRegressionModel
 
     @classmethod
     def train(cls, samples: DataFrame) -> "AddressTagger":
         """Fit the usable samples that aren't held out."""
-        examples = _labelled_words(samples.where(~F.col("holdout")))
-        # One blank example per tag acts as a prior, and keeps the fit defined if a tag is absent.
-        prior = samples.sparkSession.range(len(TAGS), numPartitions=1).select("id", F.array())
-        hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_FEATURES)
-        learner = LogisticRegression(regParam=1e-4, standardization=False, maxIter=30)
-        return cls(Pipeline(stages=[hasher, learner]).fit(materialize(examples.union(prior))))
+        texts = usable_samples(samples.where(~F.col("holdout")))
+        texts = texts.select(_words().alias("words"), "word_tags")
+        # One empty word per tag acts as a prior, and keeps the fit defined if a tag is absent.
+        prior = samples.sparkSession.range(1, numPartitions=1).select(
+            F.array_repeat(F.lit(""), len(TAGS)), F.lit(list(TAGS))
+        )
+        examples = (
+            texts.union(prior)
+            .hint("rebalance", "words")
+            .mapInArrow(_word_examples, schema_of(label=INT, features=VectorUDT()))
+        )
+        learner = LogisticRegression(regParam=1e-3, maxIter=15)
+        return cls(learner.fit(materialize(examples)))
 
     @classmethod
     def load(cls, path: str) -> "AddressTagger":
         """Open a saved tagger."""
-        return cls(PipelineModel.load(path))
+        return cls(LogisticRegressionModel.load(path))
 
     def save(self, path: str) -> None:
         """Store the tagger for later batches, replacing an earlier one."""
-        self.classifier.write().overwrite().save(path)
+        self.regression.write().overwrite().save(path)
+
+    def _predicted_tags(self) -> Column:
+        weights = np.ascontiguousarray(self.regression.coefficientMatrix.toArray().T, np.float32)
+        intercepts = self.regression.interceptVector.toArray()
+
+        @F.arrow_udf("array<string>")
+        def predict(texts: pa.Array) -> pa.Array:
+            margins = sum(weights[buckets] for buckets in word_buckets(texts).T) + intercepts
+            tags = pa.array(TAGS).take(margins.argmax(axis=1))
+            return _lists(tags, texts.value_lengths().to_numpy())
+
+        return predict(_words()).alias("predicted_tags")
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Each distinct non-null ``address`` with ``n_words`` and its ``predicted_tags``."""
         texts = rows.select("address").dropna().distinct()
-        words = self.classifier.transform(_word_rows(texts.withColumn("key", F.sha2("address", 256))))
-        tag = F.lit(list(TAGS))[F.col("prediction").cast("int")].alias("tag")
-        # Only the first word carries the text, or a long one would be copied for each of its words.
-        gathered = words.groupBy("key").agg(
-            F.max(F.when(F.col("place") == 0, F.col("address"))).alias("address"),
-            F.collect_list(F.when(F.col("form") != "", F.struct("place", tag))).alias("tags"),
-        )
-        return gathered.select(
-            "address",
-            F.size("tags").alias("n_words"),
-            F.sort_array("tags")["tag"].alias("predicted_tags"),
-        )
+        tagged = texts.select("address", self._predicted_tags())
+        return tagged.select("address", F.size("predicted_tags").alias("n_words"), "predicted_tags")
 
     def assess(self, samples: DataFrame) -> dict[str, float]:
         """On the usable held-out samples: the number of words and the share tagged as given."""
-        words = self.classifier.transform(_labelled_words(samples.where("holdout")))
-        is_right = (F.col("prediction") == F.col("label")).cast("double")
+        held_out = usable_samples(samples.where("holdout"))
+        tagged = held_out.select("word_tags", self._predicted_tags())
+        words = tagged.select(F.inline(F.arrays_zip(*tagged.columns)))
+        is_right = (F.col("predicted_tags") == F.col("word_tags")).cast("double")
         totals = words.agg(F.count("*").alias("n_words"), F.avg(is_right).alias("accuracy"))
         return totals.first().asDict()

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.operators.skew import salted_join
-from curbline.workspace import materialize
+from curbline.operators.joins import hashed_join
+from curbline.operators.lookup import Lookup
 
 CELL = ("level", "cell")
 _FINEST_CELL_BITS = 8
@@ -48,13 +48,12 @@ def interval_join(
 ) -> DataFrame:
     """Each row paired with every interval of equal keys that holds its number, ends included."""
     levels = intervals.select(*keys, interval_level(*bounds).alias("level"))
-    upper_levels = materialize(levels.where(F.col("level") > 0).distinct())
+    upper_levels = Lookup.of(levels.where(F.col("level") > 0).distinct())
     probes = rows.withColumn("level", F.lit(0))
-    if not upper_levels.isEmpty():
-        probes = probes.unionByName(salted_join(rows, upper_levels, keys))
-    return (
-        probes.withColumn("cell", cell_of(number, F.col("level")))
-        .join(interval_cells(intervals, *bounds), [*keys, *CELL])
-        .where(number.between(*bounds))
-        .drop("_top_level", *CELL)
-    )
+    if upper_levels.n_rows:
+        probes = probes.unionByName(upper_levels.joined_to(rows, keys))
+    cell = [*keys, *CELL]
+    placed = probes.withColumn("cell", cell_of(number, F.col("level"))).dropna(subset=cell)
+    # Both sides come straight from a shuffle, so adaptive execution splits a crowded cell.
+    near = hashed_join(placed, interval_cells(intervals, *bounds).hint("merge"), cell)
+    return near.where(number.between(*bounds)).drop(*CELL)

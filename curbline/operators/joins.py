@@ -24,6 +24,7 @@ def hashed_join(
         raise ValueError(f"The join must keep to the left side's rows, unlike {how!r}")
     renamed = {key: f"_lookup_{key}" for key in keys}
     # Equal numbers of different types have different hashes.
-    theirs = [F.col(name).cast(rows.schema[key].dataType) for key, name in renamed.items()]
-    complete = lookup.dropna(subset=list(keys)).withColumnsRenamed(renamed)
-    return rows.join(complete, equal_by_hash(keys, theirs), how).drop(*renamed.values())
+    alike = {key: F.col(key).try_cast(rows.select(key).schema[0].dataType) for key in keys}
+    complete = lookup.withColumns(alike).dropna(subset=list(keys)).withColumnsRenamed(renamed)
+    theirs = list(renamed.values())
+    return rows.join(complete, equal_by_hash(keys, theirs), how).drop(*theirs)

@@ -23,17 +23,10 @@ class OrderedGroups:
     order: str
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: str, slices: Column | None = None
-    ) -> "OrderedGroups":
-        """Cut rows into slices, and materialize them so that every step sees the same cuts.
-
-        ``slices`` spares the sorting where groups come in bounded runs already: it numbers
-        those runs in the order of the rows.
-        """
-        if slices is None:
-            rows, slices = rows.repartitionByRange(*keys, order), F.spark_partition_id()
-        return cls(materialize(rows.withColumn("_slice", slices)), keys, order)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> "OrderedGroups":
+        """Cut rows into slices, and materialize them so that every step sees the same cuts."""
+        sliced = rows.repartitionByRange(*keys, order).withColumn("_slice", F.spark_partition_id())
+        return cls(materialize(sliced), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -48,10 +41,6 @@ class OrderedGroups:
         """Add the greatest value among the group's earlier rows; null in its first row."""
         return self._running(name, F.max(value), F.max, F.greatest, F.asc)
 
-    def sum_before(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the sum of a value over the group's earlier rows; null in its first row."""
-        return self._running(name, F.sum(value), F.sum, lambda a, b: F.coalesce(a + b, a, b), F.asc)
-
     def min_after(self, name: str, value: Column) -> "OrderedGroups":
         """Add the least value among the group's later rows; null in its last row."""
         return self._running(name, F.min(value), F.min, F.least, F.desc)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.text import trigrams
-from curbline.operators.skew import salted_join
+from curbline.operators.lookup import Lookup
 from curbline.workspace import materialize
 
 # Keeps floating-point error from tightening a filter that is meant to let every pair through.
@@ -20,11 +20,11 @@ def _tokens(names: DataFrame, scope: str, name: str) -> DataFrame:
     return names.select(scope, name, "size", F.explode(trigrams(name)).alias("trigram"))
 
 
-def _rarest(tokens: DataFrame, counts: DataFrame, scope: str, name: str, bar: float) -> DataFrame:
+def _rarest(tokens: DataFrame, counts: Lookup, scope: str, name: str, bar: float) -> DataFrame:
     """Each name's leading trigrams, with the number of trigrams from there on as ``left``."""
     by_rarity = Window.partitionBy(scope, name).orderBy("count", "trigram")
     return (
-        salted_join(tokens, counts, ["trigram"], "left")
+        counts.joined_to(tokens, ["trigram"], "left")
         .withColumn("left", F.col("size") + 1 - F.row_number().over(by_rarity))
         .where(F.col("left") >= bar * F.col("size"))
         .select(scope, "trigram", name, "size", "left")
@@ -49,7 +49,7 @@ def similar_names(
     within_reach = names.select(scope, name, size).where(bar * F.col("size") <= largest)
 
     other_tokens = _tokens(others, scope, name)
-    counts = materialize(other_tokens.groupBy("trigram").count())
+    counts = Lookup.of(other_tokens.groupBy("trigram").count())
     probes = _rarest(_tokens(within_reach, scope, name), counts, scope, name, bar)
     targets = _rarest(other_tokens, counts, scope, name, bar).withColumnsRenamed(
         {name: "neighbour", "size": "other_size", "left": "other_left"}

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.analysis import addresses as analysis
+from curbline.dataset import Dataset
 from curbline.geocoder.parse import parse_addresses
-from curbline.sources.dataset import Dataset
 
 
 def address_clean(spark: SparkSession, data_dir: str) -> DataFrame:

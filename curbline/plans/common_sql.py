@@ -46,7 +46,8 @@ words AS (
 after_zip AS (
     SELECT address, CASE WHEN n > 0 THEN w[-n] END AS zip, w[1:len(w) - n] AS w
     FROM (SELECT *, CASE WHEN w[-1] SIMILAR TO '[0-9]{5}' THEN 1
-                         WHEN w[-1] SIMILAR TO '[0-9]{4}' AND w[-2] SIMILAR TO '[0-9]{5}' THEN 2 ELSE 0 END AS n
+                         WHEN w[-1] SIMILAR TO '[0-9]{4}' AND w[-2] SIMILAR TO '[0-9]{5}' THEN 2
+                         ELSE 0 END AS n
           FROM words)),
 after_house AS (
     SELECT address, zip, CASE WHEN n > 0 THEN w[1] END AS house, w[n + 1:] AS w

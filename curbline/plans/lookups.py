@@ -6,10 +6,10 @@ import re
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.dataset import Dataset
 from curbline.operators.enrich import enrich_chunks, enrich_rows, enrich_with_json
 from curbline.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from curbline.session import ship_with_tasks
-from curbline.sources.dataset import Dataset
 
 ship_with_tasks(__name__)
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.analysis.addresses import suggest_streets
+from curbline.dataset import Dataset
 from curbline.geocoder.candidates import match_range
 from curbline.geocoder.ranking import keep_best, keep_finest, score_candidates
 from curbline.schemas import MATCH_COLUMNS
-from curbline.sources.dataset import Dataset
 
 
 def range_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +39,4 @@ def match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geocoder's answer for each address: its top-scoring matches, ties included."""
-    return keep_best(Dataset(spark, data_dir).candidates)
+    return keep_best(Dataset(spark, data_dir).candidates).drop("is_first")

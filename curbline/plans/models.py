@@ -5,11 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.dataset import Dataset
 from curbline.learning.acceptance import AcceptanceModel, match_features
 from curbline.learning.calibration import calibrate_scores
 from curbline.learning.positions import place_missing_numbers
 from curbline.learning.tagger import AddressTagger
-from curbline.sources.dataset import Dataset
 from curbline.workspace import Workspace, materialize
 
 _LOG = logging.getLogger(__name__)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.analysis import replies as analysis
+from curbline.dataset import Dataset
 from curbline.geocoder.replies import apply_min_score, expand_replies
-from curbline.sources.dataset import Dataset
 
 
 def reply_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.analysis import matches as analysis
+from curbline.dataset import Dataset
 from curbline.geocoder.geocode import geocode_single
 from curbline.geocoder.ranking import keep_best, keep_single
-from curbline.sources.dataset import Dataset
 
 
 def match_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.sources.dataset import Dataset
+from curbline.dataset import Dataset
 from curbline.streaming.geocoding import CurrentLocations, FileGeocoder
 from curbline.streaming.monitors import MatchRateMonitor, ReplyHealthMonitor
 from curbline.streaming.queue import AddressQueue

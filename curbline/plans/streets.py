@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.analysis import streets as analysis
-from curbline.geocoder.centroids import block_centroids, block_kind
+from curbline.dataset import Dataset
+from curbline.geocoder.centroids import block_centroids
 from curbline.geocoder.parse import parse_distinct
-from curbline.geocoder.sides import street_sides
+from curbline.geocoder.sides import block_kind, street_sides
 from curbline.jobs.lake import build_street_table
-from curbline.sources.dataset import Dataset
 from curbline.workspace import Workspace
 
 _CENTRE = ("lat", "lon", "fips_county", "n_sides")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.dataset import Dataset
 from curbline.geocoder.geocode import geocode, geocode_single
 from curbline.geocoder.ranking import keep_single
 from curbline.geocoder.replies import fall_back_to_replies, geocode_from_replies
@@ -9,7 +10,6 @@ from curbline.jobs.lake import geocode_typed
 from curbline.jobs.match_cache import MonthlyGeocoder, cache_savings
 from curbline.jobs.resume import ResumableRun
 from curbline.sources.catalog import read_table, write_table
-from curbline.sources.dataset import Dataset
 from curbline.workspace import Workspace
 
 

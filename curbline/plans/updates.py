@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.analysis.changes import located_history, moved_addresses
+from curbline.dataset import Dataset
 from curbline.jobs.changes import CURRENT_ADDRESSES, FeedTable, GeocodedTable, starting_addresses
 from curbline.jobs.reply_cache import ReplyCache
 from curbline.schemas import STREET_SEGMENTS
-from curbline.sources.dataset import Dataset
 from curbline.sources.parts import divide_into_batches
 from curbline.workspace import Workspace, materialize
 

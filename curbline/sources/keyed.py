@@ -1,4 +1,4 @@
-"""Upserts on plain Parquet, at a cost that follows the size of the change and not of the table."""
+"""Upserts on plain Parquet that write only what changes, and read only the table's keys."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbline.operators.lookup import Lookup
 from curbline.operators.skew import latest_per_key
 from curbline.sources.parts import PART, PartedTable
-from curbline.workspace import materialize
 
 UPDATES_PER_SNAPSHOT = 20
 
@@ -80,16 +80,19 @@ class KeyedTable:
         same_key = self._same_key("stored", "wanted")
         return self.read().alias("stored").join(keys.alias("wanted"), same_key, "left_semi")
 
-    def newer(self, changes: DataFrame) -> DataFrame:
-        """Each key's latest change, if it is newer than what the table holds; materialized."""
-        latest = latest_per_key(changes, self.keys, self.version)
+    def newer(self, changes: DataFrame) -> Lookup:
+        """Each key's latest change, if it is newer than what the table holds."""
+        latest = Lookup.of(latest_per_key(changes, self.keys, self.version))
+        if not latest.n_rows or self.is_new:
+            return latest
         snapshot, updates = self._layers()
         stored = self._snapshots.read_parts(snapshot).unionByName(self._updates.read_parts(updates))
+        rivals = latest.prefilter(stored, self.keys).alias("stored")
         ours, theirs = (
             F.struct([f"{side}.{name}" for name in self.version]) for side in ("stored", "change")
         )
         outdated = [*self._same_key("change", "stored"), ours >= theirs]
-        return materialize(latest.alias("change").join(stored.alias("stored"), outdated, "anti"))
+        return Lookup.of(latest.table.alias("change").join(rivals, outdated, "left_anti"))
 
     def put(self, rows: DataFrame) -> None:
         """Replace all rows of the keys that occur in ``rows``, as one new edition."""
@@ -102,5 +105,5 @@ class KeyedTable:
     def merge(self, changes: DataFrame) -> None:
         """Keep each key's newest row. Changes that bring nothing new write nothing."""
         newer = self.newer(changes)
-        if not newer.isEmpty():
-            self.put(newer)
+        if newer.n_rows:
+            self.put(newer.table)

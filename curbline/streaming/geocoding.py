@@ -51,7 +51,8 @@ class CurrentLocations(StreamJob):
         self._table = FeedTable(spark, folder, schema_of(CURRENT_ADDRESSES, LOCATION), "id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(batch, lambda upserts: geocode_single(upserts, self._index))
+        self._table.merge(batch, lambda upserts: geocode_single(upserts.table, self._index))
 
     def read(self) -> DataFrame:
-        return self._table.read().select("id", "change_id", "changed_at", "address", *LOCATION.names)
+        current = self._table.read()
+        return current.select("id", "change_id", "changed_at", "address", *LOCATION.names)

@@ -66,7 +66,7 @@ class StreamJob(ABC):
         """The output so far."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Go on where the last start left off: until the input is used up, or every ``interval``."""
+        """Go on from the last stop: until the input is used up, or every ``interval``."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         with _state_on_disk(stream.sparkSession):

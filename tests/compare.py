@@ -1,11 +1,14 @@
-"""Comparing Spark results with DuckDB's over the same Parquet files."""
+"""Comparing Spark results with each other, and with DuckDB's over the same Parquet files."""
 
+import io
 import math
+from collections import Counter
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
 
-from curbline.sources.dataset import TABLES
+from curbline.dataset import TABLES
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -51,3 +54,15 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_same_rows(actual, expected) -> None:
     """``assert_same_table`` for two Spark DataFrames."""
     assert_same_table(actual.toArrow(), expected.toArrow())
+
+
+def bag(rows, *columns: str) -> Counter:
+    """The rows of a DataFrame, or some of their columns, as a multiset of tuples."""
+    return Counter(map(tuple, rows.select(*columns or ["*"]).collect()))
+
+
+def physical_plan(rows) -> str:
+    """What ``explain`` prints for a DataFrame."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
