@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.text import clean_text, is_blank, matches
-from curbline.geocoder.candidates import STREET_NAME, match_fuzzy, match_range, written_streets
+from curbline.geocoder.candidates import match_range
 from curbline.geocoder.parse import PARTS, count_texts, house_number, house_side, parse_addresses
 from curbline.geocoder.sides import address_block, in_each_block, number_bounds
+from curbline.geocoder.street_names import STREET_NAME, match_fuzzy, written_streets
 from curbline.geocoder.suffixes import Suffixes
 from curbline.operators.frequent import frequent_values
 from curbline.operators.intervals import interval_join

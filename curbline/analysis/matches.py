@@ -7,12 +7,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.geo import distance_m, without_noise
+from curbline.geocoder.candidates import find_candidates
 from curbline.geocoder.geocode import DEFAULT_MIN_SCORE, match_status
 from curbline.geocoder.index import StreetIndex
+from curbline.geocoder.ranking import keep_best, keep_single
 from curbline.operators.diameter import diameters
 from curbline.operators.skew import salted_join
 from curbline.workspace import materialize
 
+# Ranking by both columns carries a text's count along, which spares a join.
+_COUNTED_TEXT = ("address", "n_rows")
+
 
 def _total(condition: Column, amount: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
@@ -56,12 +61,11 @@ def count_by_area(
     )
 
 
-def threshold_sweep(parsed: DataFrame, single: DataFrame, step_pct: int = 5) -> DataFrame:
+def threshold_sweep(parsed: DataFrame, index: StreetIndex, step_pct: int = 5) -> DataFrame:
     """For each minimum score from 0 to 100 percent, the records and match rows it would keep."""
     n_rows = F.col("n_rows")
     per_score = (
-        parsed.select("address", "n_rows")
-        .join(single, "address", "left")
+        keep_single(find_candidates(parsed, index), _COUNTED_TEXT)
         .groupBy("score")
         .agg(F.sum(n_rows).alias("n_rows"), F.sum(n_rows * F.col("n_ties")).alias("n_match_rows"))
     )
@@ -74,25 +78,24 @@ def threshold_sweep(parsed: DataFrame, single: DataFrame, step_pct: int = 5) ->
         for percent in range(0, 101, step_pct)
     ]
     return (
-        per_score.agg(F.array(lines).alias("lines"), F.sum(n_rows).alias("n_all"))
-        .select(F.inline("lines"), "n_all")
-        .withColumn("share", F.try_divide("n_kept", "n_all"))
-        .drop("n_all")
+        per_score.agg(F.array(lines).alias("lines"))
+        .select(F.inline("lines"))
+        .withColumn("share", F.try_divide("n_kept", parsed.agg(F.sum(n_rows)).scalar()))
     )
 
 
-def tie_spreads(parsed: DataFrame, best: DataFrame) -> DataFrame:
+def tie_spreads(parsed: DataFrame, index: StreetIndex) -> DataFrame:
     """For each address with tied best matches, how much they differ and how far apart they lie."""
+    best = keep_best(find_candidates(parsed, index), _COUNTED_TEXT)
     tied = materialize(best.where(F.col("n_ties") > 1))
-    variety = tied.groupBy("address", "precision", "n_ties").agg(
-        F.count_distinct("street").alias("n_streets"),
-        F.count_distinct("zip").alias("n_zips"),
-        F.count_distinct("fips_county").alias("n_counties"),
-    )
-    spreads = diameters(tied, "address").select(
-        "address", without_noise(F.col("diameter_m")).alias("spread_m")
+    varieties = {"n_streets": "street", "n_zips": "zip", "n_counties": "fips_county"}
+    spread = without_noise(F.col("diameter_m")).alias("spread_m")
+    return (
+        tied.groupBy(*_COUNTED_TEXT, "precision", "n_ties")
+        .agg(*[F.count_distinct(label).alias(name) for name, label in varieties.items()])
+        .join(diameters(tied, "address"), "address")
+        .select("address", "precision", "n_ties", *varieties, spread, "n_rows")
     )
-    return variety.join(spreads, "address").join(parsed.select("address", "n_rows"), "address")
 
 
 def fallback_errors(single: DataFrame, index: StreetIndex) -> DataFrame:

@@ -163,9 +163,8 @@ def top_unknown_streets(
         .where(F.col("place") <= n_places)
     )
     texts = Lookup.of(top.joined_to(parsed.select("address", *name), name))
-    wanted = texts.prefilter(records.select("id", "address"), ["address"])
     return (
-        salted_join(wanted, texts.table, ["address"], key_counts=parsed)
+        texts.joined_to(records.select("id", "address"), ["address"], key_counts=parsed)
         .groupBy("zip", "place", "street", "n_rows")
         .agg(F.count_distinct("id").alias("n_ids"))
     )

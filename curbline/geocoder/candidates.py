@@ -1,10 +1,11 @@
 """Finding the places that parsed addresses may stand for.
 
-It takes two joins. The first looks up each written street, as it is or with one typo mended.
-The second looks up the house on that street or, without a street, the zip and the town.
+The addresses pass through two joins, whatever level they end up at. The first finds their
+streets, as written or with one typo mended. The second finds the house on each of those streets
+or, for an address without any, the centres of its zip and town.
 
-``parsed`` holds one row per ``key``, normally the address text, with the parsed parts beside
-it. It is read more than once, so callers materialize it.
+``parsed`` holds distinct addresses with their parts. It is read more than once, so callers
+materialize it. Its other columns, such as the address text, are carried along.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,105 +22,81 @@ from curbline.geocoder.sides import (
     number_bounds,
     town_block,
 )
+from curbline.geocoder.street_names import STREET_NAME, match_streets, written_streets
 from curbline.operators.intervals import CELL, cell_of, interval_cells, interval_join
 from curbline.operators.joins import equal_by_hash
 from curbline.operators.lookup import Lookup
-from curbline.operators.one_edit import one_edit_pairs
-from curbline.workspace import materialize
-
-STREET_NAME = ["street", "block"]
 
 _LABELS = ("street", "zip", "city", "state", "fips_county")
 
 
+def _carried(parsed: DataFrame) -> list[str]:
+    return [name for name in parsed.columns if name not in PARTS]
+
+
 def _point(number: Column) -> list[Column]:
     return [interpolate(axis, number).alias(axis) for axis in ("lat", "lon")]
 
 
-def match_range(parsed: DataFrame, sides: DataFrame, key: str = "address") -> DataFrame:
+def match_range(parsed: DataFrame, sides: DataFrame) -> DataFrame:
     """The sides in each address's block that have its exact street and hold its number.
 
-    Gives the key, the side's columns and the interpolated ``lat`` and ``lon``.
+    The side's columns and the interpolated ``lat`` and ``lon`` take the place of the parts.
     """
+    carried = _carried(parsed)
     houses = parsed.select(
-        key, "number", "street", address_block().alias("block"), house_side().alias("side")
+        *carried, "number", "street", address_block().alias("block"), house_side().alias("side")
     )
     keys = [*STREET_NAME, "side"]
     held = interval_join(houses, in_each_block(sides), keys, house_number(), number_bounds())
-    return held.select(key, *sides.columns, *_point(house_number()))
-
-
-def written_streets(parsed: DataFrame, known: DataFrame) -> DataFrame:
-    """Each ``street`` and ``block`` that addresses name, with their ``n_rows``; materialized.
-
-    ``is_known`` tells whether ``known`` has it; if so, that table's other columns are filled.
-    """
-    names = parsed.groupBy("street", address_block().alias("block"))
-    counted = names.agg(F.count("*").alias("n_rows"))
-    found = counted.join(known.withColumn("is_known", F.lit(True)), STREET_NAME, "left")
-    return materialize(found.fillna({"is_known": False}))
-
-
-def match_fuzzy(written: DataFrame, known: DataFrame) -> DataFrame:
-    """For each of the ``written_streets`` that its block lacks, the known streets one edit away.
-
-    A known street is never corrected, even if it lacks the house number: the number would
-    otherwise be found on a street next door that merely has a similar name.
-    """
-    return one_edit_pairs(written.where(~F.col("is_known")), known, "block", "street")
+    return held.select(*carried, *sides.columns, *_point(house_number()))
 
 
-def _readings(written: DataFrame, known: DataFrame) -> Lookup:
-    """For each ``written_street``, the rows of the known streets that it may stand for."""
-    exact = written.where("is_known").withColumn("neighbour", F.col("street"))
-    mended = match_fuzzy(written, known)
-    readings = mended.union(exact.select(mended.columns))
-    names = {"street": "written_street", "neighbour": "street"}
-    return Lookup.of(readings.withColumnsRenamed(names))
+def _narrow_to_streets(parsed: DataFrame, index: StreetIndex) -> tuple[DataFrame, DataFrame]:
+    """Each address with the ``centre`` of every street that it may be on, or once with none;
+    and the sides by block, mostly without those of streets that no address is on."""
+    centre = F.struct(*_LABELS, "lat", "lon").alias("centre")
+    known = index.streets.select(*STREET_NAME, centre, "top_level")
+    written = written_streets(parsed, known)
+    streets = Lookup.of(match_streets(written, known))
+    placed = parsed.withColumn("block", address_block())
+    sides = in_each_block(index.sides).withColumn("neighbour", F.col("street"))
+    return (
+        streets.joined_to(placed, STREET_NAME, "left", key_counts=written),
+        streets.prefilter(sides, ["neighbour", "block"]),
+    )
 
 
-def _searches(parsed: DataFrame, key: str, written: DataFrame, readings: Lookup) -> DataFrame:
+def _searches(on_streets: DataFrame, carried: list[str]) -> DataFrame:
     """Where each address looks: on its streets at each interval level, else in its zip and town."""
-    names = {"written_street": F.col("street"), "block": address_block()}
-    counts = written.withColumnRenamed("street", "written_street")
-    on_streets = readings.joined_to(
-        parsed.withColumns(names).select(key, F.struct(*PARTS).alias("written"), *names),
-        list(names),
-        "left",
-        key_counts=counts,
-    )
-    both_blocks = F.array("written.zip", town_block("written.state", "written.city"))
-    blocks = F.when(F.isnotnull("centre"), F.array("block")).otherwise(both_blocks)
+    own_block, both_blocks = F.array("block"), F.array("zip", town_block())
+    blocks = F.when(F.isnotnull("centre"), own_block).otherwise(both_blocks)
     return (
         on_streets.withColumn("in_block", F.explode(blocks))
         .dropna(subset="in_block")
         .withColumn("at_level", F.explode_outer(F.sequence(F.lit(0), "top_level")))
-        .select(key, "written", "centre", "in_block", "at_level")
+        .select(*carried, F.struct(*PARTS).alias("written"), "centre", "in_block", "at_level")
     )
 
 
-def _places(index: StreetIndex, readings: Lookup) -> DataFrame:
+def _places(sides: DataFrame, areas: DataFrame) -> DataFrame:
     """What a search can find: the sides by their cells, and the centres of zips and towns.
 
     A centre is given as a side without street or numbers that starts and ends in one point.
     """
-    sides = readings.prefilter(in_each_block(index.sides), STREET_NAME)
     ends = [F.col(end.partition("_")[0]).alias(end) for end in ENDS]
-    centres = index.areas.select("block", *_LABELS, *ends)
+    centres = areas.select("block", *_LABELS, *ends)
     return interval_cells(sides, *number_bounds()).unionByName(centres, allowMissingColumns=True)
 
 
-def find_candidates(parsed: DataFrame, index: StreetIndex, key: str = "address") -> DataFrame:
+def find_candidates(parsed: DataFrame, index: StreetIndex) -> DataFrame:
     """Every candidate of each address with its ``precision``, which may still differ among them.
 
     The columns describe the candidate, apart from ``written``, which holds the parsed parts.
     A street that has no side for the house stands in with its centre.
     """
-    centre = F.struct(*_LABELS, "lat", "lon").alias("centre")
-    known = index.streets.select(*STREET_NAME, centre, "top_level")
-    written = written_streets(parsed, known)
-    readings = _readings(written, known)
-
+    carried = _carried(parsed)
+    on_streets, sides = _narrow_to_streets(parsed, index)
     number, level = house_number("written.number"), F.col("at_level")
     side = F.when(level.isNotNull(), house_side("written.number"))
     same_cell = equal_by_hash(
@@ -128,15 +105,15 @@ def find_candidates(parsed: DataFrame, index: StreetIndex, key: str = "address")
     )
     is_side, is_found = F.isnotnull("segment_id"), F.isnotnull("block")
     # Both sides come straight from a shuffle, so adaptive execution splits a crowded cell.
-    found = _searches(parsed, key, written, readings).join(
-        _places(index, readings).hint("merge"),
+    found = _searches(on_streets, carried).join(
+        _places(sides, index.areas).hint("merge"),
         same_cell & (~is_side | number.between(*number_bounds())),
         "left",
     )
     location = F.when(is_found, F.struct(*_LABELS, *_point(number))).otherwise(F.col("centre"))
     precision = F.when(is_side, "range").when(is_found, block_kind()).otherwise("street")
     return found.where(is_found | (level == 0)).select(
-        key,
+        *carried,
         "written",
         "segment_id",
         F.inline(F.array(location)),

@@ -11,8 +11,9 @@ from curbline.functions.json_text import json_objects, typed_fields
 from curbline.functions.text import clean_text, is_blank
 from curbline.geocoder.geocode import DEFAULT_MIN_SCORE, check_input, check_min_score
 from curbline.operators.enrich import expand_matches, widen_matches
+from curbline.operators.lookup import Lookup
 from curbline.operators.skew import latest_per_key, salted_join
-from curbline.schemas import LOCATION, LOCATION_COLUMNS, MATCH_OR_ERROR, own_columns, text_schema
+from curbline.schemas import LOCATION, LOCATION_COLUMNS, MATCH_OR_ERROR, text_schema
 
 CALL_ORDER = ("called_at", "call_id")
 
@@ -95,11 +96,9 @@ def apply_min_score(calls: DataFrame, min_score: float = DEFAULT_MIN_SCORE) -> D
 
 
 def usable_calls(log: DataFrame) -> DataFrame:
-    """The logged calls that answered an address that isn't blank, with its ``clean`` text."""
+    """The parsed calls that answered an address that isn't blank, with its ``clean`` text."""
     answered = with_outcome(log.where(~is_blank("address"))).where(is_answered())
-    return answered.select(
-        clean_text("address").alias("clean"), "call_id", "called_at", "outcome", "reply"
-    )
+    return answered.withColumn("clean", clean_text("address"))
 
 
 def geocode_from_replies(rows: DataFrame, log: DataFrame) -> DataFrame:
@@ -113,7 +112,7 @@ def geocode_from_replies(rows: DataFrame, log: DataFrame) -> DataFrame:
     answers = latest.select("address", json_objects("reply").alias("_match"))
     as_text = text_schema(MATCH_OR_ERROR.names)
     matches = widen_matches(expand_matches(answers, "_match", False), "_match", as_text)
-    return salted_join(rows, matches, ["address"]).select(*own_columns(rows), *as_text.names)
+    return Lookup.of(matches).joined_to(rows, ["address"])
 
 
 def fall_back_to_replies(
@@ -125,17 +124,14 @@ def fall_back_to_replies(
     own = matches.where(F.col("score") >= min_score).select(
         "address", F.struct(*LOCATION_COLUMNS).alias("own")
     )
-    outside = (
-        with_outcome(latest_per_key(usable_calls(log), ["clean"], CALL_ORDER))
-        .select("clean", top_location().dropFields("match_no").alias("outside"))
-        .where(F.col("outside.score") >= min_score)
-    )
+    offers = usable_calls(log).select("clean", *CALL_ORDER, top_location().alias("outside"))
+    latest = latest_per_key(offers, ["clean"], CALL_ORDER)
+    outside = latest.where(F.col("outside.score") >= min_score)
+    filled = texts.where(~is_blank("address")).withColumn("clean", clean_text("address"))
     origin = F.when(F.isnotnull("own"), "streets").when(F.isnotnull("outside"), "outside")
     return (
-        texts.where(~is_blank("address"))
-        .select("address", clean_text("address").alias("clean"))
-        .join(outside, "clean", "left")
+        salted_join(filled, outside, ["clean"], "left")
         .join(own, "address", "left")
-        .withColumn("chosen", F.coalesce("own", "outside"))
+        .withColumn("chosen", F.coalesce("own", F.col("outside").dropFields("match_no")))
         .select("address", origin.otherwise("none").alias("origin"), "chosen.*")
     )

@@ -96,7 +96,7 @@ class MonthlyGeocoder:
     def _learn(self, new_keys: DataFrame) -> None:
         if new_keys.isEmpty():
             return
-        matches = keep_best(find_candidates(new_keys, self._index, "cache_key"), ["cache_key"])
+        matches = keep_best(find_candidates(new_keys, self._index), ["cache_key"])
         entries = new_keys.select("cache_key", "first_month").join(matches, "cache_key", "left")
         self.cache.write(self.cache.next_number(), entries.fillna({"is_first": True}))
 

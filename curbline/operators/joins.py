@@ -16,6 +16,11 @@ def equal_by_hash(ours: Sequence[Column | str], theirs: Sequence[Column | str])
     return (F.xxhash64(*ours) == F.xxhash64(*theirs)) & F.struct(*ours).between(other, other)
 
 
+def typed_like(rows: DataFrame, key: str) -> Column:
+    """A column in the type that it has in ``rows``, since a number's hash depends on its type."""
+    return F.col(key).try_cast(rows.select(key).schema[0].dataType)
+
+
 def hashed_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -23,8 +28,7 @@ def hashed_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"The join must keep to the left side's rows, unlike {how!r}")
     renamed = {key: f"_lookup_{key}" for key in keys}
-    # Equal numbers of different types have different hashes.
-    alike = {key: F.col(key).try_cast(rows.select(key).schema[0].dataType) for key in keys}
+    alike = {key: typed_like(rows, key) for key in keys}
     complete = lookup.withColumns(alike).dropna(subset=list(keys)).withColumnsRenamed(renamed)
     theirs = list(renamed.values())
     return rows.join(complete, equal_by_hash(keys, theirs), how).drop(*theirs)

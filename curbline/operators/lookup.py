@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.operators.joins import typed_like
 from curbline.operators.skew import salted_join
 from curbline.schemas import own_columns
 from curbline.workspace import materialize
@@ -58,10 +59,12 @@ class Lookup:
         key_counts: DataFrame | None = None,
     ) -> DataFrame:
         """``rows`` joined to the table: by broadcast if that fits, else by ``salted_join``."""
-        if self.n_bytes > broadcast_limit(rows.sparkSession):
-            return salted_join(rows, self.table, keys, how, key_counts=key_counts)
-        joined = rows.join(F.broadcast(self.table), list(keys), how)
-        return joined.select(*own_columns(rows), *own_columns(joined)[len(rows.columns) :])
+        if self.n_bytes <= broadcast_limit(rows.sparkSession):
+            joined = rows.join(F.broadcast(self.table), list(keys), how)
+            return joined.select(*own_columns(rows), *own_columns(joined)[len(rows.columns) :])
+        if how in ("inner", "left_semi"):
+            rows = self.prefilter(rows, keys)
+        return salted_join(rows, self.table, keys, how, key_counts=key_counts)
 
     def prefilter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Thin ``rows`` out to those whose keys the table may hold, null being equal to null.
@@ -71,6 +74,6 @@ class Lookup:
         """
         if self.n_rows * _BYTES_PER_HASH > broadcast_limit(rows.sparkSession):
             return rows
-        held = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+        held = F.xxhash64(*[typed_like(rows, key) for key in keys])
         hashes = F.broadcast(self.table.select(held.alias("_held")))
         return rows.join(hashes, F.xxhash64(*keys) == F.col("_held"), "left_semi")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbline.analysis import matches as analysis
 from curbline.dataset import Dataset
 from curbline.geocoder.geocode import geocode_single
-from curbline.geocoder.ranking import keep_best, keep_single
+from curbline.geocoder.ranking import keep_single
 
 
 def match_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,13 +24,13 @@ def county_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each possible minimum score would keep, to help choose one."""
     data = Dataset(spark, data_dir)
-    return analysis.threshold_sweep(data.parsed, keep_single(data.candidates))
+    return analysis.threshold_sweep(data.parsed, data.index)
 
 
 def tie_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far apart tied matches lie, which tells harmless ties from real ambiguity."""
     data = Dataset(spark, data_dir)
-    return analysis.tie_spreads(data.parsed, keep_best(data.candidates))
+    return analysis.tie_spreads(data.parsed, data.index)
 
 
 def fallback_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
