@@ -1,18 +1,13 @@
 """What the address records look like before geocoding: spellings, copies, flaws and volume."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.text import clean_text, is_blank, matches
-from curbline.geocoder.candidates import match_range
-from curbline.geocoder.parse import PARTS, count_texts, house_number, house_side, parse_addresses
-from curbline.geocoder.sides import address_block, in_each_block, number_bounds
-from curbline.geocoder.street_names import STREET_NAME, match_fuzzy, written_streets
+from curbline.geocoder.parse import PARTS, count_texts, parse_addresses
 from curbline.geocoder.suffixes import Suffixes
 from curbline.operators.frequent import frequent_values
-from curbline.operators.intervals import interval_join
 from curbline.operators.lookup import Lookup
-from curbline.workspace import materialize
 
 # 2^14 registers per sketch give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -41,7 +36,7 @@ def distinct_addresses(records: DataFrame, suffixes: Suffixes) -> DataFrame:
     )
 
 
-def _flag_known(rows: DataFrame, sides: DataFrame, columns: list[str], flag: str) -> DataFrame:
+def flag_known(rows: DataFrame, sides: DataFrame, columns: list[str], flag: str) -> DataFrame:
     """Add whether some side has the row's values in the given columns."""
     known = Lookup.of(sides.select(columns).distinct().withColumn(flag, F.lit(True)))
     return known.joined_to(rows, columns, "left").fillna({flag: False})
@@ -50,9 +45,9 @@ def _flag_known(rows: DataFrame, sides: DataFrame, columns: list[str], flag: str
 def quality_flags(parsed: DataFrame, sides: DataFrame) -> DataFrame:
     """For each parsed text, the independent reasons why it may not match well."""
     place = ["zip", "state", "city"]
-    flagged = _flag_known(parsed.dropna(subset="address"), sides, ["zip"], "zip_known")
+    flagged = flag_known(parsed.dropna(subset="address"), sides, ["zip"], "zip_known")
     has_town = F.isnotnull("city") & F.isnotnull("state")
-    return _flag_known(flagged, sides, place, "place_known").select(
+    return flag_known(flagged, sides, place, "place_known").select(
         "address",
         "n_rows",
         is_blank("address").alias("blank"),
@@ -63,46 +58,6 @@ def quality_flags(parsed: DataFrame, sides: DataFrame) -> DataFrame:
     )
 
 
-def suggest_streets(parsed: DataFrame, sides: DataFrame) -> DataFrame:
-    """For each address on a street that its block lacks, the known streets one edit away."""
-    known = in_each_block(sides).select(STREET_NAME).distinct()
-    written = written_streets(parsed, known)
-    n_choices = F.count("*").over(Window.partitionBy(STREET_NAME))
-    choices = Lookup.of(match_fuzzy(written, known).withColumn("n_choices", n_choices))
-    placed = parsed.withColumn("block", address_block())
-    return (
-        choices.joined_to(placed, STREET_NAME, key_counts=written)
-        .select("address", "street", "neighbour", "n_choices")
-        .toDF("address", "parsed_street", "street", "n_choices")
-    )
-
-
-def suggest_zips(parsed: DataFrame, sides: DataFrame) -> DataFrame:
-    """For addresses whose house isn't in their zip, the one zip of their town that has it."""
-    found = match_range(parsed.dropna(subset="zip"), sides)
-    houses = parsed.join(found, "address", "left_anti").select(
-        "address",
-        "number",
-        "state",
-        "city",
-        "street",
-        house_side().alias("side"),
-        F.col("zip").alias("given_zip"),
-    )
-    keys = ["street", "city", "state", "side"]
-    unambiguous = materialize(
-        interval_join(houses, sides.dropna(subset="zip"), keys, house_number(), number_bounds())
-        .groupBy("address", "given_zip")
-        .agg(F.min("zip").alias("suggested_zip"), F.max("zip").alias("last_zip"))
-        .where(F.col("suggested_zip") == F.col("last_zip"))
-        .withColumn("zip", F.col("given_zip"))
-    )
-    reason = F.when(F.isnull("zip"), "missing").when(F.col("known"), "wrong").otherwise("unknown")
-    return _flag_known(unambiguous, sides, ["zip"], "known").select(
-        "address", "given_zip", "suggested_zip", reason.alias("reason")
-    )
-
-
 def estimate_volume(records: DataFrame) -> DataFrame:
     """Per site and in total: the exact rows, and estimates of the distinct addresses and ids."""
 

@@ -87,10 +87,9 @@ def range_gaps(sides: DataFrame, parsed: DataFrame) -> DataFrame:
             F.try_subtract("low", F.lit(1)).alias("gap_to"),
         ).where(holds_a_house)
     )
-    houses = parsed.groupBy("zip", "street", "number").agg(F.sum("n_rows").alias("n_rows"))
-    inside = interval_join(
-        houses.withColumn("side", house_side()), gaps, _STREET_SIDE, house_number(), (first, last)
-    )
+    counted = parsed.groupBy("zip", "street", "number").agg(F.sum("n_rows").alias("n_rows"))
+    houses = materialize(counted.dropna()).withColumn("side", house_side())
+    inside = interval_join(houses, gaps, _STREET_SIDE, house_number(), (first, last))
     return (
         gaps.withColumn("n_rows", F.lit(0))
         .unionByName(inside.drop("number"))

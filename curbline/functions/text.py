@@ -22,6 +22,16 @@ def clean_text(text: Column | str) -> Column:
     return null_if_empty(F.upper(F.trim(spaced)))
 
 
+def count_words(clean: str) -> Column:
+    """The number of words in a column of clean text."""
+    return F.array_size(F.split(clean, " "))
+
+
+def first_words(clean: str, n_words: Column) -> Column:
+    """So many leading words of a column of clean text."""
+    return F.call_function("substring_index", F.col(clean), F.lit(" "), n_words)
+
+
 def matches(text: Column | str, pattern: str) -> Column:
     """Whether the pattern occurs in the text; false for a null text."""
     return F.coalesce(F.regexp_like(text, F.lit(pattern)), F.lit(False))

@@ -8,6 +8,9 @@ or, for an address without any, the centres of its zip and town.
 materialize it. Its other columns, such as the address text, are carried along.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +27,13 @@ from curbline.geocoder.sides import (
 )
 from curbline.geocoder.street_names import STREET_NAME, match_streets, written_streets
 from curbline.operators.intervals import CELL, cell_of, interval_cells, interval_join
-from curbline.operators.joins import equal_by_hash
 from curbline.operators.lookup import Lookup
+from curbline.operators.skew import estimate_counts, salted_join
+from curbline.workspace import materialize
 
 _LABELS = ("street", "zip", "city", "state", "fips_county")
+# What a place is filed under. The centre of a zip or town has only the first of these.
+_SPOT = ("block", "street", "side", *CELL)
 
 
 def _carried(parsed: DataFrame) -> list[str]:
@@ -52,19 +58,12 @@ def match_range(parsed: DataFrame, sides: DataFrame) -> DataFrame:
     return held.select(*carried, *sides.columns, *_point(house_number()))
 
 
-def _narrow_to_streets(parsed: DataFrame, index: StreetIndex) -> tuple[DataFrame, DataFrame]:
-    """Each address with the ``centre`` of every street that it may be on, or once with none;
-    and the sides by block, mostly without those of streets that no address is on."""
-    centre = F.struct(*_LABELS, "lat", "lon").alias("centre")
-    known = index.streets.select(*STREET_NAME, centre, "top_level")
-    written = written_streets(parsed, known)
-    streets = Lookup.of(match_streets(written, known))
-    placed = parsed.withColumn("block", address_block())
-    sides = in_each_block(index.sides).withColumn("neighbour", F.col("street"))
-    return (
-        streets.joined_to(placed, STREET_NAME, "left", key_counts=written),
-        streets.prefilter(sides, ["neighbour", "block"]),
-    )
+def not_in_their_zip(parsed: DataFrame, sides: DataFrame) -> DataFrame:
+    """The ``address`` texts that have no zip or whose house no side in it holds; materialized."""
+    keys = ["street", "zip", "side"]
+    houses = parsed.withColumn("side", house_side()).select("address", "number", *keys)
+    held = interval_join(houses, sides, keys, house_number(), number_bounds())
+    return materialize(parsed.join(held, "address", "left_anti"))
 
 
 def _searches(on_streets: DataFrame, carried: list[str]) -> DataFrame:
@@ -76,47 +75,70 @@ def _searches(on_streets: DataFrame, carried: list[str]) -> DataFrame:
         .dropna(subset="in_block")
         .withColumn("at_level", F.explode_outer(F.sequence(F.lit(0), "top_level")))
         .select(*carried, F.struct(*PARTS).alias("written"), "centre", "in_block", "at_level")
+        .withColumn("spot", F.xxhash64(*_sought_spot()))
     )
 
 
-def _places(sides: DataFrame, areas: DataFrame) -> DataFrame:
-    """What a search can find: the sides by their cells, and the centres of zips and towns.
+def _sought_spot() -> list[Column]:
+    """The values that a search wants in the ``_SPOT`` columns of a place."""
+    number, level = house_number("written.number"), F.col("at_level")
+    side = F.when(level.isNotNull(), house_side("written.number"))
+    return [F.col("in_block"), F.col("centre.street"), side, level, cell_of(number, level)]
+
+
+def _places(index: StreetIndex, streets: Lookup) -> DataFrame:
+    """What a search can find: the streets' sides by cell, and the centres of zips and towns.
 
     A centre is given as a side without street or numbers that starts and ends in one point.
     """
+    named = in_each_block(index.sides).withColumn("neighbour", F.col("street"))
+    sides = interval_cells(streets.prefilter(named, ["neighbour", "block"]), *number_bounds())
     ends = [F.col(end.partition("_")[0]).alias(end) for end in ENDS]
-    centres = areas.select("block", *_LABELS, *ends)
-    return interval_cells(sides, *number_bounds()).unionByName(centres, allowMissingColumns=True)
+    centres = index.areas.select("block", *_LABELS, *ends)
+    places = sides.unionByName(centres, allowMissingColumns=True)
+    return places.withColumn("spot", F.xxhash64(*_SPOT))
 
 
-def find_candidates(parsed: DataFrame, index: StreetIndex) -> DataFrame:
-    """Every candidate of each address with its ``precision``, which may still differ among them.
-
-    The columns describe the candidate, apart from ``written``, which holds the parsed parts.
-    A street that has no side for the house stands in with its centre.
-    """
-    carried = _carried(parsed)
-    on_streets, sides = _narrow_to_streets(parsed, index)
-    number, level = house_number("written.number"), F.col("at_level")
-    side = F.when(level.isNotNull(), house_side("written.number"))
-    same_cell = equal_by_hash(
-        ["in_block", "centre.street", side, level, cell_of(number, level)],
-        ["block", "street", "side", *CELL],
-    )
+def _as_candidates(found: DataFrame, carried: list[str]) -> DataFrame:
+    """Searches with what they found. One that found nothing on a street gives its centre."""
     is_side, is_found = F.isnotnull("segment_id"), F.isnotnull("block")
-    # Both sides come straight from a shuffle, so adaptive execution splits a crowded cell.
-    found = _searches(on_streets, carried).join(
-        _places(sides, index.areas).hint("merge"),
-        same_cell & (~is_side | number.between(*number_bounds())),
-        "left",
-    )
-    location = F.when(is_found, F.struct(*_LABELS, *_point(number))).otherwise(F.col("centre"))
+    place = F.struct(*_LABELS, *_point(house_number("written.number")))
     precision = F.when(is_side, "range").when(is_found, block_kind()).otherwise("street")
-    return found.where(is_found | (level == 0)).select(
+    return found.where(is_found | (F.col("at_level") == 0)).select(
         *carried,
         "written",
         "segment_id",
-        F.inline(F.array(location)),
+        F.inline(F.array(F.when(is_found, place).otherwise(F.col("centre")))),
         *[F.when(is_side, F.col(f"written.{part}")).alias(part) for part in ("prenum", "number")],
         precision.alias("precision"),
     )
+
+
+def find_candidates(parsed: DataFrame, index: StreetIndex) -> DataFrame:
+    """Every candidate of each address with its ``precision``, which may still differ among them.
+
+    The columns describe the candidate, apart from ``written``, which holds the parsed parts.
+    """
+    carried = _carried(parsed)
+    centre = F.struct(*_LABELS, "lat", "lon").alias("centre")
+    known = index.streets.select(*STREET_NAME, centre, "top_level")
+    written = written_streets(parsed, known)
+    streets = Lookup.of(match_streets(written, known))
+
+    def search(addresses: DataFrame) -> DataFrame:
+        placed = addresses.withColumn("block", address_block())
+        on_streets = streets.joined_to(placed, STREET_NAME, "left", key_counts=written)
+        return _searches(on_streets, carried)
+
+    same_spot = reduce(and_, map(F.equal_null, _sought_spot(), _SPOT))
+    holds_house = F.isnull("segment_id") | house_number("written.number").between(*number_bounds())
+    # Size estimates don't see the sides multiply, so the hint rules out a broadcast.
+    found = salted_join(
+        search(parsed),
+        _places(index, streets).hint("merge"),
+        ["spot"],
+        "left",
+        condition=holds_house & same_spot,
+        key_counts=estimate_counts(parsed, ["spot"], search),
+    )
+    return _as_candidates(found, carried)

@@ -33,9 +33,14 @@ def parse_addresses(rows: DataFrame, suffixes: Suffixes, address: str = "address
     extension), the house number with its letter prefix from its start (dropping a fraction),
     the street up to the first suffix word, and a two-letter state. The city is what remains.
     """
+    return parse_clean(rows, suffixes, clean_text(address))
+
+
+def parse_clean(rows: DataFrame, suffixes: Suffixes, clean: Column) -> DataFrame:
+    """Like ``parse_addresses``, for addresses that are clean text already."""
     forbid_columns(rows, *PARTS)
     numbered = (
-        rows.withColumn("_rest", clean_text(address))
+        rows.withColumn("_rest", clean)
         .withColumn("_zip", _ending(_ZIP, 2))
         .withColumn("_rest", _without_end("_zip"))
         .withColumn("_house", F.regexp_extract("_rest", _HOUSE, 0))

@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline.functions.text import first_words
 from curbline.operators.skew import salted_join
 
 # Postal suffix lists have a few hundred entries. A longer table is joined instead of inlined.
@@ -74,10 +75,9 @@ class _JoinedSuffixes:
             .groupBy("_digest")
             .agg((F.min("_place") + 1).alias("_n_words"))
         )
-        street = F.slice(F.split(text, " "), 1, F.coalesce("_n_words", F.lit(0)))
         return (
             salted_join(keyed, street_ends, ["_digest"], "left")
-            .withColumn("street", F.array_join(street, " "))
+            .withColumn("street", first_words(text, F.coalesce("_n_words", F.lit(0))))
             .drop("_digest", "_n_words")
         )
 

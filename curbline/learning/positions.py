@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.geocoder.candidates import match_range
+from curbline.geocoder.candidates import not_in_their_zip
 from curbline.geocoder.parse import house_number
 from curbline.operators.skew import salted_join
-from curbline.workspace import materialize
 
 _AXES = ("lat", "lon")
 
@@ -42,8 +41,7 @@ def place_missing_numbers(parsed: DataFrame, sides: DataFrame) -> DataFrame:
 
     The line isn't followed beyond the street's first and last house.
     """
-    houses = parsed.dropna(subset=["zip", "street", "number"])
-    missing = materialize(houses.join(match_range(houses, sides), "address", "left_anti"))
+    missing = not_in_their_zip(parsed.dropna(subset=["zip", "street", "number"]), sides)
     used = F.least(F.greatest(house_number(), "first_house"), "last_house")
     point = [
         (F.col(f"mean_{axis}") + F.col(f"{axis}_slope") * (used - F.col("mean_house"))).alias(axis)

@@ -25,14 +25,15 @@ ship_with_tasks(__name__)
 TAGS = ("number", "street", "unit", "city", "state", "zip", "other")
 
 
-def _words() -> Column:
+def address_words() -> Column:
+    """The pieces of ``address`` between white space, punctuation included."""
     return F.regexp_extract_all("address", F.lit(r"[^ \t\r\n]+"), 0)
 
 
 def usable_samples(samples: DataFrame) -> DataFrame:
     """The tagged texts that have one known tag for each word."""
     known = F.forall("word_tags", lambda tag: tag.isin(*TAGS))
-    return samples.where(known & (F.array_size("word_tags") == F.size(_words())))
+    return samples.where(known & (F.array_size("word_tags") == F.size(address_words())))
 
 
 def _lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
@@ -64,7 +65,7 @@ class AddressTagger:
     def train(cls, samples: DataFrame) -> "AddressTagger":
         """Fit the usable samples that aren't held out."""
         texts = usable_samples(samples.where(~F.col("holdout")))
-        texts = texts.select(_words().alias("words"), "word_tags")
+        texts = texts.select(address_words().alias("words"), "word_tags")
         # One empty word per tag acts as a prior, and keeps the fit defined if a tag is absent.
         prior = samples.sparkSession.range(1, numPartitions=1).select(
             F.array_repeat(F.lit(""), len(TAGS)), F.lit(list(TAGS))
@@ -96,7 +97,8 @@ class AddressTagger:
             tags = pa.array(TAGS).take(margins.argmax(axis=1))
             return _lists(tags, texts.value_lengths().to_numpy())
 
-        return predict(_words()).alias("predicted_tags")
+        # Spark may evaluate a deterministic function again for each filter on its result.
+        return predict.asNondeterministic()(address_words()).alias("predicted_tags")
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Each distinct non-null ``address`` with ``n_words`` and its ``predicted_tags``."""

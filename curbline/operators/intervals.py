@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.operators.joins import hashed_join
 from curbline.operators.lookup import Lookup
+from curbline.operators.skew import salted_join
 
 CELL = ("level", "cell")
 _FINEST_CELL_BITS = 8
@@ -46,7 +46,10 @@ def interval_join(
     number: Column,
     bounds: tuple[Column, Column],
 ) -> DataFrame:
-    """Each row paired with every interval of equal keys that holds its number, ends included."""
+    """Each row paired with every interval of equal keys that holds its number, ends included.
+
+    Both inputs are read more than once, so they should be cheap to read.
+    """
     levels = intervals.select(*keys, interval_level(*bounds).alias("level"))
     upper_levels = Lookup.of(levels.where(F.col("level") > 0).distinct())
     probes = rows.withColumn("level", F.lit(0))
@@ -54,6 +57,6 @@ def interval_join(
         probes = probes.unionByName(upper_levels.joined_to(rows, keys))
     cell = [*keys, *CELL]
     placed = probes.withColumn("cell", cell_of(number, F.col("level"))).dropna(subset=cell)
-    # Both sides come straight from a shuffle, so adaptive execution splits a crowded cell.
-    near = hashed_join(placed, interval_cells(intervals, *bounds).hint("merge"), cell)
+    # Size estimates don't see the rows multiply, so the hint rules out a broadcast.
+    near = salted_join(placed, interval_cells(intervals, *bounds).hint("merge"), cell)
     return near.where(number.between(*bounds)).drop(*CELL)

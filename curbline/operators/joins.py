@@ -1,34 +1,37 @@
 """Equi-joins on several text columns that sort as fast as a join on one number."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def equal_by_hash(ours: Sequence[Column | str], theirs: Sequence[Column | str]) -> Column:
-    """A join condition under which two lists of values are equal, null being equal to null.
-
-    Only their hash becomes the join key, as Spark sorts a single number by radix. The values
-    still decide, through a pair of inequalities, which Spark leaves as a filter on the join.
-    """
-    other = F.struct(*theirs)
-    return (F.xxhash64(*ours) == F.xxhash64(*theirs)) & F.struct(*ours).between(other, other)
-
-
 def typed_like(rows: DataFrame, key: str) -> Column:
     """A column in the type that it has in ``rows``, since a number's hash depends on its type."""
     return F.col(key).try_cast(rows.select(key).schema[0].dataType)
 
 
 def hashed_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | bool = True,
 ) -> DataFrame:
-    """The rows of ``rows.join(lookup, keys, how)``, for an inner or any kind of left join."""
+    """An inner or any kind of left join on equal ``keys`` and a further ``condition``.
+
+    Only the keys' hash is the join key, as Spark sorts a single number by radix. The values
+    still decide, as a filter on the join.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"The join must keep to the left side's rows, unlike {how!r}")
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    alike = {key: typed_like(rows, key) for key in keys}
-    complete = lookup.withColumns(alike).dropna(subset=list(keys)).withColumnsRenamed(renamed)
-    theirs = list(renamed.values())
-    return rows.join(complete, equal_by_hash(keys, theirs), how).drop(*theirs)
+    renamed = {key: f"_table_{key}" for key in keys}
+    alike = table.withColumns({key: typed_like(rows, key) for key in keys})
+    complete = alike.dropna(subset=list(keys)).withColumnsRenamed(renamed)
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*renamed.values())
+    equalities = [F.col(ours) == F.col(theirs) for ours, theirs in renamed.items()]
+    # Spark would make a further join key of each plain equality, but not of a nested one.
+    agree = F.coalesce(reduce(and_, equalities) & condition, F.lit(False))
+    return rows.join(complete, same_hash & agree, how).drop(*renamed.values())

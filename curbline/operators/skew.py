@@ -1,6 +1,6 @@
 """Joins and reductions that don't send a frequent key's rows to one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -33,21 +33,10 @@ class HotKeys:
     @classmethod
     def from_counts(cls, counts: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Pick them from a table that has each key once, with its ``n_rows``."""
-        return cls._most_frequent(counts.select(F.xxhash64(*keys), "n_rows"), keys)
-
-    @classmethod
-    def estimate(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Pick them by counting a small sample, which spares a shuffle of all the rare keys."""
-        share = min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
-        sample = rows.select(*keys).sample(share, seed=0).groupBy(F.xxhash64(*keys))
-        return cls._most_frequent(sample.agg((F.count("*") / share).alias("n_rows")), keys)
-
-    @classmethod
-    def _most_frequent(cls, counts: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        hot = counts.where(F.col("n_rows") > ROWS_PER_SALT).orderBy(F.desc("n_rows"))
+        hot = counts.where(F.col("n_rows") > ROWS_PER_SALT).select(F.xxhash64(*keys), "n_rows")
+        hottest = hot.orderBy(F.desc("n_rows")).take(MAX_HOT_KEYS)
         most = _SALTS_PER_TASK * shuffle_width(counts.sparkSession)
-        salts = {key: min(ceil(n / ROWS_PER_SALT), most) for key, n in hot.take(MAX_HOT_KEYS)}
-        return cls(keys, salts)
+        return cls(keys, {key: min(ceil(n_rows / ROWS_PER_SALT), most) for key, n_rows in hottest})
 
     @property
     def salted_keys(self) -> list[str]:
@@ -64,11 +53,11 @@ class HotKeys:
             return rows
         return rows.withColumn(SALT, F.pmod(F.spark_partition_id(), self._n_salts()))
 
-    def repeat(self, lookup: DataFrame) -> DataFrame:
+    def repeat(self, table: DataFrame) -> DataFrame:
         """Give each row once for every salt of its key."""
         if not self.salts_by_hash:
-            return lookup
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._n_salts() - 1)))
+            return table
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._n_salts() - 1)))
 
     def _n_salts(self) -> Column:
         key = f"xxhash64({', '.join(self.keys)})"
@@ -77,23 +66,36 @@ class HotKeys:
         return F.expr(f"if({key} IN ({hashes}), map({entries})[{key}], 1)")
 
 
+def estimate_counts(
+    rows: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Frequent keys and their rough ``n_rows``, from a sample: the rare ones aren't shuffled.
+
+    Where the keys take work to get, ``derive`` does that work on the sample alone.
+    """
+    share = min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
+    sample = rows.sample(share, seed=0)
+    keyed = derive(sample) if derive else sample
+    return keyed.groupBy(*keys).agg((F.count("*") / share).alias("n_rows"))
+
+
 def salted_join(
     rows: DataFrame,
-    lookup: DataFrame,
+    table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     *,
+    condition: Column | bool = True,
     key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left equi-join that divides each frequent key of ``rows`` among many tasks.
+    """A ``hashed_join`` that divides each frequent key of ``rows`` among many tasks.
 
     ``key_counts`` (the keys and ``n_rows``) saves a pass if the caller has counted already.
     """
-    if key_counts is None:
-        hot = HotKeys.estimate(rows, keys)
-    else:
-        hot = HotKeys.from_counts(key_counts, keys)
-    return hashed_join(hot.spread(rows), hot.repeat(lookup), hot.salted_keys, how).drop(SALT)
+    counts = estimate_counts(rows, keys) if key_counts is None else key_counts
+    hot = HotKeys.from_counts(counts, keys)
+    joined = hashed_join(hot.spread(rows), hot.repeat(table), hot.salted_keys, how, condition)
+    return joined.drop(SALT)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

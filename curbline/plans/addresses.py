@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.analysis import addresses as analysis
+from curbline.analysis.corrections import suggest_suffixes, suggest_zips
 from curbline.dataset import Dataset
 from curbline.geocoder.parse import parse_addresses
 
@@ -34,7 +35,13 @@ def address_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The right zip for addresses whose house lies elsewhere in their town."""
     data = Dataset(spark, data_dir)
-    return analysis.suggest_zips(data.parsed, data.sides)
+    return suggest_zips(data.parsed, data.sides)
+
+
+def suffix_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full street name for addresses that leave out its suffix, as in 150 Main Easton."""
+    data = Dataset(spark, data_dir)
+    return suggest_suffixes(data.parsed, data.sides)
 
 
 def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

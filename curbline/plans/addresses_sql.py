@@ -43,3 +43,11 @@ suggested AS (
 SELECT *, CASE WHEN given_zip IS NULL THEN 'missing'
                WHEN given_zip IN (SELECT zip FROM sides) THEN 'wrong' ELSE 'unknown' END AS reason
 FROM suggested"""
+
+SUFFIX_CORRECTIONS = f"""
+WITH {ADDRESS_MATCH_STEPS},
+stems AS (SELECT DISTINCT zip, street, regexp_extract(street, '^.* ') AS stem FROM sides)
+SELECT address, s.street, count(*) OVER (PARTITION BY address, stem) AS n_choices
+FROM parsed p JOIN stems s USING (zip)
+WHERE p.street IS NULL AND stem <> '' AND starts_with(city || ' ', stem)
+QUALIFY length(stem) = max(length(stem)) OVER (PARTITION BY address)"""

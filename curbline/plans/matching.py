@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.analysis.addresses import suggest_streets
+from curbline.analysis.corrections import suggest_streets
 from curbline.dataset import Dataset
 from curbline.geocoder.candidates import match_range
 from curbline.geocoder.ranking import keep_best, keep_finest, score_candidates

@@ -9,6 +9,7 @@ from curbline.dataset import Dataset
 from curbline.learning.acceptance import AcceptanceModel, match_features
 from curbline.learning.calibration import calibrate_scores
 from curbline.learning.positions import place_missing_numbers
+from curbline.learning.repair import repair_addresses
 from curbline.learning.tagger import AddressTagger
 from curbline.workspace import Workspace, materialize
 
@@ -48,6 +49,13 @@ def learned_address_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagger.tag(samples.select("address").union(data.read("addresses").select("address")))
 
 
+def learned_address_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses that match better once the tagger has cleared them of units and notes."""
+    data = Dataset(spark, data_dir)
+    tagger = AddressTagger.train(data.read("tagged_addresses"))
+    return repair_addresses(data.read("addresses"), tagger, data.index)
+
+
 def learned_number_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points for addresses that no range holds, from the course of their street."""
     data = Dataset(spark, data_dir)

@@ -56,6 +56,9 @@ SEGMENTS = [
     segment(-16, " ", (2, 10)),
     segment(-17, "Bare Rd", (2, None), (None, 9), zip="04501\n"),
     {"segment_id": -18},
+    segment(-19, "Oak Hill Rd", (2, 10)),
+    segment(-20, "Oak Hill St", (2, 10)),
+    segment(-21, "Broadway", (2, 10)),
 ]
 
 TEXTS = [
@@ -69,6 +72,7 @@ TEXTS = [
     *["8 Wide Rd 00003", "12345678901234567890 Main St 04501", "P.O. Box 7, Easton OH 04501"],
     *["1 Aaa Rd 04501", "1 Aab Rd 04501", "1 Abb Rd 04501", "2 Abb Rd 04501", "Easton OH"],
     *["12-16 Main St; ; 7 Elm Rd 04501", '150 "Main" St,\r\nEaston\\ OH\r04501\n', "150 Maïn St"],
+    *["150 Main Easton OH 04501", "4 Oak Hill Easton 04501", "4 Oak 04501", "4 Oaken 04501"],
     "150 " + "a long note " * 800 + "St Easton OH 04501",
 ]
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from curbline import StreetIndex, geocode, geocode_single
+from curbline import StreetIndex, geocode, geocode_single, parse_addresses
+from curbline.geocoder.candidates import find_candidates
 from curbline.schemas import MATCH_COLUMNS
 from tests.compare import assert_same_rows, bag, physical_plan
 from tests.odd_rows import TEXTS
@@ -129,6 +130,17 @@ def test_copies_of_one_address_are_shared_among_tasks(spark, index, text):
     assert max(per_task.values()) < per_task.total() / 2
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("street", ["Main St", "Unheard Of Ave"])
+def test_many_spellings_of_one_place_are_shared_among_tasks(spark, index, configure, street):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    text = F.format_string(f"150 {street} Flat %d Easton OH 04501", "id").alias("address")
+    parsed = parse_addresses(spark.range(800, numPartitions=8).select(text), index.suffixes)
+    per_task = bag(find_candidates(parsed, index).select(F.spark_partition_id()))
+    assert max(per_task.values()) < per_task.total() / 2
+
+
 def test_tasks_that_fail_midway_change_no_result(addresses, index):
     def fail_on_first_attempt(batches):
         yield from batches

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from curbline import Dataset
 from curbline.learning.acceptance import AcceptanceModel, match_features
+from curbline.learning.repair import repair_addresses
 from curbline.learning.tagger import TAGS, AddressTagger
 from curbline.plans import models
 from curbline.plans.replies_sql import REPLY_EXPAND
 from curbline.schemas import TAGGED_ADDRESSES
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, bag, run_sql
 
 
 def verdicts(data_dir, holdout):
@@ -109,3 +110,25 @@ def test_the_tagger_copes_with_odd_samples_and_texts(frame, addresses, tmp_path)
     assert tagger.tag(addresses("")).first().predicted_tags == []
     tagger.save(str(tmp_path))
     assert_same_rows(AddressTagger.load(str(tmp_path)).tag(rows), tagger.tag(rows))
+
+
+def test_repairs_recover_the_house_behind_units_notes_and_damaged_zips(frame, addresses, index):
+    # Made up for the test: one house written in several ways, and a box that hides its town.
+    plain = "number street street city state"
+    tags = {
+        "150 Main St Apt 4 Easton OH": "number street street unit unit city state",
+        "c/o Lodge 150 Main St Easton OH 04501 (rear)": f"other other {plain} zip other",
+        "150B Main St Easton OH 4501": f"{plain} zip",
+        "150 Main St Easton OH 045011234": f"{plain} zip",
+        "Box 9 Easton OH": "other other city state",
+        "150 Main St Easton OH 04501-1234": f"{plain} zip",
+    }
+    samples = [(n, text, tags[text].split(), False) for n, text in enumerate(tags)]
+    tagger = AddressTagger.train(frame(samples, TAGGED_ADDRESSES))
+    repairs = repair_addresses(addresses(*tags, "", None), tagger, index)
+
+    full = "150 MAIN ST EASTON OH 04501"
+    expected = [("150 MAIN ST EASTON OH", 0.8), *[(full, 1.0)] * 3, ("EASTON OH", 0.1)]
+    assert bag(repairs, "address", "repaired", "score", "lon") == Counter(
+        (text, *repair, -79.5) for text, repair in zip(tags, expected)
+    )

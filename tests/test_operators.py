@@ -14,7 +14,7 @@ from curbline.operators.components import connected_components
 from curbline.operators.diameter import diameters
 from curbline.operators.frequent import frequent_values
 from curbline.operators.intervals import interval_join
-from curbline.operators.joins import equal_by_hash, hashed_join
+from curbline.operators.joins import hashed_join
 from curbline.operators.lookup import Lookup, broadcast_limit
 from curbline.operators.median import geometric_medians
 from curbline.operators.one_edit import one_edit_pairs
@@ -55,10 +55,10 @@ def test_salted_join_equals_a_plain_one(skewed, how):
 
 
 def test_values_decide_where_hashes_agree(frame):
-    # Spark's hashes skip nulls, so these two rows have the same one.
-    pairs = frame([("a", None), (None, "a")], "x string, y string")
-    joined = pairs.join(pairs.toDF("u", "v"), equal_by_hash(["x", "y"], ["u", "v"]))
-    assert bag(joined) == Counter([("a", None, "a", None), (None, "a", None, "a")])
+    # Spark's hashes skip nulls, so these two keys have the same one.
+    rows = frame([(["a", None], 1), ([None, "a"], 2)], "key array<string>, n int")
+    joined = hashed_join(rows, rows.toDF("key", "other"), ["key"])
+    assert bag(joined, "n", "other") == Counter([(1, 1), (2, 2)])
 
 
 def test_hashed_join_bridges_number_types(frame):
