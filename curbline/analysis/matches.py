@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.geo import distance_m, without_noise
+from curbline.functions.text import is_blank
 from curbline.geocoder.candidates import find_candidates
-from curbline.geocoder.geocode import DEFAULT_MIN_SCORE, match_status
+from curbline.geocoder.geocode import DEFAULT_MIN_SCORE, geocode_single, match_status
 from curbline.geocoder.index import StreetIndex
 from curbline.geocoder.ranking import keep_best, keep_single
 from curbline.operators.diameter import diameters
@@ -23,9 +24,13 @@ def _total(condition: Column, amount: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
 
 
-def match_rates(located: DataFrame, min_score: float = DEFAULT_MIN_SCORE) -> DataFrame:
-    """Per site of ``geocode_single`` rows: the records at each precision, and why others failed."""
-    status = match_status(min_score)
+def match_rates(
+    records: DataFrame, index: StreetIndex, min_score: float = DEFAULT_MIN_SCORE
+) -> DataFrame:
+    """Per site: the records at each precision, and why the others have none."""
+    flagged = records.select("site", "address", is_blank("address").alias("blank"))
+    located = geocode_single(flagged, index)
+    status = match_status(F.col("blank"), min_score)
     outcome = F.when(status == "matched", F.col("precision")).otherwise(status)
     counted = located.groupBy("site", outcome.alias("outcome")).agg(
         F.count("*").alias("n_rows"),

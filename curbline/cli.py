@@ -2,15 +2,17 @@
 
 import argparse
 import json
+import shlex
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.dataset import Dataset
+from curbline.geocoder.external import GeocoderProgram, geocode_with_program
 from curbline.geocoder.geocode import DEFAULT_MIN_SCORE, check_input, check_min_score, geocode
 from curbline.geocoder.index import StreetIndex
-from curbline.schemas import ADDRESS_FILES, MATCH_COLUMNS
+from curbline.schemas import ADDRESS_FILES, MATCH_OR_ERROR
 from curbline.session import build_session
 from curbline.sources.csv_files import read_addresses_csv, write_csv, write_single_csv
 from curbline.sources.deliveries import (
@@ -32,10 +34,12 @@ def _min_score(text: str) -> float:
     return float(text)
 
 
-def _open_index(spark: SparkSession, options: argparse.Namespace) -> StreetIndex:
+def _geocode(rows: DataFrame, options: argparse.Namespace, **settings) -> DataFrame:
+    if options.program:
+        return geocode_with_program(rows, GeocoderProgram(options.program), **settings)
     if options.index:
-        return StreetIndex.load(spark, options.index)
-    return Dataset(spark, options.streets).index
+        return geocode(rows, StreetIndex.load(rows.sparkSession, options.index), **settings)
+    return geocode(rows, Dataset(rows.sparkSession, options.streets).index, **settings)
 
 
 def _read_entries(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -46,8 +50,8 @@ def _read_entries(spark: SparkSession, options: argparse.Namespace) -> DataFrame
     return read_delivery_files(spark, options.input, columns)
 
 
-def _check_paths(spark: SparkSession, output: str, *inputs: str) -> None:
-    for path in inputs:
+def _check_paths(spark: SparkSession, output: str, *inputs: str | None) -> None:
+    for path in filter(None, inputs):
         if not FileStore(spark, path).exists(path):
             raise ValueError(f"There is no input at {path}")
         if FileStore(spark, path).lies_within(FileStore(spark, output)):
@@ -63,15 +67,16 @@ def _geocode_files(spark: SparkSession, options: argparse.Namespace) -> None:
     check_input(entries)
     entries = materialize(entries)
     records = accepted_records(entries).drop("file_id")
-    geocoded = geocode(records, _open_index(spark, options), min_score=options.min_score)
-    (write_single_csv if options.single_file else write_csv)(geocoded.drop("error"), output)
+    geocoded = _geocode(records, options, min_score=options.min_score)
+    write = write_single_csv if options.single_file else write_csv
+    write(geocoded if options.program else geocoded.drop("error"), output)
     write_csv(quarantined(entries), rejected)
 
 
 def _look_up(spark: SparkSession, options: argparse.Namespace) -> None:
     question = spark.range(1).select(F.lit(options.address).alias("address"))
-    matches = geocode(question, _open_index(spark, options), keep_unmatched=False)
-    print(json.dumps([match.asDict() for match in matches.select(*MATCH_COLUMNS).collect()]))
+    matches = _geocode(question, options, keep_unmatched=False).select(MATCH_OR_ERROR.names)
+    print(json.dumps([match.asDict() for match in matches.collect()]))
 
 
 def _store_index(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -81,9 +86,12 @@ def _store_index(spark: SparkSession, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     streets_help = "folder with street_segments.parquet and street_suffixes.parquet"
     matching = argparse.ArgumentParser(add_help=False)
-    streets = matching.add_mutually_exclusive_group(required=True)
-    streets.add_argument("--streets", help=streets_help)
-    streets.add_argument("--index", help="folder written by the index command")
+    geocoder = matching.add_mutually_exclusive_group(required=True)
+    geocoder.add_argument("--streets", help=streets_help)
+    geocoder.add_argument("--index", help="folder written by the index command")
+    geocoder.add_argument(
+        "--program", type=shlex.split, help="command on every node that prints an address's matches"
+    )
 
     parser = argparse.ArgumentParser(prog="curbline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

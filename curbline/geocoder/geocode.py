@@ -6,7 +6,7 @@ Addresses that differ only in case or in what separates their words count as one
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.text import clean_text, is_blank
+from curbline.functions.text import clean_text
 from curbline.geocoder.candidates import find_candidates
 from curbline.geocoder.index import StreetIndex
 from curbline.geocoder.parse import parse_clean
@@ -37,12 +37,12 @@ def check_min_score(min_score: float) -> None:
         raise ValueError(f"The minimum score must lie between 0 and 1, not {min_score}")
 
 
-def match_status(min_score: float = 0.0) -> Column:
-    """``matched``, or why not, for a row with an ``address`` and its best ``score``."""
+def match_status(is_blank: Column, min_score: float = 0.0) -> Column:
+    """``matched``, or why not, for a row with its best ``score``."""
     return (
         F.when(F.col("score") >= min_score, "matched")
         .when(F.isnotnull("score"), "below_threshold")
-        .when(is_blank("address"), "no_address")
+        .when(is_blank, "no_address")
         .otherwise("no_match")
     )
 
@@ -90,7 +90,7 @@ def geocode(
         *own_columns(rows),
         *[F.when(passes, value).alias(name) for name, value in results.items()],
         F.lit(None).cast("string").alias("error"),
-        match_status(min_score).alias("match_status"),
+        match_status(F.isnull(_CLEAN), min_score).alias("match_status"),
     )
 
 

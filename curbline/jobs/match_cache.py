@@ -88,7 +88,8 @@ class MonthlyGeocoder:
         )
         new_keys = keys.join(self.cache.read(), "cache_key", "left_anti")
         self._learn(materialize(new_keys.withColumns(_key_parts())))
-        added = {"match_status": match_status(), "batch_month": _first_day(F.col(_MONTH))}
+        status = match_status(is_blank=F.lit(False))
+        added = {"match_status": status, "batch_month": _first_day(F.col(_MONTH))}
         rows = salted_join(batch, self.cache.read(), ["cache_key"], key_counts=keys)
         by_month = rows.withColumns(added).drop(_MONTH).write.partitionBy("batch_month")
         by_month.options(partitionOverwriteMode="dynamic").parquet(self._rows_path, "overwrite")

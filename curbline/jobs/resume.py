@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbline.functions.text import clean_text
 from curbline.geocoder.geocode import check_input, geocode
 from curbline.geocoder.index import StreetIndex
 from curbline.schemas import INT, MATCH_WITH_STATUS, schema_of
@@ -33,7 +34,7 @@ class ResumableRun:
 
     def _divide_input(self) -> None:
         if not is_complete(self._files, self._input):
-            unit = F.pmod(F.xxhash64("address"), F.lit(self._n_units))
+            unit = F.pmod(F.xxhash64(clean_text("address")), F.lit(self._n_units))
             write_marked(self._rows.withColumn(_UNIT, unit), self._input, _UNIT)
 
     def pending(self) -> list[int]:

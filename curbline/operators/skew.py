@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.operators.joins import hashed_join
+from curbline.schemas import quoted
 from curbline.session import shuffle_width
 
 SALT = "_salt"
@@ -60,7 +61,7 @@ class HotKeys:
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._n_salts() - 1)))
 
     def _n_salts(self) -> Column:
-        key = f"xxhash64({', '.join(self.keys)})"
+        key = f"xxhash64({', '.join(map(quoted, self.keys))})"
         hashes = ", ".join(f"{hashed}L" for hashed in self.salts_by_hash)
         entries = ", ".join(f"{hashed}L, {n}" for hashed, n in self.salts_by_hash.items())
         return F.expr(f"if({key} IN ({hashes}), map({entries})[{key}], 1)")

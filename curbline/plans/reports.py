@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbline.analysis import matches as analysis
 from curbline.dataset import Dataset
-from curbline.geocoder.geocode import geocode_single
 from curbline.geocoder.ranking import keep_single
 
 
 def match_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, the records geocoded at each precision, and why the others were not."""
     data = Dataset(spark, data_dir)
-    return analysis.match_rates(geocode_single(data.read("addresses"), data.index))
+    return analysis.match_rates(data.read("addresses"), data.index)
 
 
 def county_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

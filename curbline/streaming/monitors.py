@@ -39,8 +39,8 @@ class MatchRateMonitor(StreamJob):
         self._totals = _count_table(spark, folder, keys, *self._COUNTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        dated = stream.dropna(subset="recorded_at")
-        return dated.select(utc_day("recorded_at").alias("record_day"), "site", "address")
+        day, blank = utc_day("recorded_at").alias("record_day"), is_blank("address").alias("blank")
+        return stream.dropna(subset="recorded_at").select(day, "site", "address", blank)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         keys = self._totals.keys
@@ -49,7 +49,7 @@ class MatchRateMonitor(StreamJob):
             .groupBy(keys)
             .agg(
                 F.count("*").alias("n_rows"),
-                F.count_if(is_blank("address")).alias("n_blank"),
+                F.count_if("blank").alias("n_blank"),
                 F.count_if(F.col("score") >= self._min_score).alias("n_matched"),
             )
         )

@@ -3,12 +3,19 @@
 import os
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 from curbline import StreetIndex, build_session, load_suffixes, schemas
+from curbline.dataset import TABLES
 from curbline.operators import skew
 from tests import odd_rows
+from tests.tangled_rows import tangled_rows
+
+
+def as_records(rows, schema):
+    return [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
 
 
 @pytest.fixture(scope="session")
@@ -46,10 +53,14 @@ def medium_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir(small_dir, tmp_path_factory):
-    """The small sample tables with the odd rows added."""
-    folder = str(tmp_path_factory.mktemp("odd"))
-    odd_rows.add_to_tables(small_dir, folder)
-    return folder
+    """The small sample tables with the odd and the tangled rows added."""
+    folder, tangled = tmp_path_factory.mktemp("odd"), tangled_rows()
+    for name, schema in TABLES.items():
+        table = pq.read_table(f"{small_dir}/{name}.parquet")
+        records = as_records(odd_rows.ROWS.get(name, []) + tangled.get(name, []), schema)
+        extra = pa.Table.from_pylist(records, table.schema)
+        pq.write_table(pa.concat_tables([table, extra]), folder / f"{name}.parquet")
+    return str(folder)
 
 
 @pytest.fixture(scope="session")
@@ -58,7 +69,7 @@ def frame(spark):
 
     def make(rows, schema):
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+        records = as_records(rows, schema)
         if not records:
             return schemas.empty_frame(spark, schema)
         columns = {name: [record.get(name) for record in records] for name in schema.names}

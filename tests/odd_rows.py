@@ -6,11 +6,6 @@ All of it is made up for the tests: the places, the records and the deliberately
 import json
 from datetime import datetime, timedelta, timezone
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-
-from curbline.dataset import TABLES
-
 
 def day(number: float) -> datetime:
     """The instant so many days after the start of 2024, in UTC."""
@@ -128,7 +123,7 @@ _SEGMENT_CHANGES = [
     {"change_id": -7, "op": None, "segment_id": -1},
 ]
 
-_ROWS = {
+ROWS = {
     "addresses": ADDRESSES,
     "address_files": [(-n, day(0), text) for n, text in enumerate(CSV_TEXTS, 1)],
     "address_changes": _CHANGES * 2,
@@ -149,15 +144,3 @@ _ROWS = {
         (-5, "7\tElm", ["number", "road"], True),
     ],
 }
-
-
-def add_to_tables(source: str, target: str) -> None:
-    """Copy the tables of one data folder into another, with the odd rows added."""
-    for name, schema in TABLES.items():
-        table = pq.read_table(f"{source}/{name}.parquet")
-        records = [
-            row if isinstance(row, dict) else dict(zip(schema.names, row))
-            for row in _ROWS.get(name, [])
-        ]
-        extra = pa.Table.from_pylist(records, table.schema)
-        pq.write_table(pa.concat_tables([table, extra]), f"{target}/{name}.parquet")

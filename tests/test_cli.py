@@ -2,6 +2,8 @@
 
 import csv
 import json
+import shlex
+import sys
 
 import pytest
 
@@ -15,6 +17,11 @@ id,address,problem
 004,too,many,fields
 """
 
+PROGRAM = """
+import json, sys
+print(json.dumps([{"score": len(sys.argv[1]) / 50}, {"score": 0.1}, {}]))
+"""
+
 
 @pytest.fixture(scope="module")
 def index_options(spark, odd_dir, tmp_path_factory):
@@ -48,6 +55,17 @@ def test_geocode_writes_all_records_and_sets_bad_ones_aside(spark, index_options
     assert (refused["problem"], refused["raw_text"]) == ("malformed_record", "004,too,many,fields")
 
 
+def test_geocode_can_ask_a_program(spark, source, tmp_path):
+    program = shlex.join([sys.executable, "-c", PROGRAM])
+    cli.main(["geocode", str(source), str(tmp_path / "out"), "--program", program], spark)
+    written = records_in(*(tmp_path / "out").glob("*.csv"))
+    assert sorted((row["id"], row["score"], row["match_status"]) for row in written) == [
+        ("001", "0.58", "matched"),
+        ("002", "", "below_threshold"),
+        ("003", "", "no_address"),
+    ]
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -1,6 +1,7 @@
 """Every ready-made run against its plain SQL statement, on sample tables with odd rows added."""
 
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pyarrow.parquet as pq
@@ -47,9 +48,21 @@ def empty_dir(small_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir):
+    """The selected comparisons, made side by side, as each leaves most cores idle."""
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.function is test_run_equals_its_sql
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(check, spark, name, odd_dir) for name in selected}
+
+
 @pytest.mark.parametrize("name", RUNS)
-def test_run_equals_its_sql(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+def test_run_equals_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.usefixtures("as_if_large")
