@@ -13,7 +13,7 @@ from curbline.geocoder.external import GeocoderProgram, geocode_with_program
 from curbline.geocoder.geocode import DEFAULT_MIN_SCORE, check_input, check_min_score, geocode
 from curbline.geocoder.index import StreetIndex
 from curbline.schemas import ADDRESS_FILES, MATCH_OR_ERROR
-from curbline.session import build_session
+from curbline.session import build_session, on_all_cores
 from curbline.sources.csv_files import read_addresses_csv, write_csv, write_single_csv
 from curbline.sources.deliveries import (
     DELIVERY_COLUMNS,
@@ -44,7 +44,7 @@ def _geocode(rows: DataFrame, options: argparse.Namespace, **settings) -> DataFr
 
 def _read_entries(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.packed:
-        files = spark.read.schema(ADDRESS_FILES).parquet(options.input)
+        files = on_all_cores(spark.read.schema(ADDRESS_FILES).parquet(options.input))
         return read_deliveries(files, options.columns or DELIVERY_COLUMNS)
     columns = options.columns or read_addresses_csv(spark, options.input).columns
     return read_delivery_files(spark, options.input, columns)

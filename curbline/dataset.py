@@ -12,6 +12,7 @@ from curbline.geocoder.parse import parse_distinct
 from curbline.geocoder.replies import parse_replies
 from curbline.geocoder.sides import street_sides
 from curbline.geocoder.suffixes import Suffixes, load_suffixes
+from curbline.session import on_all_cores
 from curbline.sources.hadoop import FileStore
 from curbline.workspace import materialize
 
@@ -49,6 +50,16 @@ class Dataset:
         self.spark.catalog.createTable(name, path, "parquet", TABLES[table])
         return name
 
+    @property
+    def deliveries(self) -> DataFrame:
+        """The delivered CSV files, spread out for parsing."""
+        return on_all_cores(self.read("address_files"))
+
+    @property
+    def log(self) -> DataFrame:
+        """The outside geocoder's call log with its repeats, spread out for parsing."""
+        return on_all_cores(self.read("geocoder_replies"))
+
     @property
     def calls(self) -> DataFrame:
         """The outside geocoder's calls, each once and with its reply parsed."""

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.operators.skew import salted_join
+from curbline.operators.lookup import Lookup
 from curbline.session import ship_with_tasks
 from curbline.workspace import materialize
 
@@ -61,14 +61,14 @@ def _solve(grids: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([*shifts, lower], ["north", "east", "lower"])
 
 
-def _assess_centres(points: DataFrame, centres: DataFrame, cell_angle: float) -> DataFrame:
+def _assess_centres(points: DataFrame, centres: Lookup, cell_angle: float) -> DataFrame:
     """Add each centre's ``mean_distance``, whether it is ``settled``, and a ``better`` offset."""
     north = F.col("point_lat") - F.col("lat")
     east = (F.col("point_lon") - F.col("lon")) * F.col("narrowing")
     distance = F.hypot(north, east)
     solve = F.arrow_udf(_solve, "north double, east double, lower double").asNondeterministic()
     grids = (
-        salted_join(points, centres, ["group"], key_counts=centres)
+        centres.joined_to(points, ["group"], key_counts=centres.table)
         .groupBy(
             "group",
             F.floor(F.ln(distance + _NEGLIGIBLE) / cell_angle).alias("ring"),
@@ -84,7 +84,7 @@ def _assess_centres(points: DataFrame, centres: DataFrame, cell_angle: float) ->
     )
     allowed = F.col("better.lower") / F.col("n_rows") * (1 + RELATIVE_TOLERANCE)
     return (
-        centres.join(grids, "group")
+        centres.table.join(grids, "group")
         .withColumn("mean_distance", F.col("distance") / F.col("n_rows"))
         .withColumn("settled", F.col("mean_distance") <= allowed + ABSOLUTE_TOLERANCE)
     )
@@ -116,10 +116,10 @@ def geometric_medians(points: DataFrame, key: str) -> DataFrame:
             for axis in ("lat", "lon")
         ],
     )
-    centres = materialize(_moved(extents, "lat", "lon"))
+    centres = _moved(extents, "lat", "lon")
     cell_angle, medians = _FIRST_CELL_ANGLE, None
     while medians is None or not centres.isEmpty():
-        assessed = materialize(_assess_centres(points, centres, cell_angle))
+        assessed = materialize(_assess_centres(points, Lookup.of(centres), cell_angle))
         settled = assessed.where("settled")
         medians = settled if medians is None else medians.unionByName(settled)
         centres = _moved(

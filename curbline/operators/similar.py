@@ -2,10 +2,11 @@
 
 With every name's trigrams sorted from rare to common, two names that are similar enough must
 share a trigram among their first few. Only those are joined, so the trigrams of endings such
-as AVE, which half of all streets have, stay out of the join. No pair is missed.
+as AVE, which half of all streets have, stay out of the join. Nearly all names that meet there
+by chance are then told apart by a 64-bit mask of their trigrams. No pair is missed.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.text import trigrams
@@ -14,6 +15,7 @@ from curbline.workspace import materialize
 
 # Keeps floating-point error from tightening a filter that is meant to let every pair through.
 _SLACK = 1e-9
+_TRAITS = ("size", "left", "mask")
 
 
 def _tokens(names: DataFrame, scope: str, name: str) -> DataFrame:
@@ -22,15 +24,34 @@ def _tokens(names: DataFrame, scope: str, name: str) -> DataFrame:
 
 def _rarest(tokens: DataFrame, counts: Lookup, scope: str, name: str, bar: float) -> DataFrame:
     """Each name's leading trigrams, with the number of trigrams from there on as ``left``."""
-    by_rarity = Window.partitionBy(scope, name).orderBy("count", "trigram")
+    by_rarity = Window.partitionBy(name, scope).orderBy("count", "trigram")
+    whole_name = by_rarity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bit = F.expr("shiftleft(1L, hash(trigram) & 63)")
+    traits = {
+        "left": F.col("size") + 1 - F.row_number().over(by_rarity),
+        "mask": F.bit_or(bit).over(whole_name),
+    }
     return (
         counts.joined_to(tokens, ["trigram"], "left")
-        .withColumn("left", F.col("size") + 1 - F.row_number().over(by_rarity))
+        .withColumns(traits)
         .where(F.col("left") >= bar * F.col("size"))
-        .select(scope, "trigram", name, "size", "left")
+        .select(scope, "trigram", name, *_TRAITS)
     )
 
 
+def _similarity(n_shared: Column) -> Column:
+    return n_shared / (F.col("size") + F.col("other_size") - n_shared)
+
+
+def _most_shared() -> Column:
+    """An upper bound on a pair's common trigrams, at the first trigram that it meets on.
+
+    Every bit in which the masks differ stands for a trigram that only one of the names has.
+    """
+    unshared = F.bit_count(F.col("mask").bitwiseXOR(F.col("other_mask")))
+    return F.least("left", "other_left", (F.col("size") + F.col("other_size") - unshared) / 2)
+
+
 def similar_names(
     names: DataFrame, others: DataFrame, scope: str, name: str, min_similarity: float
 ) -> DataFrame:
@@ -52,17 +73,13 @@ def similar_names(
     counts = Lookup.of(other_tokens.groupBy("trigram").count())
     probes = _rarest(_tokens(within_reach, scope, name), counts, scope, name, bar)
     targets = _rarest(other_tokens, counts, scope, name, bar).withColumnsRenamed(
-        {name: "neighbour", "size": "other_size", "left": "other_left"}
+        {name: "neighbour"} | {trait: f"other_{trait}" for trait in _TRAITS}
     )
-
-    def similarity(n_shared):
-        return n_shared / (F.col("size") + F.col("other_size") - n_shared)
-
     shared = F.size(F.array_intersect(trigrams(name), trigrams("neighbour")))
     return (
-        probes.join(targets.hint("merge"), [scope, "trigram"])
-        .where(similarity(F.least("left", "other_left")) >= bar)
-        .select(scope, name, "neighbour", similarity(shared).alias("similarity"))
+        probes.join(targets.hint("merge"), ["trigram", scope])
+        .where(_similarity(_most_shared()) >= bar)
+        .select(scope, name, "neighbour", _similarity(shared).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
         .distinct()
     )

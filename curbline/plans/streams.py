@@ -14,7 +14,7 @@ def stream_geocode_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of arriving CSV files, geocoded and appended exactly once."""
     data, work = Dataset(spark, data_dir), Workspace(spark, "stream_files")
     job = FileGeocoder(spark, work.path("job"), data.index)
-    return replay(data.read("address_files"), job, work.path("stream"))
+    return replay(data.deliveries, job, work.path("stream"))
 
 
 def stream_current_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def stream_current_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of addresses that the outside geocoder hasn't answered yet, each once."""
     data, work = Dataset(spark, data_dir), Workspace(spark, "stream_queue")
-    job = AddressQueue(spark, work.path("job"), data.read("geocoder_replies"))
+    job = AddressQueue(spark, work.path("job"), data.log)
     return replay(data.read("addresses"), job, work.path("stream"))
 
 
@@ -42,4 +42,4 @@ def stream_reply_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outside geocoder's failure rate over a sliding day, updated as its log arrives."""
     data, work = Dataset(spark, data_dir), Workspace(spark, "stream_health")
     job = ReplyHealthMonitor(spark, work.path("job"))
-    return replay(data.read("geocoder_replies"), job, work.path("stream"))
+    return replay(data.log, job, work.path("stream"))

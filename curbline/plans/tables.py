@@ -44,7 +44,7 @@ def geocode_reply_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address located by the street data where that is good, else by a stored reply."""
     data = Dataset(spark, data_dir)
     matches = keep_single(data.candidates)
-    return fall_back_to_replies(data.parsed, matches, data.read("geocoder_replies"))
+    return fall_back_to_replies(data.parsed, matches, data.log)
 
 
 def geocode_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def geocode_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reply_cache_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cache of latest usable replies, after the call log is merged in two batches."""
-    log, work = Dataset(spark, data_dir).read("geocoder_replies"), Workspace(spark, "reply_cache")
+    log, work = Dataset(spark, data_dir).log, Workspace(spark, "reply_cache")
     cache = ReplyCache(spark, work.path("cache"))
     for batch in divide_into_batches(log, work.path("batches"), 2):
         cache.merge(spark.read.schema(log.schema).parquet(batch))

@@ -1,10 +1,10 @@
-"""Session settings that suit the jobs, and the shipping of task code to executors."""
+"""Session settings that suit the jobs, and how work and task code get to the executors."""
 
 import sys
 from collections.abc import Mapping
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,6 +37,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(configured), spark.sparkContext.defaultParallelism)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal a small scan out to all cores, ahead of work that costs far more than a shuffle.
+
+    A Parquet row group can't be split, so most tasks of such a scan are empty. A scan with more
+    splits than there are cores is left alone.
+    """
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if scan.rdd.getNumPartitions() <= n_cores else scan
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
