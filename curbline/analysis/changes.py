@@ -9,7 +9,8 @@ from curbline.geocoder.candidates import find_candidates
 from curbline.geocoder.geocode import geocode_single
 from curbline.geocoder.index import StreetIndex
 from curbline.geocoder.ranking import keep_single
-from curbline.geocoder.sides import in_each_block, street_sides, town_block
+from curbline.geocoder.sides import address_block, in_each_block, street_sides, town_block
+from curbline.geocoder.street_names import STREET_NAME
 from curbline.jobs.changes import deciding_changes, is_upsert, is_valid_change
 from curbline.operators.lookup import Lookup
 from curbline.operators.ordered import OrderedGroups
@@ -39,31 +40,39 @@ def located_history(feed: DataFrame, index: StreetIndex) -> DataFrame:
     return geocode_single(periods, index).select(*periods.columns, *LOCATION_COLUMNS)
 
 
-def _exposed(parsed: DataFrame, index: StreetIndex, touched: DataFrame) -> DataFrame:
-    """The addresses that are matched in a touched block, or fall back to a touched town."""
-    known = index.areas.select("block", F.lit(False).alias("is_touched"))
-    flags = known.union(touched.select("block", F.lit(True))).groupBy("block")
-    blocks = Lookup.of(flags.agg(F.bool_or("is_touched").alias("is_touched")))
+def _in_changed_areas(parsed: DataFrame, index: StreetIndex, changed: DataFrame) -> DataFrame:
+    """The addresses whose zip has a changed side or, if no side has their zip, whose town has."""
+    known = index.areas.select("block", F.lit(False).alias("is_changed"))
+    flags = known.union(changed.select("block", F.lit(True))).groupBy("block")
+    blocks = Lookup.of(flags.agg(F.bool_or("is_changed").alias("is_changed")))
     flagged = parsed
     for flag, block in (("in_zip", F.col("zip")), ("in_town", town_block())):
         placed = blocks.joined_to(flagged.withColumn("block", block), ["block"], "left")
-        flagged = placed.withColumnRenamed("is_touched", flag)
+        flagged = placed.withColumnRenamed("is_changed", flag)
     return flagged.where(F.coalesce("in_zip", "in_town")).select(parsed.columns)
 
 
+def _exposed(parsed: DataFrame, index: StreetIndex, changed_sides: DataFrame) -> DataFrame:
+    """The addresses in changed areas, except those on a known street that is itself unchanged."""
+    changed = materialize(in_each_block(changed_sides).select(STREET_NAME))
+    quiet = Lookup.of(index.streets.select(STREET_NAME).join(changed, STREET_NAME, "left_anti"))
+    nearby = _in_changed_areas(parsed, index, changed).withColumn("block", address_block())
+    return quiet.joined_to(nearby, STREET_NAME, "left_anti").drop("block")
+
+
 def moved_addresses(
     parsed: DataFrame, index: StreetIndex, segment_feed: DataFrame, min_move_m: float = 10.0
 ) -> DataFrame:
     """The addresses whose single match changes when a feed is applied to the street data.
 
-    Only addresses that depend on a zip or town with a changed side are matched at all.
+    Only addresses whose match may depend on a changed side are matched at all.
     """
     changes = materialize(deciding_changes(segment_feed, "segment_id"))
     added = materialize(street_sides(changes.where(is_upsert()), index.suffixes))
     removed = index.sides.join(changes, "segment_id", "left_semi")
     sides = materialize(index.sides.join(changes, "segment_id", "left_anti").unionByName(added))
     updated = StreetIndex.from_sides(sides, index.suffixes)
-    exposed = materialize(_exposed(parsed, index, in_each_block(added.unionByName(removed))))
+    exposed = materialize(_exposed(parsed, index, added.unionByName(removed)))
 
     match = F.struct("precision", "lat", "lon", "fips_county")
     before, after = (

@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.geo import distance_m, without_noise
-from curbline.functions.text import is_blank
 from curbline.geocoder.candidates import find_candidates
 from curbline.geocoder.geocode import DEFAULT_MIN_SCORE, geocode_single, match_status
 from curbline.geocoder.index import StreetIndex
 from curbline.geocoder.ranking import keep_best, keep_single
 from curbline.operators.diameter import diameters
-from curbline.operators.skew import salted_join
+from curbline.operators.lookup import Lookup
 from curbline.workspace import materialize
 
 # Ranking by both columns carries a text's count along, which spares a join.
@@ -28,9 +27,8 @@ def match_rates(
     records: DataFrame, index: StreetIndex, min_score: float = DEFAULT_MIN_SCORE
 ) -> DataFrame:
     """Per site: the records at each precision, and why the others have none."""
-    flagged = records.select("site", "address", is_blank("address").alias("blank"))
-    located = geocode_single(flagged, index)
-    status = match_status(F.col("blank"), min_score)
+    located = geocode_single(records.select("site", "address"), index)
+    status = match_status(min_score)
     outcome = F.when(status == "matched", F.col("precision")).otherwise(status)
     counted = located.groupBy("site", outcome.alias("outcome")).agg(
         F.count("*").alias("n_rows"),
@@ -42,11 +40,11 @@ def match_rates(
 
 
 def count_by_area(
-    records: DataFrame, parsed: DataFrame, single: DataFrame, min_score: float = DEFAULT_MIN_SCORE
+    records: DataFrame, index: StreetIndex, min_score: float = DEFAULT_MIN_SCORE
 ) -> DataFrame:
     """The records that reach the score, and their ids, by county, by state and overall."""
-    good = single.where(F.col("score") >= min_score)
-    located = salted_join(records.select("id", "address"), good, ["address"], key_counts=parsed)
+    is_good = F.col("score") >= min_score
+    located = geocode_single(records.select("id", "address"), index).where(is_good)
     level = F.when(F.grouping("state") == 1, "all").when(F.grouping("fips_county") == 1, "state")
     counts = {
         "n_rows": F.count("*"),
@@ -116,9 +114,10 @@ def fallback_errors(single: DataFrame, index: StreetIndex) -> DataFrame:
         for label, summary in (("mean", F.avg), ("max", F.max))
     ]
     street_centres = index.streets.select(in_zip, "street", point.alias("street_centre"))
-    centres = street_centres.join(index.areas.select(in_zip, point.alias("zip_centre")), "zip")
+    zip_centres = Lookup.of(index.areas.select(in_zip, point.alias("zip_centre")))
+    centres = Lookup.of(zip_centres.joined_to(street_centres, ["zip"]))
     return (
-        houses.join(centres, ["zip", "street"])
+        centres.joined_to(materialize(houses), ["zip", "street"])
         .groupBy("zip")
         .agg(F.count("*").alias("n_addresses"), *errors)
     )

@@ -1,15 +1,16 @@
 """Geocoding whole tables: match each distinct address once and hand the result to its rows.
 
-Addresses that differ only in case or in what separates their words count as one.
+A row costs only its share of a count and of one join. All work on text, from cleaning to
+scoring, is done on the distinct addresses.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.text import clean_text
+from curbline.functions.text import is_blank
 from curbline.geocoder.candidates import find_candidates
 from curbline.geocoder.index import StreetIndex
-from curbline.geocoder.parse import parse_clean
+from curbline.geocoder.parse import parse_distinct
 from curbline.geocoder.ranking import keep_best
 from curbline.operators.skew import HotKeys
 from curbline.schemas import MATCH_COLUMNS, forbid_columns, own_columns, require_columns
@@ -22,7 +23,6 @@ RESULT_COLUMNS = (*MATCH_COLUMNS, "error", "match_status")
 DETAIL_COLUMNS = ("segment_id", "n_ties")
 # Details travel under other names, so that input may use theirs when they aren't asked for.
 _HIDDEN = {name: f"_{name}" for name in DETAIL_COLUMNS}
-_CLEAN = "_clean"
 
 
 def check_input(rows: DataFrame, *more_results: str) -> None:
@@ -37,26 +37,24 @@ def check_min_score(min_score: float) -> None:
         raise ValueError(f"The minimum score must lie between 0 and 1, not {min_score}")
 
 
-def match_status(is_blank: Column, min_score: float = 0.0) -> Column:
-    """``matched``, or why not, for a row with its best ``score``."""
+def match_status(min_score: float = 0.0) -> Column:
+    """``matched``, or why not, for a row with an ``address`` and its best ``score``."""
     return (
         F.when(F.col("score") >= min_score, "matched")
         .when(F.isnotnull("score"), "below_threshold")
-        .when(is_blank, "no_address")
+        .when(is_blank("address"), "no_address")
         .otherwise("no_match")
     )
 
 
 def _with_matches(rows: DataFrame, index: StreetIndex, is_wanted: Column) -> DataFrame:
     """Each row with those best matches of its address that meet a condition, or once with none."""
-    keyed = rows.withColumn(_CLEAN, clean_text("address"))
-    counted = keyed.groupBy(_CLEAN).agg(F.count("*").alias("n_rows"))
-    parsed = materialize(parse_clean(counted, index.suffixes, F.col(_CLEAN)))
-    hot = HotKeys.from_counts(parsed, [_CLEAN])
+    texts = materialize(parse_distinct(rows, index.suffixes))
+    hot = HotKeys.from_counts(texts, ["address"])
     # Salting before the ranking lets one shuffle of the candidates serve both it and the join.
-    best = keep_best(hot.repeat(find_candidates(parsed, index)), hot.salted_keys)
+    best = keep_best(hot.repeat(find_candidates(texts, index)), hot.salted_keys)
     matches = best.where(is_wanted).drop("is_first").withColumnsRenamed(_HIDDEN)
-    return hot.spread(keyed).join(matches, hot.salted_keys, "left")
+    return hot.spread(rows).join(matches, hot.salted_keys, "left")
 
 
 def _detail(name: str) -> Column:
@@ -90,7 +88,7 @@ def geocode(
         *own_columns(rows),
         *[F.when(passes, value).alias(name) for name, value in results.items()],
         F.lit(None).cast("string").alias("error"),
-        match_status(F.isnull(_CLEAN), min_score).alias("match_status"),
+        match_status(min_score).alias("match_status"),
     )
 
 

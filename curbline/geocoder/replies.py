@@ -12,7 +12,7 @@ from curbline.functions.text import clean_text, is_blank
 from curbline.geocoder.geocode import DEFAULT_MIN_SCORE, check_input, check_min_score
 from curbline.operators.enrich import expand_matches, widen_matches
 from curbline.operators.lookup import Lookup
-from curbline.operators.skew import latest_per_key, salted_join
+from curbline.operators.skew import latest_per_key
 from curbline.schemas import LOCATION, LOCATION_COLUMNS, MATCH_OR_ERROR, text_schema
 
 CALL_ORDER = ("called_at", "call_id")
@@ -126,11 +126,11 @@ def fall_back_to_replies(
     )
     offers = usable_calls(log).select("clean", *CALL_ORDER, top_location().alias("outside"))
     latest = latest_per_key(offers, ["clean"], CALL_ORDER)
-    outside = latest.where(F.col("outside.score") >= min_score)
+    outside = Lookup.of(latest.where(F.col("outside.score") >= min_score).drop(*CALL_ORDER))
     filled = texts.where(~is_blank("address")).withColumn("clean", clean_text("address"))
     origin = F.when(F.isnotnull("own"), "streets").when(F.isnotnull("outside"), "outside")
     return (
-        salted_join(filled, outside, ["clean"], "left")
+        outside.joined_to(filled, ["clean"], "left")
         .join(own, "address", "left")
         .withColumn("chosen", F.coalesce("own", F.col("outside").dropFields("match_no")))
         .select("address", origin.otherwise("none").alias("origin"), "chosen.*")

@@ -16,8 +16,7 @@ def match_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-geocoded records and their distinct ids by county, by state and overall."""
     data = Dataset(spark, data_dir)
-    single = keep_single(data.candidates)
-    return analysis.count_by_area(data.read("addresses"), data.parsed, single)
+    return analysis.count_by_area(data.read("addresses"), data.index)
 
 
 def score_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

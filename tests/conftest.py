@@ -1,6 +1,7 @@
 """The Spark session, the sample data and a small hand-made street index."""
 
 import os
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -98,6 +99,11 @@ def index(frame, suffixes):
     return StreetIndex.build(frame(odd_rows.SEGMENTS, schemas.STREET_SEGMENTS), suffixes)
 
 
+@pytest.fixture
+def draw():
+    return random.Random(7)
+
+
 @pytest.fixture
 def configure(spark):
     """Changes a session setting for the length of one test."""

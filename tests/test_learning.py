@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from curbline import Dataset
 from curbline.learning.acceptance import AcceptanceModel, match_features
-from curbline.learning.repair import repair_addresses
-from curbline.learning.tagger import TAGS, AddressTagger
+from curbline.learning.repair import repair_addresses, rewrite_addresses
+from curbline.learning.tagger import TAGS, AddressTagger, usable_samples
 from curbline.plans import models
 from curbline.plans.replies_sql import REPLY_EXPAND
 from curbline.schemas import TAGGED_ADDRESSES
@@ -132,3 +132,11 @@ def test_repairs_recover_the_house_behind_units_notes_and_damaged_zips(frame, ad
     assert bag(repairs, "address", "repaired", "score", "lon") == Counter(
         (text, *repair, -79.5) for text, repair in zip(tags, expected)
     )
+
+
+def test_rewrites_agree_with_those_from_held_out_tags(spark, medium_dir):
+    samples = Dataset(spark, medium_dir).read("tagged_addresses")
+    held_out = usable_samples(samples.where("holdout"))
+    learned = dict(rewrite_addresses(AddressTagger.train(samples).tag(held_out)).collect())
+    given = rewrite_addresses(held_out.withColumnRenamed("word_tags", "predicted_tags")).collect()
+    assert np.mean([learned[text] == repaired for text, repaired in given]) >= 0.9
