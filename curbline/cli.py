@@ -3,6 +3,7 @@
 import argparse
 import json
 import shlex
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,8 @@ def _geocode_files(spark: SparkSession, options: argparse.Namespace) -> None:
     write = write_single_csv if options.single_file else write_csv
     write(geocoded if options.program else geocoded.drop("error"), output)
     write_csv(quarantined(entries), rejected)
+    if n_refused := quarantined(entries).count():
+        print(f"Files or records set aside in {rejected}: {n_refused}", file=sys.stderr)
 
 
 def _look_up(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,6 +1,7 @@
 """Geocoding what arrives: delivered files, and changes to address records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from curbline.geocoder.geocode import geocode, geocode_single
 from curbline.geocoder.index import StreetIndex
@@ -8,7 +9,7 @@ from curbline.jobs.changes import CURRENT_ADDRESSES, FeedTable
 from curbline.schemas import LOCATION, LONG, MATCH_WITH_STATUS, schema_of, text_schema
 from curbline.sources.deliveries import (
     DELIVERY_COLUMNS,
-    QUARANTINE,
+    REFUSAL_COLUMNS,
     accepted_records,
     quarantined,
     read_deliveries,
@@ -17,19 +18,23 @@ from curbline.sources.parts import PartedTable
 from curbline.streaming.job import StreamJob
 from curbline.workspace import materialize
 
-GEOCODED_RECORDS = schema_of(
-    schema_of(file_id=LONG), text_schema(DELIVERY_COLUMNS), MATCH_WITH_STATUS
-)
-
 
 class FileGeocoder(StreamJob):
-    """Appends the geocoded records of each arriving file exactly once; bad input is set aside."""
+    """Appends the geocoded records of each arriving file exactly once; bad input is set aside.
 
-    def __init__(self, spark: SparkSession, folder: str, index: StreetIndex):
+    ``id_type`` is that of ``file_id``: a number in a table of files, text from ``watch_folder``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, index: StreetIndex, id_type: DataType = LONG
+    ):
         super().__init__(folder)
         self._index = index
-        self._geocoded = PartedTable(spark, f"{folder}/geocoded", GEOCODED_RECORDS)
-        self.quarantine = PartedTable(spark, f"{folder}/quarantine", QUARANTINE)
+        origin = schema_of(file_id=id_type)
+        geocoded = schema_of(origin, text_schema(DELIVERY_COLUMNS), MATCH_WITH_STATUS)
+        refused = schema_of(origin, text_schema(REFUSAL_COLUMNS))
+        self._geocoded = PartedTable(spark, f"{folder}/geocoded", geocoded)
+        self.quarantine = PartedTable(spark, f"{folder}/quarantine", refused)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._geocoded.has(batch_id):
