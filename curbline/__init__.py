@@ -18,7 +18,8 @@ from curbline.operators.enrich import (
 from curbline.schemas import GEOCODE_SCHEMA
 from curbline.session import build_session
 from curbline.sources.catalog import query_addresses, read_table, write_table
-from curbline.sources.csv_files import read_addresses_csv, read_csv, write_csv, write_single_csv
+from curbline.sources.csv_files import read_addresses_csv, read_csv, write_csv
+from curbline.sources.publishing import write_single_csv
 
 __all__ = [
     "GEOCODE_SCHEMA",

@@ -15,7 +15,7 @@ from curbline.geocoder.geocode import DEFAULT_MIN_SCORE, check_input, check_min_
 from curbline.geocoder.index import StreetIndex
 from curbline.schemas import ADDRESS_FILES, MATCH_OR_ERROR
 from curbline.session import build_session, on_all_cores
-from curbline.sources.csv_files import read_addresses_csv, write_csv, write_single_csv
+from curbline.sources.csv_files import read_addresses_csv, write_csv
 from curbline.sources.deliveries import (
     DELIVERY_COLUMNS,
     accepted_records,
@@ -24,6 +24,7 @@ from curbline.sources.deliveries import (
 )
 from curbline.sources.delivery_files import read_delivery_files
 from curbline.sources.hadoop import FileStore
+from curbline.sources.publishing import write_single_csv
 from curbline.workspace import materialize
 
 

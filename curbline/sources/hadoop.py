@@ -16,6 +16,11 @@ class FileStore:
         self._system = self._path(root).getFileSystem(self._settings)
         self.uri = self._system.makeQualified(self._path(root)).toString()
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the root lies in the nodes' own file tree, where plain Python can open files."""
+        return self.uri.startswith("file:")
+
     def lies_within(self, other: "FileStore") -> bool:
         """Whether this store's root is the other's, or lies below it."""
         return f"{self.uri}/".startswith(f"{other.uri.rstrip('/')}/")
