@@ -23,7 +23,7 @@ ship_with_tasks(__name__)
 _BATCHES_AT_ONCE = 100
 
 
-def _lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of the nodes 0 to ``n_nodes - 1``, the lowest node connected to it."""
     root = np.arange(n_nodes)
     while (root[left] != root[right]).any():
@@ -41,7 +41,7 @@ def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ends.insert(0, "priority", pd.util.hash_pandas_object(ends["node"], index=False))
         ranks = ends.groupby(list(ends.columns)).ngroup().to_numpy()
         nodes = ends.iloc[np.unique(ranks, return_index=True)[1]].drop(columns="priority")
-        roots = _lowest_connected(len(nodes), *np.split(ranks, 2))
+        roots = lowest_connected(len(nodes), *np.split(ranks, 2))
         yield nodes.assign(root=nodes["node"].to_numpy()[roots])
 
 

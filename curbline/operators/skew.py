@@ -1,6 +1,6 @@
 """Joins and reductions that don't send a frequent key's rows to one task."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -8,19 +8,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.operators.joins import hashed_join
-from curbline.schemas import quoted
+from curbline.schemas import literal_frame, quoted
 from curbline.session import shuffle_width
 
 SALT = "_salt"
+# So few rows aren't worth splitting, whatever part of the input they are.
 ROWS_PER_SALT = 50_000
-# Bounds the list of hashes that is written into the plan. A key that misses the list holds
-# less than one part in MAX_HOT_KEYS of the rows, and is joined without a salt.
-MAX_HOT_KEYS = 10_000
 # Salts land in tasks by hash, so it takes a few for each task to even out.
 _SALTS_PER_TASK = 4
 _SAMPLED_ROWS_PER_SALT = 100
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns, whatever their types, that tells nulls in different places apart."""
+    values = []
+    for name, kind in rows.dtypes:
+        value = F.col(quoted(name))
+        is_hashable = "map<" not in kind and "variant" not in kind
+        values += [value if is_hashable else F.to_json(F.array(value)), value.isNull()]
+    return F.xxhash64(*values)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The frequent values of some key columns, null included, and how many salts each gets.
@@ -29,42 +37,54 @@ class HotKeys:
     """
 
     keys: Sequence[str]
-    salts_by_hash: Mapping[int, int]
+    salts: DataFrame | None
 
     @classmethod
     def from_counts(cls, counts: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Pick them from a table that has each key once, with its ``n_rows``."""
-        hot = counts.where(F.col("n_rows") > ROWS_PER_SALT).select(F.xxhash64(*keys), "n_rows")
-        hottest = hot.orderBy(F.desc("n_rows")).take(MAX_HOT_KEYS)
-        most = _SALTS_PER_TASK * shuffle_width(counts.sparkSession)
-        return cls(keys, {key: min(ceil(n_rows / ROWS_PER_SALT), most) for key, n_rows in hottest})
+        """Pick them from a table that has each key once, with its ``n_rows``.
+
+        A key is frequent if it holds over a quarter of one task's share of the rows. There are
+        thus at most four for each task, however large the input is, and they can be broadcast.
+        """
+        n_shares = _SALTS_PER_TASK * shuffle_width(counts.sparkSession)
+        large = counts.where(F.col("n_rows") > ROWS_PER_SALT).select(F.xxhash64(*keys), "n_rows")
+        largest = large.orderBy(F.desc("n_rows")).take(n_shares)
+        n_rows = counts.agg(F.sum("n_rows")).first()[0] if largest else 0
+        share = max(ROWS_PER_SALT, n_rows / n_shares)
+        hot = [(key, ceil(n / share)) for key, n in largest if n > share]
+        if not hot:
+            return cls(keys, None)
+        return cls(keys, literal_frame(counts.sparkSession, hot, "_hot long, _n_salts int"))
 
     @property
     def salted_keys(self) -> list[str]:
         """The columns on which ``spread`` rows meet their ``repeat`` rows."""
-        return [*self.keys, SALT] if self.salts_by_hash else list(self.keys)
+        return list(self.keys) if self.salts is None else [*self.keys, SALT]
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Give each row one of its key's salts.
+        """Deal each key's salts out to its rows in turn, so that identical rows spread too.
 
-        The salt follows from the row's input partition, so that identical rows spread too, and
-        a retried task sends every row where it went before.
+        A task first orders its frequent rows by content. If it is retried and gets its input in
+        another order, it still sends every row where it went before.
         """
-        if not self.salts_by_hash:
+        if self.salts is None:
             return rows
-        return rows.withColumn(SALT, F.pmod(F.spark_partition_id(), self._n_salts()))
+        content = F.when(F.isnotnull("_n_salts"), row_hash(rows))
+        ordered = self._with_n_salts(rows).sortWithinPartitions(content.asc_nulls_last())
+        turn = F.xxhash64(F.monotonically_increasing_id())
+        salt = F.pmod(turn, F.coalesce("_n_salts", F.lit(1))).cast("int")
+        return ordered.withColumn(SALT, salt).drop("_n_salts")
 
     def repeat(self, table: DataFrame) -> DataFrame:
         """Give each row once for every salt of its key."""
-        if not self.salts_by_hash:
+        if self.salts is None:
             return table
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._n_salts() - 1)))
+        salts = F.sequence(F.lit(0), F.coalesce("_n_salts", F.lit(1)) - 1)
+        return self._with_n_salts(table).withColumn(SALT, F.explode(salts)).drop("_n_salts")
 
-    def _n_salts(self) -> Column:
-        key = f"xxhash64({', '.join(map(quoted, self.keys))})"
-        hashes = ", ".join(f"{hashed}L" for hashed in self.salts_by_hash)
-        entries = ", ".join(f"{hashed}L, {n}" for hashed, n in self.salts_by_hash.items())
-        return F.expr(f"if({key} IN ({hashes}), map({entries})[{key}], 1)")
+    def _with_n_salts(self, rows: DataFrame) -> DataFrame:
+        is_hot = F.xxhash64(*self.keys) == F.col("_hot")
+        return rows.join(F.broadcast(self.salts), is_hot, "left").drop("_hot")
 
 
 def estimate_counts(
@@ -95,8 +115,9 @@ def salted_join(
     """
     counts = estimate_counts(rows, keys) if key_counts is None else key_counts
     hot = HotKeys.from_counts(counts, keys)
-    joined = hashed_join(hot.spread(rows), hot.repeat(table), hot.salted_keys, how, condition)
-    return joined.drop(SALT)
+    # Size estimates don't see the table multiply, so the hint rules out a broadcast.
+    repeated = table if hot.salts is None else hot.repeat(table).hint("merge")
+    return hashed_join(hot.spread(rows), repeated, hot.salted_keys, how, condition).drop(SALT)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -4,7 +4,8 @@ Nothing is ever inferred: ids, zips and county codes are text, and would lose th
 zeros as numbers.
 """
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,3 +129,13 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows under the schema, in a form that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(0).select(nulls).limit(0)
+
+
+def literal_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """A short list of rows as part of the plan, so that no Python worker is needed to read it."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    parsed = F.from_json(F.lit(records), ArrayType(schema), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

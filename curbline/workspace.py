@@ -8,6 +8,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,6 +34,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table: compressed, prunable and of known size.
+
+    The shuffle files that led to it are freed at once. The table stays until it is expired.
+    """
+    spark = rows.sparkSession
+    path = Workspace(spark, "stored").path("rows")
+    earlier = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, earlier)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 class Workspace:
     """Paths and table names of one run, below a fresh folder inside the shared one."""
 
