@@ -28,7 +28,7 @@ from curbline.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 THRESHOLD = 0.5
-SUBWORD_LENGTHS = range(3, 7)
+SUBWORD_LENGTHS = range(3, 9)
 VOCABULARY_SIZE = 2048
 EMBEDDING_WIDTH = 16
 
@@ -40,12 +40,16 @@ _OTHER, _END = 0, 1
 _OTHER_WEIGHT, _END_WEIGHT = 1 / 512, 4
 # The least log-likelihood ratio for a subword to count as going with the label.
 _LEAST_EVIDENCE = 4.0
+_WEIGHT_DECAY = 1e-5
 # By code point: whether it belongs to a word. The last entry stands for all higher ones.
 _IS_IN_WORD = np.array([chr(code).isalnum() or code > 127 for code in range(129)])
 
 
 def _subwords(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In chunks: the number of the text and the hash of each subword, word edges included."""
+    """For a chunk of characters at a time: each one's text, and the subwords that start there.
+
+    The subwords, word edges included, are hashes with one row for each length, and 0 for none.
+    """
     lowered = [text.lower() for text in texts]
     joined = f" {' '.join(lowered)}{' ' * SUBWORD_LENGTHS[-1]}"
     ends = np.cumsum([len(text) + 1 for text in lowered])
@@ -65,16 +69,16 @@ def _subwords(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             if length > 2:
                 is_whole &= is_in_word[length - 2 : length - 2 + size]
             if length in SUBWORD_LENGTHS:
-                places = np.flatnonzero(is_whole)
-                found.append((owners[places], hashes[places] >> 32 - _HASH_BITS))
-        yield tuple(np.concatenate(column) for column in zip(*found))
+                found.append((hashes >> 32 - _HASH_BITS) * is_whole)
+        yield owners, np.stack(found)
 
 
 def _choose_vocabulary(texts: Sequence[str], labels: np.ndarray) -> np.ndarray:
     """The hashes of the subwords whose presence speaks most clearly for the label 1."""
     n_texts = np.zeros((2, 2**_HASH_BITS), np.int32)
     for text, label in zip(texts, labels):
-        n_texts[int(label), np.concatenate([hashes for _, hashes in _subwords([text])])] += 1
+        present = [hashes[hashes > 0] for _, hashes in _subwords([text])]
+        n_texts[int(label)][np.concatenate(present)] += 1
     seen = np.flatnonzero(n_texts[1])
     clean, toxic = n_texts[:, seen]
     share, prior = toxic / (toxic + clean), labels.mean()
@@ -93,10 +97,10 @@ def _bags(texts: Sequence[str], vocabulary: np.ndarray) -> Iterator[np.ndarray]:
         some = texts[first : first + 256]
         bags = np.zeros((len(some), len(vocabulary) + _END + 1))
         for owners, hashes in _subwords(some):
-            rows = row_of.take(hashes)
-            known = np.flatnonzero(rows)
-            np.add.at(bags, (owners[known], rows[known]), 1)
-            bags[:, _OTHER] += np.bincount(owners, minlength=len(some))
+            rows = row_of.take(hashes.ravel())
+            known = np.flatnonzero(rows != _OTHER)
+            np.add.at(bags, (owners[known % len(owners)], rows[known]), 1)
+            bags[:, _OTHER] += np.bincount(owners, (hashes > 0).sum(0, np.uint8), len(some))
         bags[:, _OTHER] = (bags[:, _OTHER] - bags[:, _END:].sum(axis=1)) * _OTHER_WEIGHT
         bags[:, _END] = _END_WEIGHT
         yield (bags / bags.sum(axis=1, keepdims=True)).astype(np.float32)
@@ -126,7 +130,8 @@ class ToxicityModel:
             errors = (model._toxic_share(means) - labels[batch]) / len(batch)
             d_logits = np.column_stack([-errors, errors])
             d_means = d_logits @ weights["softmax"].T
-            return {"embeddings": shares.T @ d_means, "softmax": means.T @ d_logits}
+            found = {"embeddings": shares.T @ d_means, "softmax": means.T @ d_logits}
+            return {name: found[name] + _WEIGHT_DECAY * weights[name] for name in found}
 
         minimize(weights, gradients, len(texts), n_steps=n_steps, batch_size=256, rate=0.02)
         return model
