@@ -33,6 +33,17 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pieces of a text that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that came after Unicode 16. To tiktoken they are neither.
+_NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), f"[{_NEWER_CHARACTERS}]")
+_SPLIT_WITHOUT_NEWER = regex.sub(r"\\p\{.\}", rf"[\g<0>--{_NEWER}]", f"(?V1){SPLIT_PATTERN}")
 # No piece runs from another character into white space, so a long text can be cut there.
 _SAFE_CUT = r"(?<=\S)\s|\Z"
 _STRETCH_CHARS = 2**18
@@ -68,7 +79,9 @@ class Codec:
             self._automaton.add_word(token, rank)
         self._automaton.make_automaton()
         self._shorter = [self._longest_proper_prefix(token) for token in self._tokens]
-        self._split, self._safe_cut = regex.compile(SPLIT_PATTERN), regex.compile(_SAFE_CUT)
+        self._safe_cut = regex.compile(_SAFE_CUT)
+        # The second pattern is right for every text, but slower.
+        self._splitters = regex.compile(SPLIT_PATTERN), regex.compile(_SPLIT_WITHOUT_NEWER)
         self._survives = _Memo(self._merges_back)
         self._packed_ids = _Memo(self._encode_piece)
 
@@ -115,17 +128,18 @@ class Codec:
         ids = [self._ranks[data]] if data in self._ranks else self._backtrack(data)
         return pack(f"<{len(ids)}i", *ids)
 
-    def _encode_stretches(self, text: str) -> Iterator[bytes]:
+    def _encode_stretches(self, text: str, has_newer: bool) -> Iterator[bytes]:
         start = 0
         while start < len(text):
             end = self._safe_cut.search(text, min(start + _STRETCH_CHARS, len(text))).start()
-            pieces = self._split.findall(text, start, end, concurrent=False)
+            pieces = self._splitters[has_newer].findall(text, start, end, concurrent=False)
             yield b"".join(map(self._packed_ids.__getitem__, pieces))
             start = end
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text, none of which is null."""
-        packed = [b"".join(self._encode_stretches(text)) for text in texts.to_pylist()]
+        has_newer = pc.match_substring_regex(texts, _NEWER).to_pylist()
+        packed = list(map(b"".join, map(self._encode_stretches, texts.to_pylist(), has_newer)))
         offsets = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
 
