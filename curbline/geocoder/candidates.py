@@ -119,7 +119,7 @@ def find_candidates(parsed: DataFrame, index: StreetIndex) -> DataFrame:
 
     The columns describe the candidate, apart from ``written``, which holds the parsed parts.
     """
-    carried = _carried(parsed)
+    carried, index = _carried(parsed), index.near(parsed)
     centre = F.struct(*_LABELS, "lat", "lon").alias("centre")
     known = index.streets.select(*STREET_NAME, centre, "top_level")
     written = written_streets(parsed, known)
@@ -127,7 +127,7 @@ def find_candidates(parsed: DataFrame, index: StreetIndex) -> DataFrame:
 
     def search(addresses: DataFrame) -> DataFrame:
         placed = addresses.withColumn("block", address_block())
-        on_streets = streets.joined_to(placed, STREET_NAME, "left", key_counts=written)
+        on_streets = streets.joined_to(placed, STREET_NAME, "left", key_counts=written.table)
         return _searches(on_streets, carried)
 
     same_spot = reduce(and_, map(F.equal_null, _sought_spot(), _SPOT))

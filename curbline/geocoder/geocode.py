@@ -1,7 +1,7 @@
 """Geocoding whole tables: match each distinct address once and hand the result to its rows.
 
-A row costs only its share of a count and of one join. All work on text, from cleaning to
-scoring, is done on the distinct addresses.
+A row costs only its share of a count and of one join. Each distinct text is parsed once, and
+each distinct parsed address is matched once, however many spellings it has.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from curbline.functions.text import is_blank
 from curbline.geocoder.candidates import find_candidates
 from curbline.geocoder.index import StreetIndex
-from curbline.geocoder.parse import parse_distinct
+from curbline.geocoder.parse import (
+    ADDRESS_KEY,
+    distinct_addresses,
+    parse_distinct,
+    with_address_key,
+)
 from curbline.geocoder.ranking import keep_best
-from curbline.operators.skew import HotKeys
+from curbline.operators.skew import HotKeys, salted_join
 from curbline.schemas import MATCH_COLUMNS, forbid_columns, own_columns, require_columns
 from curbline.workspace import materialize
 
@@ -49,12 +54,15 @@ def match_status(min_score: float = 0.0) -> Column:
 
 def _with_matches(rows: DataFrame, index: StreetIndex, is_wanted: Column) -> DataFrame:
     """Each row with those best matches of its address that meet a condition, or once with none."""
-    texts = materialize(parse_distinct(rows, index.suffixes))
-    hot = HotKeys.from_counts(texts, ["address"])
+    texts = materialize(with_address_key(parse_distinct(rows, index.suffixes)))
+    addresses = materialize(distinct_addresses(texts))
+    hot = HotKeys.from_counts(addresses, [ADDRESS_KEY])
     # Salting before the ranking lets one shuffle of the candidates serve both it and the join.
-    best = keep_best(hot.repeat(find_candidates(texts, index)), hot.salted_keys)
+    best = keep_best(hot.repeat(find_candidates(addresses, index)), hot.salted_keys)
     matches = best.where(is_wanted).drop("is_first").withColumnsRenamed(_HIDDEN)
-    return hot.spread(rows).join(matches, hot.salted_keys, "left")
+    spellings = hot.spread(texts.select("address", ADDRESS_KEY))
+    by_text = spellings.join(matches.hint("merge"), hot.salted_keys).drop(*hot.salted_keys)
+    return salted_join(rows, by_text, ["address"], "left", key_counts=texts)
 
 
 def _detail(name: str) -> Column:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.geocoder.centroids import block_centroids
-from curbline.geocoder.sides import street_sides
+from curbline.geocoder.sides import STATE_KEY, by_state, state_key, street_sides
 from curbline.geocoder.suffixes import Suffixes, load_suffixes
+from curbline.schemas import STREET_SEGMENTS, TEXT, empty_frame, schema_of
 from curbline.workspace import materialize
 
-_STORED = ("suffixes", "sides", "centroids")
-
 
 @dataclass(frozen=True)
 class StreetIndex:
@@ -31,16 +30,35 @@ class StreetIndex:
         """Index a stored table of street sides."""
         return cls(suffixes, sides, materialize(block_centroids(sides)))
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "StreetIndex":
-        """Open a saved index."""
-        suffixes, sides, centroids = (spark.read.parquet(f"{folder}/{name}") for name in _STORED)
-        return cls(load_suffixes(suffixes), sides, centroids)
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> "StreetIndex":
+        """Open a saved index, of which a batch reads only the states that it needs."""
+        suffixes = load_suffixes(spark.read.parquet(f"{folder}/suffixes"))
+        no_sides = street_sides(empty_frame(spark, STREET_SEGMENTS), suffixes)
+
+        def read(name: str, like: DataFrame) -> DataFrame:
+            schema = schema_of(like.schema, **{STATE_KEY: TEXT})
+            return spark.read.schema(schema).parquet(f"{folder}/{name}")
+
+        tables = read("sides", no_sides), read("centroids", block_centroids(no_sides))
+        whole = [table.drop(STATE_KEY) for table in tables]
+        return _SavedIndex(suffixes, *whole, tables, spark.read.parquet(f"{folder}/zip_states"))
 
     def save(self, folder: str) -> None:
-        """Store the index, replacing an earlier one."""
-        for name, table in zip(_STORED, (self.suffixes.table, self.sides, self.centroids)):
-            table.write.parquet(f"{folder}/{name}", mode="overwrite")
+        """Store the index by state and clustered by block, replacing an earlier one."""
+        for name, table in (
+            ("sides", by_state(self.sides, "zip", "street")),
+            ("centroids", by_state(self.centroids, "block", "street")),
+        ):
+            writer = table.write.options(partitionOverwriteMode="static")
+            writer.parquet(f"{folder}/{name}", "overwrite", STATE_KEY)
+        zip_states = self.sides.select("zip", state_key(F.col("state"))).distinct()
+        zip_states.write.parquet(f"{folder}/zip_states", "overwrite")
+        self.suffixes.table.write.parquet(f"{folder}/suffixes", "overwrite")
+
+    def near(self, parsed: DataFrame) -> "StreetIndex":
+        """An index that holds at least all that these parsed addresses can match."""
+        return self
 
     @property
     def streets(self) -> DataFrame:
@@ -51,3 +69,19 @@ class StreetIndex:
     def areas(self) -> DataFrame:
         """One centroid per block."""
         return self.centroids.where(F.isnull("street"))
+
+
+@dataclass(frozen=True)
+class _SavedIndex(StreetIndex):
+    """An index in files: its sides and centroids by ``STATE_KEY``, and the states of each zip."""
+
+    partitioned: tuple[DataFrame, DataFrame]
+    zip_states: DataFrame
+
+    def near(self, parsed: DataFrame) -> StreetIndex:
+        """The states that the addresses name, and those that their zips reach into."""
+        named = parsed.dropna(subset="state").select(state_key(F.col("state")))
+        reached = self.zip_states.join(parsed.select("zip").distinct(), "zip").drop("zip")
+        (states,) = named.union(reached).agg(F.collect_set(STATE_KEY)).first()
+        tables = [table.where(F.col(STATE_KEY).isin(states)) for table in self.partitioned]
+        return StreetIndex(self.suffixes, *[table.drop(STATE_KEY) for table in tables])

@@ -8,6 +8,7 @@ from curbline.geocoder.suffixes import Suffixes
 from curbline.schemas import forbid_columns
 
 PARTS = ("prenum", "number", "street", "city", "state", "zip")
+ADDRESS_KEY = "address_key"
 
 _ZIP = r"(?<![^ ])[0-9]{5}(?: [0-9]{4})?$"
 _HOUSE = r"^[A-Z]*+[0-9]{1,9}(?: [0-9]++/[0-9]++)?(?= |$)"
@@ -70,6 +71,18 @@ def parse_distinct(rows: DataFrame, suffixes: Suffixes) -> DataFrame:
     return parse_addresses(count_texts(rows), suffixes)
 
 
+def with_address_key(parsed: DataFrame) -> DataFrame:
+    """Add a short ``ADDRESS_KEY`` that all spellings of one parsed address share."""
+    # The street comes last, as its suffix is the only text that could hold the separator.
+    parts = [F.coalesce(part, F.lit("")) for part in sorted(PARTS, key="street".__eq__)]
+    return parsed.withColumn(ADDRESS_KEY, F.unhex(F.sha2(F.concat_ws(",", *parts), 256)))
+
+
+def distinct_addresses(keyed: DataFrame) -> DataFrame:
+    """Each ``ADDRESS_KEY`` once, with its parts and its number of rows as ``n_rows``."""
+    return keyed.groupBy(ADDRESS_KEY, *PARTS).agg(F.count("*").alias("n_rows"))
+
+
 def house_number(number: str = "number") -> Column:
     """The parsed house number as an integer."""
     return F.col(number).cast("long")

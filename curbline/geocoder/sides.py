@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.geo import is_on_globe
-from curbline.functions.text import clean_text, is_blank, is_five_digits
+from curbline.functions.text import clean_text, is_blank, is_five_digits, matches
 from curbline.geocoder.suffixes import Suffixes
 
 ENDS = ("lat_from", "lon_from", "lat_to", "lon_to")
@@ -16,6 +16,8 @@ PLACE = ("street", "city", "state", "zip")
 SIDE_COLUMNS = ("segment_id", "side", *PLACE, "from_num", "to_num", *ENDS, "fips_county")
 # The raw columns with the first and last house number of side 0 and of side 1.
 SIDE_NUMBERS = (("even_from", "even_to"), ("odd_from", "odd_to"))
+# The column by which stored street data is partitioned.
+STATE_KEY = "state_key"
 
 # Neither a zip nor a clean text holds this character.
 _TOWN_MARK = ","
@@ -54,6 +56,18 @@ def street_sides(segments: DataFrame, suffixes: Suffixes) -> DataFrame:
     )
 
 
+def state_key(state: Column) -> Column:
+    """The state if it has two letters, else ``other``: a safe name for a folder, of 677 at most."""
+    return F.when(matches(state, r"\A[A-Z]{2}\z"), state).otherwise("other").alias(STATE_KEY)
+
+
+def by_state(rows: DataFrame, *order: str) -> DataFrame:
+    """Rows with their ``STATE_KEY``, arranged for writing each state's files in the given order."""
+    # Unlike repartitioning by state, rebalancing splits a large state among several tasks.
+    spread = rows.select("*", state_key(F.col("state"))).hint("rebalance", STATE_KEY)
+    return spread.sortWithinPartitions(STATE_KEY, *order)
+
+
 def town_block(state: str = "state", city: str = "city") -> Column:
     """The block of a row's state and city; null if it lacks either."""
     return F.concat(state, F.lit(_TOWN_MARK), city)

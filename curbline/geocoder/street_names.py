@@ -8,34 +8,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.geocoder.sides import address_block
+from curbline.operators.lookup import Lookup
 from curbline.operators.one_edit import one_edit_pairs
-from curbline.workspace import materialize
 
 STREET_NAME = ["street", "block"]
 
 
-def written_streets(parsed: DataFrame, known: DataFrame) -> DataFrame:
-    """Each ``street`` and ``block`` that addresses name, with their ``n_rows``; materialized.
+def written_streets(parsed: DataFrame, known: DataFrame) -> Lookup:
+    """Each ``street`` and ``block`` that addresses name, with their ``n_rows``.
 
     ``is_known`` tells whether ``known`` has it; if so, that table's other columns are filled.
     """
     names = parsed.groupBy("street", address_block().alias("block"))
     counted = names.agg(F.count("*").alias("n_rows"))
     found = counted.join(known.withColumn("is_known", F.lit(True)), STREET_NAME, "left")
-    return materialize(found.fillna({"is_known": False}))
+    return Lookup.of(found.fillna({"is_known": False}))
 
 
-def match_fuzzy(written: DataFrame, known: DataFrame) -> DataFrame:
+def match_fuzzy(written: Lookup, known: DataFrame) -> DataFrame:
     """Each written street that its block lacks, with every known ``neighbour`` one edit away.
 
     A known street is never corrected, even if it lacks the house number: the number would
-    otherwise be found on a street next door that merely has a similar name.
+    otherwise be found on a street next door that merely has a similar name. Only the blocks
+    that have such a street are searched.
     """
-    return one_edit_pairs(written.where(~F.col("is_known")), known, "block", "street")
+    unknown = written.where(~F.col("is_known") & F.isnotnull("street"))
+    return one_edit_pairs(unknown.table, unknown.prefilter(known, ["block"]), "block", "street")
 
 
-def match_streets(written: DataFrame, known: DataFrame) -> DataFrame:
+def match_streets(written: Lookup, known: DataFrame) -> DataFrame:
     """The rows of ``match_fuzzy``, and each known written street as its own ``neighbour``."""
     mended = match_fuzzy(written, known)
-    exact = written.where("is_known").withColumn("neighbour", F.col("street"))
+    exact = written.table.where("is_known").withColumn("neighbour", F.col("street"))
     return mended.union(exact.select(mended.columns))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from curbline.operators.joins import typed_like
 from curbline.operators.skew import salted_join
 from curbline.schemas import own_columns
-from curbline.workspace import materialize
+from curbline.workspace import materialize_measured
 
 # Spark holds its threshold against compressed files. Measured rows may be this much larger.
 _COMPRESSION = 4
@@ -40,11 +40,10 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
         """Materialize and measure a table."""
-        table = materialize(table)
         content = F.octet_length(F.struct("*").cast("string"))
         row_bytes = content + _BYTES_PER_FIELD * len(table.columns)
-        n_rows, n_bytes = table.agg(F.count("*"), F.sum(row_bytes)).first()
-        return cls(table, n_rows, n_bytes or 0)
+        table, size = materialize_measured(table, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
+        return cls(table, size["n_rows"], size["n_bytes"] or 0)
 
     def where(self, condition: Column) -> "Lookup":
         """Part of the table, for which the measured size is an upper bound."""

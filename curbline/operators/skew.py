@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from curbline.operators.joins import hashed_join
@@ -47,10 +47,11 @@ class HotKeys:
         thus at most four for each task, however large the input is, and they can be broadcast.
         """
         n_shares = _SALTS_PER_TASK * shuffle_width(counts.sparkSession)
-        large = counts.where(F.col("n_rows") > ROWS_PER_SALT).select(F.xxhash64(*keys), "n_rows")
+        seen = Observation()
+        summed = counts.observe(seen, F.sum("n_rows").alias("total"))
+        large = summed.where(F.col("n_rows") > ROWS_PER_SALT).select(F.xxhash64(*keys), "n_rows")
         largest = large.orderBy(F.desc("n_rows")).take(n_shares)
-        n_rows = counts.agg(F.sum("n_rows")).first()[0] if largest else 0
-        share = max(ROWS_PER_SALT, n_rows / n_shares)
+        share = max(ROWS_PER_SALT, seen.get["total"] / n_shares if largest else 0)
         hot = [(key, ceil(n / share)) for key, n in largest if n > share]
         if not hot:
             return cls(keys, None)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -24,6 +25,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BYTES = BinaryType()
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()

@@ -5,7 +5,7 @@ import uuid
 from functools import cached_property
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -34,6 +34,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of some aggregates, taken on the way at no further job."""
+    seen = Observation()
+    observed = rows.observe(seen, *[total.alias(name) for name, total in totals.items()])
+    return materialize(observed), seen.get
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a Parquet table: compressed, prunable and of known size.
 

@@ -1,5 +1,6 @@
 """The geocoder on the made-up town, against results worked out by hand."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -7,6 +8,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from curbline import StreetIndex, geocode, geocode_single, parse_addresses
+from curbline.geocoder import geocode as geocoding
+from curbline.geocoder import street_names
 from curbline.geocoder.candidates import find_candidates
 from curbline.schemas import MATCH_COLUMNS
 from tests.compare import assert_same_rows, bag, physical_plan
@@ -124,7 +127,7 @@ def test_bad_input_is_refused_before_the_index_is_touched(frame, schema, min_sco
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("text", [TIED, None])
 def test_copies_of_one_address_are_shared_among_tasks(spark, index, text):
-    rows = spark.range(800, numPartitions=16).select(F.lit(text).cast("string").alias("address"))
+    rows = spark.range(800, numPartitions=1).select(F.lit(text).cast("string").alias("address"))
     per_task = bag(geocode(rows, index).select(F.spark_partition_id()))
     assert per_task.total() == (1600 if text else 800)
     assert max(per_task.values()) < per_task.total() / 2
@@ -158,3 +161,42 @@ def test_a_saved_index_reads_back_the_same(spark, index, tmp_path):
     assert_same_rows(loaded.sides, index.sides)
     assert_same_rows(loaded.centroids, index.centroids)
     assert_same_rows(loaded.suffixes.table, index.suffixes.table)
+
+
+def test_a_one_state_batch_reads_only_that_states_streets(spark, addresses, index, tmp_path):
+    index.save(str(tmp_path))
+    everything = addresses(*TEXTS)
+    saved = StreetIndex.load(spark, str(tmp_path))
+    assert_same_rows(geocode(everything, saved), geocode(everything, index))
+
+    for path in tmp_path.glob("*/state_key=OH/part-*"):
+        path.write_text("damaged on purpose, so that reading it would fail")
+    batch = addresses("150 Main St Easton KY", "150 Maix St 00002")
+    result = geocode(batch, StreetIndex.load(spark, str(tmp_path)))
+    assert re.search(r"PartitionFilters: \[[^]]*state_key#\d+ = KY", physical_plan(result))
+    assert_same_rows(result, geocode(batch, index))
+
+
+def test_each_parsed_address_is_matched_once(addresses, index, monkeypatch):
+    asked = []
+
+    def noting_find(parsed, streets):
+        asked.extend(bag(parsed, "number", "street").elements())
+        return find_candidates(parsed, streets)
+
+    monkeypatch.setattr(geocoding, "find_candidates", noting_find)
+    spellings = addresses("7 Elm Rd 04501", "7 ELM ROAD, 04501", " 7 elm rd. 04501-1234")
+    assert bag(geocode(spellings, index), "street") == {("ELM RD",): 3}
+    assert asked == [("7", "ELM RD")]
+
+
+def test_typos_are_sought_only_in_their_own_blocks(addresses, index, monkeypatch):
+    pairs, searched = street_names.one_edit_pairs, set()
+
+    def noting_pairs(names, others, *columns):
+        searched.update(bag(others, "block"))
+        return pairs(names, others, *columns)
+
+    monkeypatch.setattr(street_names, "one_edit_pairs", noting_pairs)
+    geocode(addresses("350 Maix St 04502", EXACT, "00003"), index)
+    assert searched == {("04502",)}

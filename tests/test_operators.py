@@ -15,7 +15,8 @@ from curbline.operators.lookup import Lookup, broadcast_limit
 from curbline.operators.one_edit import one_edit_pairs
 from curbline.operators.ordered import OrderedGroups
 from curbline.operators.similar import similar_names
-from curbline.operators.skew import latest_per_key, salted_join
+from curbline.operators.skew import SALT, HotKeys, latest_per_key, salted_join
+from curbline.session import shuffle_width
 from tests.compare import bag, physical_plan
 
 NAMES = "scope string, name string"
@@ -44,6 +45,24 @@ def test_salted_join_equals_a_plain_one(skewed, how):
     assert bag(result) == bag(rows.join(values, "key", how), *result.columns)
 
 
+def test_one_partitions_hot_key_gets_the_same_salts_in_any_order(frame, draw):
+    hot = HotKeys.from_counts(frame([("hot", 10**6)], "key string, n_rows long"), ["key"])
+    rows = [("hot", None, 1), ("hot", 1, None), ("hot", 2, 2), ("cold", 1, 1)] * 200
+
+    def salted(ordered):
+        return bag(hot.spread(frame(ordered, "key string, a int, b int").coalesce(1)))
+
+    assert salted(rows) == salted(draw.sample(rows, len(rows)))
+    assert len({row[-1] for row in salted(rows) if row[0] == "hot"}) == 20
+
+
+def test_a_key_is_hot_by_its_share_of_the_input(spark):
+    n_rows = F.when(F.col("id") == 0, 10**11).otherwise(10**7).alias("n_rows")
+    counts = spark.range(20_000).select("id", n_rows)
+    repeats = HotKeys.from_counts(counts, ["id"]).repeat(counts).where(F.col(SALT) > 0)
+    assert bag(repeats, "id") == {(0,): 4 * shuffle_width(spark) // 3}
+
+
 def test_values_decide_where_hashes_agree(frame):
     # Spark's hashes skip nulls, so these two keys have the same one.
     rows = frame([(["a", None], 1), ([None, "a"], 2)], "key array<string>, n int")
