@@ -9,6 +9,7 @@ from curbline.geocoder.candidates import not_in_their_zip
 from curbline.geocoder.parse import house_number, house_side
 from curbline.geocoder.sides import address_block, in_each_block, number_bounds
 from curbline.geocoder.street_names import STREET_NAME, match_fuzzy, written_streets
+from curbline.geocoder.suffixes import Suffixes
 from curbline.operators.intervals import interval_join
 from curbline.operators.lookup import Lookup
 from curbline.workspace import materialize
@@ -22,34 +23,33 @@ def suggest_streets(parsed: DataFrame, sides: DataFrame) -> DataFrame:
     choices = Lookup.of(match_fuzzy(written, known).withColumn("n_choices", n_choices))
     placed = parsed.withColumn("block", address_block())
     return (
-        choices.joined_to(placed, STREET_NAME, key_counts=written)
+        choices.joined_to(placed, STREET_NAME, key_counts=written.table)
         .select("address", "street", "neighbour", "n_choices")
         .toDF("address", "parsed_street", "street", "n_choices")
     )
 
 
-def suggest_suffixes(parsed: DataFrame, sides: DataFrame) -> DataFrame:
+def suggest_suffixes(parsed: DataFrame, sides: DataFrame, suffixes: Suffixes) -> DataFrame:
     """For each address whose street lacks its suffix, the streets of its zip that it may mean.
 
-    Such a street is parsed as the start of the city. The longest known name found there wins.
+    Such a street is parsed as part of the city. Those words must be exactly the name of a street
+    that ends in a known suffix, alone or followed by that street's town. The bare name of one of
+    the zip's towns is never taken for a street.
     """
-    streets = sides.select("zip", "street").dropna().distinct()
-    stems = Lookup.of(streets.withColumn("stem", first_words("street", count_words("street") - 1)))
-    (most_words,) = stems.table.agg(F.max(count_words("stem"))).first()
-    lengths = F.sequence(F.lit(1), F.least(count_words("city"), F.lit(most_words or 1)))
-    starts = (
-        parsed.where(F.isnull("street"))
-        .select("address", "zip", "city", F.explode(lengths).alias("n_words"))
-        .withColumn("stem", first_words("city", F.col("n_words")))
-    )
-    longest_first = Window.partitionBy("address").orderBy(F.desc("n_words"))
-    ranking = {"rank": F.rank(), "n_choices": F.count("*")}
-    return (
-        stems.joined_to(starts, ["zip", "stem"])
-        .withColumns({name: value.over(longest_first) for name, value in ranking.items()})
-        .where(F.col("rank") == 1)
-        .select("address", "street", "n_choices")
+    endings = Lookup.of(suffixes.table.select("suffix").distinct())
+    places = materialize(sides.select("zip", "city", "street").dropna(subset="zip").distinct())
+    ended = places.withColumn("suffix", F.substring_index("street", " ", -1))
+    stem = first_words("street", count_words("street") - 1)
+    wordings = F.explode(F.array(stem, F.concat_ws(" ", stem, "city")))
+    choices = (
+        endings.joined_to(ended.where(count_words("street") > 1), ["suffix"])
+        .select("zip", "street", wordings.alias("city"))
+        .distinct()
+        .join(places.select("zip", "city").distinct(), ["zip", "city"], "left_anti")
+        .withColumn("n_choices", F.count("*").over(Window.partitionBy("zip", "city")))
     )
+    unended = parsed.where(F.isnull("street")).select("address", "zip", "city")
+    return Lookup.of(choices).joined_to(unended, ["zip", "city"]).drop("zip", "city")
 
 
 def suggest_zips(parsed: DataFrame, sides: DataFrame) -> DataFrame:

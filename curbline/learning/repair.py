@@ -14,23 +14,43 @@ from curbline.learning.tagger import AddressTagger, address_words
 from curbline.schemas import LOCATION_COLUMNS
 from curbline.workspace import materialize
 
+# Tags are written as one letter each; units and other words, which are left out, as a dash.
+_LETTERS = {"number": "n", "street": "s", "city": "c", "state": "t", "zip": "z"}
+# The tags of one address: a short run for each part, in this order, and no part a second time.
+_ONE_ADDRESS = r"\A-*+n{0,2}+-*+s{0,6}+-*+c{0,4}+-*+t?+-*+z{0,2}+-*+\z"
+
+
+def _letter(tag: Column) -> Column:
+    known = [F.when(tag == name, letter) for name, letter in _LETTERS.items()]
+    return F.coalesce(*known, F.lit("-"))
+
 
 def _part(tag: str) -> Column:
     words = F.filter("words", lambda _, place: F.get("predicted_tags", place) == tag)
     return F.array_join(words, " ")
 
 
+def _five_digit_zip(written: Column) -> Column:
+    """Four and eight digits have lost a leading zero; eight and nine include the extension."""
+    digits = F.regexp_substr(written, F.lit("[0-9]+"))
+    restored = F.when(F.length(digits).isin(4, 8), F.concat(F.lit("0"), digits)).otherwise(digits)
+    return F.when(F.length(restored).isin(5, 9), F.left(restored, F.lit(5)))
+
+
 def rewrite_addresses(tagged: DataFrame) -> DataFrame:
     """Each tagged ``address`` as a ``repaired`` clean text of number, street, city, state and zip.
 
+    It is null unless each part is one short run of words, in that order. So two addresses in one
+    cell are never mixed, and a note that is mistaken for a part never gets into the text.
+
     A letter behind the number is dropped. A zip gets back the leading zero that a spreadsheet
     took, and loses an extension that is written without a gap.
     """
     number = F.regexp_replace(_part("number"), r"(?<=[0-9])[A-Za-z]\b", "")
-    zip_code = F.lpad(F.regexp_substr(_part("zip"), F.lit("[0-9]{4,5}")), 5, "0")
-    repaired = F.concat_ws(" ", number, *map(_part, ("street", "city", "state")), zip_code)
-    worded = tagged.withColumn("words", address_words())
-    return worded.select("address", clean_text(repaired).alias("repaired"))
+    parts = [number, *map(_part, ("street", "city", "state")), _five_digit_zip(_part("zip"))]
+    is_one_address = F.array_join(F.transform("predicted_tags", _letter), "").rlike(_ONE_ADDRESS)
+    repaired = F.when(is_one_address, clean_text(F.concat_ws(" ", *parts)))
+    return tagged.withColumn("words", address_words()).select("address", repaired.alias("repaired"))
 
 
 def repair_addresses(rows: DataFrame, tagger: AddressTagger, index: StreetIndex) -> DataFrame:

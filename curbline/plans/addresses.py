@@ -41,7 +41,7 @@ def zip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def suffix_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full street name for addresses that leave out its suffix, as in 150 Main Easton."""
     data = Dataset(spark, data_dir)
-    return suggest_suffixes(data.parsed, data.sides)
+    return suggest_suffixes(data.parsed, data.sides, data.suffixes)
 
 
 def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,11 @@ FROM suggested"""
 
 SUFFIX_CORRECTIONS = f"""
 WITH {ADDRESS_MATCH_STEPS},
-stems AS (SELECT DISTINCT zip, street, regexp_extract(street, '^.* ') AS stem FROM sides)
-SELECT address, s.street, count(*) OVER (PARTITION BY address, stem) AS n_choices
-FROM parsed p JOIN stems s USING (zip)
-WHERE p.street IS NULL AND stem <> '' AND starts_with(city || ' ', stem)
-QUALIFY length(stem) = max(length(stem)) OVER (PARTITION BY address)"""
+stems AS (
+    SELECT zip, city, street, regexp_extract(street, '^(.+) ', 1) AS stem FROM sides
+    WHERE regexp_extract(street, ' ([^ ]+)$', 1) IN (SELECT suffix FROM street_suffixes)),
+meant AS (
+    SELECT DISTINCT address, s.street FROM parsed p JOIN stems s USING (zip)
+    WHERE p.street IS NULL AND p.city IN (stem, stem || ' ' || s.city)
+      AND NOT EXISTS (FROM sides t WHERE t.zip = p.zip AND t.city = p.city))
+SELECT *, count(*) OVER (PARTITION BY address) AS n_choices FROM meant"""

@@ -134,6 +134,32 @@ def test_repairs_recover_the_house_behind_units_notes_and_damaged_zips(frame, ad
     )
 
 
+def test_a_rewrite_is_one_sound_address_or_none(frame):
+    # Made up for the test, with the mistakes that a tagger makes on such texts.
+    plain, note = "number street street city state", " please ring the bell" * 40
+    cases = [
+        (
+            "1043 1ST TER NEVOGFIRTH XA 38500; 2200 JOREDEE HWY 38500",
+            f"{plain} street other city street zip",
+            None,
+        ),
+        ("1 Elm Rd Easton OH 04501; 2 Oak Ave 04501", f"{plain} zip number street street zip", None),
+        (f"1 Elm Rd Easton OH 04501{note}", f"{plain} zip" + " other city" * 80, None),
+        (f"1 Elm Rd Easton{note}", "number street street" + " city" * 161, None),
+        (f"1 Elm Rd Easton OH 04501{note}", f"{plain} zip" + " other" * 160, "04501"),
+        ("1 Elm Rd Easton OH 45011234", f"{plain} zip", "04501"),
+        ("1 Elm Rd Easton OH 4501-1234", f"{plain} zip", "04501"),
+        ("1 Elm Rd Easton OH 450112345", f"{plain} zip", "45011"),
+        ("1 Elm Rd Easton OH 4501123", f"{plain} zip", ""),
+    ]
+    rows = [(text, tags.split()) for text, tags, _ in cases]
+    found = rewrite_addresses(frame(rows, "address string, predicted_tags array<string>"))
+    assert dict(found.collect()) == {
+        text: None if code is None else f"1 ELM RD EASTON OH {code}".strip()
+        for text, _, code in cases
+    }
+
+
 def test_rewrites_agree_with_those_from_held_out_tags(spark, medium_dir):
     samples = Dataset(spark, medium_dir).read("tagged_addresses")
     held_out = usable_samples(samples.where("holdout"))
