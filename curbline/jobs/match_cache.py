@@ -4,113 +4,123 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.functions.dates import utc_month
-from curbline.functions.text import is_blank, null_if_empty
+from curbline.functions.text import is_blank
 from curbline.geocoder.candidates import find_candidates
 from curbline.geocoder.geocode import check_input, match_status
 from curbline.geocoder.index import StreetIndex
-from curbline.geocoder.parse import parse_addresses
+from curbline.geocoder.parse import (
+    ADDRESS_KEY,
+    PARTS,
+    distinct_addresses,
+    parse_distinct,
+    with_address_key,
+)
 from curbline.geocoder.ranking import keep_best
-from curbline.operators.skew import salted_join
-from curbline.schemas import DATE, FLAG, MATCH, MATCH_WITH_STATUS, TEXT, own_columns, schema_of
+from curbline.operators.lookup import Lookup
+from curbline.operators.skew import row_hash, salted_join
+from curbline.schemas import (
+    BYTES,
+    DATE,
+    FLAG,
+    MATCH,
+    MATCH_WITH_STATUS,
+    conform,
+    empty_frame,
+    schema_of,
+)
 from curbline.sources.hadoop import FileStore
-from curbline.sources.parts import PartedTable, write_marked
+from curbline.sources.parts import PART, PartedTable, is_complete, write_marked
 from curbline.workspace import Workspace, materialize
 
-_ENTRY = schema_of(cache_key=TEXT, first_month=DATE, is_first=FLAG)
+_ENTRY = schema_of(**{ADDRESS_KEY: BYTES}, is_first=FLAG)
+_USE = schema_of(batch_month=DATE, was_missed=FLAG)
 CACHE = schema_of(_ENTRY, MATCH)
 
-# The street comes last, as its suffix is the only text that could hold the separator.
-_KEY_PARTS = ("number", "zip", "prenum", "state", "city", "street")
-_SEPARATOR = ","
 # Months are numbered by their first day; rows without a time come before all of them.
 _MONTH = "_month"
 _NO_MONTH = -(2**31)
 
 
-def _cache_key() -> Column:
-    return F.concat_ws(_SEPARATOR, *[F.coalesce(part, F.lit("")) for part in _KEY_PARTS])
-
-
-def _key_parts() -> dict[str, Column]:
-    pieces = F.split("cache_key", _SEPARATOR, len(_KEY_PARTS))
-    return {part: null_if_empty(pieces[place]) for place, part in enumerate(_KEY_PARTS)}
-
-
-def _first_day(month: Column) -> Column:
-    return F.date_from_unix_date(F.when(month != _NO_MONTH, month))
-
-
 class MonthlyGeocoder:
     """Geocodes records by the UTC month of ``recorded_at`` through a cache in ``folder``.
 
     The cache is keyed by the parsed address and remembers addresses without a match too. It
-    belongs to one edition of the street data. Geocoding a month again replaces its rows.
+    belongs to one edition of the street data. Rows are stored by month and delivery, so late ones
+    add to their month, and a delivery that comes again adds nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, index: StreetIndex):
         self._spark = spark
         self._index = index
+        self._files = FileStore(spark, folder)
         self._rows_path = f"{folder}/rows"
         self.cache = PartedTable(spark, f"{folder}/cache", CACHE)
 
-    def run(self, records: DataFrame, months_per_pass: int = 1) -> DataFrame:
-        """Geocode the records that aren't blank in time order, and return all stored rows.
+    def run(self, records: DataFrame, delivery: int | None = None) -> DataFrame:
+        """Geocode the records that aren't blank, month by month, and return all stored rows.
 
-        A backlog can take several months in each pass. That changes no result, as a key is
-        always credited to the first month that has it.
+        Without a ``delivery`` number, a month's records are known again by their content.
         """
-        check_input(records, *_ENTRY.names, "batch_month")
-        if months_per_pass < 1:
-            raise ValueError(f"A pass needs at least one month, not {months_per_pass}")
-        backlog, months = self._divide_by_month(records)
-        for first in range(0, max(len(months), 1), months_per_pass):
-            in_pass = F.col(_MONTH).isin(months[first : first + months_per_pass])
-            self._geocode(backlog.where(in_pass))
-        result = schema_of(records.schema, _ENTRY, MATCH_WITH_STATUS, batch_month=DATE)
-        return self._spark.read.schema(result).parquet(self._rows_path)
-
-    def _divide_by_month(self, records: DataFrame) -> tuple[DataFrame, list[int]]:
-        """Store the records with their keys, so that each pass reads only its own months."""
+        check_input(records, *_ENTRY.names, *_USE.names)
+        result = schema_of(records.schema, _ENTRY, MATCH_WITH_STATUS, _USE)
+        backlog = self._divide_by_month(records.where(~is_blank("address")))
+        content = F.sum(row_hash(records).cast("decimal(38, 0)"))
+        for month, digest in sorted(backlog.groupBy(_MONTH).agg(content).collect()):
+            folder = f"{self._rows_path}/{month}_{digest if delivery is None else delivery}"
+            if not is_complete(self._files, folder):
+                geocoded = self._geocode(backlog.where(F.col(_MONTH) == month))
+                write_marked(conform(geocoded, result), folder)
+        begun = [f"{self._rows_path}/{name}" for name in self._files.names(self._rows_path)]
+        if finished := [folder for folder in begun if is_complete(self._files, folder)]:
+            return self._spark.read.schema(result).parquet(*finished)
+        return empty_frame(self._spark, result)
+
+    def _divide_by_month(self, records: DataFrame) -> DataFrame:
+        """Store the records with their parsed address, so that each pass reads only its month."""
+        texts = materialize(with_address_key(parse_distinct(records, self._index.suffixes)))
+        parsed = texts.select("address", ADDRESS_KEY, F.struct(*PARTS).alias("_parts"))
         month = F.coalesce(F.unix_date(utc_month("recorded_at")), F.lit(_NO_MONTH))
-        keyed = parse_addresses(records.where(~is_blank("address")), self._index.suffixes).select(
-            *own_columns(records), _cache_key().alias("cache_key"), month.alias(_MONTH)
-        )
+        keyed = salted_join(records, parsed, ["address"], key_counts=texts).withColumn(_MONTH, month)
         folder = Workspace(self._spark, "monthly_batches").path("backlog")
         write_marked(keyed, folder, _MONTH)
-        months = FileStore(self._spark, folder).partition_numbers(folder, _MONTH)
-        return self._spark.read.schema(keyed.schema).parquet(folder), months
-
-    def _geocode(self, batch: DataFrame) -> None:
-        keys = materialize(
-            batch.groupBy("cache_key").agg(
-                _first_day(F.min(_MONTH)).alias("first_month"), F.count("*").alias("n_rows")
-            )
-        )
-        new_keys = keys.join(self.cache.read(), "cache_key", "left_anti")
-        self._learn(materialize(new_keys.withColumns(_key_parts())))
-        added = {"match_status": match_status(), "batch_month": _first_day(F.col(_MONTH))}
-        rows = salted_join(batch, self.cache.read(), ["cache_key"], key_counts=keys)
-        by_month = rows.withColumns(added).drop(_MONTH).write.partitionBy("batch_month")
-        by_month.options(partitionOverwriteMode="dynamic").parquet(self._rows_path, "overwrite")
-
-    def _learn(self, new_keys: DataFrame) -> None:
-        if new_keys.isEmpty():
-            return
-        matches = keep_best(find_candidates(new_keys, self._index), ["cache_key"])
-        entries = new_keys.select("cache_key", "first_month").join(matches, "cache_key", "left")
-        self.cache.write(self.cache.next_number(), entries.fillna({"is_first": True}))
+        return self._spark.read.schema(keyed.schema).parquet(folder)
+
+    def _geocode(self, batch: DataFrame) -> DataFrame:
+        """One month's rows with their matches. The cache is read once, for their keys alone."""
+        keys = Lookup.of(distinct_addresses(batch.select(ADDRESS_KEY, "_parts.*")))
+        cached = materialize(keys.prefilter(self.cache.read(), [ADDRESS_KEY]))
+        learned = self._learn(Lookup.of(keys.table.join(cached, ADDRESS_KEY, "left_anti")))
+        hits = cached.withColumn("was_missed", F.lit(False))
+        misses = learned.withColumn("was_missed", F.lit(True))
+        first_day = F.date_from_unix_date(F.when(F.col(_MONTH) != _NO_MONTH, F.col(_MONTH)))
+        rows = salted_join(batch, hits.union(misses), [ADDRESS_KEY], key_counts=keys.table)
+        return rows.withColumns({"match_status": match_status(), "batch_month": first_day})
+
+    def _learn(self, missed: Lookup) -> DataFrame:
+        """Match the addresses that the cache lacks, and return their new entries in it."""
+        if not missed.n_rows:
+            return empty_frame(self._spark, CACHE)
+        matches = keep_best(find_candidates(missed.table, self._index), [ADDRESS_KEY])
+        entries = missed.table.select(ADDRESS_KEY).join(matches, ADDRESS_KEY, "left")
+        number = self.cache.next_number()
+        self.cache.write(number, entries.fillna({"is_first": True}))
+        return self.cache.read_parts([number]).drop(PART)
 
 
 def cache_savings(stored_rows: DataFrame) -> DataFrame:
-    """Per month of ``MonthlyGeocoder`` rows: its records, keys, new keys and matched records."""
+    """Per month of ``MonthlyGeocoder`` rows: its records, keys, cache misses and matched records."""
     per_key = (
         stored_rows.where("is_first")
-        .groupBy("batch_month", "cache_key", "first_month")
-        .agg(F.count("*").alias("n_rows"), F.count("score").alias("n_matched_rows"))
+        .groupBy("batch_month", ADDRESS_KEY)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.bool_or("was_missed").alias("was_missed"),
+            F.count("score").alias("n_matched_rows"),
+        )
     )
     return per_key.groupBy("batch_month").agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("*").alias("n_keys"),
-        F.count_if(F.equal_null("first_month", "batch_month")).alias("n_new_keys"),
+        F.count_if("was_missed").alias("n_new_keys"),
         F.sum("n_matched_rows").alias("n_matched_rows"),
     )

@@ -60,4 +60,4 @@ def geocode_cache_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly batches geocoded through a cache, and how much matching each one was spared."""
     data, work = Dataset(spark, data_dir), Workspace(spark, "geocode_monthly")
     geocoder = MonthlyGeocoder(spark, work.path("monthly"), data.index)
-    return cache_savings(geocoder.run(data.read("addresses"), months_per_pass=6))
+    return cache_savings(geocoder.run(data.read("addresses")))
