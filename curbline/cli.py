@@ -11,21 +11,15 @@ from pyspark.sql import functions as F
 
 from curbline.dataset import Dataset
 from curbline.geocoder.external import GeocoderProgram, geocode_with_program
-from curbline.geocoder.geocode import DEFAULT_MIN_SCORE, check_input, check_min_score, geocode
+from curbline.geocoder.geocode import DEFAULT_MIN_SCORE, check_min_score, geocode
 from curbline.geocoder.index import StreetIndex
+from curbline.jobs.csv_batch import FILES, REJECTED, geocode_intake
 from curbline.schemas import ADDRESS_FILES, MATCH_OR_ERROR
 from curbline.session import build_session, on_all_cores
-from curbline.sources.csv_files import read_addresses_csv, write_csv
-from curbline.sources.deliveries import (
-    DELIVERY_COLUMNS,
-    accepted_records,
-    quarantined,
-    read_deliveries,
-)
-from curbline.sources.delivery_files import read_delivery_files
+from curbline.sources.deliveries import DELIVERY_COLUMNS, Intake, take_in_table
+from curbline.sources.delivery_files import take_in_files
 from curbline.sources.hadoop import FileStore
-from curbline.sources.publishing import write_single_csv
-from curbline.workspace import materialize
+from curbline.sources.publishing import check_single_csv
 
 
 def _min_score(text: str) -> float:
@@ -44,12 +38,13 @@ def _geocode(rows: DataFrame, options: argparse.Namespace, **settings) -> DataFr
     return geocode(rows, Dataset(rows.sparkSession, options.streets).index, **settings)
 
 
-def _read_entries(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if options.packed:
-        files = on_all_cores(spark.read.schema(ADDRESS_FILES).parquet(options.input))
-        return read_deliveries(files, options.columns or DELIVERY_COLUMNS)
-    columns = options.columns or read_addresses_csv(spark, options.input).columns
-    return read_delivery_files(spark, options.input, columns)
+def _take_in(spark: SparkSession, options: argparse.Namespace) -> Intake:
+    if not options.packed:
+        return take_in_files(spark, options.input, None if options.own_columns else options.columns)
+    if options.own_columns:
+        raise ValueError("--own-columns is for files on disk, not for a --packed table")
+    files = on_all_cores(spark.read.schema(ADDRESS_FILES).parquet(options.input))
+    return take_in_table(files, options.columns)
 
 
 def _check_paths(spark: SparkSession, output: str, *inputs: str | None) -> None:
@@ -61,20 +56,17 @@ def _check_paths(spark: SparkSession, output: str, *inputs: str | None) -> None:
 
 
 def _geocode_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    def geocoder(records: DataFrame) -> DataFrame:
+        geocoded = _geocode(records, options, min_score=options.min_score)
+        return geocoded if options.program else geocoded.drop("error")
+
     output = options.output.rstrip("/")
-    rejected = f"{output}.rejected"
-    for target in (f"{output}.csv" if options.single_file else output, rejected):
-        _check_paths(spark, target, options.input, options.index or options.streets)
-    entries = _read_entries(spark, options)
-    check_input(entries)
-    entries = materialize(entries)
-    records = accepted_records(entries).drop("file_id")
-    geocoded = _geocode(records, options, min_score=options.min_score)
-    write = write_single_csv if options.single_file else write_csv
-    write(geocoded if options.program else geocoded.drop("error"), output)
-    write_csv(quarantined(entries), rejected)
-    if n_refused := quarantined(entries).count():
-        print(f"Files or records set aside in {rejected}: {n_refused}", file=sys.stderr)
+    for ending in (".csv" if options.single_file else "", FILES, REJECTED):
+        _check_paths(spark, output + ending, options.input, options.index or options.streets)
+    if options.single_file:
+        check_single_csv(FileStore(spark, output), output)
+    if n_refused := geocode_intake(_take_in(spark, options), geocoder, output, options.single_file):
+        print(f"Lines and records set aside in {output}{REJECTED}: {n_refused}", file=sys.stderr)
 
 
 def _look_up(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -110,10 +102,15 @@ def _parser() -> argparse.ArgumentParser:
         default=DEFAULT_MIN_SCORE,
         help="lowest score to accept, from 0 to 1 (default: %(default)s)",
     )
-    batch.add_argument(
+    layout = batch.add_mutually_exclusive_group()
+    layout.add_argument(
         "--columns",
         type=lambda names: names.split(","),
-        help="the header that files must have (default: that of one of the files)",
+        default=",".join(DELIVERY_COLUMNS),
+        help="the header that every file must have (default: %(default)s)",
+    )
+    layout.add_argument(
+        "--own-columns", action="store_true", help="take any header that has an address column"
     )
     batch.add_argument("--packed", action="store_true", help="INPUT is a table of delivered files")
     batch.add_argument("--single-file", action="store_true", help="write OUTPUT.csv, not a folder")
@@ -136,5 +133,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = parser.parse_args(arguments)
     try:
         options.run(spark or build_session(), options)
-    except ValueError as problem:
+    except (ValueError, FileExistsError) as problem:
         parser.error(str(problem))

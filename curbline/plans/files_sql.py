@@ -1,6 +1,6 @@
 """The results of ``plans.files`` in DuckDB SQL."""
 
-from curbline.plans.common_sql import DELIVERY_MATCH_STEPS, DELIVERY_STEPS, MATCH, STATUS
+from curbline.plans.common_sql import DELIVERY_MATCH_STEPS, DELIVERY_STEPS, MATCH
 
 ADDRESS_FILE_CHECK = f"""
 WITH {DELIVERY_STEPS},
@@ -25,13 +25,6 @@ GEOCODE_CSV_TO_FOLDER = f"""
 WITH {DELIVERY_MATCH_STEPS}
 SELECT id, address, {MATCH} FROM landed LEFT JOIN best m USING (address)"""
 
-GEOCODE_BATCH_COMMAND = f"""
-WITH {DELIVERY_MATCH_STEPS}
-SELECT id, r.address, site, {MATCH},
-       if(s.score < 0.5, 'below_threshold', {STATUS}) AS match_status
-FROM landed r LEFT JOIN single s USING (address)
-LEFT JOIN best m ON m.address = r.address AND m.score >= 0.5"""
-
 ADDRESS_CSV_EXPORT = """
 SELECT nullif(id, '') AS id, nullif(address, '') AS address, nullif(site, '') AS site, recorded_at
 FROM addresses"""

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class FileStore:
-    """Listing and renaming on the file system that holds ``root``. No data passes through."""
+    """Listing, renaming and copying on the file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._gateway = spark.sparkContext._gateway
@@ -17,9 +17,14 @@ class FileStore:
         self.uri = self._system.makeQualified(self._path(root)).toString()
 
     @property
-    def is_mounted(self) -> bool:
-        """Whether the root lies in the nodes' own file tree, where plain Python can open files."""
-        return self.uri.startswith("file:")
+    def plain_path(self) -> str:
+        """The root's absolute path, without scheme and host."""
+        return self._path(self.uri).toUri().getPath()
+
+    @property
+    def is_file(self) -> bool:
+        """Whether the root is a single file."""
+        return self._system.getFileStatus(self._path(self.uri)).isFile()
 
     def lies_within(self, other: "FileStore") -> bool:
         """Whether this store's root is the other's, or lies below it."""
@@ -36,6 +41,18 @@ class FileStore:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def file_sizes(self) -> dict[str, int]:
+        """The size of each file below the root by its relative path; of a root file, by name."""
+        sizes, folders = {}, [("", self._path(self.uri))]
+        for prefix, folder in folders:
+            for entry in self._system.listStatus(folder):
+                path = entry.getPath()
+                if entry.isDirectory():
+                    folders.append((f"{prefix}{path.getName()}/", path))
+                else:
+                    sizes[prefix + path.getName()] = entry.getLen()
+        return sizes
+
     def partition_numbers(self, folder: str, column: str) -> list[int]:
         """The ascending values of an integer column by which a folder is partitioned."""
         labels = (name.partition("=") for name in self.names(folder))
@@ -45,6 +62,12 @@ class FileStore:
         """Create a folder and its parents, unless it is there."""
         self._system.mkdirs(self._path(folder))
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file, also to another file system."""
+        origin, copy = self._path(source), self._path(target)
+        other = copy.getFileSystem(self._settings)
+        self._api.FileUtil.copy(self._system, origin, other, copy, False, self._settings)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, taking the place of a file of that name."""
         options = self._gateway.new_array(self._api.Options.Rename, 1)

@@ -1,19 +1,19 @@
 """Geocoding what arrives: delivered files, and changes to address records."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType
 
 from curbline.geocoder.geocode import geocode, geocode_single
 from curbline.geocoder.index import StreetIndex
 from curbline.jobs.changes import CURRENT_ADDRESSES, FeedTable
-from curbline.schemas import LOCATION, LONG, MATCH_WITH_STATUS, schema_of, text_schema
+from curbline.schemas import LOCATION, LONG, MATCH_WITH_STATUS, TEXT, schema_of, text_schema
 from curbline.sources.deliveries import (
     DELIVERY_COLUMNS,
-    REFUSAL_COLUMNS,
+    REFUSAL,
     accepted_records,
     quarantined,
     read_deliveries,
 )
+from curbline.sources.delivery_files import take_in_lines
 from curbline.sources.parts import PartedTable
 from curbline.streaming.job import StreamJob
 from curbline.workspace import materialize
@@ -22,24 +22,26 @@ from curbline.workspace import materialize
 class FileGeocoder(StreamJob):
     """Appends the geocoded records of each arriving file exactly once; bad input is set aside.
 
-    ``id_type`` is that of ``file_id``: a number in a table of files, text from ``watch_folder``.
+    The stream has one row of ``file_id`` and ``csv_text`` for each file.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, index: StreetIndex, id_type: DataType = LONG
-    ):
+    _ORIGIN = schema_of(file_id=LONG)
+
+    def __init__(self, spark: SparkSession, folder: str, index: StreetIndex):
         super().__init__(folder)
         self._index = index
-        origin = schema_of(file_id=id_type)
-        geocoded = schema_of(origin, text_schema(DELIVERY_COLUMNS), MATCH_WITH_STATUS)
-        refused = schema_of(origin, text_schema(REFUSAL_COLUMNS))
+        geocoded = schema_of(self._ORIGIN, text_schema(DELIVERY_COLUMNS), MATCH_WITH_STATUS)
+        refused = schema_of(self._ORIGIN, REFUSAL)
         self._geocoded = PartedTable(spark, f"{folder}/geocoded", geocoded)
         self.quarantine = PartedTable(spark, f"{folder}/quarantine", refused)
 
+    def _entries(self, batch: DataFrame) -> DataFrame:
+        return read_deliveries(batch)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._geocoded.has(batch_id):
             return
-        entries = materialize(read_deliveries(batch))
+        entries = materialize(self._entries(batch))
         self.quarantine.write(batch_id, quarantined(entries))
         self._geocoded.write(batch_id, geocode(accepted_records(entries), self._index))
 
@@ -47,6 +49,15 @@ class FileGeocoder(StreamJob):
         return self._geocoded.read()
 
 
+class FolderGeocoder(FileGeocoder):
+    """The same for real files of any size, from the stream of ``watch_folder``."""
+
+    _ORIGIN = schema_of(file_id=TEXT)
+
+    def _entries(self, batch: DataFrame) -> DataFrame:
+        return take_in_lines(batch, DELIVERY_COLUMNS).entries
+
+
 class CurrentLocations(StreamJob):
     """Keeps each id's current address and its single location, from the stream of changes."""
 

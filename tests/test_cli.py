@@ -8,6 +8,7 @@ import sys
 import pytest
 
 from curbline import cli
+from curbline.schemas import ADDRESS_FILES
 
 RECORDS = """\
 id,address,problem
@@ -44,7 +45,7 @@ def records_in(*paths):
 
 def test_geocode_writes_all_records_and_sets_bad_ones_aside(spark, index_options, source, tmp_path):
     arguments = [str(source), str(tmp_path / "out"), "0.5", "--single-file", *index_options]
-    cli.main(["geocode", *arguments], spark)
+    cli.main(["geocode", *arguments, "--own-columns"], spark)
     shown = ("id", "problem", "lon", "match_status")
     assert sorted(tuple(map(row.get, shown)) for row in records_in(tmp_path / "out.csv")) == [
         ("001", "asthma", "-79.5", "matched"),
@@ -55,9 +56,40 @@ def test_geocode_writes_all_records_and_sets_bad_ones_aside(spark, index_options
     assert (refused["problem"], refused["raw_text"]) == ("malformed_record", "004,too,many,fields")
 
 
+@pytest.mark.parametrize("wrong", range(4))
+def test_a_wrong_header_rejects_only_its_own_file(spark, tmp_path, wrong):
+    (tmp_path / "inbox").mkdir()
+    for number in range(4):
+        header = "address,id,site" if number == wrong else "id,address,site"
+        (tmp_path / "inbox" / f"{number}.csv").write_text(f"{header}\n{number},a,{'b' * number}\n")
+    cli.main(["geocode", f"{tmp_path}/inbox", f"{tmp_path}/out", "--program", "true"], spark)
+    written = records_in(*(tmp_path / "out").glob("*.csv"))
+    assert sorted(int(row["id"]) for row in written) == sorted({0, 1, 2, 3} - {wrong})
+    listed = records_in(*(tmp_path / "out.files").glob("*.csv"))
+    assert {row["file_id"]: row["status"] for row in listed} == {
+        f"{number}.csv": "bad_header" if number == wrong else "ok" for number in range(4)
+    }
+
+
+def test_geocode_reads_a_packed_table_of_files(spark, frame, index_options, tmp_path):
+    files = [(7, None, "id,address,site\n1,7 Elm Rd 04501,north"), (8, None, None)]
+    frame(files, ADDRESS_FILES).write.parquet(f"{tmp_path}/files")
+    cli.main(["geocode", f"{tmp_path}/files", f"{tmp_path}/out", "--packed", *index_options], spark)
+    assert [row["street"] for row in records_in(*(tmp_path / "out").glob("*.csv"))] == ["ELM RD"]
+
+
+def test_own_columns_named_like_results_are_listed_and_refused(spark, source, capsys):
+    source.write_text("address,ZIP,score\na,b,c\n")
+    options = ["--own-columns", "--program", "true"]
+    with pytest.raises(SystemExit):
+        cli.main(["geocode", str(source), f"{source.parent}.out", *options], spark)
+    assert "result columns: ZIP, score" in capsys.readouterr().err
+
+
 def test_geocode_can_ask_a_program(spark, source, tmp_path):
     program = shlex.join([sys.executable, "-c", PROGRAM])
-    cli.main(["geocode", str(source), str(tmp_path / "out"), "--program", program], spark)
+    options = ["--program", program, "--columns", "id,address,problem"]
+    cli.main(["geocode", str(source), str(tmp_path / "out"), *options], spark)
     written = records_in(*(tmp_path / "out").glob("*.csv"))
     assert sorted((row["id"], row["score"], row["match_status"]) for row in written) == [
         ("001", "0.58", "matched"),
@@ -72,6 +104,8 @@ def test_geocode_can_ask_a_program(spark, source, tmp_path):
         (["{}/absent.csv", "{}/out"], "no input"),
         (["{}/inbox", "{}/out", "1.5"], "between 0 and 1"),
         (["{}/inbox", "{}/out", "--columns", "id,place"], "lacks the columns: address"),
+        (["{}/inbox", "{}/out"], "Every file is rejected (bad_header)"),
+        (["{}/inbox/records.csv", "{}/inbox", "--single-file"], "remove it first"),
         (["{}/inbox/records.csv", "{}/inbox"], "would destroy"),
         (["{}/inbox/records.csv", "{}/inbox/records", "--single-file"], "would destroy"),
     ],

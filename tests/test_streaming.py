@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from curbline import schemas
 from curbline.sources.delivery_files import watch_folder
-from curbline.streaming.geocoding import CurrentLocations, FileGeocoder
+from curbline.streaming.geocoding import CurrentLocations, FileGeocoder, FolderGeocoder
 from curbline.streaming.monitors import MatchRateMonitor, ReplyHealthMonitor
 from curbline.streaming.queue import AddressQueue
 from tests.compare import bag
@@ -54,19 +54,21 @@ def test_each_file_is_geocoded_once(run_with_crash, index):
     )
 
 
-def test_a_running_job_picks_up_files_that_appear_in_a_folder(spark, index, tmp_path):
+def test_a_running_job_picks_up_files_that_appear_in_a_folder(spark, index, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "16")
     inbox, upload = tmp_path / "inbox", tmp_path / "upload"
     inbox.mkdir()
-    job = FileGeocoder(spark, str(tmp_path / "job"), index, id_type=schemas.TEXT)
+    job = FolderGeocoder(spark, str(tmp_path / "job"), index)
     query = job.start(watch_folder(spark, str(inbox)), interval="100 milliseconds")
     try:
         upload.write_text(f'{HEADER}\na,"7 Elm Rd\n04501",north\n')
-        delivered = upload.rename(inbox / "monday.csv")
+        upload.rename(inbox / "monday.csv")
         query.processAllAvailable()
     finally:
         query.stop()
+    configure("spark.sql.files.maxPartitionBytes", "128m")
     (record,) = job.read().collect()
-    assert (record.file_id, record.street) == (f"file:{delivered}", "ELM RD")
+    assert (record.file_id, record.street) == ("monday.csv", "ELM RD")
 
 
 def test_a_late_upsert_undoes_no_delete(run_with_crash, index):
