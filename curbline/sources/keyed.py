@@ -1,4 +1,4 @@
-"""Upserts on plain Parquet that write only what changes, and read only the table's keys."""
+"""Upserts on plain Parquet that write only what changes, and read only the buckets it lies in."""
 
 from collections.abc import Sequence
 
@@ -8,17 +8,24 @@ from pyspark.sql.types import StructType
 
 from curbline.operators.lookup import Lookup
 from curbline.operators.skew import latest_per_key
+from curbline.schemas import INT, schema_of
+from curbline.session import shuffle_width
+from curbline.sources.hadoop import FileStore
 from curbline.sources.parts import PART, PartedTable
 
 UPDATES_PER_SNAPSHOT = 20
 
+_BUCKET = "_bucket"
+
 
 class KeyedTable:
     """A snapshot plus numbered updates, each of which replaces all rows of the keys it holds.
 
     The ``version`` columns order a key's changes, null being oldest, so late and repeated
-    changes do no harm. Null keys equal each other. Every few updates are folded into a new
-    snapshot. Nothing is rewritten or removed, so all earlier editions stay readable.
+    changes do no harm. Null keys equal each other. Rows lie in buckets by the hash of their key;
+    there is one for each shuffle task, or ``n_buckets``, as settled when the table is made. Every
+    few updates, the buckets that they touched are folded into a new snapshot. Nothing is
+    rewritten or removed, so all earlier editions stay readable.
     """
 
     def __init__(
@@ -29,12 +36,21 @@ class KeyedTable:
         keys: Sequence[str],
         version: Sequence[str],
         updates_per_snapshot: int = UPDATES_PER_SNAPSHOT,
+        n_buckets: int | None = None,
     ):
         self.keys = list(keys)
         self.version = list(version)
-        self._snapshots = PartedTable(spark, f"{path}/snapshots", schema)
-        self._updates = PartedTable(spark, f"{path}/updates", schema)
         self._updates_per_snapshot = updates_per_snapshot
+        bucketed = schema_of(schema, **{_BUCKET: INT})
+        self._snapshots = PartedTable(spark, f"{path}/snapshots", bucketed, _BUCKET)
+        self._updates = PartedTable(spark, f"{path}/updates", bucketed, _BUCKET)
+
+        files = FileStore(spark, path)
+        settled = files.partition_numbers(path, "n_buckets")
+        self._n_buckets = settled[0] if settled else n_buckets or shuffle_width(spark)
+        files.make_folder(f"{path}/n_buckets={self._n_buckets}")
+        typed_keys = [F.col(key).cast(schema[key].dataType) for key in keys]
+        self._bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(self._n_buckets)).cast("int")
 
     def _layers(self, edition: int | None = None) -> tuple[list[int], list[int]]:
         """The edition's snapshot, if it has one, and the updates on top of it."""
@@ -59,35 +75,59 @@ class KeyedTable:
         """Whether nothing has been stored yet."""
         return not any(self._layers())
 
-    def start(self, rows: DataFrame) -> None:
-        """Store edition 0, unless the table exists already."""
-        if self.is_new:
-            self._snapshots.write(0, rows)
+    def _buckets_of(self, keys: DataFrame | None) -> set[int]:
+        """The buckets that hold the keys; all of them if none are given."""
+        if keys is None or self._n_buckets == 1:
+            return set(range(self._n_buckets))
+        return set(keys.agg(F.collect_set(self._bucket)).first()[0])
+
+    def _write(self, parts: PartedTable, number: int, rows: DataFrame) -> None:
+        parts.write(number, rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET))
 
-    def read(self, edition: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier edition."""
+    def _stored(self, edition: int | None, buckets: set[int]) -> tuple[DataFrame, DataFrame]:
+        """The rows of some buckets in the latest snapshot of each, and in the updates since."""
         snapshot, updates = self._layers(edition)
-        base, changed = self._snapshots.read_parts(snapshot), self._updates.read_parts(updates)
+        numbers, is_latest, missing = [], F.lit(False), set(buckets)
+        for number in reversed(self._snapshots.finished() if snapshot else []):
+            if missing and number <= snapshot[0]:
+                held = missing.intersection(self._snapshots.partitions(number))
+                if held:
+                    is_latest |= (F.col(PART) == number) & F.col(_BUCKET).isin(held)
+                    numbers.append(number)
+                    missing -= held
+        changed = self._updates.read_parts(updates).where(F.col(_BUCKET).isin(buckets))
+        return self._snapshots.read_parts(numbers).where(is_latest), changed
+
+    def _read(self, edition: int | None, buckets: set[int]) -> DataFrame:
+        base, changed = self._stored(edition, buckets)
         rows = base.unionByName(changed)
-        if len(snapshot + updates) > 1:
+        if sum(map(len, self._layers(edition))) > 1:
             newest = changed.groupBy(*self.keys).agg(F.max(PART).alias("_newest")).alias("change")
             replaced = [*self._same_key("stored", "change"), F.col(PART) < F.col("_newest")]
             rows = rows.alias("stored").join(newest, replaced, "left_anti")
-        return rows.drop(PART)
+        return rows.drop(PART, _BUCKET)
+
+    def start(self, rows: DataFrame) -> None:
+        """Store edition 0, unless the table exists already."""
+        if self.is_new:
+            self._write(self._snapshots, 0, rows)
+
+    def read(self, edition: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows or an earlier edition's; ``near`` some keys, only their buckets'."""
+        return self._read(edition, self._buckets_of(near))
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys."""
         same_key = self._same_key("stored", "wanted")
-        return self.read().alias("stored").join(keys.alias("wanted"), same_key, "left_semi")
+        return self.read(near=keys).alias("stored").join(keys.alias("wanted"), same_key, "left_semi")
 
     def newer(self, changes: DataFrame) -> Lookup:
         """Each key's latest change, if it is newer than what the table holds."""
         latest = Lookup.of(latest_per_key(changes, self.keys, self.version))
         if not latest.n_rows or self.is_new:
             return latest
-        snapshot, updates = self._layers()
-        stored = self._snapshots.read_parts(snapshot).unionByName(self._updates.read_parts(updates))
-        rivals = latest.prefilter(stored, self.keys).alias("stored")
+        base, changed = self._stored(None, self._buckets_of(latest.table))
+        rivals = latest.prefilter(base.unionByName(changed), self.keys).alias("stored")
         ours, theirs = (
             F.struct([f"{side}.{name}" for name in self.version]) for side in ("stored", "change")
         )
@@ -97,10 +137,11 @@ class KeyedTable:
     def put(self, rows: DataFrame) -> None:
         """Replace all rows of the keys that occur in ``rows``, as one new edition."""
         snapshot, updates = self._layers()
-        edition = max(snapshot + updates, default=0) + 1
-        self._updates.write(edition, rows)
-        if len(updates) + 1 >= self._updates_per_snapshot:
-            self._snapshots.write(edition, self.read())
+        updates.append(max(snapshot + updates, default=0) + 1)
+        self._write(self._updates, updates[-1], rows)
+        if len(updates) >= self._updates_per_snapshot:
+            touched = {bucket for number in updates for bucket in self._updates.partitions(number)}
+            self._write(self._snapshots, updates[-1], self._read(None, touched))
 
     def merge(self, changes: DataFrame) -> None:
         """Keep each key's newest row. Changes that bring nothing new write nothing."""

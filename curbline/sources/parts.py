@@ -15,7 +15,7 @@ PART = "_part"
 def write_marked(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Replace a folder by Parquet files and, once all of them are there, a marker."""
     marking = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    marking.parquet(folder, mode="overwrite", partitionBy=partition_by)
+    marking.options(partitionOverwriteMode="static").parquet(folder, "overwrite", partition_by)
 
 
 def is_complete(files: FileStore, folder: str) -> bool:
@@ -36,13 +36,17 @@ class PartedTable:
 
     Readers ignore a part without the marker, and the next attempt writes over it. A finished
     part is never written again, which makes units of work and stream batches safe to repeat.
-    There must be only one writer at a time.
+    There must be only one writer at a time. Parts may be divided further by the schema's last
+    column, if that is named as ``partition_by``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._partition_by = partition_by
         self._files = FileStore(spark, path)
 
     def _folder(self, number: int) -> str:
@@ -57,6 +61,10 @@ class PartedTable:
         numbers = self._files.partition_numbers(self.path, PART)
         return [number for number in numbers if number > after and self.has(number)]
 
+    def partitions(self, number: int) -> list[int]:
+        """The values that a part has in the integer column ``partition_by``."""
+        return self._files.partition_numbers(self._folder(number), self._partition_by)
+
     def next_number(self) -> int:
         """The number that follows the last finished part."""
         return max(self.finished(), default=-1) + 1
@@ -64,7 +72,7 @@ class PartedTable:
     def write(self, number: int, rows: DataFrame) -> None:
         """Store rows as the given part, unless that is finished already."""
         if not self.has(number):
-            write_marked(conform(rows, self.schema), self._folder(number))
+            write_marked(conform(rows, self.schema), self._folder(number), self._partition_by)
 
     def read_parts(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given finished parts, with their number in the ``PART`` column."""

@@ -12,12 +12,16 @@ from curbline.geocoder.replies import is_answered, with_outcome
 from curbline.schemas import DATE, LONG, TEXT, TIME, schema_of
 from curbline.sources.keyed import KeyedTable
 from curbline.streaming.job import StreamJob, first_arrivals
+from curbline.workspace import materialize
 
 
 def _count_table(spark: SparkSession, folder: str, keys: StructType, *counts: str) -> KeyedTable:
-    """Totals by key. Each remembers the last batch that it includes, which is its version."""
+    """Totals by key. Each remembers the last batch that it includes, which is its version.
+
+    They grow with time and not with the records, so one bucket holds them.
+    """
     schema = schema_of(keys, **dict.fromkeys(counts, LONG), batch_id=LONG)
-    return KeyedTable(spark, f"{folder}/counts", schema, keys.names, ["batch_id"])
+    return KeyedTable(spark, f"{folder}/counts", schema, keys.names, ["batch_id"], n_buckets=1)
 
 
 class MatchRateMonitor(StreamJob):
@@ -44,18 +48,13 @@ class MatchRateMonitor(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         keys = self._totals.keys
-        counts = (
-            geocode_single(batch, self._index)
-            .groupBy(keys)
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.count_if(is_blank("address")).alias("n_blank"),
-                F.count_if(F.col("score") >= self._min_score).alias("n_matched"),
-            )
-        )
-        earlier = self._totals.rows_of(batch.select(keys).distinct()).drop("batch_id")
+        reduced = materialize(batch.groupBy(*keys, "address").count())
+        conditions = (F.lit(True), is_blank("address"), F.col("score") >= self._min_score)
+        amounts = [F.when(holds, F.col("count")).otherwise(0) for holds in conditions]
+        counts = geocode_single(reduced, self._index).select(*keys, *amounts)
+        earlier = self._totals.rows_of(reduced.select(keys).distinct()).drop("batch_id")
         sums = [F.sum(name).alias(name) for name in self._COUNTS]
-        totals = counts.unionByName(earlier).groupBy(keys).agg(*sums)
+        totals = earlier.union(counts).groupBy(keys).agg(*sums)
         self._totals.merge(totals.withColumn("batch_id", F.lit(batch_id).cast(LONG)))
 
     def read(self) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbline.functions.text import clean_text, is_blank
 from curbline.geocoder.replies import usable_calls
+from curbline.operators.lookup import Lookup
 from curbline.schemas import text_schema
 from curbline.sources.parts import PartedTable
 from curbline.streaming.job import StreamJob, first_arrivals
@@ -20,11 +21,13 @@ class AddressQueue(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         texts = stream.where(~is_blank("address")).select(clean_text("address").alias("clean"))
-        return first_arrivals(texts, "clean").join(self._answered, "clean", "left_anti")
+        return first_arrivals(texts, "clean")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Spark saves a batch's state only when it is read, so a repeated one can't be skipped.
-        self.queue.write(batch_id, materialize(batch))
+        new = Lookup.of(batch)
+        answered = new.prefilter(self._answered, ["clean"])
+        self.queue.write(batch_id, new.table.join(answered, "clean", "left_anti"))
 
     def read(self) -> DataFrame:
         return self.queue.read()

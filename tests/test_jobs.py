@@ -4,11 +4,12 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbline import geocode, query_addresses, read_table, write_table
-from curbline.jobs import changes
+from curbline.jobs import changes, match_cache
 from curbline.jobs.changes import CURRENT_ADDRESSES, FeedTable, GeocodedTable
-from curbline.jobs.lake import build_street_table, land_deliveries
+from curbline.jobs.lake import build_street_table, land_deliveries, read_state
 from curbline.jobs.match_cache import MonthlyGeocoder, cache_savings
 from curbline.jobs.reply_cache import ReplyCache
 from curbline.jobs.resume import ResumableRun
@@ -17,7 +18,7 @@ from curbline.sources.deliveries import read_deliveries
 from curbline.sources.keyed import KeyedTable
 from curbline.workspace import Workspace
 from tests.compare import assert_same_rows, bag, physical_plan
-from tests.odd_rows import HEADER, SEGMENTS, TEXTS, day
+from tests.odd_rows import HEADER, SEGMENTS, TEXTS, day, segment
 
 ELM, OAK = "7 Elm Rd 04501", "50 Oak Ave 04501"
 
@@ -44,6 +45,17 @@ def test_a_table_is_replaced_with_its_schema(spark, addresses):
     assert bag(query_addresses(spark, name)) == {("0", "a"): 1}
 
 
+def test_a_failed_replacement_leaves_the_table_as_it_was(spark):
+    name = Workspace(spark, "test").table("numbers")
+    write_table(spark.range(5), name)
+    failing = spark.range(10, 100).where(F.assert_true(F.col("id") < 95, "made-up failure").isNull())
+    with pytest.raises(Exception, match="made-up failure"):
+        write_table(failing, name)
+    assert bag(read_table(spark, name)) == bag(spark.range(5))
+    assert [table.name for table in spark.catalog.listTables(name.split(".")[0])] == ["numbers"]
+    assert bag(write_table(read_table(spark, name).where("id < 2"), name)) == bag(spark.range(2))
+
+
 def test_landing_twice_leaves_one_copy(spark, frame):
     work = Workspace(spark, "test")
     files = frame([(1, f"{HEADER}\n1,a,b\n2"), (2, "")], "file_id long, csv_text string")
@@ -51,14 +63,17 @@ def test_landing_twice_leaves_one_copy(spark, frame):
         landed = land_deliveries(read_deliveries(files), work.table("in"), work.table("refused"))
     assert bag(landed) == {(1, "1", "a", "b"): 1}
     refused = read_table(spark, work.table("refused"))
-    assert bag(refused) == Counter([(1, "malformed_record", "2"), (2, "empty", "")])
+    assert bag(refused) == Counter([(1, "malformed_record", None, "2"), (2, "empty", 1, "")])
 
 
 def test_the_street_table_is_read_state_by_state(spark, frame, suffixes):
     name = Workspace(spark, "test").table("sides")
+    long_state = "X/" * 150
+    segments = frame([*SEGMENTS, segment(1, "Elm Rd", (2, 4), state=long_state)], STREET_SEGMENTS)
     for _ in range(2):
-        sides = build_street_table(frame(SEGMENTS, STREET_SEGMENTS), suffixes, name)
-    one_state = sides.where("state = 'KY'")
+        build_street_table(segments, suffixes, name)
+    assert bag(read_state(spark, name, long_state), "segment_id", "state") == {(1, long_state): 1}
+    one_state = read_state(spark, name, "KY")
     assert bag(one_state, "segment_id", "side") == {(-10, 0): 1}
     assert "PartitionFilters: [isnotnull(state" in physical_plan(one_state)
 
@@ -89,11 +104,36 @@ def test_the_cache_lasts_from_run_to_run(spark, frame, index, tmp_path):
     cached = files_in(tmp_path / "cache")
     run([OAK, "N/A"], day(31))
     assert files_in(tmp_path / "cache") == cached
-    stored = run([OAK, "N/A", ELM], day(31))
+    stored = run([ELM], day(31))
     expected = [(date(2024, 1, 1), 3, 2, 2, 2), (date(2024, 2, 1), 3, 3, 1, 2)]
     assert bag(cache_savings(stored)) == Counter(expected)
 
 
+def test_a_late_row_adds_to_its_month_and_a_replay_adds_nothing(spark, frame, index, tmp_path):
+    on_time = frame([(str(n), ELM, "site", day(n % 30)) for n in range(100)], ADDRESSES)
+    late = frame([("late", ELM, "site", day(3))], ADDRESSES)
+    geocoder = MonthlyGeocoder(spark, str(tmp_path), index)
+    sizes = [geocoder.run(records).count() for records in (on_time, late, late, on_time)]
+    assert sizes == [100, 101, 101, 101]
+    assert [geocoder.run(late, delivery=7).count() for _ in range(2)] == [102, 102]
+
+
+def test_each_month_matches_just_its_cache_misses(spark, frame, index, tmp_path, monkeypatch):
+    find, asked = match_cache.find_candidates, []
+
+    def noting_find(parsed, streets):
+        asked.append(sorted(street for (street,) in parsed.select("street").collect()))
+        return find(parsed, streets)
+
+    monkeypatch.setattr(match_cache, "find_candidates", noting_find)
+    uses = [(OAK, day(70)), (ELM, day(70)), (OAK, day(40)), (ELM, day(40)), (ELM.lower(), None)]
+    records = frame([("id", text, "site", instant) for text, instant in uses], ADDRESSES)
+    savings = cache_savings(MonthlyGeocoder(spark, str(tmp_path), index).run(records))
+    assert asked == [["ELM RD"], ["OAK AVE"]]
+    expected = {None: 1, date(2024, 2, 1): 1, date(2024, 3, 1): 0}
+    assert dict(savings.select("batch_month", "n_new_keys").collect()) == expected
+
+
 @pytest.mark.parametrize(
     "batches", [[FEED * 2], [FEED[3:], FEED[:1], FEED[1:]]], ids=["at once", "out of order"]
 )
@@ -151,3 +191,25 @@ def test_folding_updates_into_a_snapshot_keeps_every_edition(spark, frame, tmp_p
     assert any((tmp_path / "snapshots").iterdir())
     for edition in (1, 2, 3):
         assert bag(table.read(edition)) == Counter(dict(sum(updates[:edition], [])).items())
+
+
+def test_a_small_merge_reads_and_rewrites_only_its_own_bucket(spark, frame, tmp_path):
+    schema = "key long, version int"
+    rows = frame([(key, 0) for key in range(200)], schema)
+    table = KeyedTable(
+        spark, str(tmp_path), rows.schema, ["key"], ["version"], updates_per_snapshot=2, n_buckets=5
+    )
+    table.start(rows)
+    table.merge(frame([(7, 1)], schema))
+    (own,) = tmp_path.glob("updates/*/_bucket=*")
+    others = [path for path in tmp_path.rglob("part-*") if path.parent.name != own.name]
+    saved = {path: path.read_bytes() for path in others}
+    for path in others:
+        path.write_text("damaged on purpose, so that reading it would fail")
+
+    reopened = KeyedTable(spark, str(tmp_path), rows.schema, ["key"], ["version"], 2)
+    reopened.merge(frame([(7, 2)], "key int, version int"))
+    assert [path.name for path in tmp_path.glob("snapshots/_part=2/_bucket=*")] == [own.name]
+    for path, content in saved.items():
+        path.write_bytes(content)
+    assert bag(reopened.read()) == Counter((key, 2 * (key == 7)) for key in range(200))
