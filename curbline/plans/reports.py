@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.analysis import matches as analysis
+from curbline.analysis.exposure import highway_exposure
 from curbline.dataset import Dataset
 from curbline.geocoder.ranking import keep_single
+from curbline.sources.catalog import write_table
+from curbline.workspace import Workspace
 
 
 def match_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +44,9 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample for manual review: twenty addresses per state and precision."""
     data = Dataset(spark, data_dir)
     return analysis.stratified_sample(keep_single(data.candidates))
+
+
+def geocode_highway_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of each record's nearness to highways that holds no address and no coordinates."""
+    data, work = Dataset(spark, data_dir), Workspace(spark, "highway_exposure")
+    return write_table(highway_exposure(data.read("addresses"), data.index), work.table("exposure"))

@@ -8,6 +8,7 @@ import pytest
 
 from curbline.operators.diameter import diameters
 from curbline.operators.median import geometric_medians
+from curbline.operators.proximity import METRES_PER_DEGREE, line_proximity
 from curbline.plans.streets import zip_median_centers
 from curbline.plans.streets_sql import STREET_TABLE_BUILD
 from tests.compare import run_sql
@@ -19,6 +20,38 @@ def haversine(one, other):
     return 2 * 6_371_000 * math.asin(math.sqrt(math.sin((lat2 - lat1) / 2) ** 2 + across))
 
 
+def measure_all(lat, lon, lines, radius):
+    """The nearest distance and the length within the radius, from the circle's equation."""
+    scale = METRES_PER_DEGREE * np.array([1, math.cos(math.radians(lat))])
+    starts, steps = (lines[:, :2] - (lat, lon)) * scale, (lines[:, 2:] - lines[:, :2]) * scale
+    squares = np.maximum((steps**2).sum(axis=1), 1e-30)
+    foot = -(starts * steps).sum(axis=1) / squares
+    nearest = np.hypot(*(starts + foot.clip(0, 1)[:, None] * steps).T).min()
+    offsets = ((starts + foot[:, None] * steps) ** 2).sum(axis=1)
+    half = np.sqrt(np.maximum(radius**2 - offsets, 0) / squares)
+    return nearest, ((foot + half).clip(0, 1) - (foot - half).clip(0, 1)) @ np.sqrt(squares)
+
+
+def test_proximity_equals_measuring_every_line(frame, draw):
+    def around(lat, lon, spread):
+        return lat + draw.gauss(0, spread), lon + draw.gauss(0, spread)
+
+    towns = [(draw.uniform(-85, 85), draw.uniform(-175, 175)) for _ in range(8)] + [(0.0, 0.0)]
+    starts = [around(*draw.choice(towns[3:]), 0.01) for _ in range(300)]
+    lines = [(*start, *around(*start, 0.005)) for start in starts]
+    lines += [lines[0], (*towns[0], *towns[0]), (*towns[1], towns[1][0], -towns[1][1])]
+    points = [around(*draw.choice(towns), draw.choice([0.01, 0.5])) for _ in range(400)]
+    points += [*towns, (90.0, 180.0), (-90.0, -180.0), (0.0, 180.0)]
+    found = line_proximity(
+        frame([*points, points[0], (None, 1.0)], "lat double, lon double"),
+        frame(lines, "lat_from double, lon_from double, lat_to double, lon_to double"),
+        400,
+    ).collect()
+    assert sorted(row[:2] for row in found) == sorted(points)
+    for lat, lon, *measures in found:
+        assert measures == pytest.approx(measure_all(lat, lon, np.array(lines), 400), abs=1e-4)
+
+
 def test_diameters_equal_the_longest_of_all_pairs(frame, draw):
     groups = {
         "one place": [(40.0, -80.0)] * 3,
