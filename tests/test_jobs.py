@@ -45,6 +45,17 @@ def test_a_table_is_replaced_with_its_schema(spark, addresses):
     assert bag(query_addresses(spark, name)) == {("0", "a"): 1}
 
 
+def test_both_editions_of_a_partitioned_table_keep_their_own_rows(spark):
+    name = Workspace(spark, "test").table("numbers")
+    editions = [spark.range(n, n + 4).withColumn("side", F.col("id") % 2) for n in (0, 10)]
+    for rows in editions:
+        write_table(rows, name, partition_by=["side"])
+    database = name.split(".")[0]
+    tables = sorted(table.name for table in spark.catalog.listTables(database))
+    current, replaced = (bag(spark.table(f"{database}.{table}")) for table in tables)
+    assert [replaced, current] == list(map(bag, editions))
+
+
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark):
     name = Workspace(spark, "test").table("numbers")
     write_table(spark.range(5), name)
