@@ -10,6 +10,7 @@ import os
 from base64 import b64decode
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 from struct import pack
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.llm.batches import limit_arrow_batches
-from curbline.llm.corpus import whole_text
+from curbline.llm.corpus import valid_text
 from curbline.schemas import require_columns
 from curbline.session import ship_with_tasks
 
@@ -164,11 +165,22 @@ def read_ranks(path: str | Path) -> list[bytes]:
     return [by_rank[rank] for rank in range(len(lines))]
 
 
+def _codec_of(shared: Broadcast) -> Codec:
+    """This process's codec. It is kept with the broadcast, so its memos outlive a task."""
+    held = shared.value
+    if "codec" not in held:
+        held["codec"] = Codec(held["tokens"])
+    return held["codec"]
+
+
 @dataclass(frozen=True)
 class Tokenizer:
-    """Encodes and decodes DataFrames. The vocabulary is broadcast, so executors need no file."""
+    """Encodes and decodes DataFrames. The vocabulary is broadcast, so executors need no file.
 
-    _shared: Broadcast
+    ``codec`` gives the codec of whichever process calls it, and may be used inside tasks.
+    """
+
+    codec: Callable[[], Codec]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | Path | None = None) -> "Tokenizer":
@@ -176,15 +188,7 @@ class Tokenizer:
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError(f"Give a rank file, or set TOKENIZER_DIR to the folder of {RANK_FILE}")
         tokens = read_ranks(path or Path(os.environ["TOKENIZER_DIR"], RANK_FILE))
-        return cls(spark.sparkContext.broadcast({"tokens": tokens}))
-
-    @property
-    def codec(self) -> Codec:
-        """This process's codec. It is kept with the broadcast, so its memos outlive a task."""
-        held = self._shared.value
-        if "codec" not in held:
-            held["codec"] = Codec(held["tokens"])
-        return held["codec"]
+        return cls(partial(_codec_of, spark.sparkContext.broadcast({"tokens": tokens})))
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the ``token_ids`` of each whole ``text``, without special tokens.
@@ -194,11 +198,12 @@ class Tokenizer:
         """
         require_columns(docs, "text")
         limit_arrow_batches(docs.sparkSession)
+        codec = self.codec
 
         def encode(texts: pa.Array) -> pa.Array:
-            return self.codec.encode(texts)
+            return codec().encode(texts)
 
-        return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>")(whole_text()))
+        return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>")(valid_text()))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the bytes that the ``token_ids`` stand for as ``decoded``, or replace that column.
@@ -207,8 +212,9 @@ class Tokenizer:
         """
         require_columns(rows, "token_ids")
         limit_arrow_batches(rows.sparkSession)
+        codec = self.codec
 
         def decode(id_lists: pa.Array) -> pa.Array:
-            return self.codec.decode(id_lists)
+            return codec().decode(id_lists)
 
         return rows.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))

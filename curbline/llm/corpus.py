@@ -15,6 +15,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """The ``whole_text`` as Python can take it: with U+FFFD in place of bytes that aren't UTF-8."""
+    return F.make_valid_utf8(whole_text())
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case, and all other letters as they are."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

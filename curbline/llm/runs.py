@@ -35,7 +35,7 @@ TOXICITY_HOLDOUT = (5, 0)
 
 
 def _is_in_fold(n_folds: int, fold: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +109,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and the digests of its ids and of what they decode to."""
     tokenizer = Tokenizer.load(spark)
+    codec = tokenizer.codec
 
     def audit(id_lists: pa.Array) -> pa.Array:
         packed = [ids.values.to_numpy().astype("<u4") for ids in id_lists]
         digests = [
             pa.array([sha256(data).hexdigest() for data in column], pa.string())
-            for column in (packed, tokenizer.codec.decode(id_lists).to_pylist())
+            for column in (packed, codec().decode(id_lists).to_pylist())
         ]
         columns = [id_lists.value_lengths().cast(pa.int64()), *digests]
         return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.llm.batches import limit_arrow_batches
-from curbline.llm.corpus import whole_text
+from curbline.llm.corpus import valid_text
 from curbline.schemas import literal_frame, require_columns
 from curbline.session import ship_with_tasks
 
@@ -37,7 +37,7 @@ def labelled_sample(
     """
     require_columns(docs, "doc_id", "text")
     require_columns(labels, "doc_id", label)
-    texts = docs.select("doc_id", whole_text().alias("text")).where(F.col("text") != "")
+    texts = docs.select("doc_id", valid_text().alias("text")).where(F.col("text") != "")
     texts = texts.withColumn("draw", F.xxhash64("text"))
     known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     drawn = (
@@ -93,7 +93,7 @@ def score_column(docs: DataFrame, scores: Callable[[Sequence[str]], np.ndarray])
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(scores(texts.to_pylist()), pa.float64())
 
-    return F.arrow_udf(score, "double")(whole_text())
+    return F.arrow_udf(score, "double")(valid_text())
 
 
 def with_predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
