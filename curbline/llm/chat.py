@@ -140,8 +140,8 @@ def _turns_of(block: Column) -> Column:
     known = [F.when(block.startswith(opener), name) for name, (opener, _) in MARKERS.items()]
     role = F.coalesce(*known, unescape(F.regexp_extract(block, rf"(?s)\A{_NAMED_OPENER}", 1)))
     body = F.regexp_replace(block, rf"(?s)\A(?:{_any_of(*_OPENERS)}|{_NAMED_OPENER})", "")
-    texts = F.split(body, re.escape(SEPARATOR))
-    return F.transform(texts, lambda text: F.struct(role.alias("role"), unescape(text).alias("text")))
+    texts = F.transform(F.split(body, re.escape(SEPARATOR)), unescape)
+    return F.transform(texts, lambda text: F.struct(role.alias("role"), text.alias("text")))
 
 
 def parse_chats(samples: DataFrame) -> DataFrame:

@@ -189,7 +189,7 @@ def _links(nodes: DataFrame, texts: DataFrame, n_words: int, threshold: Fraction
 
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``digest`` with its ``n_links``, and the ``first`` document and size of its class."""
-    edges = links.select(F.lit(0).alias("scope"), F.col("root").alias("a"), F.col("node").alias("b"))
+    edges = links.select(F.lit(0), "root", "node").toDF("scope", "a", "b")
     components = connected_components(edges).drop("scope")
     totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = totals.join(components.hint("merge"), "node")

@@ -42,7 +42,7 @@ _KINDS = (
     bytes(range(128, 256)),
 )
 _KIND_OF = np.array(
-    [sum(kind * (code in members) for kind, members in enumerate(_KINDS, 1)) for code in range(256)],
+    [sum(kind * (code in codes) for kind, codes in enumerate(_KINDS, 1)) for code in range(256)],
     np.uint8,
 )
 _N_KINDS = len(_KINDS) + 1
@@ -136,7 +136,8 @@ class QualityModel:
         """Each passage's encoding, the two halves of its attention, its merit and its vote."""
         weights = self.weights
         encodings = np.maximum(features @ weights["encoder"] + weights["encoder_bias"], 0)
-        content, gate = np.tanh(encodings @ weights["content"]), sigmoid(encodings @ weights["gate"])
+        content = np.tanh(encodings @ weights["content"])
+        gate = sigmoid(encodings @ weights["gate"])
         # The scorer is linear, so the score of the weighted encoding is the weighted vote.
         votes = encodings @ weights["scorer"] + weights["scorer_bias"]
         return encodings, content, gate, (content * gate) @ weights["attention"], votes

@@ -24,7 +24,7 @@ _WORD = 8
 # For two offsets modulo PERIOD, the shortest step that takes both into the cover.
 _STEPS = np.array(
     [
-        min(step for step in range(PERIOD) if {(a + step) % PERIOD, (b + step) % PERIOD} <= {*COVER})
+        min({(c - a) % PERIOD for c in COVER} & {(c - b) % PERIOD for c in COVER})
         for a in range(PERIOD)
         for b in range(PERIOD)
     ]

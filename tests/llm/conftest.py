@@ -12,6 +12,6 @@ def documents(frame):
 
     def make(rows):
         extra = [F.lit("own").alias(name) for name in CLASHING]
-        return frame(rows, DOCUMENTS).select("*", *extra, F.create_map(F.lit(1), F.lit(2)).alias("a.map"))
+        return frame(rows, DOCUMENTS).select("*", *extra, F.expr("map(1, 2)").alias("a.map"))
 
     return make

@@ -19,13 +19,14 @@ from tests.compare import bag, physical_plan
 from tests.llm.texts import odd_documents, sample_rows
 
 BYTES = [bytes([code]) for code in range(256)]
-SNIPPETS = ["'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "\u3000", "the", "ing", "12", "<|endoftext|>"]
+SNIPPETS = ["'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "\u3000", "the", "ing", "12"]
+SNIPPETS += ["<|endoftext|>"]
 
 
 def library_encoder(tokens):
     ranks = {token: rank for rank, token in enumerate(tokens)}
-    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    settings = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("own", **settings).encode_ordinary
 
 
 def encode(codec, text):
@@ -96,7 +97,7 @@ def test_odd_rows_make_the_round_trip(spark, documents, draw, expected):
 
 
 def test_unknown_ids_decode_to_null(codec, tokens):
-    lists = pa.array([[5, 300], None, [], [5, None], [-1], [len(tokens)], [7]], pa.list_(pa.int32()))
+    lists = pa.array([[5, 300], None, [], [5, None], [-1], [len(tokens)], [7]])
     decoded = [tokens[5] + tokens[300], None, b"", None, None, None, tokens[7]]
     assert codec.decode(lists).to_pylist() == decoded
 
@@ -104,8 +105,8 @@ def test_unknown_ids_decode_to_null(codec, tokens):
 def test_the_run_equals_the_library_in_one_python_step(spark, medium_dir, expected):
     def audit(doc_id, text):
         ids = expected(text)
-        digests = (sha256(data).hexdigest() for data in (pack(f"<{len(ids)}I", *ids), text.encode()))
-        return doc_id, len(ids), *digests
+        packed = pack(f"<{len(ids)}I", *ids)
+        return doc_id, len(ids), sha256(packed).hexdigest(), sha256(text.encode()).hexdigest()
 
     result = runs.bpe_round_trip(spark, medium_dir)
     rows = sample_rows(medium_dir, "documents", "doc_id", "text")

@@ -114,7 +114,7 @@ def test_attention_finds_the_passage_that_decides(draw):
 
 
 def test_unseen_misspellings_are_toxic(insult_model, draw):
-    endings = ["numbskul b1ockhead", "NUMMBSKULL, nincompoops!", "bloockhead nincomp00p", "kind words"]
+    endings = ["numbskul b1ockhead", "NUMMBSKULL, nincompoops!", "bloockhead nincomp00p", "be kind"]
     scores = insult_model.scores([f"{prose(draw, 80)} {ending}" for ending in endings])
     assert (scores >= 0.5).tolist() == [True, True, True, False]
 

@@ -78,7 +78,8 @@ def test_odd_rows_and_the_edges_of_the_rule(documents, draw):
         "no more " * 14,
         f"é{passage[::-1]}é and è{passage[::-1]}è",
     ]
-    across = [(20, passage.upper()[:60]), (21, passage.upper()[60:120]), (22, passage.upper()[:120])]
+    loud = passage.upper()
+    across = [(20, loud[:60]), (21, loud[60:120]), (22, loud[:120])]
     rows = [*odd_documents(draw), *enumerate(texts), *across]
     check(documents(rows), rows, 100)
 

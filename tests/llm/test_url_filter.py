@@ -2,8 +2,6 @@
 
 from collections import Counter
 
-import pytest
-
 from curbline.llm import UrlRule, fit_url_model, judge_urls
 from tests.compare import bag, physical_plan
 

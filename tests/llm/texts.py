@@ -17,7 +17,8 @@ _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
 def prose(draw, n_words):
-    return " ".join("".join(draw.choices("abcdefghé", k=draw.randint(2, 7))) for _ in range(n_words))
+    words = (draw.choices("abcdefghé", k=draw.randint(2, 7)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def odd_documents(draw):
