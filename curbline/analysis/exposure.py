@@ -24,7 +24,7 @@ def highway_exposure(
     radius_m: float = RADIUS_M,
     min_score: float = DEFAULT_MIN_SCORE,
 ) -> DataFrame:
-    """Each record without its ``address``, but with the ``precision`` of its location and two sizes.
+    """Each record without its ``address``, but with its match's ``precision`` and two measures.
 
     ``nearest_m`` is the distance to the nearest highway, however far, and null if there is none.
     ``length_m`` is the length of highway within the radius. All three are null for a record whose

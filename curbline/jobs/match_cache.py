@@ -1,6 +1,6 @@
 """Geocoding through a lasting cache, so that no address is ever matched twice."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.functions.dates import utc_month
@@ -80,7 +80,8 @@ class MonthlyGeocoder:
         texts = materialize(with_address_key(parse_distinct(records, self._index.suffixes)))
         parsed = texts.select("address", ADDRESS_KEY, F.struct(*PARTS).alias("_parts"))
         month = F.coalesce(F.unix_date(utc_month("recorded_at")), F.lit(_NO_MONTH))
-        keyed = salted_join(records, parsed, ["address"], key_counts=texts).withColumn(_MONTH, month)
+        dated = records.withColumn(_MONTH, month)
+        keyed = salted_join(dated, parsed, ["address"], key_counts=texts)
         folder = Workspace(self._spark, "monthly_batches").path("backlog")
         write_marked(keyed, folder, _MONTH)
         return self._spark.read.schema(keyed.schema).parquet(folder)
@@ -108,7 +109,7 @@ class MonthlyGeocoder:
 
 
 def cache_savings(stored_rows: DataFrame) -> DataFrame:
-    """Per month of ``MonthlyGeocoder`` rows: its records, keys, cache misses and matched records."""
+    """Per month of ``MonthlyGeocoder`` rows: records, keys, cache misses and matched records."""
     per_key = (
         stored_rows.where("is_first")
         .groupBy("batch_month", ADDRESS_KEY)

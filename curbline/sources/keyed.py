@@ -118,8 +118,8 @@ class KeyedTable:
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys."""
-        same_key = self._same_key("stored", "wanted")
-        return self.read(near=keys).alias("stored").join(keys.alias("wanted"), same_key, "left_semi")
+        stored = self.read(near=keys).alias("stored")
+        return stored.join(keys.alias("wanted"), self._same_key("stored", "wanted"), "left_semi")
 
     def newer(self, changes: DataFrame) -> Lookup:
         """Each key's latest change, if it is newer than what the table holds."""

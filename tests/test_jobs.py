@@ -59,7 +59,7 @@ def test_both_editions_of_a_partitioned_table_keep_their_own_rows(spark):
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark):
     name = Workspace(spark, "test").table("numbers")
     write_table(spark.range(5), name)
-    failing = spark.range(10, 100).where(F.assert_true(F.col("id") < 95, "made-up failure").isNull())
+    failing = spark.range(10, 100).where("assert_true(id < 95, 'made-up failure') IS NULL")
     with pytest.raises(Exception, match="made-up failure"):
         write_table(failing, name)
     assert bag(read_table(spark, name)) == bag(spark.range(5))

@@ -143,7 +143,7 @@ def test_a_rewrite_is_one_sound_address_or_none(frame):
             f"{plain} street other city street zip",
             None,
         ),
-        ("1 Elm Rd Easton OH 04501; 2 Oak Ave 04501", f"{plain} zip number street street zip", None),
+        ("1 Elm Rd Easton OH 04501; 2 Oak Ave", f"{plain} zip number street street", None),
         (f"1 Elm Rd Easton OH 04501{note}", f"{plain} zip" + " other city" * 80, None),
         (f"1 Elm Rd Easton{note}", "number street street" + " city" * 161, None),
         (f"1 Elm Rd Easton OH 04501{note}", f"{plain} zip" + " other" * 160, "04501"),
