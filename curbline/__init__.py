@@ -19,6 +19,8 @@ from curbline.schemas import GEOCODE_SCHEMA
 from curbline.session import build_session
 from curbline.sources.catalog import query_addresses, read_table, write_table
 from curbline.sources.csv_files import read_addresses_csv, read_csv, write_csv
+from curbline.sources.deliveries import accepted_records, quarantined
+from curbline.sources.delivery_files import read_delivery_files
 from curbline.sources.publishing import write_single_csv
 
 __all__ = [
@@ -26,6 +28,7 @@ __all__ = [
     "Dataset",
     "GeocoderProgram",
     "StreetIndex",
+    "accepted_records",
     "build_session",
     "enrich_chunks",
     "enrich_rows",
@@ -38,9 +41,11 @@ __all__ = [
     "load_suffixes",
     "parse_addresses",
     "parse_match_json",
+    "quarantined",
     "query_addresses",
     "read_addresses_csv",
     "read_csv",
+    "read_delivery_files",
     "read_table",
     "widen_matches",
     "write_csv",
