@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from curbline.llm.batches import in_groups
 from curbline.session import ship_with_tasks
+from curbline.workspace import materialize
 
 ship_with_tasks(__name__)
 
@@ -57,14 +58,24 @@ def _sample_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(list(counted), ["gram", "n"])
 
 
+def _most_frequent(counts: DataFrame) -> np.ndarray:
+    """At most ``MAX_FREQUENT_GRAMS`` of the top grams, picked by a histogram and not by a sort."""
+    graded = materialize(counts.select("gram", F.floor(F.log2("n")).alias("grade")))
+    grades, n_grams = [], 0
+    for grade, size in sorted(graded.groupBy("grade").count().collect(), reverse=True):
+        n_grams += size
+        if n_grams <= MAX_FREQUENT_GRAMS:
+            grades.append(grade)
+    return graded.where(F.col("grade").isin(grades)).select("gram").toArrow()["gram"].to_numpy()
+
+
 def frequent_gram_filter(texts: DataFrame) -> np.ndarray:
     """Flags by the low bits of a hash, set for the grams that are frequent in a sample."""
     phase = F.pmod(F.xxhash64("doc_no"), F.lit(_SAMPLED_ONE_IN)) * _SAMPLED_BYTES
     reached = texts.where(F.octet_length("data") > phase).select("data", phase.alias("phase"))
     sampled = reached.mapInArrow(_sample_grams, "gram long, n long")
     counts = sampled.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= _FREQUENT_FROM)
-    top = counts.orderBy(F.desc("n"), "gram").limit(MAX_FREQUENT_GRAMS).select("gram")
-    grams = top.toArrow()["gram"].to_numpy()
+    grams = _most_frequent(counts)
     flags = np.zeros(_FLAGS_PER_GRAM << (len(grams) - 1).bit_length(), bool)
     flags[grams & len(flags) - 1] = True
     return flags

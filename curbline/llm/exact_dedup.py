@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from curbline.llm.corpus import Corpus, whole_text
 from curbline.operators.skew import salted_join
 from curbline.session import shuffle_width
-from curbline.workspace import materialize
+from curbline.workspace import materialize, materialize_measured
 
 BLOCK_CHARS = 2048
 # One document in so many is looked at to find the values that would swamp a task.
@@ -49,13 +49,14 @@ def _pairs(named: DataFrame) -> DataFrame:
 
 
 def _frequent_names(parts: DataFrame) -> DataFrame:
-    """Negative names for the most frequent values, of which there is at most one for each task.
+    """Negative names for the values that hold more than one task's share of a sample.
 
-    Any other value holds about one task's share of the rows at most.
+    There are fewer of them than there are tasks, so they can be broadcast.
     """
     sample = parts.where(F.pmod(F.xxhash64("doc_no"), F.lit(_SAMPLED_ONE_IN)) == 0)
-    repeated = sample.groupBy("value").count().where(F.col("count") > 1)
-    frequent = repeated.orderBy(F.desc("count"), "value").limit(shuffle_width(parts.sparkSession))
+    counts, sampled = materialize_measured(sample.groupBy("value").count(), n_rows=F.sum("count"))
+    share = (sampled["n_rows"] or 0) / shuffle_width(parts.sparkSession)
+    frequent = counts.where(F.col("count") > max(share, 1))
     listed = frequent.agg(F.sort_array(F.collect_list("value")).alias("all"))
     ranked = listed.select(F.posexplode("all").alias("rank", "value"))
     return ranked.select("value", (-1 - F.col("rank")).cast("long").alias("given"))

@@ -46,10 +46,11 @@ def labelled_sample(
         .groupBy("draw", "n_bytes")
         .agg(F.avg("label") >= 0.5)
         .orderBy("draw")
-        .take(bound.max_documents)
+        .limit(bound.max_documents)
+        .toArrow()
     )
     chosen, room = {}, bound.max_bytes
-    for draw, n_bytes, is_positive in drawn:
+    for draw, n_bytes, is_positive in zip(*drawn.to_pydict().values()):
         if n_bytes <= room:
             chosen[draw], room = is_positive, room - n_bytes
     draws = literal_frame(docs.sparkSession, [[list(chosen)]], "all array<long>")
