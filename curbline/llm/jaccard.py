@@ -39,6 +39,8 @@ BLOCK_SHINGLES = 2**19
 # Groups of more nodes than this get a core, whose centre is drawn from about half as many.
 CROWD = 64
 
+_LARGEST_DRAWN_BYTES = 2**20
+
 
 def _sketch(
     n_words: int, banding: Banding, batches: Iterator[pa.RecordBatch]
@@ -99,7 +101,8 @@ def _with_cores(candidates: DataFrame, threshold: Fraction) -> DataFrame:
     sizes = candidates.groupBy("home").agg(F.count("*").alias("n_rows"))
     crowds = store(sizes.where(F.col("n_rows") > CROWD))
     crowded = salted_join(candidates, crowds, ["home"], key_counts=crowds)
-    sample = crowded.where(F.pmod(F.xxhash64("node"), F.col("n_rows")) < CROWD // 2)
+    is_drawn = F.pmod(F.xxhash64("node"), F.col("n_rows")) < CROWD // 2
+    sample = crowded.where(is_drawn & (F.octet_length("shingles") <= _LARGEST_DRAWN_BYTES))
     centres = sample.groupBy("home").applyInArrow(_centre, "home long, centre binary")
     n_shingles = F.octet_length("shingles") / 8
     return salted_join(candidates, store(centres), ["home"], "left", key_counts=crowds).select(
@@ -115,7 +118,7 @@ def _grouped(nodes: DataFrame) -> DataFrame:
     """Each node with the first node of its ``group``, and the group's blocks and documents."""
     groups = nodes.groupBy("home", "in_core").agg(
         F.min("node").alias("group"),
-        F.ceil(F.sum("weight")).alias("n_blocks"),
+        F.ceil(F.sum(F.least("weight", F.lit(1.0)))).alias("n_blocks"),
         F.sum("n_copies").alias("n_documents"),
     )
     return salted_join(nodes.drop("weight"), groups, ["home", "in_core"])
