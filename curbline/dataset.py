@@ -77,8 +77,8 @@ class Dataset:
 
     @cached_property
     def index(self) -> StreetIndex:
-        """The street sides together with their centroids."""
-        return StreetIndex.from_sides(self.sides, self.suffixes)
+        """The street sides and their centroids, built in the background from the first use on."""
+        return StreetIndex.build(self.read("street_segments"), self.suffixes)
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -88,4 +88,5 @@ class Dataset:
     @cached_property
     def candidates(self) -> DataFrame:
         """The candidates of the distinct address texts."""
-        return find_candidates(self.parsed, self.index)
+        index = self.index
+        return find_candidates(self.parsed, index)

@@ -1,5 +1,6 @@
 """The street data in the form that matching needs, built once and shared by many runs."""
 
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,11 @@ from curbline.geocoder.centroids import block_centroids
 from curbline.geocoder.sides import STATE_KEY, by_state, state_key, street_sides
 from curbline.geocoder.suffixes import Suffixes, load_suffixes
 from curbline.schemas import STREET_SEGMENTS, TEXT, empty_frame, schema_of
-from curbline.workspace import materialize
+from curbline.session import in_background
+from curbline.workspace import materialize, shared_folder
 
 
-@dataclass(frozen=True)
+@dataclass
 class StreetIndex:
     """Street sides and their centroids: distributed tables that are joined, never copied."""
 
@@ -22,8 +24,13 @@ class StreetIndex:
 
     @classmethod
     def build(cls, segments: DataFrame, suffixes: Suffixes) -> "StreetIndex":
-        """Index a raw street database."""
-        return cls.from_sides(materialize(street_sides(segments, suffixes)), suffixes)
+        """Index a raw street database. The caller can go on, and parse addresses meanwhile."""
+
+        def index() -> StreetIndex:
+            return cls.from_sides(materialize(street_sides(segments, suffixes)), suffixes)
+
+        shared_folder(segments.sparkSession)
+        return _PendingIndex(suffixes, in_background(segments.sparkSession, index))
 
     @classmethod
     def from_sides(cls, sides: DataFrame, suffixes: Suffixes) -> "StreetIndex":
@@ -71,7 +78,23 @@ class StreetIndex:
         return self.centroids.where(F.isnull("street"))
 
 
-@dataclass(frozen=True)
+class _PendingIndex(StreetIndex):
+    """An index under construction. Asking for its tables waits for them, or raises its error."""
+
+    def __init__(self, suffixes: Suffixes, built: Future):
+        self.suffixes = suffixes
+        self._built = built
+
+    @property
+    def sides(self) -> DataFrame:
+        return self._built.result().sides
+
+    @property
+    def centroids(self) -> DataFrame:
+        return self._built.result().centroids
+
+
+@dataclass
 class _SavedIndex(StreetIndex):
     """An index in files: its sides and centroids by ``STATE_KEY``, and the states of each zip."""
 

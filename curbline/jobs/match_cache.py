@@ -1,7 +1,10 @@
 """Geocoding through a lasting cache, so that no address is ever matched twice."""
 
+from concurrent.futures import wait
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbline.functions.dates import utc_month
 from curbline.functions.text import is_blank
@@ -28,6 +31,7 @@ from curbline.schemas import (
     empty_frame,
     schema_of,
 )
+from curbline.session import in_background
 from curbline.sources.hadoop import FileStore
 from curbline.sources.parts import PART, PartedTable, is_complete, write_marked
 from curbline.workspace import Workspace, materialize
@@ -65,16 +69,29 @@ class MonthlyGeocoder:
         result = schema_of(records.schema, _ENTRY, MATCH_WITH_STATUS, _USE)
         backlog = self._divide_by_month(records.where(~is_blank("address")))
         content = F.sum(row_hash(records).cast("decimal(38, 0)"))
-        for month, digest in sorted(backlog.groupBy(_MONTH).agg(content).collect()):
-            folder = f"{self._rows_path}/{month}_{digest if delivery is None else delivery}"
-            if not is_complete(self._files, folder):
-                geocoded = self._geocode(backlog.where(F.col(_MONTH) == month))
-                write_marked(conform(geocoded, result), folder)
+        folders = {
+            month: f"{self._rows_path}/{month}_{digest if delivery is None else delivery}"
+            for month, digest in sorted(backlog.groupBy(_MONTH).agg(content).collect())
+        }
+        self._store(backlog, folders, result)
         begun = [f"{self._rows_path}/{name}" for name in self._files.names(self._rows_path)]
         if finished := [folder for folder in begun if is_complete(self._files, folder)]:
             return self._spark.read.schema(result).parquet(*finished)
         return empty_frame(self._spark, result)
 
+    def _store(self, backlog: DataFrame, folders: dict[int, str], result: StructType) -> None:
+        """One pass for each unfinished month. Its rows are written while the next is matched."""
+        writes = []
+        try:
+            for month, folder in folders.items():
+                if not is_complete(self._files, folder):
+                    rows = conform(self._geocode(backlog.where(F.col(_MONTH) == month)), result)
+                    writes.append(in_background(self._spark, write_marked, rows, folder))
+        finally:
+            wait(writes)
+        for write in writes:
+            write.result()
+
     def _divide_by_month(self, records: DataFrame) -> DataFrame:
         """Store the records with their parsed address, so that each pass reads only its month."""
         texts = materialize(with_address_key(parse_distinct(records, self._index.suffixes)))

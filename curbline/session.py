@@ -1,9 +1,10 @@
 """Session settings that suit the jobs, and how work and task code get to the executors."""
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -47,6 +48,14 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(n_cores) if scan.rdd.getNumPartitions() <= n_cores else scan
 
 
+def in_background(spark: SparkSession, work: Callable, *arguments) -> Future:
+    """Start Spark work that the caller's next steps don't need, so that both share the cores."""
+    pool = ThreadPoolExecutor(max_workers=1)
+    started = pool.submit(inheritable_thread_target(spark)(work), *arguments)
+    pool.shutdown(wait=False)
+    return started
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
