@@ -25,7 +25,7 @@ from curbline.llm.corpus import Corpus
 from curbline.llm.minhash import Banding, overlaps, shingle_set
 from curbline.operators.components import connected_components, lowest_connected
 from curbline.operators.skew import salted_join
-from curbline.session import ship_with_tasks
+from curbline.session import ship_with_tasks, shuffle_width
 from curbline.workspace import store
 
 ship_with_tasks(__name__)
@@ -33,7 +33,7 @@ ship_with_tasks(__name__)
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.9999
-# A block holds about so many nodes or so many shingles, whichever is reached first.
+# A block holds at most about so many nodes or so many shingles, whichever is reached first.
 BLOCK_NODES = 768
 BLOCK_SHINGLES = 2**19
 # Groups of more nodes than this get a core, whose centre is drawn from about half as many.
@@ -87,6 +87,12 @@ def _centre(sample: pa.Table) -> pa.Table:
     return sample.select(["home"]).slice(0, 1).append_column("centre", [[centre]])
 
 
+def _block_nodes(candidates: DataFrame) -> float:
+    """One task's share of the candidates, within bounds, so that a large group keeps all busy."""
+    share = candidates.count() / shuffle_width(candidates.sparkSession)
+    return min(max(share, 2 * CROWD), BLOCK_NODES)
+
+
 def _with_cores(candidates: DataFrame, threshold: Fraction) -> DataFrame:
     """Each candidate's ``weight`` in a block, and whether it is ``in_core``; without shingles."""
     close = (1 + threshold) / 2
@@ -104,12 +110,12 @@ def _with_cores(candidates: DataFrame, threshold: Fraction) -> DataFrame:
     is_drawn = F.pmod(F.xxhash64("node"), F.col("n_rows")) < CROWD // 2
     sample = crowded.where(is_drawn & (F.octet_length("shingles") <= _LARGEST_DRAWN_BYTES))
     centres = sample.groupBy("home").applyInArrow(_centre, "home long, centre binary")
-    n_shingles = F.octet_length("shingles") / 8
+    n_shingles, block_nodes = F.octet_length("shingles") / 8, _block_nodes(candidates)
     return salted_join(candidates, store(centres), ["home"], "left", key_counts=crowds).select(
         "node",
         "home",
         "n_copies",
-        F.greatest(n_shingles / BLOCK_SHINGLES, F.lit(1 / BLOCK_NODES)).alias("weight"),
+        F.greatest(n_shingles / BLOCK_SHINGLES, F.lit(1 / block_nodes)).alias("weight"),
         F.arrow_udf(is_close, "boolean")("shingles", "centre").alias("in_core"),
     )
 
@@ -180,10 +186,13 @@ def _links(nodes: DataFrame, texts: DataFrame, n_words: int, threshold: Fraction
     def verify(tile: pa.Table) -> pa.Table:
         return _verify(threshold, tile)
 
+    # Ranges of a hash mix large and small tiles, and give every task about as many rows.
     in_tiles = (
         candidates.join(_seats(memberships, grouped).hint("merge"), "node")
         .select("node", "n_copies", "shingles", F.inline("tiles"))
-        .groupBy("tile")
+        .withColumn("lot", F.xxhash64("tile"))
+        .repartitionByRange(shuffle_width(nodes.sparkSession), "lot")
+        .groupBy("lot", "tile")
         .applyInArrow(verify, "node long, root long, n_links long")
     )
     others_in_core = F.col("n_documents") - F.col("n_copies")
