@@ -8,6 +8,7 @@ same way. Roots are picked by hash, so even a long chain takes a logarithmic num
 
 from collections.abc import Iterator
 from itertools import islice
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -15,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.session import ship_with_tasks
-from curbline.workspace import materialize
+from curbline.workspace import materialize, materialize_measured
 
 ship_with_tasks(__name__)
 
 # A task contracts this many Arrow batches at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 100
+# A task with few edges has little to contract, so a graph gets fewer tasks as it shrinks.
+EDGES_PER_TASK = 100_000
 
 
 def lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -50,21 +53,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each scope is a graph of its own, and a component is named by one of its nodes.
     """
-    return _components(materialize(edges.select("scope", "a", "b").distinct()))
+    return _components(_in_order(materialize(edges.select("scope", "a", "b").distinct())))
+
+
+def _in_order(edges: DataFrame) -> DataFrame:
+    return edges.repartitionByRange("scope", "a", "b")
 
 
 def _components(edges: DataFrame) -> DataFrame:
-    rooted = materialize(
-        edges.repartitionByRange("scope", "a", "b").mapInPandas(
-            _contract, edges.toDF("scope", "node", "root").schema
-        )
-    )
+    rooted = materialize(edges.mapInPandas(_contract, edges.toDF("scope", "node", "root").schema))
     labels = rooted.groupBy("scope", "node").agg(F.min("root").alias("component"))
     ties = rooted.join(labels, ["scope", "node"]).where(F.col("root") != F.col("component"))
-    smaller = materialize(ties.select("scope", "component", "root").distinct().toDF(*edges.columns))
-    if smaller.isEmpty():
+    remaining = ties.select("scope", "component", "root").distinct().toDF(*edges.columns)
+    smaller, size = materialize_measured(remaining, n_edges=F.count("*"))
+    if not size["n_edges"]:
         return labels
-    merged = _components(smaller).toDF("scope", "component", "merged")
+    n_tasks = ceil(size["n_edges"] / EDGES_PER_TASK)
+    merged = _components(_in_order(smaller).coalesce(n_tasks)).toDF("scope", "component", "merged")
     return materialize(
         labels.join(merged, ["scope", "component"], "left").select(
             "scope", "node", F.coalesce("merged", "component").alias("component")

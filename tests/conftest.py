@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from curbline import StreetIndex, build_session, load_suffixes, schemas
 from curbline.dataset import TABLES
-from curbline.operators import skew
+from curbline.operators import components, skew
 from tests import odd_rows
 from tests.tangled_rows import tangled_rows
 
@@ -130,3 +130,4 @@ def as_if_large(configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 20)
