@@ -24,9 +24,10 @@ from curbline.llm.batches import limit_arrow_batches
 from curbline.llm.corpus import Corpus
 from curbline.llm.minhash import Banding, overlaps, shingle_set
 from curbline.operators.components import connected_components, lowest_connected
+from curbline.operators.lookup import Lookup
 from curbline.operators.skew import salted_join
 from curbline.session import ship_with_tasks, shuffle_width
-from curbline.workspace import store
+from curbline.workspace import materialize, store
 
 ship_with_tasks(__name__)
 
@@ -65,7 +66,7 @@ def _memberships(nodes: DataFrame) -> DataFrame:
     """Each node's buckets that hold another too, with their ``n_rows`` and first node."""
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
     sized = entries.groupBy("bucket").agg(F.count("*").alias("n_rows"), F.min("node").alias("home"))
-    shared = store(sized.where(F.col("n_rows") > 1))
+    shared = materialize(sized.where(F.col("n_rows") > 1))
     return salted_join(entries, shared.hint("merge"), ["bucket"], key_counts=shared)
 
 
@@ -105,13 +106,14 @@ def _with_cores(candidates: DataFrame, threshold: Fraction) -> DataFrame:
         return pa.array(verdicts, pa.bool_())
 
     sizes = candidates.groupBy("home").agg(F.count("*").alias("n_rows"))
-    crowds = store(sizes.where(F.col("n_rows") > CROWD))
-    crowded = salted_join(candidates, crowds, ["home"], key_counts=crowds)
+    crowds = Lookup.of(sizes.where(F.col("n_rows") > CROWD))
+    crowded = crowds.joined_to(candidates, ["home"], key_counts=crowds.table)
     is_drawn = F.pmod(F.xxhash64("node"), F.col("n_rows")) < CROWD // 2
     sample = crowded.where(is_drawn & (F.octet_length("shingles") <= _LARGEST_DRAWN_BYTES))
     centres = sample.groupBy("home").applyInArrow(_centre, "home long, centre binary")
     n_shingles, block_nodes = F.octet_length("shingles") / 8, _block_nodes(candidates)
-    return salted_join(candidates, store(centres), ["home"], "left", key_counts=crowds).select(
+    centred = Lookup.of(centres).joined_to(candidates, ["home"], "left", key_counts=crowds.table)
+    return centred.select(
         "node",
         "home",
         "n_copies",
@@ -127,7 +129,7 @@ def _grouped(nodes: DataFrame) -> DataFrame:
         F.ceil(F.sum(F.least("weight", F.lit(1.0)))).alias("n_blocks"),
         F.sum("n_copies").alias("n_documents"),
     )
-    return salted_join(nodes.drop("weight"), groups, ["home", "in_core"])
+    return salted_join(nodes.drop("weight"), groups.hint("merge"), ["home", "in_core"])
 
 
 def _seats(memberships: DataFrame, grouped: DataFrame) -> DataFrame:
@@ -181,7 +183,7 @@ def _links(nodes: DataFrame, texts: DataFrame, n_words: int, threshold: Fraction
     largest = F.min_by("home", F.struct(-F.col("n_rows"), "home")).alias("home")
     homes = memberships.groupBy("node").agg(largest).join(nodes.select("node", "n_copies"), "node")
     candidates = store(_candidates(homes, texts, n_words))
-    grouped = store(_grouped(store(_with_cores(candidates, threshold))))
+    grouped = materialize(_grouped(materialize(_with_cores(candidates, threshold))))
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify(threshold, tile)
@@ -205,7 +207,7 @@ def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     components = connected_components(edges).drop("scope")
     totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = totals.join(components.hint("merge"), "node")
-    labelled = store(
+    labelled = materialize(
         nodes.join(linked.hint("merge"), "node", "left").select(
             "digest",
             "node",
@@ -217,7 +219,8 @@ def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     classes = labelled.groupBy("component").agg(
         F.min("node").alias("first"), F.sum("n_copies").alias("class_size")
     )
-    return salted_join(labelled, classes, ["component"]).drop("node", "n_copies", "component")
+    classified = salted_join(labelled, classes.hint("merge"), ["component"])
+    return classified.drop("node", "n_copies", "component")
 
 
 def _classified(corpus: Corpus, n_words: int, threshold: float, recall: float) -> DataFrame:
@@ -261,7 +264,7 @@ def jaccard_join(
     columns of the four names are replaced, and no rows give no rows.
     """
     corpus = Corpus(docs)
-    classified = store(_classified(corpus, n_words, threshold, recall))
+    classified = materialize(_classified(corpus, n_words, threshold, recall))
     is_first = F.col("doc_no") == F.col("first")
     sizes = classified.where(is_first).select("first", F.col("class_size").alias("n_rows"))
     names = corpus.ids.toDF("first", "class_id").hint("merge")
