@@ -118,14 +118,15 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """Each ``doc_no`` whose ``data`` has repeats, with their byte ranges as ``removed``."""
     pieces = store(_shared(anchored_pieces(texts, length)))
     frequent = pieces.where(_is_frequent())
-    # The copies of a frequent piece are reduced to the first before they are shuffled.
-    originals = store(
+    # The copies of a frequent piece are reduced to the first before they are shuffled. Both
+    # kinds of pieces get their bytes within one query, so Spark shuffles the texts only once.
+    originals = (
         _with_text(frequent, texts, length)
         .groupBy("anchor", "data")
         .agg(F.min(F.struct("doc_no", "start")).alias("first"))
         .select("anchor", "first.*", "data")
     )
-    copies = frequent.join(originals, ["doc_no", "start"], "left_anti").select(
+    copies = frequent.join(originals.hint("merge"), ["doc_no", "start"], "left_anti").select(
         "doc_no", "start", (F.col("start") + F.col("n_starts") + length - 1).alias("end")
     )
     found = (
