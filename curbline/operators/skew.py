@@ -4,12 +4,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.operators.joins import hashed_join
 from curbline.schemas import literal_frame, quoted
-from curbline.session import shuffle_width
+from curbline.session import observed, shuffle_width
 
 SALT = "_salt"
 # So few rows aren't worth splitting, whatever part of the input they are.
@@ -47,11 +47,11 @@ class HotKeys:
         thus at most four for each task, however large the input is, and they can be broadcast.
         """
         n_shares = _SALTS_PER_TASK * shuffle_width(counts.sparkSession)
-        seen = Observation()
-        summed = counts.observe(seen, F.sum("n_rows").alias("total"))
+        summed = counts.observe("all_rows", F.sum("n_rows"))
         large = summed.where(F.col("n_rows") > ROWS_PER_SALT).select(F.xxhash64(*keys), "n_rows")
-        largest = large.orderBy(F.desc("n_rows")).take(n_shares)
-        share = max(ROWS_PER_SALT, seen.get["total"] / n_shares if largest else 0)
+        top = large.orderBy(F.desc("n_rows")).limit(n_shares)
+        largest = top.collect()
+        share = max(ROWS_PER_SALT, observed(top, "all_rows")[0] / n_shares if largest else 0)
         hot = [(key, ceil(n / share)) for key, n in largest if n > share]
         if not hot:
             return cls(keys, None)

@@ -48,6 +48,16 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(n_cores) if scan.rdd.getNumPartitions() <= n_cores else scan
 
 
+def observed(ran: DataFrame, name: str) -> list:
+    """The values that ``DataFrame.observe`` gathered under a name while this very frame ran.
+
+    An ``Observation`` would do too, but in Spark 4.1 it leaves the session unserializable, after
+    which fitted MLlib models fail in it.
+    """
+    values = ran._jdf.queryExecution().observedMetrics().apply(name)
+    return [values.get(place) for place in range(values.size())]
+
+
 def in_background(spark: SparkSession, work: Callable, *arguments) -> Future:
     """Start Spark work that the caller's next steps don't need, so that both share the cores."""
     pool = ThreadPoolExecutor(max_workers=1)

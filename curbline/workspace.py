@@ -5,7 +5,9 @@ import uuid
 from functools import cached_property
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from curbline.session import observed
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -36,9 +38,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
     """``materialize``, and the values of some aggregates, taken on the way at no further job."""
-    seen = Observation()
-    observed = rows.observe(seen, *[total.alias(name) for name, total in totals.items()])
-    return materialize(observed), seen.get
+    watched = rows.observe("totals", *[total.alias(name) for name, total in totals.items()])
+    return materialize(watched), dict(zip(totals, observed(watched, "totals")))
 
 
 def store(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from curbline import Dataset
 from curbline.learning.acceptance import AcceptanceModel, match_features
 from curbline.learning.repair import repair_addresses, rewrite_addresses
 from curbline.learning.tagger import TAGS, AddressTagger, usable_samples
+from curbline.operators.lookup import Lookup
 from curbline.plans import models
 from curbline.plans.replies_sql import REPLY_EXPAND
 from curbline.schemas import TAGGED_ADDRESSES
@@ -31,6 +32,8 @@ def area_under_curve(ratings, labels):
 
 
 def test_acceptance_ranks_held_out_verdicts_better_than_the_score(spark, medium_dir):
+    # Measuring a table must leave the session fit for MLlib.
+    Lookup.of(spark.range(3))
     rated = models.learned_match_acceptance(spark, medium_dir).collect()
     assert all(0 <= row.probability <= 1 for row in rated)
     assert all(row.accept == (row.probability >= 0.5) for row in rated)
