@@ -53,16 +53,16 @@ _LONGEST_MEMO_KEY = 32
 
 
 class _Memo(dict):
-    """A function's results by argument. It starts afresh when full, and skips long arguments."""
+    """A function's results by argument. It starts afresh when full, and skips long texts."""
 
     def __init__(self, function: Callable):
         self._function = function
 
-    def __missing__(self, key):
+    def __missing__(self, key: int | str):
         value = self._function(key)
         if len(self) >= _MEMO_ENTRIES:
             self.clear()
-        if len(key) <= _LONGEST_MEMO_KEY:
+        if isinstance(key, int) or len(key) <= _LONGEST_MEMO_KEY:
             self[key] = value
         return value
 
@@ -90,9 +90,13 @@ class Codec:
         prefixes = (token[:size] for size in range(len(token) - 1, 0, -1))
         return next((self._ranks[prefix] for prefix in prefixes if prefix in self._ranks), None)
 
-    def _merges_back(self, ids: tuple[int, ...]) -> bool:
-        """Whether merging the bytes of one or two tokens by rank gives just those tokens."""
-        tokens, never = [self._tokens[rank] for rank in ids], len(self._tokens)
+    def _merges_back(self, pair: int) -> bool:
+        """Whether merging the bytes of two tokens by rank gives just those tokens.
+
+        A pair is one number, whose two digits are the ids. The first is -1 where there is none.
+        """
+        never = len(self._tokens)
+        tokens = [self._tokens[rank] for rank in divmod(pair, len(self._tokens)) if rank >= 0]
         parts, rank_of = list("".join(tokens)), self._ranks.get
         merges = [rank_of(left + right, never) for left, right in zip(parts, parts[1:])]
         while merges and (best := min(merges)) < never:
@@ -106,23 +110,23 @@ class Codec:
         return parts == tokens
 
     def _backtrack(self, data: str) -> list[int]:
-        sizes, survives = self._sizes, self._survives
+        sizes, survives, base = self._sizes, self._survives, len(self._tokens)
         longest = [None] * (len(data) + 1)
         for last, token in self._automaton.iter(data):
             longest[last + 1 - sizes[token]] = token
-        ids, dead_ends, offset, token = [], set(), 0, longest[0]
+        ids, dead_ends, offset, token = [-1], set(), 0, longest[0]
         while offset < len(data):
             if token is None:
                 dead_ends.add(offset)
                 offset -= sizes[ids[-1]]
                 token = self._shorter[ids.pop()]
-            elif offset + sizes[token] not in dead_ends and survives[(*ids[-1:], token)]:
+            elif offset + sizes[token] not in dead_ends and survives[ids[-1] * base + token]:
                 ids.append(token)
                 offset += sizes[token]
                 token = longest[offset]
             else:
                 token = self._shorter[token]
-        return ids
+        return ids[1:]
 
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode().decode("latin-1")
