@@ -6,10 +6,13 @@ n-grams with the word it stands for.
 
 A few insults must not drown in a long text. So only the n-grams that go most clearly with the
 toxic label get an embedding of their own. All others share one, and count for little in the mean.
+And besides the whole text, each of its overlapping passages is a bag; the worst one decides.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -31,7 +34,10 @@ THRESHOLD = 0.5
 SUBWORD_LENGTHS = range(3, 9)
 VOCABULARY_SIZE = 2048
 EMBEDDING_WIDTH = 16
+PASSAGE_CHARS = 4096
 
+# A passage is two adjacent halves. A half runs on to the end of its last word, if that is near.
+_HALF_PASSAGE = re.compile(rf"(?s).{{1,{PASSAGE_CHARS // 2}}}\S{{0,64}}")
 _HASH_BITS = 22
 _MIXER = np.uint32(0x9E3779B1)
 _CHUNK_CHARS = 2**16
@@ -90,7 +96,7 @@ def _choose_vocabulary(texts: Sequence[str], labels: np.ndarray) -> np.ndarray:
 
 
 def _bags(texts: Sequence[str], vocabulary: np.ndarray) -> Iterator[np.ndarray]:
-    """For a few texts at a time, the share that each embedding row has in each text's mean."""
+    """For a few texts at a time, the weight that each text's subwords give each embedding."""
     row_of = np.full(2**_HASH_BITS, _OTHER, np.uint16)
     row_of[vocabulary] = np.arange(len(vocabulary)) + _END + 1
     for first in range(0, len(texts), 256):
@@ -102,8 +108,13 @@ def _bags(texts: Sequence[str], vocabulary: np.ndarray) -> Iterator[np.ndarray]:
             np.add.at(bags, (owners[known % len(owners)], rows[known]), 1)
             bags[:, _OTHER] += np.bincount(owners, (hashes > 0).sum(0, np.uint8), len(some))
         bags[:, _OTHER] = (bags[:, _OTHER] - bags[:, _END:].sum(axis=1)) * _OTHER_WEIGHT
-        bags[:, _END] = _END_WEIGHT
-        yield (bags / bags.sum(axis=1, keepdims=True)).astype(np.float32)
+        yield bags
+
+
+def _shares(bags: np.ndarray) -> np.ndarray:
+    """The share that each embedding has in the mean of each bag, the end of the text included."""
+    ended = bags + _END_WEIGHT * (np.arange(bags.shape[1]) == _END)
+    return (ended / ended.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -117,7 +128,7 @@ class ToxicityModel:
     def fit(cls, texts: Sequence[str], labels: np.ndarray, n_steps: int = 400) -> "ToxicityModel":
         """Learn the embeddings and the softmax together."""
         vocabulary = _choose_vocabulary(texts, labels)
-        bags = np.concatenate(list(_bags(texts, vocabulary)))
+        bags = np.concatenate(list(map(_shares, _bags(texts, vocabulary))))
         weights = {
             "embeddings": np.zeros((bags.shape[1], EMBEDDING_WIDTH), np.float32),
             "softmax": np.random.default_rng(0).normal(0, 0.3, (EMBEDDING_WIDTH, 2)).astype("f4"),
@@ -142,10 +153,19 @@ class ToxicityModel:
         return sigmoid(toxic - clean)
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
-        """For each text, the probability that it is toxic."""
-        embeddings = self.weights["embeddings"].astype(np.float64)
-        means = [bags @ embeddings for bags in _bags(texts, self.vocabulary)]
-        return self._toxic_share(np.concatenate(means))
+        """For each text, the highest probability of being toxic among it and its passages."""
+        cut = [_HALF_PASSAGE.findall(text) or [""] for text in texts]
+        firsts = np.cumsum([0, *map(len, cut[:-1])])
+        # The column of ones adds up the weight by which a sum of embeddings is divided.
+        embeddings = self.weights["embeddings"]
+        summands = np.column_stack([embeddings, np.ones(len(embeddings))])
+        bags = _bags(list(chain.from_iterable(cut)), self.vocabulary)
+        halves = np.concatenate([some @ summands for some in bags])
+        # Each half ends a passage, except a text's first, whose row takes the whole text.
+        sums = halves + np.roll(halves, 1, axis=0)
+        sums[firsts] = np.add.reduceat(halves, firsts)
+        sums += _END_WEIGHT * summands[_END]
+        return np.maximum.reduceat(self._toxic_share(sums[:, :-1] / sums[:, -1:]), firsts)
 
 
 def fit_toxicity(
@@ -163,8 +183,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``: 1 from the ``threshold`` on.
 
-    A null text is scored as the empty one, and equal texts score alike. Input columns of the two
-    names are replaced, and no rows give no rows. Nothing is shuffled.
+    A text of any length scores at least as high as its worst passage of ``PASSAGE_CHARS``. A null
+    text is scored as the empty one, and equal texts score alike. Input columns of the two names
+    are replaced, and no rows give no rows. Nothing is shuffled.
     """
     return with_predictions(docs, score_column(docs, model.scores), threshold)
 

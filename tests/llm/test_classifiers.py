@@ -9,7 +9,7 @@ import pytest
 
 from curbline.llm import drop_toxic, fit_quality, fit_toxicity, runs, score_quality, score_toxicity
 from curbline.llm.quality import QualityModel, cut_passages, passage_features
-from curbline.llm.toxicity import ToxicityModel
+from curbline.llm.toxicity import PASSAGE_CHARS, ToxicityModel
 from curbline.llm.training import SampleBound, labelled_sample
 from tests.compare import bag
 from tests.conftest import sample_folder
@@ -125,3 +125,11 @@ def test_insults_at_the_end_of_a_long_text_count(insult_model, documents, draw):
     kept = drop_toxic(docs, insult_model)
     assert kept.dtypes == docs.dtypes
     assert sorted(bag(kept, "doc_id", "Score")) == [(1, "own"), (3, "own")]
+
+
+def test_a_few_insults_are_found_anywhere_in_a_long_text(insult_model, draw):
+    text, outburst = prose(draw, 50_000), f" {' '.join(INSULTS * 2)} "
+    places = [0, PASSAGE_CHARS // 2 - 30, PASSAGE_CHARS - 30, len(text) // 2, len(text)]
+    spoiled = [text[:place] + outburst + text[place:] for place in places]
+    scores = insult_model.scores([one for bad in spoiled for one in (bad, text)])
+    assert (scores >= 0.5).tolist() == [True, False] * len(places)
