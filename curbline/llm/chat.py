@@ -12,11 +12,13 @@ already gets one more. So no text can pose as a marker, and every text can be re
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.llm.corpus import whole_text
+from curbline.operators.lookup import Lookup
 from curbline.schemas import require_columns
+from curbline.workspace import store
 
 TURNS_PER_PART = 1024
 TRAINED_ROLE = "assistant"
@@ -100,17 +102,56 @@ def _loss_spans(framed: Column) -> Column:
     return F.aggregate(framed, F.struct(F.lit(len(START)).alias("offset"), none), advance)["spans"]
 
 
-def part_number(turns_per_part: int = TURNS_PER_PART) -> Column:
-    """Which sample of its conversation a ``turn`` belongs to; the first if null or negative."""
-    return F.call_function("div", F.greatest("turn", F.lit(0)), F.lit(turns_per_part))
+def _samples(in_parts: DataFrame) -> DataFrame:
+    framed = (
+        in_parts.groupBy("conv_id", "part", "n_parts")
+        .agg(F.sort_array(F.collect_list("one")).alias("all"))
+        .withColumn("texts", F.col("all.text"))
+        .withColumn("framed", F.flatten(F.transform(_blocks(F.col("all.role")), _framed)))
+    )
+    written = F.transform("framed", lambda one: F.concat(one["before"], one["text"], one["after"]))
+    return framed.select(
+        "conv_id",
+        "part",
+        "n_parts",
+        F.concat_ws("", F.lit(START), written).alias("formatted"),
+        _loss_spans(F.col("framed")).alias("loss_spans"),
+    )
+
+
+def _cut(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part`` by its rank in its conversation, and the number of parts.
+
+    The turns are sorted into slices of even size, and only the slices' counts meet in one task.
+    """
+    # The input partition comes last, so that a turn which is repeated very often spreads.
+    ordered = turns.withColumn("origin", F.spark_partition_id()).orderBy("conv_id", "one", "origin")
+    run = F.struct("conv_id", F.spark_partition_id().alias("slice")).alias("run")
+    placed = store(ordered.select(run, "one", F.monotonically_increasing_id().alias("place")))
+    runs = placed.groupBy("run").agg(F.count("*").alias("n_rows"), F.min("place").alias("first"))
+    in_chat = Window.partitionBy("run.conv_id")
+    n_before = F.sum("n_rows").over(in_chat.orderBy("run.slice")) - F.col("n_rows")
+    totals = {"offset": n_before - F.col("first"), "n_turns": F.sum("n_rows").over(in_chat)}
+    offsets = Lookup.of(runs.withColumns(totals))
+
+    def part_of(rank: Column) -> Column:
+        return F.call_function("div", rank, F.lit(turns_per_part))
+
+    return offsets.joined_to(placed, ["run"], key_counts=offsets.table).select(
+        "run.conv_id",
+        "one",
+        part_of(F.col("place") + F.col("offset")).alias("part"),
+        (part_of(F.col("n_turns") - 1) + 1).alias("n_parts"),
+    )
 
 
 def format_chats(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training samples.
 
-    Gives ``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans``: the ranges
-    ``[start, end)`` of code points that hold the assistant's texts. A conversation is cut into
-    parts at every ``turns_per_part`` turn numbers, which bounds what one task collects.
+    Gives ``conv_id``, the ``part`` from 0 and ``n_parts``, the ``formatted`` text and its
+    ``loss_spans``: the ranges ``[start, end)`` of code points that hold the assistant's texts. A
+    conversation is cut after every ``turns_per_part`` rows, which bounds what one task collects.
+    ``turn`` only gives the order, so it may have gaps or be a time.
 
     A null role or text counts as empty, and a null turn comes first. Rows with the same turn are
     ordered by role and text, and repeated rows each count. Rows without an id form one
@@ -120,20 +161,17 @@ def format_chats(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     if turns_per_part < 1:
         raise ValueError(f"A part needs at least one turn, not {turns_per_part}")
     turn = F.struct("turn", whole_text("role").alias("role"), whole_text().alias("text"))
-    keyed = turns.select("conv_id", part_number(turns_per_part).alias("part"), turn.alias("one"))
-    framed = (
-        keyed.groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("one")).alias("all"))
-        .withColumn("texts", F.col("all.text"))
-        .withColumn("framed", F.flatten(F.transform(_blocks(F.col("all.role")), _framed)))
-    )
-    written = F.transform("framed", lambda one: F.concat(one["before"], one["text"], one["after"]))
-    return framed.select(
-        "conv_id",
-        "part",
-        F.concat_ws("", F.lit(START), written).alias("formatted"),
-        _loss_spans(F.col("framed")).alias("loss_spans"),
+    keyed = turns.select("conv_id", F.xxhash64("conv_id").alias("key"), turn.alias("one"))
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("n_rows"))
+    long_ones = Lookup.of(sizes.where(F.col("n_rows") > turns_per_part))
+    uncut = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+    if not long_ones.n_rows:
+        return _samples(keyed.withColumns(uncut))
+    short, long = (
+        long_ones.joined_to(keyed, ["key"], how, key_counts=long_ones.table)
+        for how in ("left_anti", "left_semi")
     )
+    return _samples(short.withColumns(uncut)).union(_samples(_cut(long, turns_per_part)))
 
 
 def _turns_of(block: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.llm.bpe import Tokenizer
-from curbline.llm.chat import TURNS_PER_PART, format_chats, parse_chats, part_number
+from curbline.llm.chat import TURNS_PER_PART, format_chats, parse_chats
 from curbline.llm.corpus import whole_text
 from curbline.llm.decontamination import find_contamination
 from curbline.llm.exact_dedup import mark_exact_copies, normalized_text
@@ -22,7 +22,6 @@ from curbline.llm.suffix_dedup import remove_repeats
 from curbline.llm.tables import read_documents, read_table
 from curbline.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from curbline.llm.url_filter import UrlRule, fit_url_model, judge_urls
-from curbline.operators.lookup import Lookup
 from curbline.session import ship_with_tasks
 from curbline.workspace import Workspace
 
@@ -137,6 +136,7 @@ def _read_back(turns: DataFrame, turns_per_part: int) -> DataFrame:
     return parse_chats(format_chats(turns, turns_per_part)).select(
         "conv_id",
         "part",
+        "n_parts",
         F.size("turns").alias("n_turns"),
         F.concat_ws("", lines).alias("transcript"),
         "loss_text",
@@ -149,18 +149,14 @@ def chat_audit(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFr
 
     A digest needs a whole conversation in one row, so the parts of long ones are joined again.
     """
-    keyed = turns.select("conv_id", "turn", "role", "text", F.xxhash64("conv_id").alias("key"))
-    long_ones = Lookup.of(keyed.where(part_number(turns_per_part) > 0).select("key").distinct())
-    whole, parts = (
-        _read_back(long_ones.joined_to(keyed, ["key"], how), turns_per_part)
-        for how in ("left_anti", "left_semi")
-    )
+    samples = _read_back(turns, turns_per_part)
+    whole, parts = samples.where(F.col("n_parts") == 1), samples.where(F.col("n_parts") > 1)
     in_order = F.sort_array(F.collect_list(F.struct("part", "transcript", "loss_text")))
     rejoined = parts.groupBy("conv_id").agg(
         *[F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")],
         *[F.concat_ws("", in_order[name]).alias(name) for name in ("transcript", "loss_text")],
     )
-    return rejoined.unionByName(whole.drop("part")).select(
+    return rejoined.unionByName(whole.drop("part", "n_parts")).select(
         "conv_id",
         "n_turns",
         F.sha2("transcript", 256).alias("turns_sha256"),

@@ -3,6 +3,8 @@
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import pytest
+
 from curbline.llm import format_chats, parse_chats
 from curbline.llm.chat import CONTROL_STRINGS
 from curbline.llm.runs import chat_audit
@@ -70,6 +72,22 @@ def test_a_very_long_conversation_is_formatted_in_bounded_parts(frame):
     assert sorted(bag(parts)) == [(0, 1024), (1, 1024), (2, 952)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_tied_and_repeated_turns_are_cut_into_bounded_parts_too(frame, conv_id):
+    rows = [(conv_id, [None, 0][n % 2], "assistant", str(n % 3)) for n in range(100)]
+    turns = frame(rows, TURNS).repartition(5)
+    parts = parse_chats(format_chats(turns, 30)).selectExpr("part", "n_parts", "size(turns)")
+    assert sorted(bag(parts).elements()) == [(0, 4, 30), (1, 4, 30), (2, 4, 30), (3, 4, 10)]
+    assert bag(chat_audit(turns, 30), *AUDIT) == Counter(expected_audit(rows))
+
+
+def test_gaps_between_turn_numbers_cut_nothing(frame):
+    rows = [(1, 5, "user", "Hi"), (1, 10**12, "assistant", "Yes.")]
+    samples = format_chats(frame(rows, TURNS))
+    assert bag(samples, "n_parts", "formatted") == {(1, "<s>[INST]Hi[/INST][ANS]Yes.</s>"): 1}
+
+
 def test_no_rows_give_no_rows(frame):
     assert not bag(chat_audit(frame([], TURNS)), *AUDIT, "formatted_chars")
 
