@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions.text import trigrams
 from curbline.operators.lookup import Lookup
+from curbline.operators.skew import salted_join
 from curbline.workspace import materialize
 
 # Keeps floating-point error from tightening a filter that is meant to let every pair through.
@@ -52,6 +53,16 @@ def _most_shared() -> Column:
     return F.least("left", "other_left", (F.col("size") + F.col("other_size") - unshared) / 2)
 
 
+def _meetings(probes: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
+    """Join both sides, dividing among many tasks each key on which very many pairs meet."""
+    probes, targets = materialize(probes), materialize(targets)
+    n_probes = probes.groupBy(*keys).agg(F.count("*").alias("n_probes"))
+    n_targets = targets.groupBy(*keys).agg(F.count("*").alias("n_targets"))
+    both = n_probes.join(n_targets.hint("merge"), keys)
+    n_pairs = both.withColumn("n_rows", F.col("n_probes") * F.col("n_targets"))
+    return salted_join(probes, targets.hint("merge"), keys, key_counts=n_pairs)
+
+
 def similar_names(
     names: DataFrame, others: DataFrame, scope: str, name: str, min_similarity: float
 ) -> DataFrame:
@@ -77,7 +88,7 @@ def similar_names(
     )
     shared = F.size(F.array_intersect(trigrams(name), trigrams("neighbour")))
     return (
-        probes.join(targets.hint("merge"), ["trigram", scope])
+        _meetings(probes, targets, ["trigram", scope])
         .where(_similarity(_most_shared()) >= bar)
         .select(scope, name, "neighbour", _similarity(shared).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)

@@ -159,6 +159,14 @@ def test_similar_names_are_all_found_once(frame, draw, bar):
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_names_that_all_meet_on_one_trigram_are_salted(frame):
+    names = [("XA", "A" * length) for length in range(3, 23)]
+    pairs = similar_names(frame(names, NAMES), frame(names, NAMES), "scope", "name", 0.5)
+    assert SALT in physical_plan(pairs)
+    assert bag(pairs) == Counter((*one, other, 1.0) for one, (_, other) in product(names, names))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_components_of_chains_stars_and_random_graphs(frame, draw):
     chain = draw.sample(range(10**6), 1500)
