@@ -11,6 +11,7 @@ from curbline.geocoder.sides import STATE_KEY, by_state, state_key, street_sides
 from curbline.geocoder.suffixes import Suffixes, load_suffixes
 from curbline.schemas import STREET_SEGMENTS, TEXT, empty_frame, schema_of
 from curbline.session import in_background
+from curbline.sources.hadoop import replacing
 from curbline.workspace import materialize, shared_folder
 
 
@@ -52,16 +53,16 @@ class StreetIndex:
         return _SavedIndex(suffixes, *whole, tables, spark.read.parquet(f"{folder}/zip_states"))
 
     def save(self, folder: str) -> None:
-        """Store the index by state and clustered by block, replacing an earlier one."""
-        for name, table in (
-            ("sides", by_state(self.sides, "zip", "street")),
-            ("centroids", by_state(self.centroids, "block", "street")),
-        ):
-            writer = table.write.options(partitionOverwriteMode="static")
-            writer.parquet(f"{folder}/{name}", "overwrite", STATE_KEY)
-        zip_states = self.sides.select("zip", state_key(F.col("state"))).distinct()
-        zip_states.write.parquet(f"{folder}/zip_states", "overwrite")
-        self.suffixes.table.write.parquet(f"{folder}/suffixes", "overwrite")
+        """Store the index by state and clustered by block, ``replacing`` an earlier one whole."""
+        with replacing(self.sides.sparkSession, folder) as path:
+            for name, table in (
+                ("sides", by_state(self.sides, "zip", "street")),
+                ("centroids", by_state(self.centroids, "block", "street")),
+            ):
+                table.write.parquet(f"{path}/{name}", partitionBy=STATE_KEY)
+            zip_states = self.sides.select("zip", state_key(F.col("state"))).distinct()
+            zip_states.write.parquet(f"{path}/zip_states")
+            self.suffixes.table.write.parquet(f"{path}/suffixes")
 
     def near(self, parsed: DataFrame) -> "StreetIndex":
         """An index that holds at least all that these parsed addresses can match."""

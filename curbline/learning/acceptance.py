@@ -9,12 +9,13 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.analysis.replies import with_verdicts
 from curbline.functions.text import clean_text, trigrams
 from curbline.geocoder.replies import expand_replies
+from curbline.sources.hadoop import replacing
 from curbline.workspace import materialize
 
 _PRECISIONS = ("range", "intersection", "street", "zip", "city")
@@ -89,8 +90,9 @@ class AcceptanceModel:
         return cls(LogisticRegressionModel.load(path))
 
     def save(self, path: str) -> None:
-        """Store the model for later batches, replacing an earlier one."""
-        self.regression.write().overwrite().save(path)
+        """Store the model for later batches, ``replacing`` an earlier one."""
+        with replacing(SparkSession.active(), path) as new:
+            self.regression.save(new)
 
     def rate(self, features: DataFrame) -> DataFrame:
         """Add the ``probability`` that a match would be accepted, and whether to ``accept`` it."""

@@ -12,12 +12,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.learning.word_features import N_BUCKETS, word_buckets
 from curbline.schemas import INT, schema_of
 from curbline.session import ship_with_tasks
+from curbline.sources.hadoop import replacing
 from curbline.workspace import materialize
 
 ship_with_tasks(__name__)
@@ -84,8 +85,9 @@ class AddressTagger:
         return cls(LogisticRegressionModel.load(path))
 
     def save(self, path: str) -> None:
-        """Store the tagger for later batches, replacing an earlier one."""
-        self.regression.write().overwrite().save(path)
+        """Store the tagger for later batches, ``replacing`` an earlier one."""
+        with replacing(SparkSession.active(), path) as new:
+            self.regression.save(new)
 
     def _predicted_tags(self) -> Column:
         weights = np.ascontiguousarray(self.regression.coefficientMatrix.toArray().T, np.float32)

@@ -1,6 +1,8 @@
 """The few file operations that Spark has no API for, on any file system that it can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -89,3 +91,34 @@ class WorkingFolder(FileStore):
         own = f"{self.path}/{relative}"
         self._system.delete(self._path(own), True)
         return not self.exists(own)
+
+    def swap_in(self, relative: str, folder: str) -> None:
+        """Put a subfolder in the place of ``folder``, which is kept as ``<folder>.replaced-*``."""
+        replaced = f"{folder}.replaced-{self.token}"
+        try:
+            if self.exists(folder):
+                self.move(folder, replaced)
+            self.move(f"{self.path}/{relative}", folder)
+        finally:
+            if self.exists(replaced) and not self.exists(folder):
+                self.move(replaced, folder)
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new path to write to, which is ``folder`` once the block has ended well.
+
+    An earlier folder stays in use until then, and is never removed. Without one nothing is
+    renamed, which would mean a copy on an object store.
+    """
+    stem = folder.rstrip("/")
+    working = WorkingFolder(spark, f"{stem}.working-")
+    if not working.exists(stem):
+        yield stem
+        return
+    try:
+        yield f"{working.path}/ready"
+        working.swap_in("ready", stem)
+        spark.catalog.refreshByPath(stem)
+    finally:
+        working.remove()

@@ -1,5 +1,6 @@
 """A Parquet folder that grows by numbered parts, each of which counts whole or not at all."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,16 @@ PART = "_part"
 
 
 def write_marked(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    """Replace a folder by Parquet files and, once all of them are there, a marker."""
+    """Fill a folder with Parquet files and, once all of them are there, a marker.
+
+    What an earlier attempt left there is set aside under a hidden name, which readers pass over.
+    """
+    files = FileStore(rows.sparkSession, folder)
+    if files.exists(folder):
+        parent, _, name = files.uri.rpartition("/")
+        files.move(folder, f"{parent}/.{name}.abandoned-{uuid.uuid4().hex}")
     marking = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    marking.options(partitionOverwriteMode="static").parquet(folder, "overwrite", partition_by)
+    marking.parquet(folder, partitionBy=partition_by)
 
 
 def is_complete(files: FileStore, folder: str) -> bool:
@@ -34,7 +42,7 @@ def divide_into_batches(rows: DataFrame, folder: str, n_batches: int) -> list[st
 class PartedTable:
     """Parts are subfolders, and Spark's ``_SUCCESS`` marker says that one is complete.
 
-    Readers ignore a part without the marker, and the next attempt writes over it. A finished
+    Readers ignore a part without the marker, and the next attempt sets it aside. A finished
     part is never written again, which makes units of work and stream batches safe to repeat.
     There must be only one writer at a time. Parts may be divided further by the schema's last
     column, if that is named as ``partition_by``.
