@@ -8,6 +8,8 @@ are candidates. No pair ever becomes a row, however large a bucket is:
   returns a row for each node in it, so every pair is judged exactly once.
 - In a crowded group, the nodes within half the allowed distance of its centre form a core. The
   Jaccard distance is a metric, so all of them are linked, and they need no tiles among themselves.
+- Where links needn't be counted, a core only has to be connected. Crowded groups are then scouted
+  at linear cost, and what this connects, within a group or across several, becomes one core.
 """
 
 from collections.abc import Iterator
@@ -39,6 +41,10 @@ BLOCK_NODES = 768
 BLOCK_SHINGLES = 2**19
 # Groups of more nodes than this get a core, whose centre is drawn from about half as many.
 CROWD = 64
+# Scouting deals a group out to random blocks so many times.
+SCOUTING_DEALS = 2
+# Unless a group has more blocks than this, scouting costs more than it saves.
+SCOUTED_BLOCKS = 4
 
 _LARGEST_DRAWN_BYTES = 2**20
 
@@ -95,15 +101,15 @@ def _block_nodes(candidates: DataFrame) -> float:
 
 
 def _with_cores(candidates: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each candidate's ``weight`` in a block, and whether it is ``in_core``; without shingles."""
+    """Each candidate's ``weight`` in a block, its ``closeness`` to the centre, and ``in_core``."""
     close = (1 + threshold) / 2
 
-    def is_close(sets: pa.Array, centres: pa.Array) -> pa.Array:
-        verdicts = []
-        for shingles, centre in zip(_unpacked(sets), _unpacked(centres)):
-            shared = len(np.intersect1d(shingles, centre, assume_unique=True)) if len(centre) else 0
-            verdicts.append(shared >= close * (len(shingles) + len(centre) - shared))
-        return pa.array(verdicts, pa.bool_())
+    def count_shared(sets: pa.Array, centres: pa.Array) -> pa.Array:
+        counts = [
+            len(np.intersect1d(shingles, centre, assume_unique=True)) if len(centre) else 0
+            for shingles, centre in zip(_unpacked(sets), _unpacked(centres))
+        ]
+        return pa.array(counts, pa.int64())
 
     sizes = candidates.groupBy("home").agg(F.count("*").alias("n_rows"))
     crowds = Lookup.of(sizes.where(F.col("n_rows") > CROWD))
@@ -113,23 +119,28 @@ def _with_cores(candidates: DataFrame, threshold: Fraction) -> DataFrame:
     centres = sample.groupBy("home").applyInArrow(_centre, "home long, centre binary")
     n_shingles, block_nodes = F.octet_length("shingles") / 8, _block_nodes(candidates)
     centred = Lookup.of(centres).joined_to(candidates, ["home"], "left", key_counts=crowds.table)
-    return centred.select(
+    n_shared = F.col("n_shared")
+    n_either = n_shingles + F.coalesce(F.octet_length("centre") / 8, F.lit(0)) - n_shared
+    counted = F.arrow_udf(count_shared, "long")("shingles", "centre")
+    return centred.withColumn("n_shared", counted).select(
         "node",
         "home",
         "n_copies",
         F.greatest(n_shingles / BLOCK_SHINGLES, F.lit(1 / block_nodes)).alias("weight"),
-        F.arrow_udf(is_close, "boolean")("shingles", "centre").alias("in_core"),
+        (n_shared / n_either).alias("closeness"),
+        (n_shared * close.denominator >= n_either * close.numerator).alias("in_core"),
     )
 
 
 def _grouped(nodes: DataFrame) -> DataFrame:
     """Each node with the first node of its ``group``, and the group's blocks and documents."""
+    nodes = materialize(nodes)
     groups = nodes.groupBy("home", "in_core").agg(
         F.min("node").alias("group"),
         F.ceil(F.sum(F.least("weight", F.lit(1.0)))).alias("n_blocks"),
         F.sum("n_copies").alias("n_documents"),
     )
-    return salted_join(nodes.drop("weight"), groups.hint("merge"), ["home", "in_core"])
+    return materialize(salted_join(nodes, groups.hint("merge"), ["home", "in_core"]))
 
 
 def _seats(memberships: DataFrame, grouped: DataFrame) -> DataFrame:
@@ -177,36 +188,119 @@ def _verify(threshold: Fraction, tile: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
 
-def _links(nodes: DataFrame, texts: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
-    """Rows of ``node``, a ``root`` that it is connected to, and a part of its ``n_links``."""
-    memberships = store(_memberships(nodes))
-    largest = F.min_by("home", F.struct(-F.col("n_rows"), "home")).alias("home")
-    homes = memberships.groupBy("node").agg(largest).join(nodes.select("node", "n_copies"), "node")
-    candidates = store(_candidates(homes, texts, n_words))
-    grouped = materialize(_grouped(materialize(_with_cores(candidates, threshold))))
+def _tile_links(seated: DataFrame, threshold: Fraction) -> DataFrame:
+    """Send candidates to their ``tiles``, and give the rows of ``_verify`` for each tile."""
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify(threshold, tile)
 
     # Ranges of a hash mix large and small tiles, and give every task about as many rows.
-    in_tiles = (
-        candidates.join(_seats(memberships, grouped).hint("merge"), "node")
-        .select("node", "n_copies", "shingles", F.inline("tiles"))
+    return (
+        seated.select("node", "n_copies", "shingles", F.inline("tiles"))
         .withColumn("lot", F.xxhash64("tile"))
-        .repartitionByRange(shuffle_width(nodes.sparkSession), "lot")
+        .repartitionByRange(shuffle_width(seated.sparkSession), "lot")
         .groupBy("lot", "tile")
         .applyInArrow(verify, "node long, root long, n_links long")
     )
+
+
+def _core_links(grouped: DataFrame) -> DataFrame:
     others_in_core = F.col("n_documents") - F.col("n_copies")
-    return in_tiles.union(grouped.where("in_core").select("node", "group", others_in_core))
+    return grouped.where("in_core").select("node", "group", others_in_core)
+
+
+def _components(links: DataFrame) -> DataFrame:
+    edges = links.select(F.lit(0), "root", "node").toDF("scope", "a", "b")
+    return connected_components(edges).drop("scope")
+
+
+def _hubs(crowds: DataFrame, memberships: DataFrame) -> DataFrame:
+    """For each crowd, its most central ``node``, and the most central one of a crowd next to it.
+
+    The variants of one original fall into several groups, of which only one holds the original.
+    """
+    own = crowds.select("home", "n_blocks", "closest", "closest.node")
+    in_buckets = own.join(memberships.select("node", "bucket").hint("merge"), "node")
+    best = in_buckets.groupBy("bucket").agg(F.max("closest").alias("best"))
+    both = F.array_distinct(F.array(F.max("node"), F.max("best")["node"]))
+    found = in_buckets.join(best.hint("merge"), "bucket").groupBy("home", "n_blocks")
+    return found.agg(both.alias("both")).withColumn("node", F.explode("both"))
+
+
+def _scouts(candidates: DataFrame, memberships: DataFrame, crowds: Lookup) -> DataFrame:
+    """The crowds' nodes with their ``tiles``: a random block in each deal, and all for a hub."""
+
+    def seat(deal: int, block: Column) -> Column:
+        tile = F.array("home", F.lit(deal), block)
+        return F.struct(tile.alias("tile"), F.lit(False).alias("is_right"))
+
+    drawn = [
+        seat(deal, F.pmod(F.xxhash64("node", F.lit(deal)), F.col("n_blocks")))
+        for deal in range(SCOUTING_DEALS)
+    ]
+    blocks = F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)
+    everywhere = F.transform(blocks, lambda block: seat(0, block))
+    members = crowds.joined_to(candidates, ["home"], key_counts=crowds.table)
+    hubs = candidates.drop("home").join(_hubs(crowds.table, memberships).hint("merge"), "node")
+    carried = ("node", "n_copies", "shingles")
+    seated = members.select(*carried, F.array(*drawn).alias("tiles"))
+    return seated.union(hubs.select(*carried, everywhere))
+
+
+def _with_wider_cores(
+    grouped: DataFrame, candidates: DataFrame, memberships: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """Regroup the nodes, so that each core is the largest part that scouting shows connected.
+
+    Hubs tie in the variants of one original, and random blocks the nodes with many partners.
+    Those that stay outside still get all their tiles, so no connection is lost.
+    """
+    homes = (
+        grouped.groupBy("home", "in_core", "n_blocks")
+        .agg(F.count("*").alias("n_rows"), F.max(F.struct("closeness", "node")).alias("closest"))
+        .groupBy("home")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("n_rows", "n_blocks")],
+            F.max("closest").alias("closest"),
+        )
+    )
+    crowds = Lookup.of(homes.where(F.col("n_rows") > CROWD))
+    if crowds.table.where(F.col("n_blocks") > SCOUTED_BLOCKS).isEmpty():
+        return grouped
+    scouted = _tile_links(_scouts(candidates, memberships, crowds), threshold)
+    parts = _components(scouted.union(_core_links(grouped)))
+    labelled = materialize(grouped.join(parts.hint("merge"), "node", "left"))
+    sizes = labelled.dropna(subset="component").groupBy("home", "component").count()
+    cores = sizes.groupBy("home").agg(F.max(F.struct("count", "component")).alias("core"))
+    in_core = F.coalesce(F.col("component") == F.col("core.component"), F.lit(False))
+    home = F.when(in_core, F.col("component")).otherwise(F.col("home"))
+    joined = salted_join(labelled, cores.hint("merge"), ["home"], "left", key_counts=crowds.table)
+    marked = joined.withColumns({"home": home, "in_core": in_core})
+    return _grouped(marked.select("node", "home", "n_copies", "weight", "in_core"))
+
+
+def _links(
+    nodes: DataFrame, texts: DataFrame, n_words: int, threshold: Fraction, count_links: bool
+) -> DataFrame:
+    """Rows of ``node``, a ``root`` that it is connected to, and a part of its ``n_links``.
+
+    The last mean nothing without ``count_links``.
+    """
+    memberships = store(_memberships(nodes))
+    largest = F.min_by("home", F.struct(-F.col("n_rows"), "home")).alias("home")
+    homes = memberships.groupBy("node").agg(largest).join(nodes.select("node", "n_copies"), "node")
+    candidates = store(_candidates(homes, texts, n_words))
+    grouped = _grouped(_with_cores(candidates, threshold))
+    if not count_links:
+        grouped = _with_wider_cores(grouped, candidates, memberships, threshold)
+    seated = candidates.join(_seats(memberships, grouped).hint("merge"), "node")
+    return _tile_links(seated, threshold).union(_core_links(grouped))
 
 
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``digest`` with its ``n_links``, and the ``first`` document and size of its class."""
-    edges = links.select(F.lit(0), "root", "node").toDF("scope", "a", "b")
-    components = connected_components(edges).drop("scope")
     totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = totals.join(components.hint("merge"), "node")
+    linked = totals.join(_components(links).hint("merge"), "node")
     labelled = materialize(
         nodes.join(linked.hint("merge"), "node", "left").select(
             "digest",
@@ -223,7 +317,9 @@ def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return classified.drop("node", "n_copies", "component")
 
 
-def _classified(corpus: Corpus, n_words: int, threshold: float, recall: float) -> DataFrame:
+def _classified(
+    corpus: Corpus, n_words: int, threshold: float, recall: float, *, count_links: bool
+) -> DataFrame:
     """Each ``doc_no`` that has words, with the columns of ``_classes``."""
     if n_words < 1:
         raise ValueError(f"A shingle needs at least one word, not {n_words}")
@@ -238,7 +334,8 @@ def _classified(corpus: Corpus, n_words: int, threshold: float, recall: float) -
             F.first("bands").alias("bands"),
         )
     )
-    links = store(_links(nodes, texts, n_words, Fraction(threshold).limit_denominator()))
+    exact_threshold = Fraction(threshold).limit_denominator()
+    links = store(_links(nodes, texts, n_words, exact_threshold, count_links))
     counts = nodes.select("digest", F.col("n_copies").alias("n_rows"))
     members, classes = sketches.select("doc_no", "digest"), _classes(nodes, links).hint("merge")
     return salted_join(members, classes, ["digest"], key_counts=counts).drop("digest")
@@ -264,7 +361,7 @@ def jaccard_join(
     columns of the four names are replaced, and no rows give no rows.
     """
     corpus = Corpus(docs)
-    classified = materialize(_classified(corpus, n_words, threshold, recall))
+    classified = materialize(_classified(corpus, n_words, threshold, recall, count_links=True))
     is_first = F.col("doc_no") == F.col("first")
     sizes = classified.where(is_first).select("first", F.col("class_size").alias("n_rows"))
     names = corpus.ids.toDF("first", "class_id").hint("merge")
@@ -285,5 +382,5 @@ def drop_near_copies(
 ) -> DataFrame:
     """The first document of each class of ``jaccard_join``, with its own columns unchanged."""
     corpus = Corpus(docs)
-    classified = _classified(corpus, n_words, threshold, recall)
+    classified = _classified(corpus, n_words, threshold, recall, count_links=False)
     return corpus.without(classified.where(F.col("doc_no") != F.col("first")))

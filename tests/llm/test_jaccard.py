@@ -89,6 +89,27 @@ def test_large_groups_are_cut_into_blocks_and_cores(documents, draw, monkeypatch
     assert bag(jaccard_join(documents(rows)), *RESULT) == brute_force(rows)
 
 
+def test_scouting_spares_most_tiles_and_loses_no_connection(documents, draw, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_NODES", 10)
+    monkeypatch.setattr(jaccard, "CROWD", 20)
+    n_seats, tile_links = [], jaccard._tile_links
+
+    def counting(seated, threshold):
+        n_seats.append(seated.selectExpr("sum(size(tiles))").first()[0])
+        return tile_links(seated, threshold)
+
+    monkeypatch.setattr(jaccard, "_tile_links", counting)
+    original = prose(draw, 200)
+    texts = [original, *(edited(draw, original, 3) for _ in range(600))]
+    # Some hang on by one link to a variant, and some are just too far from everything.
+    texts += [edited(draw, variant, 3) for variant in texts[1:6]]
+    texts += [edited(draw, original, 7) for _ in range(5)]
+    rows = list(enumerate(draw.sample(texts, len(texts))))
+    expected = Counter((doc_id,) for doc_id, *_, kept in brute_force(rows) if kept)
+    assert bag(drop_near_copies(documents(rows)), "doc_id") == expected
+    assert sum(n_seats) < len(rows) ** 2 / jaccard.BLOCK_NODES / 2
+
+
 def test_one_document_of_each_class_stays(documents, draw):
     text = prose(draw, 100)
     docs = documents([(3, text), (2, f"{text} more"), (4, prose(draw, 100)), (5, None), (6, None)])
