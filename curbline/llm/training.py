@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from curbline.llm.batches import limit_arrow_batches
 from curbline.llm.corpus import valid_text
+from curbline.operators.skew import estimate_counts, salted_join
 from curbline.schemas import literal_frame, require_columns
 from curbline.session import ship_with_tasks
 
@@ -39,12 +40,18 @@ def labelled_sample(
     require_columns(labels, "doc_id", label)
     texts = docs.select("doc_id", valid_text().alias("text")).where(F.col("text") != "")
     texts = texts.withColumn("draw", F.xxhash64("text"))
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
+    votes = (
+        labels.select("doc_id", F.col(label).try_cast("double").alias("label"))
+        .where(F.col("label").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.sum(2 * F.col("label") - 1).alias("margin"))
+    )
+    sizes = texts.select("doc_id", "draw", F.octet_length("text").alias("n_bytes"))
+    id_counts = estimate_counts(docs.select("doc_id"), ["doc_id"])
     drawn = (
-        texts.select("doc_id", "draw", F.octet_length("text").alias("n_bytes"))
-        .join(known.where(F.col("label").isin(0, 1)).hint("merge"), "doc_id")
+        salted_join(sizes, votes.hint("merge"), ["doc_id"], key_counts=id_counts)
         .groupBy("draw", "n_bytes")
-        .agg(F.avg("label") >= 0.5)
+        .agg(F.sum("margin") >= 0)
         .orderBy("draw")
         .limit(bound.max_documents)
         .toArrow()

@@ -86,6 +86,15 @@ def test_the_sample_keeps_to_its_bound_with_whole_texts(documents, frame, bound,
     assert (empty, values.tolist()) == ("", [0, *(int(text) % 2 for text in texts)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_labels_of_a_frequent_id_vote_and_junk_is_ignored(documents, frame):
+    docs = documents([(1, "often")] * 200 + [(2, "tied"), (3, "junk")])
+    votes = [(1, "0")] * 101 + [(1, "1")] * 100 + [(2, "0"), (2, "1"), (3, "0.7"), (3, "maybe")]
+    labels = frame(votes, "doc_id int, toxic string")
+    texts, values = labelled_sample(docs, labels, "toxic", SampleBound())
+    assert dict(zip(texts, values)) == {"": 0, "often": 0, "tied": 1}
+
+
 def test_the_attention_gradients_match_finite_differences(draw):
     texts, labels = [prose(draw, 150), "$$ BUY $$ " * 40 + prose(draw, 90), ""], np.array([1, 0, 0])
     passages, sizes = cut_passages(texts)
