@@ -35,6 +35,8 @@ class UrlRule:
     def __post_init__(self):
         if self.verdict not in ("allow", "block"):
             raise ValueError(f"A rule must allow or block, not {self.verdict!r}")
+        # Hosts are compared with A to Z in lower case, which is all that bytes change.
+        object.__setattr__(self, "host", self.host.encode().lower().decode())
 
     @property
     def name(self) -> str:

@@ -60,3 +60,10 @@ def test_examples_of_one_kind_give_a_constant_model(frame):
     assert bag(judge_urls(frame([("http://b.org/",)], "url string"), model), "verdict") == {
         ("block",): 1
     }
+
+
+def test_the_host_of_a_rule_fits_in_any_case(frame):
+    pages = frame([("http://www.example.org/Docs",)], "url string")
+    rules = [UrlRule("block", "Example.ORG", "/Docs")]
+    judged = judge_urls(pages, fit_url_model(frame([], LABELLED)), rules)
+    assert bag(judged, "rule", "verdict") == {("example.org/Docs", "block"): 1}
