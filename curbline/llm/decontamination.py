@@ -10,11 +10,12 @@ The corpus is scanned once to count and once to probe; only candidates are ever
 """
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.corpus import Corpus, ascii_lower, whole_text
+from curbline.llm.corpus import Corpus, whole_text
 from curbline.operators.skew import salted_join
 from curbline.schemas import require_columns
 from curbline.workspace import materialize
@@ -27,11 +28,15 @@ ONE_WORD_IN = 20
 FILTER_SLOTS = 2**24
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
 
 def words_of(column: str = "text") -> Column:
     """The runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case."""
-    return F.regexp_extract_all(ascii_lower(whole_text(column)), F.lit(_WORD), 0)
+    spaces = " " * len(_SEPARATORS)
+    plain = F.translate(whole_text(column), ascii_uppercase + _SEPARATORS, ascii_lowercase + spaces)
+    # Splitting at one fixed character bypasses the regular expression engine.
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _shingle_at(place: Column, width: Column) -> Column:
