@@ -27,7 +27,6 @@ ONE_WORD_IN = 20
 # Shingle hashes are folded into so many slots, which bounds the rows of every broadcast.
 FILTER_SLOTS = 2**24
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
 
@@ -159,7 +158,7 @@ def find_contamination(
     columns of the four names are replaced. An empty benchmark leaves every document clean.
     """
     corpus = Corpus(docs)
-    n_words = F.regexp_count("text", F.lit(_WORD)).cast("long")
+    n_words = F.size(words_of()).cast("long")
     sizes = corpus.texts.select("doc_no", n_words.alias("n_words"))
     hits = _hits(corpus, benchmark, window_words, one_word_in)
     measured = sizes.join(hits.hint("merge"), "doc_no", "left")

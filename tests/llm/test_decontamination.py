@@ -84,3 +84,9 @@ def test_the_run_equals_its_sql_and_needs_no_python(spark, medium_dir):
     result = runs.decontamination(spark, medium_dir)
     assert not any(word in physical_plan(result) for word in ("Python", "Arrow", "NestedLoop"))
     assert_same_table(result.toArrow(), run_sql(runs_sql.DECONTAMINATION, medium_dir))
+
+
+def test_every_character_splits_words_or_joins_them_as_the_pattern_says(documents):
+    texts = [f"{char}A{char}{char}z{char}" for char in map(chr, [*range(600), 0x2028, 0x1F600])]
+    split = documents(enumerate([*texts, "", None])).select("text", decontamination.words_of())
+    assert all(words == words_in(text) for text, words in split.collect())
