@@ -166,14 +166,21 @@ def _seats(memberships: DataFrame, grouped: DataFrame) -> DataFrame:
 
 
 def _verify(threshold: Fraction, tile: pa.Table) -> pa.Table:
-    """Each linked node of a tile with its number of partners and the first node it reaches."""
+    """Each linked node of a tile with its number of partners and the first node it reaches.
+
+    The halves of a tile's key name its two blocks. A block that meets itself has only left rows;
+    any other tile that lacks a side holds no pair.
+    """
     tile = tile.sort_by([("is_right", "ascending"), ("node", "ascending")])
-    sets = _unpacked(tile["shingles"])
     nodes, copies = tile["node"].to_numpy(), tile["n_copies"].to_numpy()
-    n_left = len(sets) - int(tile["is_right"].to_numpy().sum())
-    # A block that meets itself has no right side.
-    left, right = slice(0, n_left), slice(n_left % len(sets), len(sets))
+    n_left = len(nodes) - int(tile["is_right"].to_numpy().sum())
+    key = tile["tile"][0].as_py()
+    meets_itself = key[: len(key) // 2] == key[len(key) // 2 :]
+    if not meets_itself and n_left in (0, len(nodes)):
+        return pa.table(dict.fromkeys(("node", "root", "n_links"), nodes[:0]))
+    left, right = slice(0, n_left), slice(0 if meets_itself else n_left, len(nodes))
 
+    sets = _unpacked(tile["shingles"])
     sizes = np.array([len(shingles) for shingles in sets])
     shared = overlaps(sets, left, right).astype(np.int64)
     union = sizes[left, None] + sizes[right] - shared
@@ -231,8 +238,8 @@ def _scouts(candidates: DataFrame, memberships: DataFrame, crowds: Lookup) -> Da
     """The crowds' nodes with their ``tiles``: a random block in each deal, and all for a hub."""
 
     def seat(deal: int, block: Column) -> Column:
-        tile = F.array("home", F.lit(deal), block)
-        return F.struct(tile.alias("tile"), F.lit(False).alias("is_right"))
+        own = F.array("home", F.lit(deal), block)
+        return F.struct(F.concat(own, own).alias("tile"), F.lit(False).alias("is_right"))
 
     drawn = [
         seat(deal, F.pmod(F.xxhash64("node", F.lit(deal)), F.col("n_blocks")))

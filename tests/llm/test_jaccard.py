@@ -89,6 +89,19 @@ def test_large_groups_are_cut_into_blocks_and_cores(documents, draw, monkeypatch
     assert bag(jaccard_join(documents(rows)), *RESULT) == brute_force(rows)
 
 
+def test_empty_blocks_and_bridged_groups_count_no_link_twice(documents, draw, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 150)
+    # Each pair gets two blocks, and some pairs leave one of them empty.
+    originals = [prose(draw, 100) for _ in range(20)]
+    texts = [*originals, *(f"{text} more" for text in originals)]
+    # Two groups of many blocks, and one text between them that is linked to both.
+    words = prose(draw, 120).split()
+    one, bridge, other = (" ".join(words[start : start + 100]) for start in (0, 9, 18))
+    texts += [bridge, *(f"{text} {n}" for text in (one, other) for n in range(20))]
+    rows = list(enumerate(texts))
+    assert bag(jaccard_join(documents(rows)), *RESULT) == brute_force(rows)
+
+
 def test_scouting_spares_most_tiles_and_loses_no_connection(documents, draw, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_NODES", 10)
     monkeypatch.setattr(jaccard, "CROWD", 20)
