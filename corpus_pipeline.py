@@ -6,6 +6,9 @@ the last return the documents' own columns unchanged, and they treat odd rows as
 do: a null text counts as empty, every row is a document, and no rows give no rows.
 """
 
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +19,11 @@ from curbline.llm import (
     drop_near_copies,
     drop_toxic,
 )
+from curbline.llm.batches import limit_arrow_batches
+from curbline.llm.corpus import valid_text
 from curbline.llm.runs import toxicity_model
 from curbline.llm.tables import read_documents, read_table
+from curbline.schemas import require_columns
 from curbline.workspace import store
 
 
@@ -42,9 +48,26 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``token_ids`` and ``n_tokens``, replacing columns of those names."""
-    encoded = Tokenizer.load(spark).encode(docs)
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Encode each document as ``token_ids``, count them as ``n_tokens``, and decode them again.
+
+    ``decoded_sha256`` is the digest of the decoded bytes, which equals that of the text unless
+    something was lost. Input columns of the three names are replaced.
+    """
+    require_columns(docs, "text")
+    limit_arrow_batches(spark)
+    codec = Tokenizer.load(spark).codec
+    names = ["token_ids", "n_tokens", "decoded_sha256"]
+
+    # One function does both, so that the ids needn't travel back from the JVM to be decoded.
+    @F.arrow_udf("token_ids array<int>, n_tokens long, decoded_sha256 string")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = codec().encode(texts)
+        digests = [sha256(data).hexdigest() for data in codec().decode(ids).to_pylist()]
+        columns = [ids, ids.value_lengths().cast(pa.int64()), pa.array(digests, pa.string())]
+        return pa.StructArray.from_arrays(columns, names)
+
+    result = round_trip(valid_text())
+    return docs.withColumns({name: result[name] for name in names})
 
 
 STAGES = [

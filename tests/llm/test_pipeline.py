@@ -1,5 +1,8 @@
 """The pipeline on the sample documents, with made-up cases planted for each stage."""
 
+from collections import Counter
+from hashlib import sha256
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -51,8 +54,15 @@ def test_each_stage_drops_its_own_cases_from_odd_rows(spark, medium_dir, tmp_pat
     assert all(row.decoded == (row.text or "").encode() and row.kept == "own" for row in decoded)
 
 
+def test_the_last_stage_decodes_its_ids_again(spark, documents, small_dir, draw):
+    rows = odd_documents(draw)
+    result = corpus_pipeline.tokenize(spark, documents(rows), small_dir)
+    expected = [(n, sha256((text or "").encode()).hexdigest(), "own") for n, text in rows]
+    assert bag(result, "doc_id", "decoded_sha256", "decoded") == Counter(expected)
+
+
 def test_no_documents_give_no_rows(spark, small_dir, tmp_path):
     schema = pq.read_schema(f"{small_dir}/documents.parquet")
     result = corpus_pipeline.run(spark, folder_with(schema.empty_table(), small_dir, tmp_path))
-    assert result.columns == [*schema.names, "token_ids", "n_tokens"]
+    assert result.columns == [*schema.names, "token_ids", "n_tokens", "decoded_sha256"]
     assert result.isEmpty()
