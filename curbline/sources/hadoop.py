@@ -1,14 +1,14 @@
 """The few file operations that Spark has no API for, on any file system that it can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class FileStore:
-    """Listing, renaming and copying on the file system that holds ``root``."""
+    """Listing, renaming and mounting on the file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._gateway = spark.sparkContext._gateway
@@ -64,11 +64,19 @@ class FileStore:
         """Create a folder and its parents, unless it is there."""
         self._system.mkdirs(self._path(folder))
 
-    def copy(self, source: str, target: str) -> None:
-        """Copy a file, also to another file system."""
-        origin, copy = self._path(source), self._path(target)
-        other = copy.getFileSystem(self._settings)
-        self._api.FileUtil.copy(self._system, origin, other, copy, False, self._settings)
+    def view(self, files: Mapping[str, str]) -> tuple[list[str], dict[str, str]]:
+        """Paths that show each file under its key, and the reader options that make them exist.
+
+        The options are a ViewFs mount table, so nothing is written. Keys must be in lower case.
+        """
+        table = uuid.uuid4().hex
+        links = {
+            f"fs.viewfs.mounttable.{table}.link./{alias}": self._path(file).toUri().toString()
+            for alias, file in files.items()
+        }
+        # Otherwise every view would open a client of its own for the file system behind it.
+        options = links | {"fs.viewfs.enable.inner.cache": "false"}
+        return [f"viewfs://{table}/{alias}" for alias in files], options
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, taking the place of a file of that name."""
