@@ -13,10 +13,11 @@ from curbline.geocoder.geocode import check_input, match_status
 from curbline.geocoder.index import StreetIndex
 from curbline.geocoder.parse import (
     ADDRESS_KEY,
-    PARTS,
+    PACKED,
+    address_key,
     distinct_addresses,
-    parse_distinct,
-    with_address_key,
+    packed_parts,
+    with_packed_parts,
 )
 from curbline.geocoder.ranking import keep_best
 from curbline.operators.lookup import Lookup
@@ -94,18 +95,16 @@ class MonthlyGeocoder:
 
     def _divide_by_month(self, records: DataFrame) -> DataFrame:
         """Store the records with their parsed address, so that each pass reads only its month."""
-        texts = materialize(with_address_key(parse_distinct(records, self._index.suffixes)))
-        parsed = texts.select("address", ADDRESS_KEY, F.struct(*PARTS).alias("_parts"))
         month = F.coalesce(F.unix_date(utc_month("recorded_at")), F.lit(_NO_MONTH))
-        dated = records.withColumn(_MONTH, month)
-        keyed = salted_join(dated, parsed, ["address"], key_counts=texts)
+        keyed = with_packed_parts(records, self._index.suffixes).withColumn(_MONTH, month)
         folder = Workspace(self._spark, "monthly_batches").path("backlog")
         write_marked(keyed, folder, _MONTH)
         return self._spark.read.schema(keyed.schema).parquet(folder)
 
     def _geocode(self, batch: DataFrame) -> DataFrame:
         """One month's rows with their matches. The cache is read once, for their keys alone."""
-        keys = Lookup.of(distinct_addresses(batch.select(ADDRESS_KEY, "_parts.*")))
+        keys = Lookup.of(distinct_addresses(batch).withColumn(ADDRESS_KEY, address_key()))
+        batch = batch.withColumn(ADDRESS_KEY, address_key())
         cached = materialize(keys.prefilter(self.cache.read(), [ADDRESS_KEY]))
         learned = self._learn(Lookup.of(keys.table.join(cached, ADDRESS_KEY, "left_anti")))
         hits = cached.withColumn("was_missed", F.lit(False))
@@ -118,8 +117,11 @@ class MonthlyGeocoder:
         """Match the addresses that the cache lacks, and return their new entries in it."""
         if not missed.n_rows:
             return empty_frame(self._spark, CACHE)
-        matches = keep_best(find_candidates(missed.table, self._index), [ADDRESS_KEY])
-        entries = missed.table.select(ADDRESS_KEY).join(matches, ADDRESS_KEY, "left")
+        candidates = find_candidates(missed.table, self._index)
+        # Digests don't compress, so they are taken only after the last shuffle.
+        matches = keep_best(candidates.withColumn(PACKED, packed_parts("written.")), [PACKED])
+        found = missed.table.select(PACKED).join(matches, PACKED, "left")
+        entries = found.withColumn(ADDRESS_KEY, address_key())
         number = self.cache.next_number()
         self.cache.write(number, entries.fillna({"is_first": True}))
         return self.cache.read_parts([number]).drop(PART)

@@ -200,3 +200,21 @@ def test_typos_are_sought_only_in_their_own_blocks(addresses, index, monkeypatch
     monkeypatch.setattr(street_names, "one_edit_pairs", noting_pairs)
     geocode(addresses("350 Maix St 04502", EXACT, "00003"), index)
     assert searched == {("04502",)}
+
+
+def test_rows_meet_their_matches_in_the_shuffle_that_ranks_them(addresses, index):
+    plan = physical_plan(geocode(addresses(EXACT, TIED), index))
+    # One each for the searches, the places, the candidates and the rows.
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
+def test_rows_may_have_columns_named_like_the_parsers_own(addresses, index):
+    rows = addresses(EXACT).withColumns({"_rest": F.lit(1), "row": F.lit(2), "n_rows": F.lit(3)})
+    assert bag(geocode(rows, index), "_rest", "row", "n_rows", "score") == {(1, 2, 3, 1.0): 1}
+
+
+def test_neighbouring_houses_are_sought_in_one_task(addresses, index, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts = [f"{number} Main St Easton OH 04501" for number in range(100, 1000, 75)]
+    found = find_candidates(parse_addresses(addresses(*texts), index.suffixes), index)
+    assert len(bag(found.select(F.spark_partition_id()))) == 1

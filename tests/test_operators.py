@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from curbline.operators import one_edit
 from curbline.operators.components import connected_components
 from curbline.operators.frequent import frequent_values
 from curbline.operators.intervals import interval_join
@@ -211,3 +212,22 @@ def test_frequent_values_keep_their_error_bound(frame, draw, configure):
     for value, approx_rows, n_total in found:
         assert n_total == 10_000
         assert 50 <= approx_rows <= exact[value] <= approx_rows + 50
+
+
+@pytest.mark.parametrize("most_compared", [0, 20, 1000])
+def test_only_crowded_scopes_take_signatures(frame, draw, monkeypatch, most_compared):
+    monkeypatch.setattr(one_edit, "MOST_COMPARED", most_compared, raising=False)
+    long_name = "".join(draw.choices("AB ", k=129))
+    names = random_names(draw, 300, "AB ", 8) | {("few", name) for name in ("", "A", "B", "AB")}
+    names |= {
+        ("x", long_name[:cut] + inserted + long_name[cut + removed :])
+        for cut in (0, 4, 5, 64, 128, 129)
+        for inserted, removed in (("Z", 0), ("Z", 1), ("", 1), ("ZZ", 1))
+    }
+    pairs = one_edit_pairs(frame(names, NAMES), frame(names, NAMES), "scope", "name")
+    assert ("signature" in physical_plan(pairs)) == (most_compared < 1000)
+    assert bag(pairs) == Counter(
+        (scope, name, other)
+        for (scope, name), (other_scope, other) in product(names, names)
+        if scope == other_scope and is_one_edit(name, other)
+    )
