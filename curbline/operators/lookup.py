@@ -20,6 +20,10 @@ from curbline.workspace import materialize_measured
 _COMPRESSION = 4
 _BYTES_PER_FIELD = 8
 _BYTES_PER_HASH = 16
+# Of the absent keys, a 64-bit mask lets 2 in 100 pass if it stands for 4 keys, and 40 if for 32.
+_FEWEST_PER_MASK, _MOST_PER_MASK = 4, 32
+# A limit that holds fewer masks than this is used up by the overhead of a broadcast.
+_FEWEST_MASKS = 16
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -29,6 +33,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     return _COMPRESSION * int(amount) * 1024 ** "bkmgtp".index(unit or "b")
 
 
+def _two_bits(digest: Column) -> Column:
+    one = F.lit(1).cast("long")
+    places = (F.shiftrightunsigned(digest, shift).cast("int") % 64 for shift in (52, 58))
+    first, second = (F.call_function("shiftleft", one, place) for place in places)
+    return first.bitwiseOR(second)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A materialized table together with its size."""
@@ -68,11 +79,20 @@ class Lookup:
     def prefilter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Thin ``rows`` out to those whose keys the table may hold, null being equal to null.
 
-        It spares a later join most of its shuffle. Only hashes of the keys are broadcast, and
-        if even those are too many, all rows stay.
+        It spares a later join most of its shuffle. Only hashes of the keys are broadcast or, if
+        those are too many, bit masks that several keys share. Beyond that, all rows stay.
         """
-        if self.n_rows * _BYTES_PER_HASH > broadcast_limit(rows.sparkSession):
+        room = broadcast_limit(rows.sparkSession) // _BYTES_PER_HASH
+        held, sought = F.xxhash64(*[typed_like(rows, key) for key in keys]), F.xxhash64(*keys)
+        if self.n_rows <= room:
+            hashes = F.broadcast(self.table.select(held.alias("_held")))
+            return rows.join(hashes, sought == F.col("_held"), "left_semi")
+        # A mask with its number takes the room of two hashes.
+        n_masks = min(room // 2, self.n_rows // _FEWEST_PER_MASK)
+        if n_masks < _FEWEST_MASKS or self.n_rows > n_masks * _MOST_PER_MASK:
             return rows
-        held = F.xxhash64(*[typed_like(rows, key) for key in keys])
-        hashes = F.broadcast(self.table.select(held.alias("_held")))
-        return rows.join(hashes, F.xxhash64(*keys) == F.col("_held"), "left_semi")
+        numbered = self.table.groupBy(F.pmod(held, F.lit(n_masks)).alias("_mask_no"))
+        masks = F.broadcast(numbered.agg(F.bit_or(_two_bits(held)).alias("_mask")))
+        has_bits = _two_bits(sought).bitwiseAND(F.bitwise_not("_mask")) == 0
+        is_own_mask = F.pmod(sought, F.lit(n_masks)) == F.col("_mask_no")
+        return rows.join(masks, is_own_mask & has_bits, "left_semi")

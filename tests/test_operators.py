@@ -231,3 +231,11 @@ def test_only_crowded_scopes_take_signatures(frame, draw, monkeypatch, most_comp
         for (scope, name), (other_scope, other) in product(names, names)
         if scope == other_scope and is_one_edit(name, other)
     )
+
+
+def test_keys_too_many_for_a_broadcast_still_thin_rows_out(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "2k")
+    lookup = Lookup.of(spark.range(0, 10_000, 10))
+    kept = bag(lookup.prefilter(spark.range(10_000), ["id"]))
+    assert bag(lookup.table) <= kept
+    assert kept.total() < 2 * lookup.n_rows
