@@ -1,6 +1,6 @@
 """A long geocoding run in units of work, which can be stopped and started again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.geocoder.geocode import check_input, geocode
@@ -12,12 +12,18 @@ from curbline.sources.parts import PartedTable, is_complete, write_marked
 _UNIT = "_unit"
 
 
+def _street_start() -> Column:
+    """The first three letters in a row, which mostly begin the street; else the whole address."""
+    return F.coalesce(F.upper(F.regexp_substr("address", F.lit(r"\p{Alpha}{3}"))), "address")
+
+
 class ResumableRun:
     """Geocodes its input unit by unit into ``folder``, skipping what is already stored there.
 
     The first start divides the input and stores it, so that each unit reads only its own
     share and later starts see the same rows even if the source has moved on. Equal addresses
-    share a unit and are thus still matched once.
+    share a unit and are thus still matched once. So do most addresses of a street, so that a unit
+    needs only its own share of the street data.
     """
 
     def __init__(self, rows: DataFrame, folder: str, n_units: int):
@@ -33,7 +39,7 @@ class ResumableRun:
 
     def _divide_input(self) -> None:
         if not is_complete(self._files, self._input):
-            unit = F.pmod(F.xxhash64("address"), F.lit(self._n_units))
+            unit = F.pmod(F.xxhash64(_street_start()), F.lit(self._n_units))
             write_marked(self._rows.withColumn(_UNIT, unit), self._input, _UNIT)
 
     def pending(self) -> list[int]:

@@ -224,3 +224,8 @@ def test_a_small_merge_reads_and_rewrites_only_its_own_bucket(spark, frame, tmp_
     for path, content in saved.items():
         path.write_bytes(content)
     assert bag(reopened.read()) == Counter((key, 2 * (key == 7)) for key in range(200))
+
+
+def test_the_houses_of_a_street_share_a_unit(addresses, tmp_path):
+    rows = addresses(*[f"{n} {street} 04501" for n in range(20) for street in ("Elm Rd", "ELM")])
+    assert len(ResumableRun(rows, str(tmp_path), n_units=3).pending()) == 1
