@@ -82,17 +82,27 @@ class Lookup:
         It spares a later join most of its shuffle. Only hashes of the keys are broadcast or, if
         those are too many, bit masks that several keys share. Beyond that, all rows stay.
         """
+        screen = self._screen(rows, keys)
+        return rows.join(*screen, "left_semi") if screen else rows
+
+    def divide(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows that ``prefilter`` keeps, and the others, whose keys the table surely lacks."""
+        if screen := self._screen(rows, keys):
+            return rows.join(*screen, "left_semi"), rows.join(*screen, "left_anti")
+        return rows, rows.limit(0)
+
+    def _screen(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column] | None:
+        """A summary of the keys to broadcast, if any fits, and the condition to join it on."""
         room = broadcast_limit(rows.sparkSession) // _BYTES_PER_HASH
         held, sought = F.xxhash64(*[typed_like(rows, key) for key in keys]), F.xxhash64(*keys)
         if self.n_rows <= room:
-            hashes = F.broadcast(self.table.select(held.alias("_held")))
-            return rows.join(hashes, sought == F.col("_held"), "left_semi")
+            return F.broadcast(self.table.select(held.alias("_held"))), sought == F.col("_held")
         # A mask with its number takes the room of two hashes.
         n_masks = min(room // 2, self.n_rows // _FEWEST_PER_MASK)
         if n_masks < _FEWEST_MASKS or self.n_rows > n_masks * _MOST_PER_MASK:
-            return rows
+            return None
         numbered = self.table.groupBy(F.pmod(held, F.lit(n_masks)).alias("_mask_no"))
         masks = F.broadcast(numbered.agg(F.bit_or(_two_bits(held)).alias("_mask")))
         has_bits = _two_bits(sought).bitwiseAND(F.bitwise_not("_mask")) == 0
         is_own_mask = F.pmod(sought, F.lit(n_masks)) == F.col("_mask_no")
-        return rows.join(masks, is_own_mask & has_bits, "left_semi")
+        return masks, is_own_mask & has_bits

@@ -102,9 +102,12 @@ class KeyedTable:
         base, changed = self._stored(edition, buckets)
         rows = base.unionByName(changed)
         if sum(map(len, self._layers(edition))) > 1:
-            newest = changed.groupBy(*self.keys).agg(F.max(PART).alias("_newest")).alias("change")
+            newest = Lookup.of(changed.groupBy(*self.keys).agg(F.max(PART).alias("_newest")))
             replaced = [*self._same_key("stored", "change"), F.col(PART) < F.col("_newest")]
-            rows = rows.alias("stored").join(newest, replaced, "left_anti")
+            # Rows that no update can have replaced pass by the join, and so by its shuffle.
+            doubtful, untouched = newest.divide(base, self.keys)
+            rivals = doubtful.unionByName(changed).alias("stored")
+            rows = rivals.join(newest.table.alias("change"), replaced, "left_anti").union(untouched)
         return rows.drop(PART, _BUCKET)
 
     def start(self, rows: DataFrame) -> None:

@@ -239,3 +239,13 @@ def test_keys_too_many_for_a_broadcast_still_thin_rows_out(spark, configure):
     kept = bag(lookup.prefilter(spark.range(10_000), ["id"]))
     assert bag(lookup.table) <= kept
     assert kept.total() < 2 * lookup.n_rows
+
+
+@pytest.mark.parametrize(("threshold", "most_kept"), [("10MB", 1000), ("2k", 2000), ("-1", 10_000)])
+def test_dividing_by_a_lookup_loses_no_row(spark, configure, threshold, most_kept):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    rows, lookup = spark.range(10_000), Lookup.of(spark.range(0, 10_000, 10))
+    kept, others = map(bag, lookup.divide(rows, ["id"]))
+    assert kept + others == bag(rows)
+    assert bag(lookup.table) <= kept
+    assert kept.total() <= most_kept
