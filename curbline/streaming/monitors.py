@@ -48,11 +48,10 @@ class MatchRateMonitor(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         keys = self._totals.keys
-        reduced = materialize(batch.groupBy(*keys, "address").count())
         conditions = (F.lit(True), is_blank("address"), F.col("score") >= self._min_score)
-        amounts = [F.when(holds, F.col("count")).otherwise(0) for holds in conditions]
-        counts = geocode_single(reduced, self._index).select(*keys, *amounts)
-        earlier = self._totals.rows_of(reduced.select(keys).distinct()).drop("batch_id")
+        amounts = [F.count_if(holds).alias(name) for holds, name in zip(conditions, self._COUNTS)]
+        counts = materialize(geocode_single(batch, self._index).groupBy(keys).agg(*amounts))
+        earlier = self._totals.rows_of(counts.select(keys)).drop("batch_id")
         sums = [F.sum(name).alias(name) for name in self._COUNTS]
         totals = earlier.union(counts).groupBy(keys).agg(*sums)
         self._totals.merge(totals.withColumn("batch_id", F.lit(batch_id).cast(LONG)))

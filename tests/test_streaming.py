@@ -6,8 +6,9 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from curbline import schemas
+from curbline import geocode_single, schemas
 from curbline.sources.delivery_files import watch_folder
+from curbline.streaming import monitors
 from curbline.streaming.geocoding import CurrentLocations, FileGeocoder, FolderGeocoder
 from curbline.streaming.monitors import MatchRateMonitor, ReplyHealthMonitor
 from curbline.streaming.queue import AddressQueue
@@ -104,3 +105,19 @@ def test_a_call_that_is_logged_again_counts_once(run_with_crash):
     periods = job.read().orderBy("period_start").drop("period_start").collect()
     early = [(1, 1, 0, 0.0), *[(2, 1, 1, 0.5)] * 3, (1, 0, 1, 1.0)]
     assert list(map(tuple, periods)) == early + [(1, 0, 0, 0.0)] * 4
+
+
+def test_a_batch_is_counted_without_regrouping_it_first(spark, frame, index, tmp_path, monkeypatch):
+    geocoded = []
+
+    def noting_geocode(rows, streets):
+        geocoded.append(bag(rows))
+        return geocode_single(rows, streets)
+
+    monkeypatch.setattr(monitors, "geocode_single", noting_geocode)
+    job = MatchRateMonitor(spark, str(tmp_path), index)
+    records = [("id", text, "site", day(1)) for text in (ELM, ELM, OAK, None)]
+    batch = job.prepare(frame(records, schemas.ADDRESSES))
+    job.store(batch, 0)
+    assert geocoded == [bag(batch)]
+    assert bag(job.read(), "n_rows", "n_blank", "n_matched") == {(4, 1, 3): 1}
