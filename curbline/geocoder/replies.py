@@ -14,6 +14,7 @@ from curbline.operators.enrich import expand_matches, widen_matches
 from curbline.operators.lookup import Lookup
 from curbline.operators.skew import latest_per_key
 from curbline.schemas import LOCATION, LOCATION_COLUMNS, MATCH_OR_ERROR, text_schema
+from curbline.workspace import materialize
 
 CALL_ORDER = ("called_at", "call_id")
 
@@ -127,11 +128,14 @@ def fall_back_to_replies(
     offers = usable_calls(log).select("clean", *CALL_ORDER, top_location().alias("outside"))
     latest = latest_per_key(offers, ["clean"], CALL_ORDER)
     outside = Lookup.of(latest.where(F.col("outside.score") >= min_score).drop(*CALL_ORDER))
-    filled = texts.where(~is_blank("address")).withColumn("clean", clean_text("address"))
+    filled = texts.where(~is_blank("address")).select("address")
+    tried = materialize(filled.join(own, "address", "left"))
+    # Only what the streets can't locate is looked up in the log.
+    missed = tried.where(F.isnull("own")).withColumn("clean", clean_text("address"))
     origin = F.when(F.isnotnull("own"), "streets").when(F.isnotnull("outside"), "outside")
     return (
-        outside.joined_to(filled, ["clean"], "left")
-        .join(own, "address", "left")
+        outside.joined_to(missed, ["clean"], "left")
+        .unionByName(tried.where(F.isnotnull("own")), allowMissingColumns=True)
         .withColumn("chosen", F.coalesce("own", F.col("outside").dropFields("match_no")))
         .select("address", origin.otherwise("none").alias("origin"), "chosen.*")
     )

@@ -4,8 +4,10 @@ import json
 import random
 
 from curbline.functions.json_text import json_objects
-from curbline.geocoder.replies import expand_replies, parse_replies
-from curbline.schemas import GEOCODER_REPLIES
+from curbline.geocoder.replies import expand_replies, fall_back_to_replies, parse_replies
+from curbline.operators.lookup import Lookup
+from curbline.schemas import GEOCODER_REPLIES, LOCATION, TEXT, schema_of
+from tests.compare import bag
 from tests.odd_rows import REPLIES, day
 
 
@@ -71,3 +73,19 @@ def test_values_that_are_no_strings_become_json_text(frame):
     item = {"zip": 4501, "city": {"a": [1, "b"]}, "state": False, "number": 1.5}
     match = expand_replies(parse_replies(log_of(frame, [json.dumps([item])]))).first()
     assert {key: json.loads(match[key]) for key in item} == item
+
+
+def test_only_what_the_streets_miss_is_looked_up_in_the_log(frame, addresses, monkeypatch):
+    join, sought = Lookup.joined_to, []
+
+    def noting_join(lookup, rows, *arguments):
+        sought.extend(bag(rows, "address"))
+        return join(lookup, rows, *arguments)
+
+    monkeypatch.setattr(Lookup, "joined_to", noting_join)
+    own = [(1.0, 2.0, "39001", score, "range", text) for text, score in (("x", 0.1), ("y", 0.9))]
+    log = log_of(frame, ['[{"lat": 3, "lon": 4, "score": 0.8}]'])
+    matches = frame(own, schema_of(LOCATION, address=TEXT))
+    located = fall_back_to_replies(addresses("x", "y"), matches, log)
+    assert bag(located, "origin", "lat") == {("outside", 3.0): 1, ("streets", 1.0): 1}
+    assert sought == [("x",)]
