@@ -10,29 +10,33 @@ from pyspark.sql import functions as F
 from curbline.functions.text import clean_text
 from curbline.geocoder.geocode import geocode_single
 from curbline.geocoder.index import StreetIndex
-from curbline.learning.tagger import AddressTagger, address_words
+from curbline.learning.tagger import TAGS, AddressTagger, address_words
 from curbline.schemas import LOCATION_COLUMNS
 from curbline.workspace import materialize
 
 # Tags are written as one letter each; units and other words, which are left out, as a dash.
-_LETTERS = {"number": "n", "street": "s", "city": "c", "state": "t", "zip": "z"}
+_LETTERS = {"number": "N", "street": "S", "city": "C", "state": "T", "zip": "Z"}
 # The tags of one address: a short run for each part, in this order, and no part a second time.
-_ONE_ADDRESS = r"\A-*+n{0,2}+-*+s{0,6}+-*+c{0,4}+-*+t?+-*+z{0,2}+-*+\z"
+_ONE_ADDRESS = r"\A-*+N{0,2}+-*+S{0,6}+-*+C{0,4}+-*+T?+-*+Z{0,2}+-*+\z"
 
 
-def _letter(tag: Column) -> Column:
-    known = [F.when(tag == name, letter) for name, letter in _LETTERS.items()]
-    return F.coalesce(*known, F.lit("-"))
+def _letters() -> Column:
+    letters = F.array_join("predicted_tags", "", "-")
+    for tag in TAGS:
+        letters = F.replace(letters, F.lit(tag), F.lit(_LETTERS.get(tag, "-")))
+    return letters
 
 
 def _part(tag: str) -> Column:
-    words = F.filter("words", lambda _, place: F.get("predicted_tags", place) == tag)
-    return F.array_join(words, " ")
+    """The words with a tag, given that they form one run. Unlike a filter, a slice is compiled."""
+    letter = _LETTERS[tag]
+    n_words = F.length("letters") - F.length(F.replace("letters", F.lit(letter)))
+    first = F.greatest(F.instr("letters", letter), F.lit(1))
+    return F.array_join(F.slice("words", first, n_words), " ")
 
 
-def _five_digit_zip(written: Column) -> Column:
+def _five_digit_zip(digits: Column) -> Column:
     """Four and eight digits have lost a leading zero; eight and nine include the extension."""
-    digits = F.regexp_substr(written, F.lit("[0-9]+"))
     restored = F.when(F.length(digits).isin(4, 8), F.concat(F.lit("0"), digits)).otherwise(digits)
     return F.when(F.length(restored).isin(5, 9), F.left(restored, F.lit(5)))
 
@@ -47,10 +51,14 @@ def rewrite_addresses(tagged: DataFrame) -> DataFrame:
     took, and loses an extension that is written without a gap.
     """
     number = F.regexp_replace(_part("number"), r"(?<=[0-9])[A-Za-z]\b", "")
-    parts = [number, *map(_part, ("street", "city", "state")), _five_digit_zip(_part("zip"))]
-    is_one_address = F.array_join(F.transform("predicted_tags", _letter), "").rlike(_ONE_ADDRESS)
-    repaired = F.when(is_one_address, clean_text(F.concat_ws(" ", *parts)))
-    return tagged.withColumn("words", address_words()).select("address", repaired.alias("repaired"))
+    parts = [number, *map(_part, ("street", "city", "state")), _five_digit_zip(F.col("digits"))]
+    repaired = F.when(F.col("letters").rlike(_ONE_ADDRESS), clean_text("joined"))
+    return (
+        tagged.select("address", address_words().alias("words"), _letters().alias("letters"))
+        .withColumn("digits", F.regexp_extract(_part("zip"), "[0-9]+", 0))
+        .withColumn("joined", F.concat_ws(" ", *parts))
+        .select("address", repaired.alias("repaired"))
+    )
 
 
 def repair_addresses(rows: DataFrame, tagger: AddressTagger, index: StreetIndex) -> DataFrame:

@@ -15,7 +15,7 @@ from curbline.operators.lookup import Lookup
 from curbline.plans import models
 from curbline.plans.replies_sql import REPLY_EXPAND
 from curbline.schemas import TAGGED_ADDRESSES
-from tests.compare import assert_same_rows, bag, run_sql
+from tests.compare import assert_same_rows, bag, physical_plan, run_sql
 
 
 def verdicts(data_dir, holdout):
@@ -169,3 +169,11 @@ def test_rewrites_agree_with_those_from_held_out_tags(spark, medium_dir):
     learned = dict(rewrite_addresses(AddressTagger.train(samples).tag(held_out)).collect())
     given = rewrite_addresses(held_out.withColumnRenamed("word_tags", "predicted_tags")).collect()
     assert np.mean([learned[text] == repaired for text, repaired in given]) >= 0.9
+
+
+def test_rewriting_interprets_no_function_word_by_word(frame):
+    rows = [("7b Elm Rd #2 4501", ["number", "street", "street", "unit", "zip"])]
+    tagged = frame(rows, "address string, predicted_tags array<string>").repartition(2)
+    rewritten = rewrite_addresses(tagged)
+    assert "lambdafunction" not in physical_plan(rewritten)
+    assert bag(rewritten, "repaired") == {("7 ELM RD 04501",): 1}
