@@ -1,8 +1,8 @@
 """Finding the places that parsed addresses may stand for.
 
-The addresses pass through two joins, whatever level they end up at. The first finds their
-streets, as written or with one typo mended. The second finds the house on each of those streets
-or, for an address without any, the centres of its zip and town.
+Most addresses name a known street, and cross one shuffle to meet its centre and its sides. Those
+without a street meet the centres of their zip and town there. Only the rest first look up where
+to search: on streets one typo away, or far along a street, or among its very wide ranges.
 
 ``parsed`` holds distinct addresses with their parts. It is read more than once, so callers
 materialize it. Its other columns, such as the address text, are carried along.
@@ -28,14 +28,14 @@ from curbline.geocoder.sides import (
 from curbline.geocoder.street_names import STREET_NAME, match_streets, written_streets
 from curbline.operators.intervals import CELL, cell_of, interval_cells, interval_join
 from curbline.operators.lookup import Lookup
-from curbline.operators.skew import estimate_counts, salted_join
+from curbline.operators.skew import SALT, HotKeys, estimate_counts
 from curbline.workspace import materialize
 
 _LABELS = ("street", "zip", "city", "state", "fips_county")
 # What a place is filed under. The centre of a zip or town has only the first of these.
 _SPOT = ("block", "street", "side", *CELL)
-# Four cells in a row share a join key.
-_SHARED_CELL_BITS = 2
+# Sixty-four cells in a row share a join key, so that most streets have only one.
+_SHARED_CELL_BITS = 6
 
 
 def _carried(parsed: DataFrame) -> list[str]:
@@ -68,10 +68,31 @@ def not_in_their_zip(parsed: DataFrame, sides: DataFrame) -> DataFrame:
     return materialize(parsed.join(held, "address", "left_anti"))
 
 
+def _stretch(cell: Column) -> Column:
+    """Which of its street's join keys a cell has. The first also serves for want of a number."""
+    return F.coalesce(F.shiftright(cell, _SHARED_CELL_BITS), F.lit(0)).cast("long")
+
+
+def _on_streets(addresses: DataFrame, written: Lookup, streets: Lookup) -> DataFrame:
+    """Each address once for each of its streets, with that street's ``top_level``, or with none.
+
+    Those that had to look their streets up bring each one's ``centre`` along.
+    """
+    placed = addresses.withColumn("block", address_block())
+    has_street = F.isnotnull("street") & F.isnotnull("block")
+    is_far = has_street & (_stretch(cell_of(house_number(), F.lit(0))) > 0)
+    unusual = written.where(has_street & (~F.col("is_known") | (F.col("top_level") > 0)))
+    unsure, plain = unusual.divide(placed.where(~is_far), STREET_NAME)
+    asking = unsure.union(placed.where(is_far))
+    looked_up = streets.joined_to(asking, STREET_NAME, "left", key_counts=written.table)
+    direct = plain.withColumn("top_level", F.when(has_street, 0))
+    return looked_up.unionByName(direct, allowMissingColumns=True)
+
+
 def _searches(on_streets: DataFrame, carried: list[str]) -> DataFrame:
     """Where each address looks: on its streets at each interval level, else in its zip and town."""
     own_block, both_blocks = F.array("block"), F.array("zip", town_block())
-    blocks = F.when(F.isnotnull("centre"), own_block).otherwise(both_blocks)
+    blocks = F.when(F.isnotnull("top_level"), own_block).otherwise(both_blocks)
     return (
         on_streets.withColumn("in_block", F.explode(blocks))
         .dropna(subset="in_block")
@@ -82,18 +103,45 @@ def _searches(on_streets: DataFrame, carried: list[str]) -> DataFrame:
 
 
 def _join_key(block: Column, street: Column, _side: Column, level: Column, cell: Column) -> Column:
-    """One key for the spots on both sides of a short stretch of a street.
+    """One key for the spots on both sides of a stretch of a street.
 
     Their rows are nearly alike, and side by side in a shuffle they compress to a fraction.
     """
-    return F.xxhash64(block, street, level, F.shiftright(cell, _SHARED_CELL_BITS))
+    return F.xxhash64(block, street, level, _stretch(cell))
 
 
 def _sought_spot() -> list[Column]:
     """The values that a search wants in the ``_SPOT`` columns of a place."""
     number, level = house_number("written.number"), F.col("at_level")
+    street = F.when(level.isNotNull(), F.coalesce("centre.street", "written.street"))
     side = F.when(level.isNotNull(), house_side("written.number"))
-    return [F.col("in_block"), F.col("centre.street"), side, level, cell_of(number, level)]
+    return [F.col("in_block"), street, side, level, cell_of(number, level)]
+
+
+def _meet(
+    searches: DataFrame, table: DataFrame, condition: Column, hot: HotKeys, method: str = "merge"
+) -> DataFrame:
+    """Searches that ``hot`` has spread, each with the fitting rows filed under its ``spot``.
+
+    The searches work their key out where they are, as it wouldn't compress in a shuffle. Several
+    such joins in a row share one. Size estimates don't see rows multiply, so ``method`` is a hint.
+    """
+    sought = F.xxhash64(_join_key(*_sought_spot()), *hot.salted_keys[1:])
+    filed = hot.repeat(table).withColumn("spot", F.xxhash64(*hot.salted_keys)).drop(SALT)
+    # Spark would make a further join key of each plain equality, but not of a nested one.
+    fits = (sought == F.col("spot")) & F.coalesce(condition, F.lit(False))
+    return searches.join(filed.hint(method), fits, "left").drop("spot")
+
+
+def _with_own_centres(searches: DataFrame, written: Lookup, hot: HotKeys) -> DataFrame:
+    """Add ``own_centre`` to the searches on the first stretch of the street that they name."""
+    first = _join_key(F.col("block"), F.col("street"), F.lit(None), F.lit(0), F.lit(0))
+    known = written.table.where("is_known").select("block", "centre", first)
+    centres = known.toDF("own_block", "own_centre", "spot")
+    same_block = F.col("own_block") == F.col("in_block")
+    same_street = F.col("own_centre.street") == F.col("written.street")
+    method = "broadcast" if written.is_small else "merge"
+    return _meet(searches, centres, same_block & same_street, hot, method)
 
 
 def _places(index: StreetIndex, streets: Lookup) -> DataFrame:
@@ -118,7 +166,7 @@ def _as_candidates(found: DataFrame, carried: list[str]) -> DataFrame:
         *carried,
         "written",
         "segment_id",
-        F.inline(F.array(F.when(is_found, place).otherwise(F.col("centre")))),
+        F.inline(F.array(F.coalesce(F.when(is_found, place), "centre", "own_centre"))),
         *[F.when(is_side, F.col(f"written.{part}")).alias(part) for part in ("prenum", "number")],
         precision.alias("precision"),
     )
@@ -136,19 +184,14 @@ def find_candidates(parsed: DataFrame, index: StreetIndex) -> DataFrame:
     streets = Lookup.of(match_streets(written, known))
 
     def search(addresses: DataFrame) -> DataFrame:
-        placed = addresses.withColumn("block", address_block())
-        on_streets = streets.joined_to(placed, STREET_NAME, "left", key_counts=written.table)
-        return _searches(on_streets, carried)
+        return _searches(_on_streets(addresses, written, streets), carried)
 
+    hot = HotKeys.from_counts(estimate_counts(parsed, ["spot"], search), ["spot"])
+    searches = hot.spread(search(parsed)).drop("spot")
+    # The number is read once for each search, not once for each side that it is held against.
+    house = house_number("written.number")
+    centred = _with_own_centres(searches, written, hot).withColumn("sought_house", house)
     same_spot = reduce(and_, map(F.equal_null, _sought_spot(), _SPOT))
-    holds_house = F.isnull("segment_id") | house_number("written.number").between(*number_bounds())
-    # Size estimates don't see the sides multiply, so the hint rules out a broadcast.
-    found = salted_join(
-        search(parsed),
-        _places(index, streets).hint("merge"),
-        ["spot"],
-        "left",
-        condition=holds_house & same_spot,
-        key_counts=estimate_counts(parsed, ["spot"], search),
-    )
+    holds_house = F.isnull("segment_id") | F.col("sought_house").between(*number_bounds())
+    found = _meet(centred, _places(index, streets), holds_house & same_spot, hot)
     return _as_candidates(found, carried)

@@ -56,6 +56,11 @@ class Lookup:
         table, size = materialize_measured(table, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
         return cls(table, size["n_rows"], size["n_bytes"] or 0)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.n_bytes <= broadcast_limit(self.table.sparkSession)
+
     def where(self, condition: Column) -> "Lookup":
         """Part of the table, for which the measured size is an upper bound."""
         return replace(self, table=self.table.where(condition))
@@ -69,7 +74,7 @@ class Lookup:
         key_counts: DataFrame | None = None,
     ) -> DataFrame:
         """``rows`` joined to the table: by broadcast if that fits, else by ``salted_join``."""
-        if self.n_bytes <= broadcast_limit(rows.sparkSession):
+        if self.is_small:
             joined = rows.join(F.broadcast(self.table), list(keys), how)
             return joined.select(*own_columns(rows), *own_columns(joined)[len(rows.columns) :])
         if how in ("inner", "left_semi"):
