@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 from curbline.functions.text import is_blank
 from curbline.geocoder.candidates import find_candidates
 from curbline.geocoder.index import StreetIndex
-from curbline.geocoder.parse import PACKED, distinct_addresses, packed_parts, with_packed_parts
+from curbline.geocoder.parse import (
+    PACKED,
+    PARTS,
+    distinct_addresses,
+    packed_parts,
+    unpacked_parts,
+    with_packed_parts,
+)
 from curbline.geocoder.ranking import keep_best
+from curbline.geocoder.sides import PLACE
 from curbline.operators.skew import HotKeys
 from curbline.schemas import MATCH_COLUMNS, forbid_columns, own_columns, require_columns
 from curbline.workspace import materialize
@@ -47,15 +55,35 @@ def match_status(min_score: float = 0.0) -> Column:
     )
 
 
+def _by_address(candidates: DataFrame, hot: HotKeys) -> DataFrame:
+    """The candidates under their salted ``PACKED`` address, and partitioned by it.
+
+    Most agree with their address in every name. They cross the shuffle without what the key says.
+    """
+    place, written_place = F.struct(*PLACE), F.struct([f"written.{part}" for part in PLACE])
+    lean = candidates.select(
+        *candidates.drop("written", *PARTS).columns,
+        F.when(place != written_place, place).alias("other_place"),
+        packed_parts("written.").alias(PACKED),
+    )
+    written = F.struct([part.alias(name) for name, part in unpacked_parts().items()])
+    is_other, is_side = F.isnotnull("other_place"), F.col("precision") == "range"
+    names = {
+        part: F.when(is_other, F.col(f"other_place.{part}")).otherwise(F.col(f"written.{part}"))
+        for part in PLACE
+    }
+    house = {part: F.when(is_side, F.col(f"written.{part}")) for part in ("prenum", "number")}
+    moved = hot.repeat(lean).repartition(*hot.salted_keys)
+    return moved.withColumn("written", written).withColumns(names | house).drop("other_place")
+
+
 def _with_matches(rows: DataFrame, index: StreetIndex, is_wanted: Column) -> DataFrame:
     """Each row with those best matches of its address that meet a condition, or once with none."""
     parsed = materialize(with_packed_parts(rows, index.suffixes))
     addresses = materialize(distinct_addresses(parsed).drop(PACKED))
     hot = HotKeys.from_counts(addresses.withColumn(PACKED, packed_parts()), [PACKED])
-    # Candidates hold the written parts anyway, so the key needn't travel through the search.
-    candidates = find_candidates(addresses, index).withColumn(PACKED, packed_parts("written."))
     # Salting before the ranking lets one shuffle of the candidates serve both it and the join.
-    best = keep_best(hot.repeat(candidates), hot.salted_keys)
+    best = keep_best(_by_address(find_candidates(addresses, index), hot), hot.salted_keys)
     matches = best.where(is_wanted).drop("is_first").withColumnsRenamed(_HIDDEN)
     joined = hot.spread(parsed).join(matches.hint("merge"), hot.salted_keys, "left")
     return joined.drop(*hot.salted_keys)

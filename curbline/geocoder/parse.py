@@ -86,6 +86,12 @@ def with_packed_parts(rows: DataFrame, suffixes: Suffixes) -> DataFrame:
     return parse_addresses(wrapped, suffixes).select("row.*", packed_parts().alias(PACKED))
 
 
+def unpacked_parts() -> dict[str, Column]:
+    """The ``PARTS`` that ``PACKED`` holds, by name."""
+    pieces = F.split(PACKED, ",", len(PARTS))
+    return {part: null_if_empty(pieces[_PACKING_ORDER.index(part)]) for part in PARTS}
+
+
 def address_key() -> Column:
     """A digest of the ``PACKED`` parts, under which an address is stored."""
     return F.unhex(F.sha2(PACKED, 256))
@@ -93,9 +99,8 @@ def address_key() -> Column:
 
 def distinct_addresses(packed: DataFrame) -> DataFrame:
     """Each ``PACKED`` address once, with its parts and its number of rows as ``n_rows``."""
-    pieces = F.split(PACKED, ",", len(PARTS))
-    parts = [null_if_empty(pieces[_PACKING_ORDER.index(part)]).alias(part) for part in PARTS]
-    return packed.groupBy(PACKED).agg(F.count("*").alias("n_rows")).select(PACKED, *parts, "n_rows")
+    counted = packed.groupBy(PACKED).agg(F.count("*").alias("n_rows"))
+    return counted.withColumns(unpacked_parts()).select(PACKED, *PARTS, "n_rows")
 
 
 def house_number(number: str = "number") -> Column:

@@ -61,8 +61,8 @@ def bag(rows, *columns: str) -> Counter:
     return Counter(map(tuple, rows.select(*columns or ["*"]).collect()))
 
 
-def physical_plan(rows) -> str:
+def physical_plan(rows, mode: str = "simple") -> str:
     """What ``explain`` prints for a DataFrame."""
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode=mode)
     return printed.getvalue()

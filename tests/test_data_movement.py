@@ -1,10 +1,12 @@
 """What the geocoder shuffles and stores, on streets and addresses made up for the tests."""
 
-from curbline import parse_addresses
+import re
+
+from curbline import geocode, parse_addresses
 from curbline.geocoder.candidates import find_candidates
 from curbline.operators.lookup import Lookup
 from curbline.workspace import materialize
-from tests.compare import assert_same_rows, bag
+from tests.compare import assert_same_rows, bag, physical_plan
 from tests.odd_rows import TEXTS
 
 EXACT = "150 Main St Easton OH 04501"
@@ -36,3 +38,16 @@ def test_street_centres_too_many_to_broadcast_give_the_same(addresses, index, mo
     broadcast = find_candidates(parsed, index)
     monkeypatch.setattr(Lookup, "is_small", False)
     assert_same_rows(find_candidates(parsed, index), broadcast)
+
+
+def shuffled_columns(rows):
+    """For each shuffle in the plan, the names of the columns that cross it."""
+    plan = physical_plan(rows, "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", names)) for names in inputs]
+
+
+def test_candidates_are_shuffled_without_what_their_key_says(addresses, index):
+    shuffles = shuffled_columns(geocode(addresses(EXACT), index))
+    (candidates,) = [names for names in shuffles if "lat" in names]
+    assert not candidates & {"street", "zip", "city", "state", "prenum", "number", "score"}
