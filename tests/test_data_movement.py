@@ -2,10 +2,12 @@
 
 import re
 
-from curbline import geocode, parse_addresses
+import pytest
+
+from curbline import geocode, parse_addresses, write_table
 from curbline.geocoder.candidates import find_candidates
 from curbline.operators.lookup import Lookup
-from curbline.workspace import materialize
+from curbline.workspace import Workspace, materialize
 from tests.compare import assert_same_rows, bag, physical_plan
 from tests.odd_rows import TEXTS
 
@@ -51,3 +53,16 @@ def test_candidates_are_shuffled_without_what_their_key_says(addresses, index):
     shuffles = shuffled_columns(geocode(addresses(EXACT), index))
     (candidates,) = [names for names in shuffles if "lat" in names]
     assert not candidates & {"street", "zip", "city", "state", "prenum", "number", "score"}
+
+
+@pytest.mark.parametrize("chosen", [None, "gzip"])
+def test_tables_use_zstandard_unless_a_codec_is_chosen(spark, addresses, chosen):
+    setting, rows = "spark.sql.parquet.compression.codec", addresses(EXACT)
+    try:
+        if chosen:
+            spark.conf.set(setting, chosen)
+        stored = write_table(rows, Workspace(spark, "codec").table("rows"))
+    finally:
+        spark.conf.unset(setting)
+    assert {name.split(".")[-2] for name in stored.inputFiles()} == {"gz" if chosen else "zstd"}
+    assert_same_rows(stored, rows)
