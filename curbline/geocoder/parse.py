@@ -11,7 +11,9 @@ PARTS = ("prenum", "number", "street", "city", "state", "zip")
 ADDRESS_KEY = "address_key"
 PACKED = "_packed_parts"
 
-_PACKING_ORDER = sorted(PARTS, key="street".__eq__)
+# Results leave their join in this order. With the zip first, their files compress better;
+# with the number next, a sort can tell most keys apart by their first bytes.
+_PACKING_ORDER = ("zip", "number", "prenum", "state", "city", "street")
 _ZIP = r"(?<![^ ])[0-9]{5}(?: [0-9]{4})?$"
 _HOUSE = r"^[A-Z]*+[0-9]{1,9}(?: [0-9]++/[0-9]++)?(?= |$)"
 _STATE = r"^[A-Z]{2}$"
@@ -94,7 +96,10 @@ def unpacked_parts() -> dict[str, Column]:
 
 def address_key() -> Column:
     """A digest of the ``PACKED`` parts, under which an address is stored."""
-    return F.unhex(F.sha2(PACKED, 256))
+    # Stored keys outlive a run, so they don't follow the packing order.
+    parts, order = unpacked_parts(), sorted(PARTS, key="street".__eq__)
+    text = F.concat_ws(",", *[F.coalesce(parts[part], F.lit("")) for part in order])
+    return F.unhex(F.sha2(text, 256))
 
 
 def distinct_addresses(packed: DataFrame) -> DataFrame:

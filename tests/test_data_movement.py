@@ -1,11 +1,13 @@
 """What the geocoder shuffles and stores, on streets and addresses made up for the tests."""
 
 import re
+from hashlib import sha256
 
 import pytest
 
-from curbline import geocode, parse_addresses, write_table
+from curbline import geocode, geocode_single, parse_addresses, write_table
 from curbline.geocoder.candidates import find_candidates
+from curbline.geocoder.parse import address_key, with_packed_parts
 from curbline.operators.lookup import Lookup
 from curbline.workspace import Workspace, materialize
 from tests.compare import assert_same_rows, bag, physical_plan
@@ -66,3 +68,15 @@ def test_tables_use_zstandard_unless_a_codec_is_chosen(spark, addresses, chosen)
         spark.conf.unset(setting)
     assert {name.split(".")[-2] for name in stored.inputFiles()} == {"gz" if chosen else "zstd"}
     assert_same_rows(stored, rows)
+
+
+def test_a_tasks_results_come_zip_by_zip(addresses, index, configure):
+    configure("spark.sql.shuffle.partitions", "1")
+    texts = [f"{number} Main St {code}" for number in (110, 120) for code in ("04501", "00002")]
+    located = geocode_single(addresses(*texts), index).collect()
+    assert [row.zip for row in located] == ["00002", "00002", "04501", "04501"]
+
+
+def test_stored_keys_are_independent_of_the_packing_order(addresses, suffixes):
+    keyed = with_packed_parts(addresses(f"N{EXACT}"), suffixes).select(address_key())
+    assert keyed.first()[0] == sha256(b"N,150,EASTON,OH,04501,MAIN ST").digest()
