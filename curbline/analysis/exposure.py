@@ -39,7 +39,10 @@ def highway_exposure(
     highways = index.sides.where(is_highway).select("segment_id", *ENDS).distinct()
     measured = line_proximity(located, highways, radius_m)
     length = F.when(F.isnotnull("precision"), F.coalesce("length_m", F.lit(0.0)))
-    return salted_join(located, measured, ["lat", "lon"], "left").select(
+    # A record without a location has nothing to look up, and stays where it is.
+    placed, unplaced = located.where(F.isnotnull("lat")), located.where(F.isnull("lat"))
+    joined = salted_join(placed, measured, ["lat", "lon"], "left")
+    return joined.unionByName(unplaced, allowMissingColumns=True).select(
         *kept,
         "precision",
         without_noise(F.col("nearest_m")).alias("nearest_m"),

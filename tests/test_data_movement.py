@@ -4,8 +4,10 @@ import re
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbline import geocode, geocode_single, parse_addresses, write_table
+from curbline.analysis import exposure
 from curbline.geocoder.candidates import find_candidates
 from curbline.geocoder.parse import address_key, with_packed_parts
 from curbline.operators.lookup import Lookup
@@ -80,3 +82,22 @@ def test_a_tasks_results_come_zip_by_zip(addresses, index, configure):
 def test_stored_keys_are_independent_of_the_packing_order(addresses, suffixes):
     keyed = with_packed_parts(addresses(f"N{EXACT}"), suffixes).select(address_key())
     assert keyed.first()[0] == sha256(b"N,150,EASTON,OH,04501,MAIN ST").digest()
+
+
+def test_records_without_a_location_skip_the_highway_join(addresses, index, monkeypatch):
+    join, joined = exposure.salted_join, []
+
+    def noting_join(rows, *arguments):
+        joined.extend(bag(rows, "id"))
+        return join(rows, *arguments)
+
+    def fixed_measures(points, *_):
+        measures = {"nearest_m": F.lit(5.0), "length_m": F.lit(7.0)}
+        return points.select("lat", "lon").dropna().withColumns(measures)
+
+    monkeypatch.setattr(exposure, "salted_join", noting_join)
+    monkeypatch.setattr(exposure, "line_proximity", fixed_measures)
+    result = exposure.highway_exposure(addresses(EXACT, "04501", None), index)
+    unplaced = {(number, None, None, None): 1 for number in "12"}
+    assert bag(result) == {("0", "range", 5.0, 7.0): 1} | unplaced
+    assert joined == [("0",)]
