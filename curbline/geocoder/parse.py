@@ -1,5 +1,7 @@
 """Splitting free-text addresses into their parts."""
 
+from string import ascii_uppercase, digits
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,19 +18,25 @@ PACKED = "_packed_parts"
 _PACKING_ORDER = ("zip", "number", "prenum", "state", "city", "street")
 _ZIP = r"(?<![^ ])[0-9]{5}(?: [0-9]{4})?$"
 _HOUSE = r"^[A-Z]*+[0-9]{1,9}(?: [0-9]++/[0-9]++)?(?= |$)"
-_STATE = r"^[A-Z]{2}$"
 
 
 def _ending(pattern: str, n_words: int) -> Column:
     return F.regexp_extract(F.substring_index("_rest", " ", -n_words), pattern, 0)
 
 
+def _final_state() -> Column:
+    word = F.substring_index("_rest", " ", -1)
+    is_state = (F.octet_length(word) == 2) & (F.ltrim(word, F.lit(ascii_uppercase)) == "")
+    return F.when(is_state, word).otherwise("")
+
+
+# Clean text is ASCII, so its length is that in bytes, which takes no counting.
 def _without_start(taken: str) -> Column:
-    return F.ltrim(F.substr("_rest", F.length(taken) + 1))
+    return F.ltrim(F.substr("_rest", F.octet_length(taken) + 1))
 
 
 def _without_end(taken: str) -> Column:
-    return F.rtrim(F.left("_rest", F.length("_rest") - F.length(taken)))
+    return F.rtrim(F.left("_rest", F.octet_length("_rest") - F.octet_length(taken)))
 
 
 def parse_addresses(rows: DataFrame, suffixes: Suffixes, address: str = "address") -> DataFrame:
@@ -49,11 +57,12 @@ def parse_addresses(rows: DataFrame, suffixes: Suffixes, address: str = "address
     split = suffixes.standardize(
         suffixes.with_street(numbered, "_rest")
         .withColumn("_rest", _without_start("street"))
-        .withColumn("_state", _ending(_STATE, 1))
+        .withColumn("_state", _final_state())
     ).withColumnRenamed("street", "_street")
+    house = F.substring_index("_house", " ", 1)
     parts = {
-        "prenum": F.regexp_extract("_house", "^[A-Z]*", 0),
-        "number": F.regexp_extract("_house", "[0-9]+", 0),
+        "prenum": F.rtrim(house, F.lit(digits)),
+        "number": F.ltrim(house, F.lit(ascii_uppercase)),
         "street": F.col("_street"),
         "city": _without_end("_state"),
         "state": F.col("_state"),

@@ -101,3 +101,11 @@ def test_records_without_a_location_skip_the_highway_join(addresses, index, monk
     unplaced = {(number, None, None, None): 1 for number in "12"}
     assert bag(result) == {("0", "range", 5.0, 7.0): 1} | unplaced
     assert joined == [("0",)]
+
+
+def test_only_zip_house_and_street_take_a_regular_expression(addresses, suffixes):
+    rows = materialize(addresses("NW007 1/2 Elm Rd Easton OH", "7 Elm Rd \u00c9 O2"))
+    parsed = parse_addresses(rows, suffixes)
+    assert physical_plan(parsed).count("regexp_extract(") == 3
+    expected = {("NW", "007", "EASTON", "OH"): 1, (None, "7", "O2", None): 1}
+    assert bag(parsed, "prenum", "number", "city", "state") == expected
