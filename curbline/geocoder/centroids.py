@@ -15,37 +15,47 @@ def _majority(label: str) -> Column:
     return F.min(F.when(is_vote, F.struct(-F.col("n_sides"), "value")))["value"].alias(label)
 
 
-def block_centroids(sides: DataFrame) -> DataFrame:
-    """The centre of every street within a block and, with a null street, of every block.
-
-    A centre is the mean of the sides' midpoints. Its zip, state, city and county are each
-    those of most of its sides, except that a whole town has no zip. ``top_level`` is the
-    highest interval level among the sides. Votes are counted by sums alone, so no task
-    has to hold the sides of a large zip.
-    """
-    stretches = sides.groupBy("street", *_LABELS).agg(
+def _stretches(sides: DataFrame, *names: str) -> DataFrame:
+    """The sums over sides with equal labels and ``names``, in each of their blocks."""
+    summed = sides.groupBy(*names, *_LABELS).agg(
         F.count("*").alias("n_sides"),
         F.sum(midpoint("lat")).alias("lat_sum"),
         F.sum(midpoint("lon")).alias("lon_sum"),
         F.max(interval_level(*number_bounds())).alias("top_level"),
     )
+    return in_each_block(summed)
+
+
+def _centres(stretches: DataFrame, *keys: str) -> DataFrame:
     sums = ("n_sides", "lat_sum", "lon_sum")
     top_level = F.max("top_level").alias("top_level")
     votes = (
-        in_each_block(stretches)
-        .withColumn("street", F.explode(F.array("street", F.lit(None))))
-        .select("*", F.posexplode(F.array(*_LABELS)).alias("label", "value"))
-        .groupBy("block", "street", "label", "value")
+        stretches.select("*", F.posexplode(F.array(*_LABELS)).alias("label", "value"))
+        .groupBy(*keys, "label", "value")
         .agg(*[F.sum(name).alias(name) for name in sums], top_level)
     )
     # Every side votes once per label, so the votes on any one label add up to the whole group.
     n_sides, lat_sum, lon_sum = (F.sum(F.when(F.col("label") == 0, F.col(name))) for name in sums)
-    centres = votes.groupBy("block", "street").agg(
+    return votes.groupBy(*keys).agg(
         *[_majority(label) for label in _LABELS],
         (lat_sum / n_sides).alias("lat"),
         (lon_sum / n_sides).alias("lon"),
         n_sides.alias("n_sides"),
         top_level,
     )
-    has_zip = F.isnotnull("street") | (block_kind() == "zip")
-    return centres.withColumn("zip", F.when(has_zip, F.col("zip")))
+
+
+def block_centroids(sides: DataFrame) -> DataFrame:
+    """The centre of every street within a block and, with a null street, of every block.
+
+    A centre is the mean of the sides' midpoints. Its zip, state, city and county are each
+    those of most of its sides, except that a whole town has no zip. ``top_level`` is the
+    highest interval level among the sides. Votes are counted by sums alone, so no task
+    has to hold the sides of a large zip.
+    """
+    # A street has fewer stretches than votes, so they are brought together before they vote.
+    by_street = _stretches(sides, "street").repartition("block", "street")
+    streets = _centres(by_street, "block", "street")
+    own_zip = F.when(block_kind() == "zip", F.col("zip"))
+    areas = _centres(_stretches(sides), "block").withColumn("zip", own_zip)
+    return streets.unionByName(areas, allowMissingColumns=True)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from curbline import geocode, geocode_single, parse_addresses, write_table
 from curbline.analysis import exposure
 from curbline.geocoder.candidates import find_candidates
+from curbline.geocoder.centroids import block_centroids
 from curbline.geocoder.parse import address_key, with_packed_parts
 from curbline.operators.lookup import Lookup
 from curbline.workspace import Workspace, materialize
@@ -109,3 +110,9 @@ def test_only_zip_house_and_street_take_a_regular_expression(addresses, suffixes
     assert physical_plan(parsed).count("regexp_extract(") == 3
     expected = {("NW", "007", "EASTON", "OH"): 1, (None, "7", "O2", None): 1}
     assert bag(parsed, "prenum", "number", "city", "state") == expected
+
+
+def test_the_votes_of_streets_cross_no_shuffle(index):
+    shuffles = shuffled_columns(block_centroids(index.sides))
+    assert any("street" in names for names in shuffles)
+    assert not any({"street", "value"} <= names for names in shuffles)
