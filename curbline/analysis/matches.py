@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.geo import distance_m, without_noise
+from curbline.functions.text import is_blank
 from curbline.geocoder.candidates import find_candidates
 from curbline.geocoder.geocode import DEFAULT_MIN_SCORE, geocode_single, match_status
 from curbline.geocoder.index import StreetIndex
@@ -27,8 +28,10 @@ def match_rates(
     records: DataFrame, index: StreetIndex, min_score: float = DEFAULT_MIN_SCORE
 ) -> DataFrame:
     """Per site: the records at each precision, and why the others have none."""
-    located = geocode_single(records.select("site", "address"), index)
-    status = match_status(min_score)
+    # Blank addresses are noted first, so that no text has to cross the shuffle.
+    noted = records.select("site", "address", is_blank("address").alias("is_blank"))
+    located = geocode_single(noted, index)
+    status = match_status(min_score, F.col("is_blank"))
     outcome = F.when(status == "matched", F.col("precision")).otherwise(status)
     counted = located.groupBy("site", outcome.alias("outcome")).agg(
         F.count("*").alias("n_rows"),

@@ -45,12 +45,15 @@ def check_min_score(min_score: float) -> None:
         raise ValueError(f"The minimum score must lie between 0 and 1, not {min_score}")
 
 
-def match_status(min_score: float = 0.0) -> Column:
-    """``matched``, or why not, for a row with an ``address`` and its best ``score``."""
+def match_status(min_score: float = 0.0, has_no_address: Column | None = None) -> Column:
+    """``matched``, or why not, for a row with an ``address`` and its best ``score``.
+
+    A caller that knows whether the address is blank needn't keep its text.
+    """
     return (
         F.when(F.col("score") >= min_score, "matched")
         .when(F.isnotnull("score"), "below_threshold")
-        .when(is_blank("address"), "no_address")
+        .when(is_blank("address") if has_no_address is None else has_no_address, "no_address")
         .otherwise("no_match")
     )
 

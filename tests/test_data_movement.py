@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from curbline import geocode, geocode_single, parse_addresses, write_table
 from curbline.analysis import exposure
+from curbline.analysis.matches import match_rates
 from curbline.geocoder.candidates import find_candidates
 from curbline.geocoder.centroids import block_centroids
 from curbline.geocoder.parse import address_key, with_packed_parts
@@ -116,3 +117,10 @@ def test_the_votes_of_streets_cross_no_shuffle(index):
     shuffles = shuffled_columns(block_centroids(index.sides))
     assert any("street" in names for names in shuffles)
     assert not any({"street", "value"} <= names for names in shuffles)
+
+
+def test_match_rates_shuffle_no_address_text(addresses, index):
+    records = addresses(EXACT, " ", "nowhere").withColumn("site", F.lit("north"))
+    rates = match_rates(records, index)
+    assert not any("address" in names for names in shuffled_columns(rates))
+    assert set(bag(rates, "outcome")) == {("range",), ("no_address",), ("no_match",)}
