@@ -14,6 +14,8 @@ from curbline.session import in_background
 from curbline.sources.hadoop import replacing
 from curbline.workspace import materialize, shared_folder
 
+_ALONG_STREETS = ("zip", "street", "from_num")
+
 
 @dataclass
 class StreetIndex:
@@ -28,7 +30,9 @@ class StreetIndex:
         """Index a raw street database. The caller can go on, and parse addresses meanwhile."""
 
         def index() -> StreetIndex:
-            return cls.from_sides(materialize(street_sides(segments, suffixes)), suffixes)
+            # In this order, neighbouring rows repeat their names and ends, and shuffles compress.
+            sides = street_sides(segments, suffixes).sortWithinPartitions(*_ALONG_STREETS)
+            return cls.from_sides(materialize(sides), suffixes)
 
         shared_folder(segments.sparkSession)
         return _PendingIndex(suffixes, in_background(segments.sparkSession, index))
@@ -56,7 +60,7 @@ class StreetIndex:
         """Store the index by state and clustered by block, ``replacing`` an earlier one whole."""
         with replacing(self.sides.sparkSession, folder) as path:
             for name, table in (
-                ("sides", by_state(self.sides, "zip", "street")),
+                ("sides", by_state(self.sides, *_ALONG_STREETS)),
                 ("centroids", by_state(self.centroids, "block", "street")),
             ):
                 table.write.parquet(f"{path}/{name}", partitionBy=STATE_KEY)

@@ -21,6 +21,8 @@ STATE_KEY = "state_key"
 
 # Neither a zip nor a clean text holds this character.
 _TOWN_MARK = ","
+# A long road is divided among tasks in runs of 16,384 house numbers.
+_RUN_BITS = 14
 
 
 def fatal_flaws() -> dict[str, Column]:
@@ -33,13 +35,19 @@ def fatal_flaws() -> dict[str, Column]:
     }
 
 
+def _distinct_by_street(segments: DataFrame) -> DataFrame:
+    """Each segment once, in the same task as its neighbours on the street."""
+    run = F.shiftright(F.coalesce(*[first for first, _ in SIDE_NUMBERS]), _RUN_BITS)
+    return segments.withColumn("_run", run).repartition(*PLACE, "_run").distinct().drop("_run")
+
+
 def usable_segments(segments: DataFrame, suffixes: Suffixes) -> DataFrame:
     """The segments without a fatal flaw, each once, with clean names and a valid or null zip."""
     for flaw in fatal_flaws().values():
         segments = segments.where(~flaw)
     cleaned = {name: clean_text(name) for name in ("street", "city", "state")}
     cleaned["zip"] = F.when(is_five_digits("zip"), F.col("zip"))
-    return suffixes.standardize(segments.distinct().withColumns(cleaned))
+    return suffixes.standardize(_distinct_by_street(segments).withColumns(cleaned))
 
 
 def street_sides(segments: DataFrame, suffixes: Suffixes) -> DataFrame:

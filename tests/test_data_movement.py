@@ -6,16 +6,17 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from curbline import geocode, geocode_single, parse_addresses, write_table
+from curbline import StreetIndex, geocode, geocode_single, parse_addresses, write_table
 from curbline.analysis import exposure
 from curbline.analysis.matches import match_rates
 from curbline.geocoder.candidates import find_candidates
 from curbline.geocoder.centroids import block_centroids
 from curbline.geocoder.parse import address_key, with_packed_parts
 from curbline.operators.lookup import Lookup
+from curbline.schemas import STREET_SEGMENTS
 from curbline.workspace import Workspace, materialize
 from tests.compare import assert_same_rows, bag, physical_plan
-from tests.odd_rows import TEXTS
+from tests.odd_rows import TEXTS, segment
 
 EXACT = "150 Main St Easton OH 04501"
 
@@ -124,3 +125,11 @@ def test_match_rates_shuffle_no_address_text(addresses, index):
     rates = match_rates(records, index)
     assert not any("address" in names for names in shuffled_columns(rates))
     assert set(bag(rates, "outcome")) == {("range",), ("no_address",), ("no_match",)}
+
+
+def test_the_sides_of_a_street_lie_together_and_in_order(frame, suffixes, configure, draw):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [segment(n, "Main St", (100 * n, 100 * n + 98)) for n in draw.sample(range(30), 30)]
+    sides = StreetIndex.build(frame(rows * 2, STREET_SEGMENTS), suffixes).sides
+    assert len(bag(sides.select(F.spark_partition_id()))) == 1
+    assert [side.segment_id for side in sides.collect()] == list(range(30))
