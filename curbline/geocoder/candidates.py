@@ -183,11 +183,15 @@ def find_candidates(parsed: DataFrame, index: StreetIndex) -> DataFrame:
     written = written_streets(parsed, known)
     streets = Lookup.of(match_streets(written, known))
 
-    def search(addresses: DataFrame) -> DataFrame:
-        return _searches(_on_streets(addresses, written, streets), carried)
+    def search(addresses: DataFrame, among: Lookup) -> DataFrame:
+        return _searches(_on_streets(addresses, written, among), carried)
 
-    hot = HotKeys.from_counts(estimate_counts(parsed, ["spot"], search), ["spot"])
-    searches = hot.spread(search(parsed)).drop("spot")
+    def search_sample(sample: DataFrame) -> DataFrame:
+        names = sample.select("street", address_block().alias("block"))
+        return search(sample, streets.thinned_for(names, STREET_NAME))
+
+    hot = HotKeys.from_counts(estimate_counts(parsed, ["spot"], search_sample), ["spot"])
+    searches = hot.spread(search(parsed, streets)).drop("spot")
     # The number is read once for each search, not once for each side that it is held against.
     house = house_number("written.number")
     centred = _with_own_centres(searches, written, hot).withColumn("sought_house", house)

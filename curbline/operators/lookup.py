@@ -65,6 +65,12 @@ class Lookup:
         """Part of the table, for which the measured size is an upper bound."""
         return replace(self, table=self.table.where(condition))
 
+    def thinned_for(self, few: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """The part that a few rows may need, so that joining them doesn't shuffle it all."""
+        if self.is_small:
+            return self
+        return replace(self, table=Lookup.of(few.select(*keys)).prefilter(self.table, keys))
+
     def joined_to(
         self,
         rows: DataFrame,

@@ -133,3 +133,9 @@ def test_the_sides_of_a_street_lie_together_and_in_order(frame, suffixes, config
     sides = StreetIndex.build(frame(rows * 2, STREET_SEGMENTS), suffixes).sides
     assert len(bag(sides.select(F.spark_partition_id()))) == 1
     assert [side.segment_id for side in sides.collect()] == list(range(30))
+
+
+def test_a_few_rows_meet_only_their_part_of_a_large_lookup(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    thinned = Lookup.of(spark.range(5000)).thinned_for(spark.range(7, 9), ["id"])
+    assert bag(thinned.table) == {(7,): 1, (8,): 1}
